@@ -1,0 +1,117 @@
+"""Iterative graph algorithms as joins and aggregations, with lineage cut by stored tables."""
+
+from __future__ import annotations
+
+import logging
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from playlake.operators.joins import lookup
+from playlake.sources.scratch import materialize, materialize_counted, materialize_measured
+
+logger = logging.getLogger(__name__)
+
+STEPS_BETWEEN_CHECKS = 5
+
+
+def pagerank(nodes: DataFrame, edges: DataFrame, *, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+    """``(node, score)`` for distinct ``nodes`` and their ``(source, target, weight)`` edges.
+
+    A walker follows an edge with probability ``damping``, in proportion to its weight, and
+    otherwise, or where there is none, jumps to any node. Scores add up to 1. There is no fixed
+    number of steps: they go on until every score is within the relative ``tolerance`` of its limit.
+    ``edges`` is read twice.
+    """
+    if not 0 < damping < 1 or tolerance < 1e-9:
+        raise ValueError("damping must lie between 0 and 1, and tolerance must be at least 1e-9")
+    outflow = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("outflow"))
+    coded = nodes.join(outflow, "node", "left").withColumn("code", F.monotonically_increasing_id())
+    coded, node_count = materialize_counted(coded)
+    if node_count == 0:
+        return coded.select("node", F.lit(0.0).alias("score"))
+    links = materialize(_links(coded, edges))
+
+    # A score is a sum over walks of at most this mean length. If no score moved by more than a
+    # share d in the last step, none is further than d * horizon from its limit.
+    horizon = math.log(node_count / (1 - damping)) / -math.log(damping) + 1 / (1 - damping) + 1
+    scores = coded.select(F.col("code").alias("source"), F.lit(1 / node_count).alias("score"))
+    jump = (1 - damping) / node_count
+    while True:
+        for _ in range(STEPS_BETWEEN_CHECKS):
+            scores = _walk(links, scores, damping, jump)
+        scores, measured = materialize_measured(
+            scores,
+            total=F.sum("score"),
+            passed_on=F.sum(F.when(F.col("leads_on"), F.col("score")).otherwise(0.0)),
+            movement=F.max(F.abs(F.col("score") / F.col("before") - 1)),
+        )
+        logger.info("largest relative movement of a score: %g", measured["movement"])
+        # A third of the tolerance leaves room for the error of the total that scores are divided by.
+        if measured["movement"] * horizon <= tolerance / 3:
+            break
+        # The jump only scales the limit. Matching it to what the scores lose per step speeds them there.
+        jump = (measured["total"] - damping * measured["passed_on"]) / node_count
+
+    final = scores.select(F.col("source").alias("code"), (F.col("score") / measured["total"]).alias("score"))
+    return coded.join(final, "code").select("node", "score")
+
+
+def _links(coded: DataFrame, edges: DataFrame) -> DataFrame:
+    """Coded edges with their share of the source's outflow, plus a weightless loop on every node.
+
+    The loop keeps a node that nothing leads to in the result, and carries ``leads_on``.
+    """
+    sources = coded.select(F.col("node").alias("source"), F.col("code").alias("source_code"), "outflow")
+    targets = coded.select(F.col("node").alias("target"), F.col("code").alias("target_code"))
+    shares = lookup(lookup(edges, sources, "source"), targets, "target").select(
+        "source_code", "target_code", F.col("weight") / F.col("outflow"), F.lit(None).cast("boolean")
+    )
+    loops = coded.select("code", "code", F.lit(0.0), F.col("outflow").isNotNull())
+    return shares.union(loops).toDF("source", "target", "share", "leads_on")
+
+
+def _walk(links: DataFrame, scores: DataFrame, damping: float, jump: float) -> DataFrame:
+    flows = lookup(links, scores.select("source", "score"), "source")
+    return flows.groupBy(F.col("target").alias("source")).agg(
+        (jump + damping * F.sum(F.col("share") * F.col("score"))).alias("score"),
+        F.max(F.when(F.col("leads_on").isNotNull(), F.col("score"))).alias("before"),
+        F.max("leads_on").alias("leads_on"),
+    )
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for undirected ``(source, target)`` edges, naming each by its smallest node.
+
+    That node itself has no row. Uses the alternating large-star and small-star steps of Kiveris et
+    al., "Connected Components in MapReduce and Beyond": the edges never grow in number, and a chain
+    of length n takes about log n passes.
+    """
+    proper = edges.where(F.col("source") != F.col("target"))
+    ordered = proper.select(F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low"))
+    links, unsettled = materialize_counted(ordered.distinct())
+    while unsettled:
+        links, measured = materialize_measured(_small_star(_large_star(links)), moved=F.count_if("moved"))
+        unsettled = measured["moved"]
+    return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Move each link's low end on to that node's own lowest neighbour."""
+    lowest = links.groupBy("high").agg(F.min("low").alias("lowest")).withColumnRenamed("high", "low")
+    return lookup(links, lowest, "low", "left").select(
+        "high", F.coalesce("lowest", "low").alias("low"), F.col("lowest").isNotNull().alias("moved")
+    )
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Leave each node one link, to its lowest neighbour, and attach its other low neighbours to that."""
+    lowest = links.groupBy("high").agg(F.min("low").alias("lowest"))
+    surplus = F.col("low") != F.col("lowest")
+    relinked = lookup(links, lowest, "high").select(
+        F.when(surplus, F.col("low")).otherwise(F.col("high")).alias("high"),
+        F.col("lowest").alias("low"),
+        (F.col("moved") | surplus).alias("moved"),
+    )
+    return relinked.groupBy("high", "low").agg(F.max("moved").alias("moved"))
