@@ -9,7 +9,7 @@ from playlake.functions import calendar
 from playlake.functions.events import is_paid
 from playlake.functions.geo import is_position
 from playlake.functions.text import fold
-from playlake.operators.graphs import connected_components
+from playlake.operators.components import connected_components
 from playlake.operators.joins import lookup, with_values
 from playlake.operators.spatial import neighbours_within
 from playlake.plans.star import credit_titles, title_records

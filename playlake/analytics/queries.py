@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playlake.analytics import affinity, artists, audience, charts, sessions, usage
-from playlake.plans.queries import read_events, read_plays, read_songs
+from playlake.plans.folder import read_events, read_plays, read_songs
 from playlake.sources.lake import Lake
 
 

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.errors import VerificationError
-from playlake.schemas import Table
+from playlake.operators.joins import lookup
+from playlake.schemas import BY_DATE, FACT_SONGPLAYS, Table
 from playlake.session import small_frame
 from playlake.sources.changes import changing
 from playlake.sources.lake import Lake, folder_of
+from playlake.sources.scratch import materialize
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -36,6 +38,23 @@ def compact(lake: Lake, table: Table, target_bytes: int = TARGET_FILE_BYTES) ->
     return folders
 
 
+def compact_fact(lake: Lake, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Compact the play fact; returns each date's rows, sessions and songs, and its files before and after."""
+    lake.journal.recover([FACT_SONGPLAYS])
+    files = F.count_distinct("_metadata.file_name")
+    before = materialize(lake.read(FACT_SONGPLAYS).groupBy(*BY_DATE).agg(files.alias("files_before")))
+    compact(lake, FACT_SONGPLAYS, target_bytes)
+    dates = lake.read(FACT_SONGPLAYS).groupBy(*BY_DATE)
+    after = dates.agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("sessionId").alias("sessions"),
+        F.count_distinct("song_id").alias("songs"),
+        files.alias("files_after"),
+    )
+    report = lookup(after, before, BY_DATE, match_nulls=True)
+    return report.select(*BY_DATE, "row_count", "sessions", "songs", "files_before", "files_after")
+
+
 def partition_sizes(lake: Lake, table: Table) -> DataFrame:
     """The ``rows``, ``files`` and ``bytes`` of each partition that holds rows, without decoding any."""
     layout = lake.layout(table)

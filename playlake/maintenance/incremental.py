@@ -2,35 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.operators.joins import lookup
 from playlake.plans import star
-from playlake.schemas import BY_DATE, FACT_SONGPLAYS, INT, LONG, STRING, TIMESTAMP, Table, schema_of
+from playlake.schemas import FACT_SONGPLAYS, PENDING_PLAYS, Table
 from playlake.session import concurrently
 from playlake.sources.changes import changing
 from playlake.sources.lake import Lake
-from playlake.sources.scratch import materialize
-
-PENDING_PLAYS = Table(
-    "pending_plays",
-    schema_of(
-        song=STRING,
-        startTs=TIMESTAMP,
-        userId=INT,
-        level=STRING,
-        sessionId=LONG,
-        location=STRING,
-        userAgent=STRING,
-        year=INT,
-        month=INT,
-        day=INT,
-    ),
-    BY_DATE,
-)
+from playlake.sources.scratch import materialize, scratch_table
 
 
 def not_yet_stored(lake: Lake, table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -45,21 +28,25 @@ def not_yet_stored(lake: Lake, table: Table, rows: DataFrame, key: Sequence[str]
     return lookup(rows, suspects, key, "left_anti", match_nulls=True)
 
 
-def merge_plays(lake: Lake, plays: DataFrame, songs: DataFrame) -> int:
-    """Add the fact rows of a log delivery that aren't stored yet, however late, and return their number.
+def append_new(lake: Lake, contents: Mapping[Table, DataFrame]) -> dict[str, int]:
+    """Add to each table the rows that equal none of its stored rows, and return how many, by table name.
 
-    No stored file is rewritten. The load can be repeated, also after it was stopped.
+    The tables change as one, and no stored file is rewritten. The load can be repeated, also after
+    it was stopped.
     """
-    delivered = materialize(star.songplay_fact(plays, songs))
-    with changing(lake, FACT_SONGPLAYS) as change:
-        new_rows = not_yet_stored(lake, FACT_SONGPLAYS, delivered, FACT_SONGPLAYS.columns)
-        return change.append(FACT_SONGPLAYS, new_rows)
 
+    def stage(table: Table) -> int:
+        with scratch_table(lake.spark, table.conform(contents[table])) as rows:
+            return change.append(table, not_yet_stored(lake, table, rows, table.columns))
+
+    with changing(lake, *contents) as change:
+        added = concurrently(lake.spark, stage, contents)
+    return {table.name: rows for table, rows in zip(contents, added)}
 
-def pending_plays(plays: DataFrame, songs: DataFrame) -> DataFrame:
-    """The plays that the fact drops because no catalog record has their title."""
-    unmatched = lookup(plays, star.title_records(songs), "song", "left_anti")
-    return star.with_time_keys(unmatched).select(*PENDING_PLAYS.columns)
+
+def merge_plays(lake: Lake, plays: DataFrame, songs: DataFrame) -> int:
+    """Add the fact rows of a log delivery that aren't stored yet, however late, and return their number."""
+    return append_new(lake, {FACT_SONGPLAYS: star.songplay_fact(plays, songs)})[FACT_SONGPLAYS.name]
 
 
 def backfill_plays(lake: Lake, delivered_songs: DataFrame) -> DataFrame:
@@ -70,7 +57,7 @@ def backfill_plays(lake: Lake, delivered_songs: DataFrame) -> DataFrame:
     with changing(lake, FACT_SONGPLAYS, PENDING_PLAYS) as change:
         recovered = materialize(star.songplay_fact(lake.read(PENDING_PLAYS), delivered_songs))
         if folders := lake.folders_for(PENDING_PLAYS, recovered):
-            still_pending = pending_plays(lake.read_folders(PENDING_PLAYS, folders), delivered_songs)
+            still_pending = star.pending_plays(lake.read_folders(PENDING_PLAYS, folders), delivered_songs)
             rewrites = [(FACT_SONGPLAYS, recovered, []), (PENDING_PLAYS, still_pending, folders)]
             concurrently(lake.spark, lambda rewrite: change.rewrite(*rewrite), rewrites)
     return recovered

@@ -5,17 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playlake.functions.calendar import partition_date
-from playlake.maintenance import erasure, extract, incremental, upserts
+from playlake.maintenance import deliveries, erasure, extract, incremental, upserts
 from playlake.maintenance.reconciliation import reconcile
 from playlake.plans import star
-from playlake.plans.queries import derive_fact, read_events, read_plays, read_songs
-from playlake.schemas import DIM_SONG, DIM_USER, FACT_SONGPLAYS
+from playlake.plans.folder import derive_fact, read_events, read_plays, read_songs
+from playlake.plans.refresh import refresh_lake
+from playlake.schemas import DIM_SONG, DIM_USER, FACT_SONGPLAYS, PENDING_PLAYS, STAR_TABLES
+from playlake.session import small_frame
 from playlake.sources.inputs import read_input
 from playlake.sources.lake import Lake
 from playlake.sources.scratch import scratch_folder
 from playlake.sources.staging import read_staged
 
 
+def job_load_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the next catalog and log deliveries into a built lake; returns each table's rows before and after."""
+    lake = Lake.temporary(spark)
+    built = refresh_lake(lake, read_songs(spark, data_dir), read_input(spark, data_dir, "log_data"), keep_pending=True)
+    deliveries.load_catalog_delivery(lake, read_input(spark, data_dir, "song_delta"))
+    catalog = read_input(spark, data_dir, "song_data", "song_delta")
+    deliveries.load_log_delivery(lake, read_input(spark, data_dir, "log_delta"), catalog)
+
+    after = lake.row_counts([*STAR_TABLES, PENDING_PLAYS])
+    rows = [(table.table_name, table.rows_written, after[table.table_name]) for table in built.tables]
+    return small_frame(spark, rows, "table_name string, rows_before long, rows_after long")
+
+
 def fact_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact after the next log delivery has been merged into it."""
     lake = Lake.temporary(spark)
@@ -27,8 +42,8 @@ def fact_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_catalog_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the stored fact gains when the next catalog delivery arrives."""
     lake = Lake.temporary(spark)
-    pending = incremental.pending_plays(read_plays(spark, data_dir), read_songs(spark, data_dir))
-    lake.replace({FACT_SONGPLAYS: derive_fact(spark, data_dir), incremental.PENDING_PLAYS: pending})
+    pending = star.pending_plays(read_plays(spark, data_dir), read_songs(spark, data_dir))
+    lake.replace({FACT_SONGPLAYS: derive_fact(spark, data_dir), PENDING_PLAYS: pending})
     return incremental.backfill_plays(lake, read_input(spark, data_dir, "song_delta"))
 
 

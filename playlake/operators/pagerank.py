@@ -1,9 +1,10 @@
-"""Iterative graph algorithms as joins and aggregations, with lineage cut by stored tables."""
+"""PageRank as repeated joins and aggregations, with lineage cut by stored tables."""
 
 from __future__ import annotations
 
 import logging
 import math
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from playlake.sources.scratch import materialize, materialize_counted, materiali
 
 logger = logging.getLogger(__name__)
 
-STEPS_BETWEEN_CHECKS = 5
+STEPS_BETWEEN_CHECKS = 6
+EXTRAPOLATE_AT_CHECK = 3
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, *, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
@@ -38,7 +40,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, *, damping: float = 0.85, toler
     horizon = math.log(node_count / (1 - damping)) / -math.log(damping) + 1 / (1 - damping) + 1
     scores = coded.select(F.col("code").alias("source"), F.lit(1 / node_count).alias("score"))
     jump = (1 - damping) / node_count
-    while True:
+    for check in count(1):
+        start = scores
         for _ in range(STEPS_BETWEEN_CHECKS):
             scores = _walk(links, scores, damping, jump)
         scores, measured = materialize_measured(
@@ -53,6 +56,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, *, damping: float = 0.85, toler
             break
         # The jump only scales the limit. Matching it to what the scores lose per step speeds them there.
         jump = (measured["total"] - damping * measured["passed_on"]) / node_count
+        if check == EXTRAPOLATE_AT_CHECK:
+            scores = _extrapolate(start, scores, damping**STEPS_BETWEEN_CHECKS, jump)
 
     final = scores.select(F.col("source").alias("code"), (F.col("score") / measured["total"]).alias("score"))
     return coded.join(final, "code").select("node", "score")
@@ -81,37 +86,12 @@ def _walk(links: DataFrame, scores: DataFrame, damping: float, jump: float) -> D
     )
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component)`` for undirected ``(source, target)`` edges, naming each by its smallest node.
+def _extrapolate(earlier: DataFrame, later: DataFrame, decay: float, least: float) -> DataFrame:
+    """Skip ahead to where scores that close in by ``decay`` per check would end.
 
-    That node itself has no row. Uses the alternating large-star and small-star steps of Kiveris et
-    al., "Connected Components in MapReduce and Beyond": the edges never grow in number, and a chain
-    of length n takes about log n passes.
+    Short cycles without an exit converge at just that rate, long after all else has (Haveliwala et
+    al., "Computing PageRank using Power Extrapolation").
     """
-    proper = edges.where(F.col("source") != F.col("target"))
-    ordered = proper.select(F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low"))
-    links, unsettled = materialize_counted(ordered.distinct())
-    while unsettled:
-        links, measured = materialize_measured(_small_star(_large_star(links)), moved=F.count_if("moved"))
-        unsettled = measured["moved"]
-    return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Move each link's low end on to that node's own lowest neighbour."""
-    lowest = links.groupBy("high").agg(F.min("low").alias("lowest")).withColumnRenamed("high", "low")
-    return lookup(links, lowest, "low", "left").select(
-        "high", F.coalesce("lowest", "low").alias("low"), F.col("lowest").isNotNull().alias("moved")
-    )
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Leave each node one link, to its lowest neighbour, and attach its other low neighbours to that."""
-    lowest = links.groupBy("high").agg(F.min("low").alias("lowest"))
-    surplus = F.col("low") != F.col("lowest")
-    relinked = lookup(links, lowest, "high").select(
-        F.when(surplus, F.col("low")).otherwise(F.col("high")).alias("high"),
-        F.col("lowest").alias("low"),
-        (F.col("moved") | surplus).alias("moved"),
-    )
-    return relinked.groupBy("high", "low").agg(F.max("moved").alias("moved"))
+    both = later.join(earlier.select("source", F.col("score").alias("earlier")), "source")
+    limit = (F.col("score") - decay * F.col("earlier")) / (1 - decay)
+    return both.select("source", F.greatest(limit, F.lit(least)).alias("score"))

@@ -92,3 +92,13 @@ def with_range_sections(rows: DataFrame, *order: str) -> DataFrame:
     evaluation could sample other ranges.
     """
     return materialize(rows.repartitionByRange(*order).withColumn(SECTION, F.spark_partition_id()))
+
+
+def with_positions(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Number every row of each group from 0 in the column ``position``, however large the group.
+
+    With no ``keys``, the whole table is one group.
+    """
+    pieces = with_range_sections(rows, *keys, *order)
+    numbered = scan_in_order(pieces, keys=keys, order=order, section=F.col(SECTION), running={"position": F.lit(1)})
+    return numbered.drop(SECTION).withColumn("position", F.col("position") - 1)

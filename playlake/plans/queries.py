@@ -12,13 +12,13 @@ from playlake.errors import VerificationError
 from playlake.functions import calendar
 from playlake.operators.partitioning import union_all
 from playlake.plans import conformed, star
+from playlake.plans.folder import derive_fact, read_plays, read_songs, unpack_staging
 from playlake.plans.jobs import load_catalog, load_events
 from playlake.plans.refresh import Refresh, build_star_schema, is_consistent, refresh_lake
 from playlake.plans.views import run_sql
 from playlake.schemas import BY_DATE, DIM_ARTIST, DIM_SONG, DIM_TIME, DIM_USER, FACT_SONGPLAYS, STAR_TABLES
 from playlake.session import concurrently, small_frame
-from playlake.sources.bundles import unpack
-from playlake.sources.inputs import read_bundles, read_input
+from playlake.sources.inputs import read_input
 from playlake.sources.lake import Lake
 from playlake.sources.scratch import scratch_folder
 from playlake.sources.staging import read_staged, report_records
@@ -40,33 +40,6 @@ GROUP BY level, gender
 """
 
 
-def read_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw catalog of a data folder."""
-    return read_input(spark, data_dir, "song_data")
-
-
-def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed events of a data folder's log."""
-    return star.typed_events(read_input(spark, data_dir, "log_data"))
-
-
-def read_plays(spark: SparkSession, data_dir: str, name: str = "log_data") -> DataFrame:
-    """The typed plays of a data folder's log, or of another delivery in it."""
-    return star.plays_of(read_input(spark, data_dir, name))
-
-
-def derive_fact(spark: SparkSession, data_dir: str, name: str = "log_data") -> DataFrame:
-    """The fact rows of one log delivery against the data folder's catalog."""
-    return star.songplay_fact(read_plays(spark, data_dir, name), read_songs(spark, data_dir))
-
-
-def unpack_staging(spark: SparkSession, data_dir: str, *datasets: str) -> str:
-    """Unpack the datasets' bundled files into a temporary staging area, and return its root."""
-    root = scratch_folder(spark, "staging")
-    unpack(read_bundles(spark, data_dir, *datasets), root)
-    return root
-
-
 def play_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every play with its typed user and time keys."""
     return star.with_time_keys(read_plays(spark, data_dir))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playlake.functions import calendar
 from playlake.functions.events import is_play, user_id
 from playlake.operators.joins import lookup, with_values
-from playlake.schemas import DIM_ARTIST, DIM_SONG, DIM_TIME, DIM_USER, FACT_SONGPLAYS, Table
+from playlake.schemas import DIM_ARTIST, DIM_SONG, DIM_TIME, DIM_USER, FACT_SONGPLAYS, PENDING_PLAYS, Table
 
 
 def keep_raw_user_id(log: DataFrame) -> DataFrame:
@@ -79,6 +79,11 @@ def songplay_fact(plays: DataFrame, songs: DataFrame) -> DataFrame:
     return with_time_keys(match_titles(plays, songs)).select(*FACT_SONGPLAYS.columns)
 
 
+def pending_plays(plays: DataFrame, songs: DataFrame) -> DataFrame:
+    """The plays that the fact drops because no catalog record has their title."""
+    return with_time_keys(lookup(plays, title_records(songs), "song", "left_anti")).select(*PENDING_PLAYS.columns)
+
+
 def credit_titles(rows: DataFrame, songs: DataFrame, id_column: str) -> DataFrame:
     """Each row once per non-null ``song_id`` or ``artist_id`` that has its title, with its ``records``."""
     return lookup(rows, title_records(with_values(songs, id_column), id_column), "song")

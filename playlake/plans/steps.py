@@ -10,7 +10,7 @@ from playlake.functions.events import is_play
 from playlake.operators.joins import with_values
 from playlake.operators.partitioning import union_all
 from playlake.plans import star
-from playlake.plans.queries import read_events, read_plays, read_songs
+from playlake.plans.folder import read_events, read_plays, read_songs
 from playlake.schemas import DATASETS, DIM_ARTIST, DIM_SONG, DIM_USER
 from playlake.sources.inputs import read_input
 

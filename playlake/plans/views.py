@@ -1,12 +1,10 @@
-"""Ad-hoc SQL over the raw catalog, the plays and the stored tables."""
+"""Ad-hoc SQL over the raw catalog and the plays."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from playlake.plans import star
-from playlake.schemas import STAR_TABLES
-from playlake.sources.lake import Lake
 
 # View names that analysts' statements use.
 CATALOG_VIEW = "song_data_table"
@@ -19,13 +17,6 @@ def register_input_views(songs: DataFrame, log: DataFrame) -> None:
     star.with_time_keys(star.plays_of(log)).createOrReplaceTempView(PLAYS_VIEW)
 
 
-def register_lake_views(lake: Lake) -> None:
-    """Offer each stored table of the star schema under its own name."""
-    for table in STAR_TABLES:
-        if lake.exists(table):
-            lake.read(table).createOrReplaceTempView(table.name)
-
-
 def run_sql(songs: DataFrame, log: DataFrame, statement: str, **parameters: object) -> DataFrame:
     """Run a Spark SQL statement over the two input views. ``parameters`` fill its ``:name`` markers."""
     register_input_views(songs, log)

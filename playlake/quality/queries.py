@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playlake.operators.partitioning import union_all
 from playlake.plans import star
-from playlake.plans.queries import read_plays, read_songs
+from playlake.plans.folder import read_plays, read_songs
 from playlake.quality import integrity, titles
 from playlake.quality.drift import observed_fields
 from playlake.quality.duplicates import distinct_events

@@ -144,3 +144,21 @@ FACT_SONGPLAYS = Table(
     BY_DATE,
 )
 STAR_TABLES = (DIM_SONG, DIM_ARTIST, DIM_USER, DIM_TIME, FACT_SONGPLAYS)
+
+# Plays that wait for their title to reach the catalog.
+PENDING_PLAYS = Table(
+    "pending_plays",
+    schema_of(
+        song=STRING,
+        startTs=TIMESTAMP,
+        userId=INT,
+        level=STRING,
+        sessionId=LONG,
+        location=STRING,
+        userAgent=STRING,
+        year=INT,
+        month=INT,
+        day=INT,
+    ),
+    BY_DATE,
+)

@@ -6,6 +6,7 @@ import json
 import uuid
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -38,7 +39,13 @@ class FileSystem:
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
     def read_json(self, path: str) -> Any:
-        stream = self._fs.open(self._path(path))
+        """The value in a small file, or None if there is no such file."""
+        try:
+            stream = self._fs.open(self._path(path))
+        except Py4JJavaError:
+            if self.exists(path):
+                raise
+            return None
         try:
             return json.loads(bytes(stream.readAllBytes()))
         finally:

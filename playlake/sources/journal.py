@@ -28,6 +28,7 @@ from playlake.sources.files import FileSystem
 logger = logging.getLogger(__name__)
 
 ACTION, ADD, REPLACE = "action", "add", "replace"
+_MANIFEST = "manifest.json"
 
 # With these a scan neither splits nor combines files, so a copy keeps the sizes that were staged.
 _ONE_TASK_PER_FILE = {"spark.sql.files.maxPartitionBytes": "64g", "spark.sql.files.openCostInBytes": "64g"}
@@ -56,21 +57,28 @@ class Journal:
             for table, folders in replaced.items()
         ]
         manifest = {"name": name, "tables": entries}
-        self._files.create_json(f"{stage}/manifest.json", manifest)
+        self._files.create_json(f"{stage}/{_MANIFEST}", manifest)
         self._apply(stage, manifest)
         self._files.discard(stage)
 
     def recover(self, tables: Sequence[Table]) -> None:
         """Finish any recorded change to one of ``tables`` that a stopped run did not."""
         names = {table.name for table in tables}
-        for found in self._files.glob(self._staged, "*/manifest.json"):
-            manifest = self._files.read_json(f"{self._staged}/{found}")
-            concerns_us = any(entry["name"] in names for entry in manifest["tables"])
-            if concerns_us and not self.is_applied(manifest["name"]):
-                stage = f"{self._staged}/{found.partition('/')[0]}"
+        for stage, manifest in self._unfinished().items():
+            if any(entry["name"] in names for entry in manifest["tables"]):
                 self._apply(stage, manifest)
                 logger.warning("finished the interrupted change in %s; that folder is no longer needed", stage)
 
+    def unfinished_tables(self) -> set[str]:
+        """The tables that a reader may find half changed: one is being applied to them, or was stopped."""
+        return {entry["name"] for manifest in self._unfinished().values() for entry in manifest["tables"]}
+
+    def _unfinished(self) -> dict[str, dict]:
+        stages = [f"{self._staged}/{found.partition('/')[0]}" for found in self._files.glob(self._staged, f"*/{_MANIFEST}")]
+        # The writer of another table may finish and remove its stage at any moment.
+        manifests = {stage: self._files.read_json(f"{stage}/{_MANIFEST}") for stage in stages}
+        return {stage: found for stage, found in manifests.items() if found and not self.is_applied(found["name"])}
+
     def _apply(self, stage: str, manifest: dict) -> None:
         def apply_entry(entry: dict) -> None:
             table = Table(entry["name"], T.StructType.fromJson(entry["schema"]), tuple(entry["layout"]))

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlake.plans.queries import read_songs, unpack_staging
+from playlake.plans.folder import read_songs, unpack_staging
 from playlake.sources.lake import Lake
 from playlake.streaming import totals
 from playlake.streaming.attribution import advert_upgrades

@@ -35,10 +35,9 @@ def listening_sessions(log: DataFrame, *, gap: dt.timedelta = dt.timedelta(minut
         lake = change.lake
         with scratch_table(lake.spark, _bursts(batch, gap_ms)) as bursts:
             reach = calendar.dates_spanned(F.unix_millis("first_play"), gap_ms, 2 * gap_ms)
-            dates = [row[0] for row in bursts.select(F.explode(reach)).distinct().collect()]
-            if not dates:
-                return
-            in_reach = F.exists(F.lit(dates), lambda date: date.between(F.col("first_date"), F.col("last_date")))
+            reached = bursts.select(F.explode(reach).alias("date")).select(F.unix_date("date")).distinct()
+            days = F.lit([day for (day,) in reached.collect()]).cast("array<int>")
+            in_reach = F.exists(days, lambda day: day.between(F.unix_date("first_date"), F.unix_date("last_date")))
             folders = lake.folders_for(LISTENING_SESSIONS, lake.read_or_empty(LISTENING_SESSIONS).where(in_reach))
             stored = lake.read_folders(LISTENING_SESSIONS, folders).select(*bursts.columns)
             change.rewrite(LISTENING_SESSIONS, _joined_up(stored.unionByName(bursts), gap_ms), folders)

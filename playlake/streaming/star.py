@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from playlake.maintenance.incremental import not_yet_stored
 from playlake.plans import star
-from playlake.schemas import DIM_TIME, FACT_SONGPLAYS
+from playlake.schemas import DIM_TIME, DIM_TIME_LEGACY, FACT_SONGPLAYS, Table
 from playlake.sources.changes import Change
 from playlake.sources.scratch import scratch_table
 from playlake.streaming.sink import StreamJob
@@ -23,11 +23,12 @@ def grow_fact(log: DataFrame, songs: DataFrame) -> StreamJob:
     return StreamJob(plays, (FACT_SONGPLAYS,), merge)
 
 
-def grow_time_dimension(log: DataFrame) -> StreamJob:
+def grow_time_dimension(log: DataFrame, table: Table = DIM_TIME) -> StreamJob:
     """Append each play instant once. The table itself is the record of the instants seen so far."""
 
     def merge(change: Change, batch: DataFrame) -> None:
-        with scratch_table(change.lake.spark, star.time_dimension(batch)) as instants:
-            change.append(DIM_TIME, not_yet_stored(change.lake, DIM_TIME, instants, ["startTs"]))
+        rows = star.time_dimension(batch, legacy_weekend=table is DIM_TIME_LEGACY)
+        with scratch_table(change.lake.spark, rows) as instants:
+            change.append(table, not_yet_stored(change.lake, table, instants, ["startTs"]))
 
-    return StreamJob(star.plays_of(log).select("startTs"), (DIM_TIME,), merge)
+    return StreamJob(star.plays_of(log).select("startTs"), (table,), merge)
