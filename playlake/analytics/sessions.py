@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlake.functions import calendar
 from playlake.functions.events import is_play
 from playlake.operators.joins import lookup, with_values
-from playlake.operators.sequences import scan_in_order
+from playlake.operators.sequences import scan_in_order, time_section
 
 
 def session_outlines(events: DataFrame) -> DataFrame:
@@ -23,14 +22,21 @@ def session_outlines(events: DataFrame) -> DataFrame:
     )
 
     def first_page_by(position: Column) -> Column:
-        return F.min(F.struct(position.alias("position"), F.col("page").isNull().alias("unknown"), "page"))["page"]
+        return F.min(F.struct(position.alias("position"), F.col("page").isNull().alias("unknown"), "page"))
 
+    # Positions are ticked off in masks of 64, so a typical session is shuffled as one row.
     item = F.col("itemInSession")
-    placed = sessions.where(item >= 0).groupBy("sessionId")
-    paths = placed.agg(
-        first_page_by(item).alias("entry_page"),
-        first_page_by(-item).alias("exit_page"),
-        (F.max(item) - F.count_distinct(item) + 1).alias("missing_items"),
+    stretches = sessions.where(item >= 0).groupBy("sessionId", F.shiftright(item, 6))
+    stretches = stretches.agg(
+        first_page_by(item).alias("entry"),
+        first_page_by(-item).alias("exit"),
+        F.max(item).alias("last_item"),
+        F.bit_or(F.expr("shiftleft(1L, int(itemInSession % 64))")).alias("delivered"),
+    )
+    paths = stretches.groupBy("sessionId").agg(
+        F.min("entry")["page"].alias("entry_page"),
+        F.min("exit")["page"].alias("exit_page"),
+        (F.max("last_item") - F.sum(F.bit_count("delivered")) + 1).alias("missing_items"),
     )
     return totals.join(paths, "sessionId", "left")
 
@@ -73,7 +79,7 @@ def simultaneous_sessions(plays: DataFrame) -> DataFrame:
         instants,
         keys=["userId"],
         order=["at"],
-        section=calendar.period_number("at", calendar.HOUR_MS),
+        section=time_section("at"),
         previous={"just_opened": "only_opens_one"},
         running={"still_open": opens - closes},
     )

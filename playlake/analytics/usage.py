@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlake.functions import calendar
-from playlake.functions.calendar import HOUR_MS, SECOND_MS
+from playlake.functions.calendar import HOUR_MS, MINUTE_MS, SECOND_MS
 from playlake.functions.events import is_paid, track_seconds
 from playlake.functions.text import agent_app, agent_device
 from playlake.operators.joins import lookup, with_values
@@ -47,8 +47,8 @@ def platforms(plays: DataFrame) -> DataFrame:
 def hourly_concurrency(plays: DataFrame) -> DataFrame:
     """Per clock hour, the plays running in it, the most at one instant, and when that was first reached.
 
-    A play is cut at the hours that it spans, so each hour is swept on its own, over at most one row
-    per millisecond.
+    A play is cut at the hours that it spans. Each minute is then swept on its own, over at most one
+    row per millisecond, and only the minutes' summaries meet to make up their hour.
     """
     length = F.col("length")
     running = with_values(plays, "startTs").where((length > 0) & (length <= LONGEST_TRACK_SECONDS))
@@ -63,18 +63,23 @@ def hourly_concurrency(plays: DataFrame) -> DataFrame:
     )
     steps = spans.withColumn("hour", F.explode(hours)).select("hour", F.inline(edges)).groupBy("hour", "at")
     steps = steps.agg(F.sum("step").alias("step"), F.count_if(F.col("step") == 1).alias("joined"))
-    swept = steps.withColumn("running", F.sum("step").over(Window.partitionBy("hour").orderBy("at")))
-
-    busiest = F.max(F.struct("running", (-F.col("at")).alias("earliness"))).alias("busiest")
-    return (
-        swept.groupBy("hour")
-        .agg(F.sum("joined").alias("plays_running"), busiest)
-        .select(
-            F.timestamp_millis(hour_start).alias("hour_start"),
-            "plays_running",
-            F.col("busiest.running").alias("peak"),
-            F.timestamp_millis(-F.col("busiest.earliness")).alias("peak_at"),
-        )
+
+    def busiest(running: Column, earliness: Column) -> Column:
+        return F.max(F.struct(running.alias("running"), earliness.alias("earliness"))).alias("busiest")
+
+    minute, joined = ["hour", "minute"], F.sum("joined").alias("joined")
+    swept = steps.withColumn("minute", F.floor(F.col("at") / MINUTE_MS))
+    swept = swept.withColumn("gain", F.sum("step").over(Window.partitionBy(*minute).orderBy("at")))
+    minutes = swept.groupBy(*minute).agg(joined, F.sum("step").alias("step"), busiest(F.col("gain"), -F.col("at")))
+
+    carried = F.sum("step").over(Window.partitionBy("hour").orderBy("minute")) - F.col("step")
+    peaks = minutes.withColumn("carried", carried).groupBy("hour")
+    peaks = peaks.agg(joined, busiest(F.col("carried") + F.col("busiest.running"), F.col("busiest.earliness")))
+    return peaks.select(
+        F.timestamp_millis(hour_start).alias("hour_start"),
+        F.col("joined").alias("plays_running"),
+        F.col("busiest.running").alias("peak"),
+        F.timestamp_millis(-F.col("busiest.earliness")).alias("peak_at"),
     )
 
 

@@ -20,7 +20,7 @@ from playlake.plans.views import register_input_views
 from playlake.quality import quarantine as bad_records
 from playlake.quality.drift import observed_fields
 from playlake.registry import QUERIES, stored_tables
-from playlake.schemas import DATASETS, FACT_SONGPLAYS, INT
+from playlake.schemas import DATASETS, FACT_SONGPLAYS
 from playlake.sources.lake import Lake
 from playlake.sources.scratch import materialize
 from playlake.sources.staging import read_staged, staged_lines
@@ -103,14 +103,13 @@ def profiles(spark: SparkSession, staging: str, lake: str) -> DataFrame:
 def compact(spark: SparkSession, lake: str, table: str, *, target_mb: int = 128) -> list[str]:
     """Rewrite a table's partitions of many small files as few large ones."""
     stored = Lake(spark, lake)
-    return compaction.compact(stored, _choose(stored_tables(stored), table), target_mb * 1024 * 1024)
+    return compaction.compact(stored, _choose(stored_tables(stored), table), target_mb * 1024 * 1024).rewritten
 
 
 def erase(spark: SparkSession, staging: str, lake: str) -> DataFrame:
     """Delete the users who close their account in the staged log from every table derived from it."""
     stored = Lake(spark, lake)
-    tables = stored_tables(stored).values()
-    personal = [table for table in tables if "userId" in table.columns and table.schema["userId"].dataType == INT]
+    personal = [table for table in stored_tables(stored).values() if "userId" in table.columns]
     if not personal:
         raise UsageError(f"{lake} holds no table with users")
     return erasure.erase_users(stored, erasure.closed_accounts(star.typed_events(_log(spark, staging))), personal)

@@ -2,22 +2,33 @@
 
 from __future__ import annotations
 
+import math
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.errors import VerificationError
-from playlake.operators.joins import lookup
-from playlake.schemas import BY_DATE, FACT_SONGPLAYS, Table
+from playlake.operators.partitioning import shuffle_width
+from playlake.schemas import FACT_SONGPLAYS, Table
 from playlake.session import small_frame
 from playlake.sources.changes import changing
-from playlake.sources.lake import Lake, folder_of
-from playlake.sources.scratch import materialize
+from playlake.sources.lake import Lake
+from playlake.sources.parquet import folder_of
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
-def compact(lake: Lake, table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
-    """Rewrite each partition that has more files than its size calls for; returns their folders.
+@dataclass(frozen=True)
+class Compaction:
+    """How many files each partition folder had, and which folders were rewritten."""
+
+    files_before: dict[str, int]
+    rewritten: list[str]
+
+
+def compact(lake: Lake, table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Compaction:
+    """Rewrite each partition that has more files than its size calls for.
 
     A partition under ``target_bytes`` ends as one file. Its new files are counted before the old
     ones go, and a compaction that was stopped is finished by the table's next writer.
@@ -25,58 +36,57 @@ def compact(lake: Lake, table: Table, target_bytes: int = TARGET_FILE_BYTES) ->
     if target_bytes < 1:
         raise ValueError(f"target_bytes must be positive, got {target_bytes}")
     with changing(lake, table) as change:
-        folder = folder_of(lake.layout(table)).alias("folder")
-        sizes = partition_sizes(lake, table).withColumn("wanted", F.ceil(F.col("bytes") / target_bytes))
-        plan = sizes.where(F.col("files") > F.col("wanted")).select(folder, "rows", "wanted").collect()
-        folders = sorted(partition.folder for partition in plan)
-        if plan:
-            files_wanted = {partition.folder: partition.wanted for partition in plan}
-            change.rewrite(table, _one_task_per_file(lake, table, files_wanted), folders, resize=False)
-            staged_rows = dict(change.staged(table).groupBy(folder).count().collect())
-            if staged_rows != {partition.folder: partition.rows for partition in plan}:
+        partitions = partition_sizes(lake, table).collect()
+        wanted = {partition.folder: math.ceil(partition.bytes / target_bytes) for partition in partitions}
+        crowded = {each.folder: each.rows for each in partitions if each.files > wanted[each.folder]}
+        if crowded:
+            dealt = _one_task_per_file(lake, table, {folder: wanted[folder] for folder in crowded})
+            change.rewrite(table, dealt, crowded, resize=False)
+            staged = change.staged(table).groupBy(folder_of(lake.layout(table))).count()
+            if dict(staged.collect()) != crowded:
                 raise VerificationError(f"{table.name}: the compacted partitions differ in size from the stored ones")
-    return folders
+    return Compaction({partition.folder: partition.files for partition in partitions}, sorted(crowded))
 
 
 def compact_fact(lake: Lake, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Compact the play fact; returns each date's rows, sessions and songs, and its files before and after."""
-    lake.journal.recover([FACT_SONGPLAYS])
-    files = F.count_distinct("_metadata.file_name")
-    before = materialize(lake.read(FACT_SONGPLAYS).groupBy(*BY_DATE).agg(files.alias("files_before")))
-    compact(lake, FACT_SONGPLAYS, target_bytes)
-    dates = lake.read(FACT_SONGPLAYS).groupBy(*BY_DATE)
-    after = dates.agg(
+    """Compact the play fact; returns each partition's rows, sessions and songs, and its files before and after."""
+    files_before = compact(lake, FACT_SONGPLAYS, target_bytes).files_before
+    layout = lake.layout(FACT_SONGPLAYS)
+    before = small_frame(lake.spark, list(files_before.items()), "folder string, files_before long")
+    partitions = lake.read(FACT_SONGPLAYS).groupBy(*layout)
+    after = partitions.agg(
         F.count("*").alias("row_count"),
         F.count_distinct("sessionId").alias("sessions"),
         F.count_distinct("song_id").alias("songs"),
-        files.alias("files_after"),
+        F.count_distinct("_metadata.file_name").alias("files_after"),
     )
-    report = lookup(after, before, BY_DATE, match_nulls=True)
-    return report.select(*BY_DATE, "row_count", "sessions", "songs", "files_before", "files_after")
+    report = after.withColumn("folder", folder_of(layout)).join(before, "folder")
+    return report.select(*layout, "row_count", "sessions", "songs", "files_before", "files_after")
 
 
 def partition_sizes(lake: Lake, table: Table) -> DataFrame:
-    """The ``rows``, ``files`` and ``bytes`` of each partition that holds rows, without decoding any."""
+    """The ``rows``, ``files`` and ``bytes`` of each ``folder`` that holds rows, without decoding any."""
     layout = lake.layout(table)
     files = lake.read(table).groupBy(*layout, "_metadata.file_name", "_metadata.file_size").count()
-    return files.groupBy(*layout).agg(
+    return files.groupBy(folder_of(layout).alias("folder")).agg(
         F.sum("count").alias("rows"), F.count("*").alias("files"), F.sum("file_size").alias("bytes")
     )
 
 
 def _one_task_per_file(lake: Lake, table: Table, files_wanted: dict[str, int]) -> DataFrame:
-    """The folders' rows, dealt evenly over one task for each file that is to be written.
+    """The folders' rows, dealt evenly so that each file of a folder is written by a task of its own.
 
     Rows are dealt by where they are stored, which spreads identical rows too and is the same on a retry.
     """
-    slots, tasks = [], 0
+    slots, files = [], 0
     for folder, wanted in files_wanted.items():
-        slots.append((folder, tasks, wanted))
-        tasks += wanted
+        slots.append((folder, files, wanted))
+        files += wanted
     rows = lake.read_folders(table, files_wanted).select(
         "*",
         folder_of(lake.layout(table)).alias("_folder"),
         F.xxhash64("_metadata.file_name", "_metadata.row_index").alias("_origin"),
     )
-    slotted = rows.join(small_frame(lake.spark, slots, "_folder string, _first_task int, _tasks int"), "_folder")
-    return slotted.repartitionById(tasks, (F.col("_first_task") + F.pmod("_origin", "_tasks")).cast("int"))
+    slotted = rows.join(small_frame(lake.spark, slots, "_folder string, _first_file int, _files int"), "_folder")
+    tasks = min(files, max(shuffle_width(rows), *files_wanted.values()))
+    return slotted.repartitionById(tasks, ((F.col("_first_file") + F.pmod("_origin", "_files")) % tasks).cast("int"))

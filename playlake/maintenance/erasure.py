@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from playlake.errors import VerificationError
-from playlake.functions.events import CLOSE_ACCOUNT
+from playlake.functions.events import CLOSE_ACCOUNT, user_id
 from playlake.operators.joins import lookup, with_values
 from playlake.operators.partitioning import union_all
 from playlake.schemas import LONG, STRING, Table, schema_of
 from playlake.session import concurrently, small_frame
 from playlake.sources.changes import changing
-from playlake.sources.lake import Lake, folder_of
+from playlake.sources.lake import Lake
+from playlake.sources.parquet import folder_of
 from playlake.sources.scratch import materialize
 
 
@@ -30,7 +31,7 @@ def erase_users(lake: Lake, users: DataFrame, tables: Sequence[Table]) -> DataFr
     has gone. Returns ``rows_before``, ``rows_deleted`` and ``rows_after`` by ``table_name`` and
     partition columns.
     """
-    erased = materialize(users.select("userId", F.lit(True).alias("erased")).distinct())
+    erased = materialize(users.select(F.col("userId").alias("user"), F.lit(True).alias("erased")).distinct())
     return union_all(concurrently(lake.spark, lambda table: _erase_from(lake, table, erased), tables))
 
 
@@ -38,7 +39,8 @@ def _erase_from(lake: Lake, table: Table, erased: DataFrame) -> DataFrame:
     with changing(lake, table) as change:
         before = _census(lake, table, erased)
         if folders := {partition.folder for partition in before.values() if partition.erased}:
-            change.rewrite(table, lookup(lake.read_folders(table, folders), erased, "userId", "left_anti"), folders)
+            kept = lookup(_with_user(lake.read_folders(table, folders)), erased, "user", "left_anti")
+            change.rewrite(table, kept, folders)
 
     after = _census(lake, table, erased)
     if any(partition.erased for partition in after.values()):
@@ -57,7 +59,13 @@ def _erase_from(lake: Lake, table: Table, erased: DataFrame) -> DataFrame:
 
 def _census(lake: Lake, table: Table, erased: DataFrame) -> dict[tuple, Row]:
     """The ``folder``, ``rows`` and ``erased`` rows of each partition. Only ``userId`` is decoded."""
-    marked = lookup(lake.read(table), erased, "userId", "left")
+    marked = lookup(_with_user(lake.read(table)), erased, "user", "left")
     counts = marked.groupBy(*table.partition_by).agg(F.count("*").alias("rows"), F.count("erased").alias("erased"))
     partitions = counts.withColumn("folder", folder_of(lake.layout(table))).collect()
     return {tuple(partition[name] for name in table.partition_by): partition for partition in partitions}
+
+
+def _with_user(rows: DataFrame) -> DataFrame:
+    """Add the integer ``user``, also where a table keeps ``userId`` as the app sent it."""
+    sent_as_text = rows.schema["userId"].dataType == STRING
+    return rows.withColumn("user", user_id(F.col("userId")) if sent_as_text else F.col("userId"))

@@ -40,8 +40,10 @@ def user_range() -> Column:
 
 def latest_profiles(plays: DataFrame) -> DataFrame:
     """Each user's profile as of their latest play, in the shape of ``user_profiles``."""
+    # Taking the greatest struct needs a sort, so plays are first reduced to each user's few profiles.
     timed = with_values(plays, "userId", "startTs")
-    latest = timed.groupBy("userId").agg(F.max(F.struct(F.col("startTs").alias("last_play"), *_PROFILE)).alias("row"))
+    profiles = timed.groupBy("userId", *_PROFILE).agg(F.max("startTs").alias("last_play"))
+    latest = profiles.groupBy("userId").agg(F.max(F.struct("last_play", *_PROFILE)).alias("row"))
     return latest.select("userId", "row.*", user_range().alias("user_range"))
 
 

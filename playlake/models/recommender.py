@@ -26,7 +26,7 @@ from playlake.operators.partitioning import union_all
 from playlake.operators.ranking import top_per_group
 from playlake.operators.sequences import with_positions
 from playlake.plans.star import title_records
-from playlake.session import concurrently
+from playlake.session import side_by_side
 from playlake.sources.scratch import materialize, materialize_measured
 
 VALIDATION_PERIOD = dt.timedelta(days=7)
@@ -68,7 +68,7 @@ def backtest(plays: DataFrame, songs: DataFrame, cutoff: dt.date, size: int = 10
     def by_popularity() -> int:
         return count_hits(most_popular(days, cutoff, size), days, cutoff)
 
-    outcome, baseline_hits = concurrently(plays.sparkSession, lambda method: method(), (by_taste, by_popularity))
+    outcome, baseline_hits = side_by_side(plays.sparkSession, by_taste, by_popularity)
     return Backtest(*outcome, baseline_hits)
 
 

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playlake.functions.calendar import MINUTE_MS, period_number
 from playlake.sources.scratch import materialize
 
 SECTION = "_section"
@@ -28,7 +29,7 @@ def scan_in_order(
     before or after the row it takes. ``running`` maps one to a value that it sums, this row included.
 
     A plain window sorts a whole group in one task. Here ``section``, which must never fall as
-    ``order`` rises (the hour of a time, say), cuts each group into pieces that are sorted apart.
+    ``order`` rises (``time_section``, say), cuts each group into pieces that are sorted apart.
     Only one summary row per piece meets the others of its group, to carry values across the cuts.
     ``section=None`` is for groups that are known to be small.
     """
@@ -85,6 +86,11 @@ def _windowed(
     }
 
 
+def time_section(instant: Column | str) -> Column:
+    """Sections of five minutes: at most 300,000 distinct instants each, and about 100,000 of them a year."""
+    return period_number(instant, 5 * MINUTE_MS)
+
+
 def with_range_sections(rows: DataFrame, *order: str) -> DataFrame:
     """Add the column ``SECTION`` for an order that has no natural sections.
 

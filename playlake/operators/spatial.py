@@ -136,13 +136,19 @@ def _judge(visits: DataFrame, radius: float) -> DataFrame:
 
 
 def _compare(visits: DataFrame, residents: DataFrame, radius_km: float) -> DataFrame:
-    """Measure visitors against every place of the small cells that they visit."""
-    others = residents.select("cell", F.struct("position", "weight", "first_id").alias("other"))
-    pairs = lookup(visits.select("position", "uncounted", "cell"), others, "cell")
-    near = pairs.withColumn("km", geo.great_circle_km(F.col("position"), F.col("other.position")))
-    elsewhere = F.col("position") != F.col("other.position")
-    return near.where(F.col("km") <= radius_km).select(
-        "position",
-        F.when(F.col("uncounted"), F.col("other.weight")).alias("reached"),
-        F.when(elsewhere, F.struct("km", F.col("other.first_id").alias("id"))).alias("nearest"),
+    """Measure visitors against every place of the small cells that they visit.
+
+    The chord settles nearly all pairs. Only those on the very edge need the great-circle distance.
+    """
+    others = residents.select("cell", F.struct("position", "weight", "first_id", *_AXES).alias("other"))
+    km = geo.great_circle_km(F.col("position"), F.col("other.position"))
+    gaps = [F.col(axis) - F.col(f"other.{axis}") for axis in _AXES]
+    excess = F.sqrt(sum(gap * gap for gap in gaps)) - geo.chord(radius_km)
+    within = (excess < -_MARGIN) | ((excess <= _MARGIN) & (km <= radius_km))
+
+    counted = lookup(visits.where("uncounted"), others, "cell").where(within)
+    contenders = lookup(visits.where("may_hold_nearest"), others, "cell").where(within)
+    nearest = contenders.where(F.col("position") != F.col("other.position")).select(
+        "position", F.struct(km.alias("km"), F.col("other.first_id").alias("id")).alias("nearest")
     )
+    return union_all([counted.groupBy("position").agg(F.sum("other.weight").alias("reached")), nearest])

@@ -12,7 +12,7 @@ from playlake.functions.geo import is_position
 from playlake.functions.text import fold
 from playlake.operators.joins import lookup, with_values
 from playlake.operators.partitioning import union_all
-from playlake.operators.sequences import scan_in_order
+from playlake.operators.sequences import scan_in_order, time_section
 from playlake.schemas import BOOLEAN, INT, LONG, STRING, TIMESTAMP, Table, schema_of
 from playlake.sources.changes import changing
 from playlake.sources.lake import Lake
@@ -66,11 +66,8 @@ def level_history(plays: DataFrame) -> DataFrame:
     A run lasts from ``valid_from`` up to but excluding ``valid_to``, which is null for the current
     one. Of several levels at one instant the greatest counts.
     """
-    known = with_values(plays, "userId", "startTs", "level")
-    levels = known.groupBy("userId", "startTs").agg(F.max("level").alias("level"))
-    by_time = dict(keys=["userId"], order=["startTs"], section=calendar.period_number("startTs", calendar.HOUR_MS))
-
-    compared = scan_in_order(levels, **by_time, previous={"earlier_level": "level"})
+    by_time = dict(keys=["userId"], order=["startTs"], section=time_section("startTs"))
+    compared = scan_in_order(_telling_levels(plays), **by_time, previous={"earlier_level": "level"})
     changes = materialize(compared.where(~F.col("level").eqNullSafe(F.col("earlier_level"))).drop("earlier_level"))
     runs = scan_in_order(changes, **by_time, following={"valid_to": "startTs"}, running={"version": F.lit(1)})
     return runs.select(
@@ -83,6 +80,22 @@ def level_history(plays: DataFrame) -> DataFrame:
     )
 
 
+def _telling_levels(plays: DataFrame) -> DataFrame:
+    """``(userId, startTs, level)`` for the instants at which a run could begin.
+
+    Levels seldom change, so most of a user's days are stood for by their first play. Only days with
+    several levels are shuffled play by play.
+    """
+    user_day = ["userId", "day"]
+    known = with_values(plays, "userId", "startTs", "level").withColumn("day", calendar.utc_date("startTs"))
+    first, greatest = F.min("startTs").alias("startTs"), F.max("level").alias("level")
+    levels = known.groupBy(*user_day, "level").agg(first)
+    days = materialize(levels.groupBy(*user_day).agg(first, greatest, (F.count("*") > 1).alias("mixed")))
+    mixed = lookup(known, days.where("mixed").select(*user_day), user_day, "left_semi")
+    instants = mixed.groupBy("userId", "startTs").agg(greatest)
+    return instants.unionByName(days.where(~F.col("mixed")).select(*instants.columns))
+
+
 def one_row_per_play(plays: DataFrame, songs: DataFrame) -> DataFrame:
     """A fact that keeps every play exactly once, under a unique ``songplay_id``.
 

@@ -127,7 +127,7 @@ def job_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     before = refresh_lake(lake, read_songs(spark, data_dir), read_input(spark, data_dir, "log_data"))
 
     songs = read_input(spark, data_dir, "song_data", "song_delta")
-    Refresh.begin(lake).run_catalog(songs)
+    Refresh.begin(lake, songs).run_catalog(songs)
     if is_consistent(lake):
         raise VerificationError("a stopped refresh passes for a finished one")
     refresh_lake(lake, songs, read_input(spark, data_dir, "log_data", "log_delta"))

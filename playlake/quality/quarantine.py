@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.errors import VerificationError
-from playlake.operators.partitioning import cached, union_all
+from playlake.operators.partitioning import union_all
 from playlake.schemas import LONG, STRING, Table, dataset_named, schema_of
 from playlake.session import concurrently
 from playlake.sources.lake import Lake
-from playlake.sources.staging import parse_lines
+from playlake.sources.staging import is_blank, parse_lines, parsed_once, with_line_numbers
 
 BAD_RECORDS = Table("bad_records", schema_of(dataset=STRING, path=STRING, line_no=LONG, reason=STRING, line=STRING))
 
@@ -26,19 +26,23 @@ def good_records(name: str) -> Table:
 def quarantine(output: Lake, lines: Mapping[str, DataFrame]) -> DataFrame:
     """Store each dataset's clean records, and every other line with its origin and the reason.
 
-    ``lines`` maps dataset names to rows of ``(path, line_no, line)``. Raises ``VerificationError``
-    unless every non-blank line was stored exactly once. Returns the stored bad lines.
+    ``lines`` maps dataset names to their ``staged_lines``. Raises ``VerificationError`` unless every
+    non-blank line was stored exactly once. Returns the stored bad lines.
     """
-    reason = F.col("reason")
+    reason, contents, filled, bad = F.col("reason"), {}, [], []
     with ExitStack() as stack:
-        parsed = {name: stack.enter_context(cached(parse_lines(rows, name))) for name, rows in lines.items()}
-        non_blank = sum(concurrently(output.spark, lambda rows: rows.count(), parsed.values()))
-        contents = {good_records(name): rows.where(reason.isNull()).select("record.*") for name, rows in parsed.items()}
-        contents[BAD_RECORDS] = union_all(
-            rows.where(reason.isNotNull()).drop("record").withColumn("dataset", F.lit(name))
-            for name, rows in parsed.items()
-        )
-        stored = sum(report.rows_written for report in output.replace(contents))
+        for name, rows in lines.items():
+            judged = parse_lines(rows, name).withColumns(
+                {"blank": is_blank(), "line": F.when(reason.isNotNull(), F.col("line"))}
+            )
+            parsed = stack.enter_context(parsed_once(judged))
+            records = parsed.where(~F.col("blank"))
+            filled.append(records)
+            contents[good_records(name)] = records.where(reason.isNull()).select("record.*")
+            faulty = records.where(reason.isNotNull()).drop("record").withColumn("dataset", F.lit(name))
+            bad.append(with_line_numbers(faulty, parsed))
+        non_blank = sum(concurrently(output.spark, lambda records: records.count(), filled))
+        stored = sum(report.rows_written for report in output.replace(contents | {BAD_RECORDS: union_all(bad)}))
     if stored != non_blank:
         raise VerificationError(f"{non_blank} lines were read, but {stored} were stored as good or bad")
     return output.read(BAD_RECORDS)

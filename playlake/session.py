@@ -15,26 +15,23 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Spark's defaults, stated because hot join keys and output file sizes depend on them.
-ADAPTIVE_SETTINGS = {
+SESSION_SETTINGS = {
+    # Spark's defaults, stated because hot join keys and output file sizes depend on them.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    # Streams and iterative jobs run many plans of a few shapes, which can then share generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line of every column expression takes several calls to the JVM each time.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 CONCURRENT_ACTIONS = 8
 
 
-def build_session(app_name: str = "playlake") -> SparkSession:
-    """A session for the jobs. Master, memory and shuffle width come from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config(map=ADAPTIVE_SETTINGS).getOrCreate()
-
-
-def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A copy of the session with some settings changed, leaving the caller's own as they are."""
-    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
-    for key, value in settings.items():
-        session.conf.set(key, value)
-    return session
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session for the jobs. Master, memory and shuffle width come from ``spark-submit`` or ``settings``."""
+    return SparkSession.builder.appName("playlake").config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str | StructType) -> DataFrame:
@@ -52,3 +49,8 @@ def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: I
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """``concurrently``, for actions that differ."""
+    return concurrently(spark, lambda action: action(), actions)

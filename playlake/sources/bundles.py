@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -18,10 +19,9 @@ BUNDLE_SCHEMA = schema_of(path=STRING, body=STRING)
 
 
 def bundle_lines(bundle: DataFrame) -> DataFrame:
-    """``(path, line_no, line)`` for every line of every file, blank ones included, counted from 1."""
+    """Every line of every file, blank ones included, in the columns of ``staged_lines``."""
     lines = F.posexplode(F.split("body", r"\r\n|\n|\r")).alias("position", "line")
-    numbered = spread(bundle, "path").select("path", lines)
-    return numbered.select("path", (F.col("position").cast("long") + 1).alias("line_no"), "line")
+    return spread(bundle, "path").select("path", F.lit(0).alias("split"), lines)
 
 
 def unpack(bundle: DataFrame, staging_root: str) -> int:
@@ -33,7 +33,8 @@ def unpack(bundle: DataFrame, staging_root: str) -> int:
     files = FileSystem(bundle.sparkSession, staging_root)
     for dataset in DATASETS:
         files.ensure_folder(f"{staging_root}/{dataset}")
-    root_uri = files.uri(staging_root)
+    # Arrow knows S3 under its plain scheme only.
+    root_uri = re.sub("^s3a:", "s3:", files.uri(staging_root))
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = arrow_fs.FileSystem.from_uri(root_uri)

@@ -7,13 +7,12 @@ import uuid
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from playlake.operators.joins import lookup
 from playlake.schemas import Table
-from playlake.sources.journal import ACTION, ADD, REPLACE
-from playlake.sources.lake import Lake, folder_of, sized_for_writing
+from playlake.sources.lake import Lake
+from playlake.sources.parquet import read_table, write_table
 
 
 class Change:
@@ -25,7 +24,7 @@ class Change:
 
     def __init__(self, lake: Lake, stage: str):
         self.lake = lake
-        self.replaced: dict[Table, list[str]] = {}
+        self.outdated: dict[Table, list[str]] = {}
         self._stage = stage
 
     def append(self, table: Table, rows: DataFrame) -> int:
@@ -39,17 +38,11 @@ class Change:
         own division of the rows into files.
         """
         layout = self.lake.layout(table)
-        outdated = sorted(set(folders) & set(self.lake.folders(table))) if folders else []
-        self.replaced[dataclasses.replace(table, partition_by=layout)] = outdated
-
-        rows = table.conform(rows)
-        if resize:
-            rows = sized_for_writing(rows, layout)
-        observation = Observation()
-        counted = rows.observe(observation, F.count(F.lit(1)).alias("rows"))
-        action = F.when(folder_of(layout).isin(*outdated), REPLACE).otherwise(ADD)
-        counted.withColumn(ACTION, action).write.partitionBy(ACTION, *layout).parquet(f"{self._stage}/{table.name}")
-        return observation.get["rows"]
+        outdated = self.lake.stored_among(table, folders)
+        written = write_table(table.conform(rows), f"{self._stage}/{table.name}", layout, resize=resize)
+        if written or outdated:
+            self.outdated[dataclasses.replace(table, partition_by=layout)] = outdated
+        return written
 
     def upsert(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
         """Put ``rows`` in place of the stored rows with the same key, rewriting only their partitions.
@@ -63,8 +56,7 @@ class Change:
 
     def staged(self, table: Table) -> DataFrame:
         """What has been staged for ``table``, to check it before any stored file is replaced."""
-        reader = self.lake.spark.read.schema(table.schema)
-        return reader.parquet(f"{self._stage}/{table.name}").select(*table.columns)
+        return read_table(self.lake.spark, table, f"{self._stage}/{table.name}")
 
 
 @contextmanager
@@ -83,7 +75,7 @@ def changing(lake: Lake, *tables: Table, name: str | None = None) -> Iterator[Ch
     except Exception:
         lake.files.discard(stage)
         raise
-    if change.replaced:
-        lake.journal.commit(stage, name or uuid.uuid4().hex, change.replaced)
+    if change.outdated:
+        lake.journal.commit(stage, name or uuid.uuid4().hex, change.outdated)
     else:
         lake.files.discard(stage)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Sequence
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
@@ -38,6 +39,15 @@ class FileSystem:
         matches = self._fs.globStatus(self._path(f"{folder}/{pattern}")) or []
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
+    def has_match(self, folder: str, pattern: str) -> bool:
+        return bool(self._fs.globStatus(self._path(f"{folder}/{pattern}")))
+
+    def partition_folders(self, root: str, layout: Sequence[str]) -> list[str]:
+        """The ``name=value`` folders under ``root``. Without a layout, ``root`` is its own single folder, ``""``."""
+        if layout:
+            return self.glob(root, "/".join(f"{name}=*" for name in layout))
+        return [""] if self.exists(root) else []
+
     def read_json(self, path: str) -> Any:
         """The value in a small file, or None if there is no such file."""
         try:
@@ -61,18 +71,18 @@ class FileSystem:
             stream.close()
         self._rename(draft, path)
 
-    def move_contents(self, source: str, target: str) -> None:
-        """Move the data files under ``source`` to the same places under ``target``.
+    def move_data_files(self, source: str, target: str, *, leaving: str | None = None) -> None:
+        """Move the Parquet files of the folder ``source`` into ``target``, except the one named ``leaving``.
 
         Nothing is replaced, and a call that was interrupted can be repeated.
         """
-        self.ensure_folder(target)
-        for status in self._fs.listStatus(self._path(source)):
-            name = status.getPath().getName()
-            if not self.exists(f"{target}/{name}"):
+        if not self.exists(target):
+            self.ensure_folder(target.rstrip("/").rpartition("/")[0])
+            self._rename(source, target)
+            return
+        for name in self.glob(source, "*.parquet"):
+            if name != leaving and not self.exists(f"{target}/{name}"):
                 self._rename(f"{source}/{name}", f"{target}/{name}")
-            elif status.isDirectory():
-                self.move_contents(f"{source}/{name}", f"{target}/{name}")
 
     def ensure_folder(self, folder: str) -> None:
         if not self.exists(folder) and not self._fs.mkdirs(self._path(folder)):

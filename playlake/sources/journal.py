@@ -4,35 +4,36 @@ Parquet folders have no transactions. A change is therefore first written in ful
 then recorded in a manifest, and only then applied. Applying can be repeated any number of times, so
 the next writer of those tables simply finishes what a stopped run had recorded::
 
-    _changes/staged/change-<id>/<table>/action=add/...      files to move into the table
-    _changes/staged/change-<id>/<table>/action=replace/...  new contents of existing partitions
-    _changes/staged/change-<id>/manifest.json               from here on the change will happen
-    _changes/applied/<name>                                 it has happened
-
-A run removes its own staged folder. One that a stopped run left behind is never removed, only
-marked as applied.
+    _changes/staged/change-<id>/<table>/...          the new files, laid out like the table
+    _changes/staged/change-<id>/manifest.json        from here on the change will happen
+    _changes/staged/change-<id>/<table>.overwritten  the table's outdated rows are gone
+    _changes/applied/<name>                          the change has happened
+
+Spark overwrites each outdated partition with a copy of one of its staged files. All other files are
+moved, so a large rewrite writes its rows once. A run removes its own staged folder. One that a
+stopped run left behind is never removed, only marked as applied.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
+from playlake.operators.partitioning import shuffle_width
 from playlake.schemas import Table
-from playlake.session import concurrently, session_with
+from playlake.session import concurrently, small_frame
 from playlake.sources.files import FileSystem
+from playlake.sources.parquet import read_table
 
 logger = logging.getLogger(__name__)
 
-ACTION, ADD, REPLACE = "action", "add", "replace"
+CONCURRENT_MOVES = 8
 _MANIFEST = "manifest.json"
 
-# With these a scan neither splits nor combines files, so a copy keeps the sizes that were staged.
-_ONE_TASK_PER_FILE = {"spark.sql.files.maxPartitionBytes": "64g", "spark.sql.files.openCostInBytes": "64g"}
-
 
 class Journal:
     """The record of staged and applied changes to the lake at ``lake_root``."""
@@ -50,11 +51,16 @@ class Journal:
     def new_stage(self) -> str:
         return self._files.new_folder(self._staged, "change")
 
-    def commit(self, stage: str, name: str, replaced: Mapping[Table, Sequence[str]]) -> None:
-        """Record and apply what is in ``stage``. ``replaced`` gives each table's outdated folders."""
+    def commit(self, stage: str, name: str, outdated: Mapping[Table, Sequence[str]]) -> None:
+        """Record and apply what is in ``stage``. ``outdated`` gives the folders that each table's files replace."""
         entries = [
-            {"name": table.name, "schema": table.schema.jsonValue(), "layout": table.partition_by, "replaced": folders}
-            for table, folders in replaced.items()
+            {
+                "name": table.name,
+                "schema": table.schema.jsonValue(),
+                "layout": table.partition_by,
+                "copies": {folder: self._first_file(f"{stage}/{table.name}/{folder}") for folder in folders},
+            }
+            for table, folders in outdated.items()
         ]
         manifest = {"name": name, "tables": entries}
         self._files.create_json(f"{stage}/{_MANIFEST}", manifest)
@@ -74,32 +80,46 @@ class Journal:
         return {entry["name"] for manifest in self._unfinished().values() for entry in manifest["tables"]}
 
     def _unfinished(self) -> dict[str, dict]:
-        stages = [f"{self._staged}/{found.partition('/')[0]}" for found in self._files.glob(self._staged, f"*/{_MANIFEST}")]
+        recorded = self._files.glob(self._staged, f"*/{_MANIFEST}")
+        stages = [f"{self._staged}/{path.partition('/')[0]}" for path in recorded]
         # The writer of another table may finish and remove its stage at any moment.
         manifests = {stage: self._files.read_json(f"{stage}/{_MANIFEST}") for stage in stages}
         return {stage: found for stage, found in manifests.items() if found and not self.is_applied(found["name"])}
 
+    def _first_file(self, folder: str) -> str | None:
+        return min(self._files.glob(folder, "*.parquet"), default=None)
+
     def _apply(self, stage: str, manifest: dict) -> None:
         def apply_entry(entry: dict) -> None:
             table = Table(entry["name"], T.StructType.fromJson(entry["schema"]), tuple(entry["layout"]))
-            source, target = f"{stage}/{table.name}/{ACTION}=", f"{self._lake_root}/{table.name}"
-            self._replace_folders(table, source + REPLACE, target, entry["replaced"])
-            if self._files.exists(source + ADD):
-                self._files.move_contents(source + ADD, target)
+            source, target = f"{stage}/{table.name}", f"{self._lake_root}/{table.name}"
+            # Overwriting again after the first move would lose the files that were moved.
+            overwritten = f"{source}.overwritten"
+            if entry["copies"] and not self._files.exists(overwritten):
+                self._overwrite_folders(table, source, target, entry["copies"])
+                self._files.create_json(overwritten, sorted(entry["copies"]))
+            self._move_files(table, source, target, entry["copies"])
 
         concurrently(self._spark, apply_entry, manifest["tables"])
         self._files.create_json(f"{self._applied}/{manifest['name']}", [entry["name"] for entry in manifest["tables"]])
 
-    def _replace_folders(self, table: Table, source: str, target: str, folders: Sequence[str]) -> None:
-        """Overwrite partitions with a copy of their staged contents, which stay intact for a retry."""
-        if self._files.exists(source):
-            staged = session_with(self._spark, _ONE_TASK_PER_FILE).read.schema(table.schema).parquet(source)
-            writer = staged.write.partitionBy(*table.partition_by).mode("overwrite")
+    def _overwrite_folders(self, table: Table, source: str, target: str, copies: Mapping[str, str | None]) -> None:
+        """Overwrite each folder with a copy of the staged file that ``copies`` names, or else with no rows."""
+        layout = table.partition_by
+        if files := [f"{folder}/{name}" for folder, name in copies.items() if name]:
+            rows = read_table(self._spark, table, source, files)
+            file_by_file = rows.repartition(shuffle_width(rows), *layout) if layout else rows.coalesce(1)
+            writer = file_by_file.write.partitionBy(*layout).mode("overwrite")
             writer.option("partitionOverwriteMode", "dynamic").parquet(target)
 
         # A dynamic overwrite passes over a partition that has no rows left.
-        stored_fields = T.StructType([field for field in table.schema if field.name not in table.partition_by])
-        for folder in folders:
-            if not self._files.exists(f"{source}/{folder}"):
-                no_rows = self._spark.createDataFrame([], stored_fields).limit(0)
-                no_rows.write.mode("overwrite").parquet(f"{target}/{folder}")
+        if emptied := [f"{target}/{folder}" for folder, name in copies.items() if not name]:
+            no_rows = small_frame(self._spark, [], table.schema).drop(*layout)
+            concurrently(self._spark, lambda folder: no_rows.write.mode("overwrite").parquet(folder), emptied)
+
+    def _move_files(self, table: Table, source: str, target: str, copies: Mapping[str, str | None]) -> None:
+        def move(folder: str) -> None:
+            self._files.move_data_files(f"{source}/{folder}", f"{target}/{folder}", leaving=copies.get(folder))
+
+        with ThreadPoolExecutor(CONCURRENT_MOVES) as pool:
+            list(pool.map(move, self._files.partition_folders(source, table.partition_by)))

@@ -7,7 +7,7 @@ import logging
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.errors import VerificationError
@@ -17,13 +17,11 @@ from playlake.schemas import Table
 from playlake.session import concurrently
 from playlake.sources.files import FileSystem
 from playlake.sources.journal import Journal
+from playlake.sources.parquet import NULL_PARTITION, folder_of, read_table, write_table
 from playlake.sources.scratch import scratch_folder
 
 logger = logging.getLogger(__name__)
 
-# How Spark spells a null partition value in a folder name.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 
 @dataclass(frozen=True)
 class WriteReport:
@@ -35,20 +33,6 @@ class WriteReport:
     partitions: int
 
 
-def folder_of(layout: Sequence[str]) -> Column:
-    """The folder that holds a row, such as ``year=2025/month=1/day=5``; empty in a flat table.
-
-    It depends on partition columns alone, so a filter on it prunes the scan.
-    """
-    values = {name: F.coalesce(F.col(name).cast("string"), F.lit(NULL_PARTITION)) for name in layout}
-    return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), value) for name, value in values.items()))
-
-
-def sized_for_writing(rows: DataFrame, layout: Sequence[str]) -> DataFrame:
-    """Gather each partition's rows into few files, while Spark splits a large one over many tasks."""
-    return rows.hint("rebalance", *layout)
-
-
 class Lake:
     """The tables under ``root``. Each table may have one writer at a time.
 
@@ -77,17 +61,19 @@ class Lake:
 
     def layout(self, table: Table) -> tuple[str, ...]:
         """The partition columns that the stored table has, or that a new one would get."""
-        if not table.partition_by or self.files.glob(self.path(table), "*.parquet"):
+        if not table.partition_by or self.files.has_match(self.path(table), "*.parquet"):
             return ()
-        if self.partitioned or self.files.glob(self.path(table), "*=*"):
+        if self.partitioned or self.files.has_match(self.path(table), "*=*"):
             return table.partition_by
         return ()
 
     def folders(self, table: Table) -> list[str]:
         """The stored table's partition folders. A flat table is its own single folder, ``""``."""
-        if layout := self.layout(table):
-            return self.files.glob(self.path(table), "/".join(f"{name}=*" for name in layout))
-        return [""] if self.exists(table) else []
+        return self.files.partition_folders(self.path(table), self.layout(table))
+
+    def stored_among(self, table: Table, folders: Collection[str]) -> list[str]:
+        """Those of some partition folders that the stored table has."""
+        return [folder for folder in sorted(set(folders)) if self.files.exists(f"{self.path(table)}/{folder}")]
 
     def folders_for(self, table: Table, rows: DataFrame) -> list[str]:
         """The folders of ``table`` in which ``rows`` belong: one name per partition is collected."""
@@ -96,41 +82,35 @@ class Lake:
 
     def read(self, table: Table) -> DataFrame:
         """The stored table with its declared types and column order, even if it holds no rows."""
-        return self.spark.read.schema(table.schema).parquet(self.path(table)).select(*table.columns)
+        return read_table(self.spark, table, self.path(table))
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """``read``, for jobs whose first run creates the table."""
-        if self.exists(table):
-            return self.read(table)
-        return self.spark.createDataFrame([], table.schema).limit(0)
+        return self.read_folders(table, [""])
 
     def read_folders(self, table: Table, folders: Collection[str]) -> DataFrame:
-        """The rows stored in some partition folders, which need not exist. No others are opened."""
-        return self.read_or_empty(table).where(folder_of(self.layout(table)).isin(*folders))
+        """The rows stored in some partition folders, which need not exist. No others are listed or opened."""
+        return read_table(self.spark, table, self.path(table), self.stored_among(table, folders))
 
     def read_dates(self, table: Table, first: dt.date, last: dt.date) -> DataFrame:
         """The rows of a dated table from ``first`` to ``last``, both included, from those partitions alone."""
-        return self.read(table).where(partition_date().between(first, last))
+        return self.read_folders(table, self.folders_between(table, first, last)).where(
+            partition_date().between(first, last)
+        )
+
+    def folders_between(self, table: Table, first: dt.date, last: dt.date) -> list[str]:
+        """The stored folders of a dated table that can hold rows from ``first`` to ``last``."""
+        dated = (folder for folder in self.folders(table) if NULL_PARTITION not in folder)
+        return [folder for folder in dated if not folder or first <= _date_of(folder) <= last]
 
     def replace(self, contents: Mapping[Table, DataFrame]) -> list[WriteReport]:
         """Replace whole tables, side by side, leaving none of their earlier rows or partitions.
 
-        Rows are counted while they are written, not computed twice. The tables are then counted
-        from their files, and a difference raises ``VerificationError``.
+        Rows are counted while they are written, not computed twice. Each table is then counted
+        from its files, and a difference raises ``VerificationError``.
         """
-        tables = list(contents)
-        self.journal.recover(tables)
-        written = concurrently(self.spark, lambda table: self._overwrite(table, contents[table]), tables)
-        stored = self.row_counts(tables) if self.verify else {}
-        reports = []
-        for table, rows in zip(tables, written):
-            partitions = len(self.folders(table)) if self.layout(table) else 0
-            report = WriteReport(table.name, rows, stored.get(table.name), partitions)
-            logger.info("replaced %s: %s", self.path(table), report)
-            if self.verify and report.rows_read_back != rows:
-                raise VerificationError(f"{table.name}: wrote {rows} rows but read back {report.rows_read_back}")
-            reports.append(report)
-        return reports
+        self.journal.recover(list(contents))
+        return concurrently(self.spark, lambda table: self._replace(table, contents[table]), contents)
 
     def store(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace one table and return it as stored."""
@@ -142,11 +122,16 @@ class Lake:
         counts = (self.read(table).agg(F.lit(table.name).alias("name"), F.count("*")) for table in tables)
         return dict(union_all(counts).collect())
 
-    def _overwrite(self, table: Table, rows: DataFrame) -> int:
+    def _replace(self, table: Table, rows: DataFrame) -> WriteReport:
         layout = table.partition_by if self.partitioned else ()
-        # Observed after the last shuffle, where Spark counts each task once however often it is retried.
-        observation = Observation()
-        sized = sized_for_writing(table.conform(rows), layout)
-        writer = sized.observe(observation, F.count(F.lit(1)).alias("rows")).write.partitionBy(*layout)
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path(table))
-        return observation.get["rows"]
+        written = write_table(table.conform(rows), self.path(table), layout)
+        read_back = self.read(table).count() if self.verify else None
+        report = WriteReport(table.name, written, read_back, len(self.folders(table)) if layout else 0)
+        logger.info("replaced %s: %s", self.path(table), report)
+        if self.verify and read_back != written:
+            raise VerificationError(f"{table.name}: wrote {written} rows but read back {read_back}")
+        return report
+
+
+def _date_of(folder: str) -> dt.date:
+    return dt.date(*(int(level.partition("=")[2]) for level in folder.split("/")))

@@ -12,7 +12,7 @@ from playlake.functions.events import ADVERT, SUBMIT_UPGRADE
 from playlake.maintenance.incremental import not_yet_stored
 from playlake.operators.joins import lookup, with_values
 from playlake.operators.partitioning import union_all
-from playlake.operators.sequences import scan_in_order
+from playlake.operators.sequences import scan_in_order, time_section
 from playlake.plans import star
 from playlake.schemas import DATE, INT, LONG, TIMESTAMP, Table, schema_of
 from playlake.sources.changes import Change
@@ -82,7 +82,7 @@ def attribute(upgrades: DataFrame, adverts: DataFrame, lookback_ms: int) -> Data
         timeline,
         keys=["userId"],
         order=["at", "kind"],
-        section=calendar.period_number("at", calendar.HOUR_MS),
+        section=time_section("at"),
         previous={"latest_advert": "advert_at"},
         running={"heard_so_far": (kind == _ADVERT).cast("int")},
     )

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from playlake.schemas import LOG_DATA, STRING, Table, schema_of
 from playlake.sources.changes import Change
-from playlake.sources.scratch import scratch_table
-from playlake.sources.staging import MALFORMED, parse_lines
+from playlake.sources.staging import MALFORMED, is_blank, parse_lines, parsed_once
 from playlake.streaming.sink import StreamJob
 
 LANDED_LOG = Table("landed_log", LOG_DATA.schema)
@@ -21,11 +20,11 @@ def land_log(lines: DataFrame) -> StreamJob:
     A wrongly typed value nulls its own field, as in a batch scan.
     """
     malformed = F.col("reason").eqNullSafe(MALFORMED)
-    parsed = parse_lines(lines, LOG_DATA.name)
+    parsed = parse_lines(lines.where(~is_blank()), LOG_DATA.name)
     sorted_out = parsed.select("record", F.when(malformed, F.struct("path", "line")).alias("rejected"))
 
     def merge(change: Change, batch: DataFrame) -> None:
-        with scratch_table(change.lake.spark, batch) as rows:
+        with parsed_once(batch) as rows:
             change.append(LANDED_LOG, rows.where(F.col("rejected").isNull()).select("record.*"))
             change.append(REJECTED_LINES, rows.where(F.col("rejected").isNotNull()).select("rejected.*"))
 

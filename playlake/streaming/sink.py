@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from playlake.schemas import Table
 from playlake.sources.changes import Change, changing
 from playlake.sources.lake import Lake
+from playlake.sources.tuning import listing_folders, reading_small_files
 
 
 @dataclass(frozen=True)
@@ -47,7 +48,8 @@ class StreamJob:
 
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(apply_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", checkpoint).start()
+        with reading_small_files(lake.spark), listing_folders(lake.spark):
+            return writer.option("checkpointLocation", checkpoint).start()
 
     def catch_up(self, lake: Lake) -> DataFrame:
         """Work off what has arrived and return the resulting table."""

@@ -6,21 +6,26 @@ from pyspark.sql import DataFrame
 
 from playlake.maintenance.incremental import not_yet_stored
 from playlake.plans import star
-from playlake.schemas import DIM_TIME, DIM_TIME_LEGACY, FACT_SONGPLAYS, Table
+from playlake.schemas import DIM_TIME, DIM_TIME_LEGACY, FACT_SONGPLAYS, PENDING_PLAYS, Table
 from playlake.sources.changes import Change
 from playlake.sources.scratch import scratch_table
 from playlake.streaming.sink import StreamJob
 
 
 def grow_fact(log: DataFrame, songs: DataFrame) -> StreamJob:
-    """Append the fact rows of each batch, matched against the static raw catalog ``songs``."""
+    """Append the fact rows of each batch, matched against the static raw catalog ``songs``.
+
+    A lake that keeps pending plays also gets the unmatched ones, for a later backfill.
+    """
     plays = star.plays_of(log).select("startTs", "userId", "level", "song", "sessionId", "location", "userAgent")
 
     # Joining within the batch lets adaptive execution choose the strategy and split hit titles.
     def merge(change: Change, batch: DataFrame) -> None:
         change.append(FACT_SONGPLAYS, star.songplay_fact(batch, songs))
+        if change.lake.exists(PENDING_PLAYS):
+            change.append(PENDING_PLAYS, star.pending_plays(batch, songs))
 
-    return StreamJob(plays, (FACT_SONGPLAYS,), merge)
+    return StreamJob(plays, (FACT_SONGPLAYS, PENDING_PLAYS), merge)
 
 
 def grow_time_dimension(log: DataFrame, table: Table = DIM_TIME) -> StreamJob:

@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
+from playlake.schemas import Table
 from playlake.sources.files import FileSystem
 from playlake.sources.journal import Journal
 
 MOMENTS = ("before_recording", "before_applying", "while_applying", "before_marking_applied")
+# Only a change that replaces stored rows passes through these.
+REWRITE_MOMENTS = ("while_overwriting", "before_marking_overwritten")
+
+_NOTES = {
+    "before_recording": "manifest.json",
+    "before_marking_overwritten": ".overwritten",
+    "before_marking_applied": "/applied/",
+}
 
 
 class Stopped(Exception):
@@ -22,35 +30,33 @@ class Stopped(Exception):
 @contextmanager
 def stopped(moment: str) -> Iterator[None]:
     """Expect the block to be cut short at ``moment`` of its first table change."""
-    create_json, replace_folders = FileSystem.create_json, Journal._replace_folders
-    marker = {"before_recording": "manifest.json", "before_marking_applied": "/applied/"}.get(moment)
-    first_table = threading.Semaphore()
+    create_json = FileSystem.create_json
 
-    def stopping_create(files: FileSystem, path: str, value: object) -> None:
-        if marker and marker in path:
+    def stop_before_note(files: FileSystem, path: str, value: object) -> None:
+        if _NOTES[moment] in path:
             raise Stopped(moment)
         create_json(files, path, value)
 
-    def stopping_replace(journal: Journal, table, source: str, target: str, folders: list[str]) -> None:
-        if moment == "while_applying" and first_table.acquire(blocking=False):
-            _leave_half_applied(Path(source), Path(target), folders)
-        if moment in ("before_applying", "while_applying"):
-            raise Stopped(moment)
-        replace_folders(journal, table, source, target, folders)
+    def stop_at_once(*arguments: object) -> None:
+        raise Stopped(moment)
 
+    def stop_with_a_partition_ruined(journal: Journal, table: Table, source: str, target: str, copies: Mapping) -> None:
+        for path in Path(target, min(copies)).glob("part-*.parquet"):
+            path.write_bytes(b"")
+        raise Stopped(moment)
+
+    def stop_after_one_file(journal: Journal, table: Table, source: str, target: str, copies: Mapping) -> None:
+        staged = {path.relative_to(source) for path in Path(source).rglob("part-*.parquet")}
+        for path in sorted(staged - {Path(folder, name) for folder, name in copies.items() if name})[:1]:
+            Path(target, path).parent.mkdir(parents=True, exist_ok=True)
+            Path(source, path).rename(Path(target, path))
+        raise Stopped(moment)
+
+    stops = {
+        "before_applying": (Journal, "_apply", stop_at_once),
+        "while_overwriting": (Journal, "_overwrite_folders", stop_with_a_partition_ruined),
+        "while_applying": (Journal, "_move_files", stop_after_one_file),
+    }
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=moment):
-        patch.setattr(FileSystem, "create_json", stopping_create)
-        patch.setattr(Journal, "_replace_folders", stopping_replace)
+        patch.setattr(*stops.get(moment, (FileSystem, "create_json", stop_before_note)))
         yield
-
-
-def _leave_half_applied(replacements: Path, target: Path, folders: list[str]) -> None:
-    """One outdated partition has lost its rows, and one added file has arrived without the others."""
-    for folder in folders[:1]:
-        for path in (target / folder).glob("part-*.parquet"):
-            path.write_bytes(b"")
-    additions = replacements.with_name("action=add")
-    for path in sorted(additions.rglob("part-*.parquet"))[:1]:
-        arrived = target / path.relative_to(additions)
-        arrived.parent.mkdir(parents=True, exist_ok=True)
-        path.rename(arrived)

@@ -21,7 +21,7 @@ from playlake.sources.inputs import read_input
 from playlake.sources.lake import Lake
 from tests.comparison import duckdb_table
 from tests.rows import catalog_of, data_files, event, log_of, millis, plays_of, song, values
-from tests.stops import MOMENTS, stopped
+from tests.stops import MOMENTS, REWRITE_MOMENTS, stopped
 
 FACT = FACT_SONGPLAYS
 FIRST, SECOND, THIRD = "2025-01-01", "2025-01-02", "2025-01-03"
@@ -89,7 +89,7 @@ class TestBackfill:
         assert stored_plays(lake) == [(1, 1), (1, 2), (2, 1)]
         assert values(lake.read(PENDING_PLAYS), "song") == ["Never"]
 
-    @pytest.mark.parametrize("moment", ["while_applying", "before_marking_applied"])
+    @pytest.mark.parametrize("moment", ["while_overwriting", "while_applying", "before_marking_applied"])
     def test_a_stop_between_the_two_tables_doubles_nothing(self, lake, backfill, moment):
         with stopped(moment):
             backfill()
@@ -136,13 +136,15 @@ class TestCompaction:
         assert values(report, "day", "row_count", "files_before", "files_after") == [(None, 2, 2, 1), (1, 2, 2, 1), (2, 1, 1, 1)]
         assert stored_plays(lake) == self.ROWS and files_per_folder(lake) == [1, 1, 1]
         assert data_files(f"{lake.path(FACT)}/year=2025/month=1/day=2") == untouched
-        assert compaction.compact(lake, FACT) == []
+        assert compaction.compact(lake, FACT).rewritten == []
 
     def test_a_large_partition_of_identical_rows_is_spread_over_files_of_the_target_size(self, spark, lake):
         with changing(lake, FACT) as change:
             change.rewrite(FACT, fact_of(spark, *[event(THIRD)] * 600).repartition(12), [], resize=False)
         size = sum(path.stat().st_size for path in Path(lake.path(FACT)).glob("*/*/day=3/part-*"))
-        compaction.compact(lake, FACT, math.ceil(size / 3))
+        with stopped("while_applying"):
+            compaction.compact(lake, FACT, math.ceil(size / 3))
+        lake.journal.recover([FACT])
         assert files_per_folder(lake) == [1, 1, 1, 3]
         assert stored_plays(lake) == self.ROWS + [(3, 1)] * 600
 
@@ -153,7 +155,7 @@ class TestCompaction:
             compaction.compact(lake, FACT)
         assert data_files(lake.root) == files
 
-    @pytest.mark.parametrize("moment", MOMENTS)
+    @pytest.mark.parametrize("moment", MOMENTS + REWRITE_MOMENTS)
     def test_a_stop_loses_and_doubles_nothing(self, lake, moment):
         with stopped(moment):
             compaction.compact(lake, FACT)

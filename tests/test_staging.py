@@ -7,7 +7,7 @@ from playlake.quality.quarantine import quarantine
 from playlake.session import small_frame
 from playlake.sources.bundles import BUNDLE_SCHEMA, bundle_lines, unpack
 from playlake.sources.inputs import read_input
-from playlake.sources.staging import read_staged, report_records, staged_lines
+from playlake.sources.staging import parsed_once, read_staged, report_records, staged_lines, with_line_numbers
 from tests.rows import event, executed_plan, settings, song, values, write_staging
 
 
@@ -61,8 +61,12 @@ def test_filter_and_projection_reach_the_json_scan(spark, misplaced):
 def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path):
     lines = ["" if number % 7 == 0 else f"line {number}" for number in range(1, 3001)]
     root = write_staging(tmp_path, {"log_data/big.json": "\r\n".join(lines), "log_data/x/small.json": "line 1\nline 2"})
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        numbered = values(staged_lines(spark, root, "log_data"), "line_no", "line")
+    split_size = "spark.sql.files.maxPartitionBytes"
+    with settings(spark, {split_size: "4096"}), parsed_once(staged_lines(spark, root, "log_data")) as scanned:
+        assert scanned.select("split").distinct().count() > 5
+        # As if executors had been lost, after which Spark would cut the files elsewhere.
+        with settings(spark, {split_size: "10000"}):
+            numbered = values(with_line_numbers(scanned, scanned), "line_no", "line")
     assert numbered == sorted([*enumerate(lines, 1), (1, "line 1"), (2, "line 2")])
 
 
