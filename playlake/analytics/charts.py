@@ -33,12 +33,13 @@ def daily_song_chart(plays: DataFrame, songs: DataFrame, size: int = 10) -> Data
     chart = top_per_group(totals, ["play_date"], [F.desc("plays"), "song_id"], size)
     by_date = Window.partitionBy("song_id").orderBy("play_date")
     charted_yesterday = F.datediff("play_date", F.lag("play_date").over(by_date)) == 1
-    chart = chart.withColumn("previous_rank", F.when(charted_yesterday, F.lag("rank").over(by_date)))
-    titled = materialize(lookup(chart, recordings, "song_id"))
+    chart = materialize(chart.withColumn("previous_rank", F.when(charted_yesterday, F.lag("rank").over(by_date))))
 
-    heard = lookup(dated, titled.select(*entry, "song"), ["play_date", "song"])
+    charted = materialize(lookup(recordings, chart.select("song_id").distinct(), "song_id", "left_semi"))
+    heard = lookup(lookup(dated, charted, "song"), chart.select(*entry), entry, "left_semi")
     listeners = heard.groupBy(*entry).agg(F.count_distinct("userId").alias("listeners"))
-    entries = titled.groupBy(*chart.columns).agg(F.min("song").alias("title")).join(listeners, entry)
+    titles = charted.groupBy("song_id").agg(F.min("song").alias("title"))
+    entries = chart.join(titles, "song_id").join(listeners, entry)
     return entries.select("play_date", "rank", "song_id", "title", "plays", "listeners", "previous_rank")
 
 
@@ -87,7 +88,9 @@ def release_decades(plays: DataFrame, songs: DataFrame) -> DataFrame:
     per_song = counted.groupBy("song_id").agg(year, F.sum(F.col("count") * F.col("records")).alias("plays"))
 
     decades = per_song.groupBy((F.col("year") - F.col("year") % 10).alias("decade")).agg(
-        F.count("*").alias("songs"), F.count_if(F.col("plays") == 0).alias("unplayed_songs"), F.sum("plays").alias("plays")
+        F.count("*").alias("songs"),
+        F.count_if(F.col("plays") == 0).alias("unplayed_songs"),
+        F.sum("plays").alias("plays"),
     )
     decades, measured = materialize_measured(decades, total=F.sum("plays"))
     return decades.withColumn("play_share", F.try_divide("plays", F.lit(measured["total"] or 0)))

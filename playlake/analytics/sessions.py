@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from playlake.functions.events import is_play
 from playlake.operators.joins import lookup, with_values
-from playlake.operators.sequences import scan_in_order, time_section
+from playlake.operators.sequences import Scan, scan_in_order
+from playlake.sources.scratch import materialize
 
 
 def session_outlines(events: DataFrame) -> DataFrame:
@@ -75,14 +76,8 @@ def simultaneous_sessions(plays: DataFrame) -> DataFrame:
         opens.alias("opens"), closes.alias("closes"), ((opens == 1) & (closes == 0)).alias("only_opens_one")
     )
     opens, closes = F.col("opens"), F.col("closes")
-    swept = scan_in_order(
-        instants,
-        keys=["userId"],
-        order=["at"],
-        section=time_section("at"),
-        previous={"just_opened": "only_opens_one"},
-        running={"still_open": opens - closes},
-    )
+    sweep = Scan(previous={"just_opened": "only_opens_one"}, running={"still_open": opens - closes})
+    swept = scan_in_order(materialize(instants), sweep, keys=["userId"], order=["at"])
 
     active = F.col("still_open") + closes
     # A session is alone if it closes as the only one, and nothing has happened since it opened.

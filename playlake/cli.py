@@ -34,6 +34,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         result.write.parquet(values["output"])
     elif isinstance(result, DataFrame):
         result.show(ROWS_SHOWN, truncate=60)
+    elif isinstance(result, str):
+        print(result)
     elif result is not None:
         print(json.dumps(result, indent=2, default=dataclasses.asdict))
     return 0
@@ -56,26 +58,28 @@ def _parser() -> argparse.ArgumentParser:
 def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     name, default = parameter.name, parameter.default
     if parameter.kind is not parameter.KEYWORD_ONLY:
-        parser.add_argument(name, metavar=name.upper(), nargs="*" if parameter.kind is parameter.VAR_POSITIONAL else None)
+        repeats = parameter.kind is parameter.VAR_POSITIONAL
+        parser.add_argument(name, metavar=name.upper(), nargs="*" if repeats else None)
         return
     reading = {"action": argparse.BooleanOptionalAction} if isinstance(default, bool) else {"type": type(default)}
     parser.add_argument(f"--{_dashed(name)}", default=default, help=f"default: {default!r}", **reading)
 
 
 def _call(command: Callable, values: dict) -> object:
-    positional, named = [], {}
+    positional = [build_session()] if "spark" in inspect.signature(command).parameters else []
+    named = {}
     for parameter in _parameters(command):
         value = values[parameter.name]
         if parameter.kind is parameter.KEYWORD_ONLY:
             named[parameter.name] = value
         else:
             positional += value if parameter.kind is parameter.VAR_POSITIONAL else [value]
-    return command(build_session(), *positional, **named)
+    return command(*positional, **named)
 
 
 def _parameters(command: Callable) -> list[inspect.Parameter]:
-    """A command's parameters after the session."""
-    return list(inspect.signature(command).parameters.values())[1:]
+    """A command's parameters other than the session."""
+    return [parameter for name, parameter in inspect.signature(command).parameters.items() if name != "spark"]
 
 
 def _dashed(name: str) -> str:

@@ -4,26 +4,28 @@ from __future__ import annotations
 
 import datetime as dt
 import inspect
+import textwrap
 from collections.abc import Mapping
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playlake.maintenance import compaction, deliveries, erasure, reconciliation
 from playlake.maintenance.extract import write_extract
 from playlake.maintenance.upserts import merge_profiles
 from playlake.operators.partitioning import union_all
 from playlake.plans import star
-from playlake.plans.jobs import JobReport, load_catalog, load_events, stored_time_table
+from playlake.plans.jobs import JobReport, event_contents, load_catalog, load_events, staged_inputs, stored_time_table
 from playlake.plans.refresh import build_star_schema, is_consistent
 from playlake.plans.views import register_input_views
 from playlake.quality import quarantine as bad_records
 from playlake.quality.drift import observed_fields
-from playlake.registry import QUERIES, stored_tables
+from playlake.registry import QUERIES, parameters_of, stored_tables
 from playlake.schemas import DATASETS, FACT_SONGPLAYS
 from playlake.sources.lake import Lake
 from playlake.sources.scratch import materialize
-from playlake.sources.staging import read_staged, staged_lines
+from playlake.sources.staging import load_staged, parsed_once, read_staged, staged_lines
 from playlake.streaming import totals
 from playlake.streaming.attribution import advert_upgrades
 from playlake.streaming.ingest import land_log
@@ -36,7 +38,7 @@ Choice = TypeVar("Choice")
 
 
 class UsageError(ValueError):
-    """The command line names something that doesn't exist."""
+    """The command line names something that doesn't exist, or gives a value that can't be read."""
 
 
 def refresh(
@@ -63,15 +65,18 @@ def refresh(
     )
 
 
-def catalog(spark: SparkSession, staging: str, lake: str, *, partitioned: bool = True, verify: bool = True) -> JobReport:
+def catalog(
+    spark: SparkSession, staging: str, lake: str, *, partitioned: bool = True, verify: bool = True
+) -> JobReport:
     """Rebuild only dim_song and dim_artist."""
-    return load_catalog(Lake(spark, lake, partitioned=partitioned, verify=verify), _songs(spark, staging))
+    with parsed_once(_songs(spark, staging)) as (songs,):
+        return load_catalog(Lake(spark, lake, partitioned=partitioned, verify=verify), songs)
 
 
 def events(spark: SparkSession, staging: str, lake: str, *, partitioned: bool = True, verify: bool = True) -> JobReport:
     """Rebuild only dim_user, dim_time and fact_songplays."""
-    target = Lake(spark, lake, partitioned=partitioned, verify=verify)
-    return load_events(target, _log(spark, staging), _songs(spark, staging))
+    with staged_inputs(spark, staging) as (songs, log):
+        return load_events(Lake(spark, lake, partitioned=partitioned, verify=verify), log, songs)
 
 
 def status(spark: SparkSession, lake: str) -> dict:
@@ -116,14 +121,37 @@ def erase(spark: SparkSession, staging: str, lake: str) -> DataFrame:
 
 
 def reconcile(spark: SparkSession, staging: str, lake: str, *, strict: bool = False) -> DataFrame:
-    """Compare the stored fact with the staged inputs, date by date."""
-    expected = star.songplay_fact(star.plays_of(_log(spark, staging)), _songs(spark, staging))
-    return reconciliation.reconcile(Lake(spark, lake), FACT_SONGPLAYS, expected, strict=strict)
+    """Compare the stored fact's row counts with the staged inputs, date by date."""
+    with staged_inputs(spark, staging) as (songs, log):
+        expected = star.songplay_fact(star.plays_of(log), songs)
+        return materialize(reconciliation.reconcile(Lake(spark, lake), FACT_SONGPLAYS, expected, strict=strict))
+
+
+def repair(spark: SparkSession, staging: str, lake: str) -> DataFrame:
+    """Bring the five tables in line with the staged inputs, rewriting only the partitions that differ."""
+    stored = Lake(spark, lake)
+    with staged_inputs(spark, staging) as (songs, log):
+        contents = star.catalog_tables(songs) | event_contents(stored, star.plays_of(log), songs)
+        return union_all(
+            reconciliation.repair(stored, table, rows).select(F.lit(table.name).alias("table_name"), "*")
+            for table, rows in contents.items()
+        ).where("rewritten")
+
+
+def diff(spark: SparkSession, old_lake: str, new_lake: str) -> DataFrame:
+    """Count the rows that differ between two lakes, for each table that both hold in the same form."""
+    old, new = Lake(spark, old_lake), Lake(spark, new_lake)
+    new_tables = stored_tables(new).values()
+    shared = [table for table in stored_tables(old).values() if table in new_tables]
+    if not shared:
+        raise UsageError(f"{old_lake} and {new_lake} have no table in common")
+    return union_all(reconciliation.differences(table, old.read(table), new.read(table)) for table in shared)
 
 
 def quarantine(spark: SparkSession, staging: str, data_dir: str) -> DataFrame:
     """Store the staged records that read cleanly as a data folder, and the other lines beside them."""
-    return bad_records.quarantine(Lake(spark, data_dir), {name: staged_lines(spark, staging, name) for name in DATASETS})
+    lines = {name: staged_lines(spark, staging, name) for name in DATASETS}
+    return bad_records.quarantine(Lake(spark, data_dir), lines)
 
 
 def drift(spark: SparkSession, staging: str) -> DataFrame:
@@ -144,7 +172,7 @@ def stream(spark: SparkSession, job: str, staging: str, lake: str, *, every: str
     target, log = Lake(spark, lake), staged_log_stream(spark, staging)
     jobs = {
         "ingest": lambda: land_log(staged_line_stream(spark, staging)),
-        "fact": lambda: grow_fact(log, materialize(_songs(spark, staging))),
+        "fact": lambda: grow_fact(log, load_staged(spark, staging, "song_data")),
         "time": lambda: grow_time_dimension(log, stored_time_table(target)),
         "users": lambda: totals.user_totals(log),
         "hourly": lambda: totals.hourly_activity(log),
@@ -152,7 +180,7 @@ def stream(spark: SparkSession, job: str, staging: str, lake: str, *, every: str
         "sessions": lambda: listening_sessions(log),
         "adverts": lambda: advert_upgrades(log),
     }
-    _choose(jobs, job)().start(target, every=every).awaitTermination()
+    _choose(jobs, job)().run(target, every=every)
 
 
 def sql(spark: SparkSession, statement: str, *, staging: str = "", lake: str = "") -> DataFrame:
@@ -169,15 +197,26 @@ def sql(spark: SparkSession, statement: str, *, staging: str = "", lake: str = "
 def query(spark: SparkSession, name: str, data_dir: str, *parameters: str) -> DataFrame:
     """Run a named query on a data folder, with any PARAMETERS such as size=20 or cutoff=2025-01-06."""
     function = _choose(QUERIES, name)
-    defaults = {key: value.default for key, value in list(inspect.signature(function).parameters.items())[2:]}
     readers = {dt.date: dt.date.fromisoformat, bool: lambda text: _choose({"true": True, "false": False}, text)}
     values = {}
     for key, _, text in (parameter.partition("=") for parameter in parameters):
-        kind = type(_choose(defaults, key))
-        values[key] = readers.get(kind, kind)(text)
+        kind = type(_choose(parameters_of(function), key))
+        try:
+            values[key] = readers.get(kind, kind)(text)
+        except ValueError as error:
+            raise UsageError(f"{key}: {error}") from error
     return function(spark, data_dir, **values)
 
 
+def queries() -> str:
+    """List the named queries, with the purpose and the parameters of each."""
+    lines = []
+    for name, function in sorted(QUERIES.items()):
+        defaults = (f"{key}={textwrap.shorten(str(value), 40)}" for key, value in parameters_of(function).items())
+        lines += [" ".join([name, *defaults]), f"    {inspect.getdoc(function).splitlines()[0]}"]
+    return "\n".join(lines)
+
+
 COMMANDS = (
     refresh,
     catalog,
@@ -189,12 +228,15 @@ COMMANDS = (
     compact,
     erase,
     reconcile,
+    repair,
+    diff,
     quarantine,
     drift,
     extract,
     stream,
     sql,
     query,
+    queries,
 )
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from playlake.maintenance.incremental import append_new, backfill_plays
 from playlake.maintenance.upserts import USER_PROFILES, merge_profiles, merge_songs
 from playlake.plans import star
-from playlake.plans.jobs import stored_time_table
-from playlake.schemas import DIM_ARTIST, DIM_SONG, DIM_TIME_LEGACY, DIM_USER, FACT_SONGPLAYS, PENDING_PLAYS
+from playlake.plans.jobs import event_contents
+from playlake.schemas import DIM_ARTIST, DIM_SONG, FACT_SONGPLAYS, PENDING_PLAYS
 from playlake.sources.lake import Lake
 from playlake.sources.scratch import scratch_table
 
@@ -32,15 +32,7 @@ def load_log_delivery(lake: Lake, delivered_log: DataFrame, songs: DataFrame) ->
     Pending plays and current profiles are kept up too if the lake has them. Returns the number of
     rows added, by table name.
     """
-    time_table = stored_time_table(lake)
     with scratch_table(lake.spark, star.plays_of(delivered_log)) as plays:
-        contents = {
-            DIM_USER: star.user_dimension(plays),
-            time_table: star.time_dimension(plays, legacy_weekend=time_table is DIM_TIME_LEGACY),
-            FACT_SONGPLAYS: star.songplay_fact(plays, songs),
-        }
-        if lake.exists(PENDING_PLAYS):
-            contents[PENDING_PLAYS] = star.pending_plays(plays, songs)
         if lake.exists(USER_PROFILES):
             merge_profiles(lake, plays)
-        return append_new(lake, contents)
+        return append_new(lake, event_contents(lake, plays, songs))

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playlake.functions.calendar import partition_date
-from playlake.maintenance import deliveries, erasure, extract, incremental, upserts
-from playlake.maintenance.reconciliation import reconcile
+from playlake.maintenance import deliveries, erasure, extract, incremental, reconciliation, upserts
+from playlake.operators.partitioning import union_all
 from playlake.plans import star
-from playlake.plans.folder import derive_fact, read_events, read_plays, read_songs
+from playlake.plans.folder import derive_fact, lake_holding, read_events, read_plays, read_songs
 from playlake.plans.refresh import refresh_lake
-from playlake.schemas import DIM_SONG, DIM_USER, FACT_SONGPLAYS, PENDING_PLAYS, STAR_TABLES
-from playlake.session import small_frame
+from playlake.schemas import DIM_SONG, DIM_USER, FACT_SONGPLAYS, PENDING_PLAYS, STAR_TABLES, Table
+from playlake.session import concurrently, small_frame
 from playlake.sources.inputs import read_input
 from playlake.sources.lake import Lake
 from playlake.sources.scratch import scratch_folder
@@ -33,50 +33,62 @@ def job_load_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact after the next log delivery has been merged into it."""
-    lake = Lake.temporary(spark)
-    lake.replace({FACT_SONGPLAYS: derive_fact(spark, data_dir)})
+    lake = lake_holding(spark, {FACT_SONGPLAYS: derive_fact(spark, data_dir)})
     incremental.merge_plays(lake, read_plays(spark, data_dir, "log_delta"), read_songs(spark, data_dir))
     return lake.read(FACT_SONGPLAYS)
 
 
 def fact_catalog_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the stored fact gains when the next catalog delivery arrives."""
-    lake = Lake.temporary(spark)
     pending = star.pending_plays(read_plays(spark, data_dir), read_songs(spark, data_dir))
-    lake.replace({FACT_SONGPLAYS: derive_fact(spark, data_dir), PENDING_PLAYS: pending})
+    lake = lake_holding(spark, {FACT_SONGPLAYS: derive_fact(spark, data_dir), PENDING_PLAYS: pending})
     return incremental.backfill_plays(lake, read_input(spark, data_dir, "song_delta"))
 
 
 def dim_user_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's current profile after the next log delivery, and what that delivery did to it."""
-    lake = Lake.temporary(spark)
-    lake.replace({upserts.USER_PROFILES: upserts.latest_profiles(read_plays(spark, data_dir))})
+    lake = lake_holding(spark, {upserts.USER_PROFILES: upserts.latest_profiles(read_plays(spark, data_dir))})
     changes = upserts.merge_profiles(lake, read_plays(spark, data_dir, "log_delta"))
     return upserts.with_changes(lake.read(upserts.USER_PROFILES).drop("user_range"), changes, "userId")
 
 
 def dim_song_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The song dimension after the next catalog delivery, and what that delivery did to each song."""
-    lake = Lake.temporary(spark)
-    lake.replace({DIM_SONG: star.song_dimension(read_songs(spark, data_dir))})
+    lake = lake_holding(spark, {DIM_SONG: star.song_dimension(read_songs(spark, data_dir))})
     changes = upserts.merge_songs(lake, read_input(spark, data_dir, "song_delta"))
     return upserts.with_changes(lake.read(DIM_SONG), changes, "song_id")
 
 
 def scan_parquet_verify(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The dates on which the stored fact has fallen behind, now that the next log delivery has come."""
-    lake = Lake.temporary(spark)
-    lake.replace({FACT_SONGPLAYS: derive_fact(spark, data_dir)})
-    plays = star.plays_of(read_input(spark, data_dir, "log_data", "log_delta"))
-    return reconcile(lake, FACT_SONGPLAYS, star.songplay_fact(plays, read_songs(spark, data_dir)), strict=strict)
+    lake = lake_holding(spark, {FACT_SONGPLAYS: derive_fact(spark, data_dir)})
+    expected = derive_fact(spark, data_dir, "log_data", "log_delta")
+    return reconciliation.reconcile(lake, FACT_SONGPLAYS, expected, strict=strict)
+
+
+def fact_repair_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild just the dates on which the stored fact lacks the next log delivery; returns what became of each."""
+    lake = lake_holding(spark, {FACT_SONGPLAYS: derive_fact(spark, data_dir)})
+    return reconciliation.repair(lake, FACT_SONGPLAYS, derive_fact(spark, data_dir, "log_data", "log_delta"))
+
+
+def lake_refresh_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows and partitions of each table a refresh with the next deliveries would change."""
+
+    def tables(catalogs: list[str], logs: list[str]) -> dict[Table, DataFrame]:
+        songs = read_input(spark, data_dir, *catalogs)
+        return star.catalog_tables(songs) | star.event_tables(read_plays(spark, data_dir, *logs), songs)
+
+    old, new = tables(["song_data"], ["log_data"]), tables(["song_data", "song_delta"], ["log_data", "log_delta"])
+    return union_all(concurrently(spark, lambda table: reconciliation.differences(table, old[table], new[table]), old))
 
 
 def lake_erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase closed accounts from the stored user dimension and fact; returns what each date lost."""
-    lake = Lake.temporary(spark)
-    contents = {DIM_USER: star.user_dimension(read_plays(spark, data_dir)), FACT_SONGPLAYS: derive_fact(spark, data_dir)}
-    lake.replace(contents)
-    report = erasure.erase_users(lake, erasure.closed_accounts(read_events(spark, data_dir)), list(contents))
+    users = star.user_dimension(read_plays(spark, data_dir))
+    lake = lake_holding(spark, {DIM_USER: users, FACT_SONGPLAYS: derive_fact(spark, data_dir)})
+    closed = erasure.closed_accounts(read_events(spark, data_dir))
+    report = erasure.erase_users(lake, closed, [DIM_USER, FACT_SONGPLAYS])
     return report.select("table_name", partition_date().alias("play_date"), "rows_before", "rows_deleted", "rows_after")
 
 

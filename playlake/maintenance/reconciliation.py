@@ -1,13 +1,18 @@
-"""Finding stale and missing partitions by comparing a stored table with its sources."""
+"""Comparing a stored table with what it should hold, and rebuilding only the partitions that are wrong."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.errors import VerificationError
+from playlake.functions.digests import digest_sum, row_digest
 from playlake.schemas import Table
+from playlake.sources.changes import changing
 from playlake.sources.lake import Lake
+from playlake.sources.parquet import folder_of
 from playlake.sources.scratch import materialize
 
 OK, MISSING, DIFFERS = "ok", "missing", "differs"
@@ -16,20 +21,71 @@ OK, MISSING, DIFFERS = "ok", "missing", "differs"
 def reconcile(lake: Lake, table: Table, expected: DataFrame, *, strict: bool = False) -> DataFrame:
     """``expected_rows``, ``stored_rows`` and a ``verdict`` for each partition that either side has.
 
-    The stored table is only read. With ``strict``, any verdict but ``ok`` raises ``VerificationError``.
+    The stored table is only counted, from its footers. With ``strict``, any verdict but ``ok``
+    raises ``VerificationError``.
     """
-    stored = F.col("stored")
-    sides = expected.select(*table.partition_by, F.lit(False).alias("stored")).unionByName(
-        lake.read_or_empty(table).select(*table.partition_by, F.lit(True).alias("stored"))
-    )
-    counts = sides.groupBy(*table.partition_by).agg(
-        F.count_if(~stored).alias("expected_rows"), F.count_if(stored).alias("stored_rows")
-    )
-    agree = F.col("expected_rows") == F.col("stored_rows")
-    report = counts.withColumn("verdict", F.when(agree, OK).when(F.col("stored_rows") == 0, MISSING).otherwise(DIFFERS))
+    layout = table.partition_by
+    counts = _counted(_both_sides(lake.read_or_empty(table), expected, layout), layout)
+    verdict = F.when(F.col("expected_rows") == F.col("stored_rows"), OK).when(F.col("stored_rows") == 0, MISSING)
+    report = counts.withColumn("verdict", verdict.otherwise(DIFFERS))
     if strict:
         report = materialize(report)
         faults = report.where(F.col("verdict") != OK)
         if example := faults.first():
             raise VerificationError(f"{table.name}: {faults.count()} partitions disagree, such as {example.asDict()}")
     return report
+
+
+def repair(lake: Lake, table: Table, expected: DataFrame) -> DataFrame:
+    """Make the stored table equal to ``expected``, rewriting only the partitions whose contents differ.
+
+    Contents are compared by digest, so a partition that is right is neither shuffled nor written.
+    ``expected`` is read twice. Returns each partition's ``rows_before`` and ``rows_after``, and
+    whether it was ``rewritten``.
+    """
+    with changing(lake, table) as change:
+        layout = lake.layout(table)
+        partitions = _compared(lake.read_or_empty(table), table.conform(expected), layout)
+        if stale := dict(partitions.where("differs").select(folder_of(layout), "expected_rows").collect()):
+            written = change.rewrite(table, expected.where(folder_of(layout).isin(*stale)), stale)
+            if written != sum(stale.values()):
+                raise VerificationError(f"{table.name}: its sources changed during the repair")
+    renamed = {"stored_rows": "rows_before", "expected_rows": "rows_after", "differs": "rewritten"}
+    return partitions.select(*layout, *renamed).withColumnsRenamed(renamed)
+
+
+def differences(table: Table, old: DataFrame, new: DataFrame) -> DataFrame:
+    """How many rows of ``old`` are kept and removed in ``new``, how many are added, and in how many partitions.
+
+    Repeated rows count as often as they occur. Only a digest of each row is shuffled.
+    """
+    layout = table.partition_by
+    sides = _both_sides(table.conform(old), table.conform(new), table.columns)
+    copies = _counted(sides.withColumn("digest", row_digest(table.columns)), [*layout, "digest"])
+    before, after = F.col("stored_rows"), F.col("expected_rows")
+    kept = F.least(before, after)
+    counts = {"rows_kept": kept, "rows_removed": before - kept, "rows_added": after - kept}
+    partitions = copies.groupBy(*layout).agg(*(F.sum(count).alias(name) for name, count in counts.items()))
+    return partitions.agg(
+        F.lit(table.name).alias("table_name"),
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts),
+        F.count_if(F.col("rows_removed") + F.col("rows_added") > 0).alias("partitions_changed"),
+    )
+
+
+def _compared(stored: DataFrame, expected: DataFrame, layout: Sequence[str]) -> DataFrame:
+    """Each partition's ``stored_rows`` and ``expected_rows``, and whether their content ``differs``."""
+    digest, is_stored = row_digest(stored.columns), F.col("is_stored")
+    differs = digest_sum(F.when(is_stored, digest)) != digest_sum(F.when(~is_stored, digest))
+    return materialize(_counted(_both_sides(stored, expected, stored.columns), layout, differs.alias("differs")))
+
+
+def _both_sides(stored: DataFrame, expected: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return stored.select(*columns, F.lit(True).alias("is_stored")).union(expected.select(*columns, F.lit(False)))
+
+
+def _counted(sides: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
+    is_stored = F.col("is_stored")
+    return sides.groupBy(*keys).agg(
+        F.count_if(~is_stored).alias("expected_rows"), F.count_if(is_stored).alias("stored_rows"), *more
+    )

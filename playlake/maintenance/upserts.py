@@ -11,7 +11,7 @@ from playlake.plans import star
 from playlake.schemas import DIM_SONG, INT, STRING, TIMESTAMP, Table, schema_of
 from playlake.sources.changes import changing
 from playlake.sources.lake import Lake
-from playlake.sources.scratch import materialize
+from playlake.sources.scratch import materialize, materialize_counted
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
@@ -76,10 +76,11 @@ def merge_songs(lake: Lake, delivered_songs: DataFrame) -> DataFrame:
     delivered = star.song_dimension(delivered_songs)
     with changing(lake, DIM_SONG) as change:
         stored = lake.read_or_empty(DIM_SONG)
-        changes = materialize(_song_changes(stored, delivered))
+        changes, any_changed = materialize_counted(_song_changes(stored, delivered))
         incoming = lookup(delivered, changes, "song_id", "left_semi")
         outgoing = lookup(stored, changes, "song_id", "left_semi")
-        if folders := lake.folders_for(DIM_SONG, incoming.unionByName(outgoing)):
+        if any_changed:
+            folders = lake.folders_for(DIM_SONG, incoming.unionByName(outgoing))
             staying = lookup(lake.read_folders(DIM_SONG, folders), changes, "song_id", "left_anti")
             change.rewrite(DIM_SONG, staying.unionByName(incoming), folders)
     return changes

@@ -20,7 +20,9 @@ def artist_genres(plays: DataFrame, songs: DataFrame) -> tuple[DataFrame, float]
     heard = credit_titles(with_values(plays, "userId").select("userId", "song"), songs, "artist_id")
     members, modularity = bipartite_communities(heard.select("userId", "artist_id").distinct().toDF("left", "right"))
     most_heard = F.min(F.struct((-F.col("degree")).alias("order"), "node"))["node"]
-    communities = members.groupBy("community").agg(most_heard.alias("community_id"), F.count("*").alias("community_size"))
+    communities = members.groupBy("community").agg(
+        most_heard.alias("community_id"), F.count("*").alias("community_size")
+    )
     artists = lookup(members, communities, "community").select(
         F.col("node").alias("artist_id"), "community_id", "community_size", F.col("degree").alias("listeners")
     )

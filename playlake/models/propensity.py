@@ -63,7 +63,8 @@ def listener_summaries(events: DataFrame, cutoff: dt.date) -> DataFrame:
     """One row per recent listener: ``features`` from before ``cutoff``, and what they did afterwards."""
     now = midnight_ms(cutoff)
     ts = F.col("ts")
-    period = with_values(events, "userId").where((ts >= now - HISTORY_DAYS * DAY_MS) & (ts < now + OUTCOME_DAYS * DAY_MS))
+    start, end = now - HISTORY_DAYS * DAY_MS, now + OUTCOME_DAYS * DAY_MS
+    period = with_values(events, "userId").where((ts >= start) & (ts < end))
     before, played = ts < now, (ts < now) & is_play()
     days_ago = F.floor((now - 1 - ts) / DAY_MS).cast("int")
     summaries = period.groupBy("userId").agg(
@@ -124,7 +125,8 @@ def _learn_probability(training: DataFrame) -> Column:
     """The fitted model as a plain expression over ``features``, which needs no model object on executors."""
     vectors = training.withColumn("features", array_to_vector(F.col("features")))
     model = LogisticRegression(regParam=REGULARIZATION, tol=1e-4).fit(vectors)
-    terms = (F.col("features")[position] * float(weight) for position, weight in enumerate(model.coefficients.toArray()))
+    weights = model.coefficients.toArray().tolist()
+    terms = (F.col("features")[position] * weight for position, weight in enumerate(weights))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 

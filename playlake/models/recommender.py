@@ -24,7 +24,7 @@ from playlake.functions.calendar import utc_date
 from playlake.operators.joins import lookup, with_values
 from playlake.operators.partitioning import union_all
 from playlake.operators.ranking import top_per_group
-from playlake.operators.sequences import with_positions
+from playlake.operators.sequences import Scan, scan_in_order
 from playlake.plans.star import title_records
 from playlake.session import side_by_side
 from playlake.sources.scratch import materialize, materialize_measured
@@ -179,8 +179,9 @@ def _single_shelf_visits(history: DataFrame, weight: float) -> DataFrame:
 
 def _best_unheard(shelves: DataFrame, visits: DataFrame, history: DataFrame, size: int) -> DataFrame:
     """A listener who has heard ``n`` songs of a shelf finds its best ``size`` others among its first ``n + size``."""
-    ordered = with_positions(shelves.withColumn("order", -F.col("share")), ["shelf"], ["order", "song_id"])
-    paged = ordered.select("shelf", F.floor(F.col("position") / size).alias("page"), "song_id", "share")
+    stocked = materialize(shelves.withColumn("order", -F.col("share")))
+    ordered = scan_in_order(stocked, Scan(running={"position": F.lit(1)}), keys=["shelf"], order=["order", "song_id"])
+    paged = ordered.select("shelf", F.floor((F.col("position") - 1) / size).alias("page"), "song_id", "share")
     browsed = visits.withColumn("page", F.explode(F.sequence(F.lit(0), F.ceil(F.col("heard") / size))))
     seen = lookup(browsed, paged, ["shelf", "page"]).groupBy(*_PAIR)
     unheard = seen.agg(F.max(F.col("weight") * F.col("share")).alias("score")).join(history, _PAIR, "left_anti")

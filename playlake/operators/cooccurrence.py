@@ -10,6 +10,7 @@ Three things keep the work in bounds without leaving any basket out:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -18,13 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.operators.joins import lookup, with_values
-from playlake.operators.partitioning import largest_groups, shuffle_width, union_all
+from playlake.operators.partitioning import shuffle_width, union_all
 from playlake.operators.ranking import top_per_group
-from playlake.sources.scratch import materialize, materialize_counted
+from playlake.sources.scratch import materialize, materialize_measured
 
 MASK_BITS = 63
 TILE_SIZE = 128
-GIANT_SIZE = 512
+LEAST_GIANT_SIZE = 512
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,7 @@ class _Baskets:
 
 
 def most_similar(
-    memberships: DataFrame, *, min_shared: int, size: int, giant_size: int = GIANT_SIZE, tile_size: int = TILE_SIZE
+    memberships: DataFrame, *, min_shared: int, size: int, giant_size: int | None = None, tile_size: int = TILE_SIZE
 ) -> DataFrame:
     """Each item's ``size`` best partners by Jaccard similarity, among those sharing ``min_shared`` baskets.
 
@@ -79,7 +80,7 @@ def most_similar(
 
 
 def frequent_sets(
-    memberships: DataFrame, *, min_shared: int, giant_size: int = GIANT_SIZE, tile_size: int = TILE_SIZE
+    memberships: DataFrame, *, min_shared: int, giant_size: int | None = None, tile_size: int = TILE_SIZE
 ) -> DataFrame:
     """The pairs and triples of items that at least ``min_shared`` baskets hold.
 
@@ -106,12 +107,16 @@ def frequent_sets(
     return union_all([pairs, frequent(extensions, "rarest", "a", "b")]).select("items", "shared", "lift")
 
 
-def _prepare(memberships: DataFrame, min_support: int, giant_size: int, max_giants: int) -> _Baskets:
+def _prepare(memberships: DataFrame, min_support: int, giant_size: int | None, max_giants: int) -> _Baskets:
     if min_support < 1:
         raise ValueError(f"items must share at least one basket, got {min_support}")
     distinct = materialize(with_values(memberships, "basket", "item").select("basket", "item").distinct())
-    sizes, total = materialize_counted(distinct.groupBy("basket").agg(F.count("*").alias("size")))
-    giants = largest_groups(sizes, "basket", above=giant_size, at_most=max_giants)
+    sizes = distinct.groupBy("basket").agg(F.count("*").alias("size"))
+    sizes, totals = materialize_measured(sizes, baskets=F.count("basket"), members=F.sum("size"))
+    # Masks cost every counted set two joins, which pays once a basket has more pairs than the input has rows.
+    giant_size = giant_size or max(LEAST_GIANT_SIZE, math.isqrt(totals["members"] or 0))
+    largest = sizes.where(F.col("size") > giant_size).orderBy(F.desc("size"), "basket")
+    giants = [row.basket for row in largest.take(max_giants)]
 
     bit = F.coalesce(*(F.when(F.col("basket") == key, 1 << place) for place, key in enumerate(giants)), F.lit(0))
     supports = distinct.groupBy("item").agg(F.count("*").alias("support"), F.bit_or(bit.cast("long")).alias("mask"))
@@ -120,7 +125,7 @@ def _prepare(memberships: DataFrame, min_support: int, giant_size: int, max_gian
 
     coded = lookup(distinct.where(bit == 0), items.select("item", "code"), "item")
     members = lookup(coded, sizes.where(F.col("size") > 1), "basket").select("basket", "code", "size")
-    return _Baskets(items, members, len(giants), total)
+    return _Baskets(items, members, len(giants), totals["baskets"])
 
 
 def _pairs(members: DataFrame, group: Sequence[str], tile_size: int) -> DataFrame:

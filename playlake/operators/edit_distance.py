@@ -49,7 +49,8 @@ def nearest_entries(
         entries = materialize(lookup(entries, probes.select("bucket").distinct(), "bucket", "left_semi"))
 
     measured = union_all(candidates).withColumn("distance", F.levenshtein("text", "entry", max_distance))
-    best = measured.where(F.col("distance") >= 0).groupBy("text").agg(F.min(F.struct("distance", "label")).alias("best"))
+    near = measured.where(F.col("distance") >= 0)
+    best = near.groupBy("text").agg(F.min(F.struct("distance", "label")).alias("best"))
     return best.select("text", "best.label", "best.distance")
 
 

@@ -6,9 +6,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -16,10 +14,10 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a scan that has too few splits. A larger scan is not shuffled."""
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Give every core an even share of a scan that has few splits. A larger scan is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() <= cores else rows
+    return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() <= 4 * cores else rows
 
 
 def shuffle_width(rows: DataFrame) -> int:
@@ -28,21 +26,9 @@ def shuffle_width(rows: DataFrame) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def largest_groups(sizes: DataFrame, key: str, *, above: int, at_most: int) -> list:
-    """From rows of ``(key, size)``, the ``at_most`` largest keys whose size is more than ``above``.
-
-    Operators use this to choose a method for those groups; it never decides which rows count.
-    """
-    largest = sizes.where(F.col("size") > above).orderBy(F.desc("size"), key)
-    return [row[key] for row in largest.take(at_most)]
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the length of the block. What a lost executor held is computed again."""
-    if rows.storageLevel != StorageLevel.NONE:
-        yield rows
-        return
     try:
         yield rows.persist()
     finally:

@@ -1,110 +1,114 @@
-"""Neighbours and running totals in ordered groups that are too large for one task."""
+"""Neighbours and running totals in ordered groups, of which some may be too large for one task."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlake.functions.calendar import MINUTE_MS, period_number
-from playlake.sources.scratch import materialize
+from playlake.operators.joins import lookup
+from playlake.sources.scratch import materialize, materialize_counted
 
-SECTION = "_section"
+LARGE_GROUP = 50_000
+_SECTION = "_section"
 
 
-def scan_in_order(
-    rows: DataFrame,
-    *,
-    keys: Sequence[str],
-    order: Sequence[str],
-    section: Column | None,
-    previous: Mapping[str, str] | None = None,
-    following: Mapping[str, str] | None = None,
-    running: Mapping[str, Column] | None = None,
-) -> DataFrame:
-    """Add what a window over each group of ``keys``, sorted by ``order``, would give.
+@dataclass(frozen=True)
+class Scan:
+    """The columns that one pass over an ordered group adds.
 
     ``previous`` and ``following`` map a new column to the column whose nearest non-null value
     before or after the row it takes. ``running`` maps one to a value that it sums, this row included.
-
-    A plain window sorts a whole group in one task. Here ``section``, which must never fall as
-    ``order`` rises (``time_section``, say), cuts each group into pieces that are sorted apart.
-    Only one summary row per piece meets the others of its group, to carry values across the cuts.
-    ``section=None`` is for groups that are known to be small.
     """
-    previous, following, running = previous or {}, following or {}, running or {}
-    if section is None:
-        return rows.withColumns(_windowed(keys, order, previous, following, running))
 
-    piece = [*keys, SECTION]
-    pieces = rows.withColumn(SECTION, section)
+    previous: Mapping[str, str] = field(default_factory=dict)
+    following: Mapping[str, str] = field(default_factory=dict)
+    running: Mapping[str, Column] = field(default_factory=dict)
 
-    def place_of(column: str) -> Column:
-        return F.when(F.col(column).isNotNull(), F.struct(*order))
+    def over(self, keys: Sequence[str], order: Sequence[str]) -> dict[str, Column]:
+        """The columns as plain window expressions, which sort each group in one task."""
+        window = Window.partitionBy(*keys).orderBy(*order)
+        before = window.rowsBetween(Window.unboundedPreceding, -1)
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return {
+            **{name: F.last(column, ignorenulls=True).over(before) for name, column in self.previous.items()},
+            **{name: F.expr(f"lead(`{column}`) IGNORE NULLS").over(window) for name, column in self.following.items()},
+            **{name: F.sum(value).over(so_far) for name, value in self.running.items()},
+        }
 
-    summaries = pieces.groupBy(*piece).agg(
-        *(F.max_by(column, place_of(column)).alias(name) for name, column in previous.items()),
-        *(F.min_by(column, place_of(column)).alias(name) for name, column in following.items()),
-        *(F.sum(value).alias(name) for name, value in running.items()),
-    )
-    across = _windowed(
-        keys,
-        [SECTION],
-        {name: name for name in previous},
-        {name: name for name in following},
-        {name: F.col(name) for name in running},
-    )
-    across |= {name: across[name] - F.col(name) for name in running}
-    carried = summaries.select(
-        F.struct(*piece).alias("_piece"), *(value.alias(f"_carried_{name}") for name, value in across.items())
-    )
 
-    # Joining and sorting by the same struct takes one shuffle, and lets null keys match.
-    joined = pieces.withColumn("_piece", F.struct(*piece)).join(carried, "_piece")
-    combined = {
-        name: within + F.col(f"_carried_{name}") if name in running else F.coalesce(within, f"_carried_{name}")
-        for name, within in _windowed(["_piece"], order, previous, following, running).items()
-    }
-    return joined.select(*rows.columns, *(value.alias(name) for name, value in combined.items()))
-
-
-def _windowed(
+def scan_in_order(
+    rows: DataFrame,
+    *scans: Scan,
     keys: Sequence[str],
     order: Sequence[str],
-    previous: Mapping[str, str],
-    following: Mapping[str, str],
-    running: Mapping[str, Column],
-) -> dict[str, Column]:
-    window = Window.partitionBy(*keys).orderBy(*order)
-    before = window.rowsBetween(Window.unboundedPreceding, -1)
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return {
-        **{name: F.last(column, ignorenulls=True).over(before) for name, column in previous.items()},
-        **{name: F.expr(f"lead(`{column}`) IGNORE NULLS").over(window) for name, column in following.items()},
-        **{name: F.sum(value).over(so_far) for name, value in running.items()},
-    }
-
-
-def time_section(instant: Column | str) -> Column:
-    """Sections of five minutes: at most 300,000 distinct instants each, and about 100,000 of them a year."""
-    return period_number(instant, 5 * MINUTE_MS)
-
-
-def with_range_sections(rows: DataFrame, *order: str) -> DataFrame:
-    """Add the column ``SECTION`` for an order that has no natural sections.
-
-    Spark samples the rows for ranges of about equal size. The result is stored, since a second
-    evaluation could sample other ranges.
+    distinct: bool = False,
+    large_group: int = LARGE_GROUP,
+) -> DataFrame:
+    """Run ``scans``, one after the other, over each group of ``keys`` sorted by ``order``.
+
+    The groups are counted first, so ``rows`` should be cheap to read again. Those of more than
+    ``large_group`` rows are cut into ranges for ``scan_in_sections``, and all others take a plain
+    window. ``distinct`` drops repeated rows, in the shuffle that the window needs anyway.
     """
-    return materialize(rows.repartitionByRange(*order).withColumn(SECTION, F.spark_partition_id()))
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
+    large_keys, any_large = materialize_counted(sizes.where(F.col("_size") > large_group).select(*keys))
+
+    small = lookup(rows, large_keys, keys, "left_anti", match_nulls=True) if any_large else rows
+    if distinct:
+        small = small.repartition(*keys).distinct()
+    for scan in scans:
+        small = small.withColumns(scan.over(keys, order))
+    if not any_large:
+        return small
+
+    large = lookup(rows, large_keys, keys, "left_semi", match_nulls=True)
+    ranges = (large.distinct() if distinct else large).repartitionByRange(*keys, *order)
+    # Stored, since a second evaluation could sample other ranges.
+    large = materialize(ranges.withColumn("_range", F.spark_partition_id()))
+    for scan in scans:
+        large = scan_in_sections(large, scan, keys=keys, order=order, section=F.col("_range"))
+    return small.unionByName(large.drop("_range"))
+
+
+def scan_in_sections(
+    rows: DataFrame, scan: Scan, *, keys: Sequence[str], order: Sequence[str], section: Column
+) -> DataFrame:
+    """Run ``scan`` over each group of ``keys`` sorted by ``order``, without gathering any group.
 
+    ``section``, which must never fall as ``order`` rises, cuts each group into pieces that are
+    sorted apart. Only one summary row per piece meets the others of its group, to carry values
+    across the cuts. ``rows`` is read twice.
+    """
+    pieces = rows.withColumn(_SECTION, section)
+    # Joining and sorting by the same struct takes one shuffle, and lets null keys match.
+    joined = pieces.withColumn("_piece", F.struct(*keys, _SECTION)).join(_carried(pieces, scan, keys, order), "_piece")
 
-def with_positions(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Number every row of each group from 0 in the column ``position``, however large the group.
+    def completed(name: str, within: Column) -> Column:
+        carried = F.col("_carried")[name]
+        return (within + carried if name in scan.running else F.coalesce(within, carried)).alias(name)
 
-    With no ``keys``, the whole table is one group.
-    """
-    pieces = with_range_sections(rows, *keys, *order)
-    numbered = scan_in_order(pieces, keys=keys, order=order, section=F.col(SECTION), running={"position": F.lit(1)})
-    return numbered.drop(SECTION).withColumn("position", F.col("position") - 1)
+    return joined.select(*rows.columns, *(completed(*added) for added in scan.over(["_piece"], order).items()))
+
+
+def _carried(pieces: DataFrame, scan: Scan, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """For each ``_piece``, the struct ``_carried`` of what the rest of its group contributes."""
+
+    def place_of(column: str) -> Column:
+        return F.when(F.col(column).isNotNull(), F.struct(*order))
+
+    summaries = pieces.groupBy(*keys, _SECTION).agg(
+        *(F.max_by(column, place_of(column)).alias(name) for name, column in scan.previous.items()),
+        *(F.min_by(column, place_of(column)).alias(name) for name, column in scan.following.items()),
+        *(F.sum(value).alias(name) for name, value in scan.running.items()),
+    )
+    across = Scan(
+        previous={name: name for name in scan.previous},
+        following={name: name for name in scan.following},
+        running={name: F.col(name) for name in scan.running},
+    ).over(keys, [_SECTION])
+    across |= {name: across[name] - F.col(name) for name in scan.running}
+    carried = F.struct(*(value.alias(name) for name, value in across.items()))
+    return summaries.select(F.struct(*keys, _SECTION).alias("_piece"), carried.alias("_carried"))

@@ -122,6 +122,7 @@ def _judge(visits: DataFrame, radius: float) -> DataFrame:
     holds_another = (F.col("places") > 1) | (F.col("near") > 0)
     another_within = F.min(F.when(holds_another, F.col("far"))).over(Window.partitionBy("position"))
     inside = F.col("far") < radius - _MARGIN
+    could_be_nearest = holds_another & (F.col("near") <= another_within + _MARGIN)
     return touched.select(
         "position",
         "weight",
@@ -131,7 +132,7 @@ def _judge(visits: DataFrame, radius: float) -> DataFrame:
         "cell_weight",
         (F.col("uncounted") & inside).alias("enclosed"),
         (F.col("uncounted") & ~inside).alias("uncounted"),
-        ((F.col("weight") == 1) & holds_another & (F.col("near") <= another_within + _MARGIN)).alias("may_hold_nearest"),
+        ((F.col("weight") == 1) & could_be_nearest).alias("may_hold_nearest"),
     )
 
 

@@ -12,7 +12,7 @@ from playlake.functions.geo import is_position
 from playlake.functions.text import fold
 from playlake.operators.joins import lookup, with_values
 from playlake.operators.partitioning import union_all
-from playlake.operators.sequences import scan_in_order, time_section
+from playlake.operators.sequences import Scan, scan_in_order
 from playlake.schemas import BOOLEAN, INT, LONG, STRING, TIMESTAMP, Table, schema_of
 from playlake.sources.changes import changing
 from playlake.sources.lake import Lake
@@ -66,10 +66,11 @@ def level_history(plays: DataFrame) -> DataFrame:
     A run lasts from ``valid_from`` up to but excluding ``valid_to``, which is null for the current
     one. Of several levels at one instant the greatest counts.
     """
-    by_time = dict(keys=["userId"], order=["startTs"], section=time_section("startTs"))
-    compared = scan_in_order(_telling_levels(plays), **by_time, previous={"earlier_level": "level"})
+    by_time = dict(keys=["userId"], order=["startTs"])
+    levels = materialize(_telling_levels(plays))
+    compared = scan_in_order(levels, Scan(previous={"earlier_level": "level"}), **by_time)
     changes = materialize(compared.where(~F.col("level").eqNullSafe(F.col("earlier_level"))).drop("earlier_level"))
-    runs = scan_in_order(changes, **by_time, following={"valid_to": "startTs"}, running={"version": F.lit(1)})
+    runs = scan_in_order(changes, Scan(following={"valid_to": "startTs"}, running={"version": F.lit(1)}), **by_time)
     return runs.select(
         "userId",
         F.col("version").cast("int"),
@@ -136,21 +137,15 @@ def _best_candidates(tracks: DataFrame, songs: DataFrame) -> DataFrame:
     probes = tracks.withColumns(
         {"title_key": fold("song"), "artist_key": fold("artist"), "seconds": F.when(is_finite(length), length)}
     )
-    flanked = scan_in_order(
-        materialize(union_all([probes, durations])),
-        keys=name,
-        order=["seconds"],
-        section=F.rint("seconds"),
-        previous={"shorter": "recording"},
-        following={"longer": "recording"},
-    ).where(F.col("recording").isNull())
+    either_side = Scan(previous={"shorter": "recording"}, following={"longer": "recording"})
+    flanked = scan_in_order(materialize(union_all([probes, durations])), either_side, keys=name, order=["seconds"])
 
     def scored(recording: Column) -> Column:
         gap = F.abs(recording["duration"] - length)
         return F.when(is_finite(gap), F.struct(gap.alias("gap"), recording["ids"].alias("ids")))
 
     winner = F.coalesce(F.least(scored(F.col("shorter")), scored(F.col("longer")))["ids"], "smallest_ids")
-    return lookup(flanked, names, name).select(
+    return lookup(flanked.where(F.col("recording").isNull()), names, name).select(
         *tracks.columns, winner["song_id"].alias("song_id"), winner["artist_id"].alias("artist_id"), "candidates"
     )
 

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playlake.plans import star
+from playlake.schemas import Table
 from playlake.sources.bundles import unpack
 from playlake.sources.inputs import read_bundles, read_input
+from playlake.sources.lake import Lake
 from playlake.sources.scratch import scratch_folder
 
 
@@ -20,14 +24,21 @@ def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.typed_events(read_input(spark, data_dir, "log_data"))
 
 
-def read_plays(spark: SparkSession, data_dir: str, name: str = "log_data") -> DataFrame:
-    """The typed plays of a data folder's log, or of another delivery in it."""
-    return star.plays_of(read_input(spark, data_dir, name))
+def read_plays(spark: SparkSession, data_dir: str, name: str = "log_data", *more: str) -> DataFrame:
+    """The typed plays of a data folder's log, or of the named deliveries in it."""
+    return star.plays_of(read_input(spark, data_dir, name, *more))
+
+
+def derive_fact(spark: SparkSession, data_dir: str, *deliveries: str) -> DataFrame:
+    """The fact rows of a data folder's log, or of the named log deliveries, against its catalog."""
+    return star.songplay_fact(read_plays(spark, data_dir, *deliveries), read_songs(spark, data_dir))
 
 
-def derive_fact(spark: SparkSession, data_dir: str, name: str = "log_data") -> DataFrame:
-    """The fact rows of one log delivery against the data folder's catalog."""
-    return star.songplay_fact(read_plays(spark, data_dir, name), read_songs(spark, data_dir))
+def lake_holding(spark: SparkSession, contents: Mapping[Table, DataFrame]) -> Lake:
+    """A temporary lake with some tables, for a job that works on stored ones."""
+    lake = Lake.temporary(spark, verify=False)
+    lake.replace(contents)
+    return lake
 
 
 def unpack_staging(spark: SparkSession, data_dir: str, *datasets: str) -> str:

@@ -12,8 +12,8 @@ from playlake.errors import VerificationError
 from playlake.functions import calendar
 from playlake.operators.partitioning import union_all
 from playlake.plans import conformed, star
-from playlake.plans.folder import derive_fact, read_plays, read_songs, unpack_staging
-from playlake.plans.jobs import load_catalog, load_events
+from playlake.plans.folder import derive_fact, lake_holding, read_plays, read_songs, unpack_staging
+from playlake.plans.jobs import load_catalog, load_events, staged_inputs
 from playlake.plans.refresh import Refresh, build_star_schema, is_consistent, refresh_lake
 from playlake.plans.views import run_sql
 from playlake.schemas import BY_DATE, DIM_ARTIST, DIM_SONG, DIM_TIME, DIM_USER, FACT_SONGPLAYS, STAR_TABLES
@@ -21,7 +21,7 @@ from playlake.session import concurrently, small_frame
 from playlake.sources.inputs import read_input
 from playlake.sources.lake import Lake
 from playlake.sources.scratch import scratch_folder
-from playlake.sources.staging import read_staged, report_records
+from playlake.sources.staging import load_staged, parsed_once, read_staged
 
 LISTENING_BY_LEVEL_AND_GENDER = """
 WITH recordings AS (
@@ -74,29 +74,25 @@ def fact_date_range_read(
     spark: SparkSession, data_dir: str, first: dt.date = dt.date(2024, 12, 30), last: dt.date = dt.date(2025, 1, 5)
 ) -> DataFrame:
     """Store the whole fact, then read only the partitions from ``first`` to ``last``."""
-    lake = Lake.temporary(spark)
-    lake.replace({FACT_SONGPLAYS: derive_fact(spark, data_dir)})
+    lake = lake_holding(spark, {FACT_SONGPLAYS: derive_fact(spark, data_dir)})
     return lake.read_dates(FACT_SONGPLAYS, first, last)
 
 
 def scan_json_recursive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of every staged log file, at any depth."""
-    records = read_staged(spark, unpack_staging(spark, data_dir, "log_data"), "log_data")
-    report_records(records, "log_data")
-    return records
+    return load_staged(spark, unpack_staging(spark, data_dir, "log_data"), "log_data")
 
 
 def scan_json_glob(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the staged song files that are named ``*.json`` and lie at the expected depth."""
-    records = read_staged(spark, unpack_staging(spark, data_dir, "song_data"), "song_data", fixed_depth=True)
-    report_records(records, "song_data")
-    return records
+    return load_staged(spark, unpack_staging(spark, data_dir, "song_data"), "song_data", fixed_depth=True)
 
 
 def job_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the catalog job on the staged song files; returns both stored dimensions, one under the other."""
     lake = Lake.temporary(spark)
-    load_catalog(lake, read_staged(spark, unpack_staging(spark, data_dir, "song_data"), "song_data"))
+    with parsed_once(read_staged(spark, unpack_staging(spark, data_dir, "song_data"), "song_data")) as (songs,):
+        load_catalog(lake, songs)
     return union_all(
         lake.read(table).select(F.lit(table.name).alias("table_name"), "*") for table in (DIM_SONG, DIM_ARTIST)
     )
@@ -104,9 +100,9 @@ def job_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the events job on the staged files; returns the stored fact."""
-    staging = unpack_staging(spark, data_dir, "song_data", "log_data")
     lake = Lake.temporary(spark)
-    load_events(lake, read_staged(spark, staging, "log_data"), read_staged(spark, staging, "song_data"))
+    with staged_inputs(spark, unpack_staging(spark, data_dir, "song_data", "log_data")) as (songs, log):
+        load_events(lake, log, songs)
     return lake.read(FACT_SONGPLAYS)
 
 
@@ -149,7 +145,7 @@ def sink_parquet_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the stored fact by that of the next delivery, in both layouts; returns rows left per date."""
 
     def replace_twice(layout: str) -> DataFrame:
-        lake = Lake.temporary(spark, partitioned=layout == "partitioned")
+        lake = Lake.temporary(spark, partitioned=layout == "partitioned", verify=False)
         for delivery in ("log_data", "log_delta"):
             lake.replace({FACT_SONGPLAYS: derive_fact(spark, data_dir, delivery)})
         by_date = lake.read(FACT_SONGPLAYS).groupBy(F.lit(layout).alias("layout"), *BY_DATE)

@@ -12,7 +12,16 @@ from pyspark.sql import functions as F
 from playlake.functions import calendar
 from playlake.functions.events import is_play, user_id
 from playlake.operators.joins import lookup, with_values
-from playlake.schemas import DIM_ARTIST, DIM_SONG, DIM_TIME, DIM_USER, FACT_SONGPLAYS, PENDING_PLAYS, Table
+from playlake.schemas import (
+    DIM_ARTIST,
+    DIM_SONG,
+    DIM_TIME,
+    DIM_TIME_LEGACY,
+    DIM_USER,
+    FACT_SONGPLAYS,
+    PENDING_PLAYS,
+    Table,
+)
 
 
 def keep_raw_user_id(log: DataFrame) -> DataFrame:
@@ -79,6 +88,20 @@ def songplay_fact(plays: DataFrame, songs: DataFrame) -> DataFrame:
     return with_time_keys(match_titles(plays, songs)).select(*FACT_SONGPLAYS.columns)
 
 
+def catalog_tables(songs: DataFrame) -> dict[Table, DataFrame]:
+    """The two tables that follow from the raw catalog alone."""
+    return {DIM_SONG: song_dimension(songs), DIM_ARTIST: artist_dimension(songs)}
+
+
+def event_tables(plays: DataFrame, songs: DataFrame, time_table: Table = DIM_TIME) -> dict[Table, DataFrame]:
+    """The three tables that follow from the plays. ``time_table`` may also be ``DIM_TIME_LEGACY``."""
+    return {
+        DIM_USER: user_dimension(plays),
+        time_table: time_dimension(plays, legacy_weekend=time_table is DIM_TIME_LEGACY),
+        FACT_SONGPLAYS: songplay_fact(plays, songs),
+    }
+
+
 def pending_plays(plays: DataFrame, songs: DataFrame) -> DataFrame:
     """The plays that the fact drops because no catalog record has their title."""
     return with_time_keys(lookup(plays, title_records(songs), "song", "left_anti")).select(*PENDING_PLAYS.columns)

@@ -48,7 +48,7 @@ def key_resolution(fact: DataFrame, dimensions: Mapping[Table, DataFrame]) -> Da
             "resolved": versions == 1,
             "ambiguous": versions > 1,
         }
-        totals = (F.coalesce(F.sum(F.when(test, F.col("uses"))), F.lit(0)).alias(name) for name, test in outcomes.items())
-        return uses.join(known, key, "left").agg(F.lit(table.name).alias("table_name"), *totals)
+        totals = (F.sum(F.when(test, F.col("uses"))).alias(name) for name, test in outcomes.items())
+        return uses.join(known, key, "left").agg(F.lit(table.name).alias("table_name"), *totals).fillna(0)
 
     return union_all(resolution(*item) for item in dimensions.items())

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +10,10 @@ from pyspark.sql import functions as F
 from playlake.errors import VerificationError
 from playlake.operators.partitioning import union_all
 from playlake.schemas import LONG, STRING, Table, dataset_named, schema_of
-from playlake.session import concurrently
+from playlake.session import side_by_side
+from playlake.sources.json_lines import is_blank, parse_lines
 from playlake.sources.lake import Lake
-from playlake.sources.staging import is_blank, parse_lines, parsed_once, with_line_numbers
+from playlake.sources.staging import parsed_once, with_line_numbers
 
 BAD_RECORDS = Table("bad_records", schema_of(dataset=STRING, path=STRING, line_no=LONG, reason=STRING, line=STRING))
 
@@ -29,20 +29,27 @@ def quarantine(output: Lake, lines: Mapping[str, DataFrame]) -> DataFrame:
     ``lines`` maps dataset names to their ``staged_lines``. Raises ``VerificationError`` unless every
     non-blank line was stored exactly once. Returns the stored bad lines.
     """
-    reason, contents, filled, bad = F.col("reason"), {}, [], []
-    with ExitStack() as stack:
-        for name, rows in lines.items():
-            judged = parse_lines(rows, name).withColumns(
-                {"blank": is_blank(), "line": F.when(reason.isNotNull(), F.col("line"))}
-            )
-            parsed = stack.enter_context(parsed_once(judged))
-            records = parsed.where(~F.col("blank"))
-            filled.append(records)
-            contents[good_records(name)] = records.where(reason.isNull()).select("record.*")
-            faulty = records.where(reason.isNotNull()).drop("record").withColumn("dataset", F.lit(name))
-            bad.append(with_line_numbers(faulty, parsed))
-        non_blank = sum(concurrently(output.spark, lambda records: records.count(), filled))
-        stored = sum(report.rows_written for report in output.replace(contents | {BAD_RECORDS: union_all(bad)}))
-    if stored != non_blank:
-        raise VerificationError(f"{non_blank} lines were read, but {stored} were stored as good or bad")
+    with parsed_once(*(_judged(rows, name) for name, rows in lines.items())) as stored:
+        judged = dict(zip(lines, stored))
+        contents = {good_records(name): _good(rows) for name, rows in judged.items()}
+        contents[BAD_RECORDS] = union_all(_bad(rows, name) for name, rows in judged.items()).hint("rebalance")
+        non_blank = union_all(rows.select("blank") for rows in stored).where(~F.col("blank"))
+        read, reports = side_by_side(output.spark, non_blank.count, lambda: output.replace(contents))
+    if read != (written := sum(report.rows_written for report in reports)):
+        raise VerificationError(f"{read} lines were read, but {written} were stored as good or bad")
     return output.read(BAD_RECORDS)
+
+
+def _judged(lines: DataFrame, name: str) -> DataFrame:
+    """Every line with its record and verdict. Only a faulty line keeps its text."""
+    text_if_faulty = F.when(F.col("reason").isNotNull(), F.col("line"))
+    return parse_lines(lines, name).withColumns({"blank": is_blank(), "line": text_if_faulty})
+
+
+def _good(judged: DataFrame) -> DataFrame:
+    return judged.where(~F.col("blank") & F.col("reason").isNull()).select("record.*")
+
+
+def _bad(judged: DataFrame, name: str) -> DataFrame:
+    faulty = judged.where(~F.col("blank") & F.col("reason").isNotNull())
+    return with_line_numbers(faulty.drop("record"), judged).withColumn("dataset", F.lit(name))

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from playlake.operators.partitioning import union_all
 from playlake.plans import star
-from playlake.plans.folder import read_plays, read_songs
+from playlake.plans.folder import read_events, read_plays, read_songs
 from playlake.quality import integrity, titles
 from playlake.quality.drift import observed_fields
 from playlake.quality.duplicates import distinct_events
 from playlake.quality.profile import column_profile
 from playlake.quality.quarantine import quarantine
-from playlake.schemas import DATASETS, DIM_ARTIST, DIM_SONG, DIM_TIME, DIM_USER, Table
+from playlake.quality.volume import hourly_volume
+from playlake.schemas import DATASETS, DIM_TIME, DIM_USER, Table
 from playlake.sources.bundles import bundle_lines
 from playlake.sources.inputs import read_bundles, read_input
 from playlake.sources.lake import Lake
@@ -41,6 +42,11 @@ def log_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_events(read_input(spark, data_dir, "log_data", "log_delta"))
 
 
+def log_volume_check(spark: SparkSession, data_dir: str, weeks: int = 4, factor: float = 1.5) -> DataFrame:
+    """Each hour's events against the same hour of the weeks before, to find lost and doubled deliveries."""
+    return hourly_volume(read_events(spark, data_dir), weeks=weeks, factor=factor)
+
+
 def dimension_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The song, artist and user ids that have several dimension rows."""
     return integrity.key_conflicts(_described_dimensions(spark, data_dir))
@@ -64,7 +70,9 @@ def title_fuzzy_match(spark: SparkSession, data_dir: str, max_distance: int = 2)
     return titles.unlisted_titles(read_plays(spark, data_dir), read_songs(spark, data_dir), max_distance)
 
 
-def approx_heavy_titles(spark: SparkSession, data_dir: str, threshold: float = 0.005, error: float = 0.001) -> DataFrame:
+def approx_heavy_titles(
+    spark: SparkSession, data_dir: str, threshold: float = 0.005, error: float = 0.001
+) -> DataFrame:
     """The titles that dominate the log, found in bounded memory."""
     return titles.heavy_titles(read_plays(spark, data_dir), threshold, error)
 
@@ -75,9 +83,5 @@ def _bundled_lines(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def _described_dimensions(spark: SparkSession, data_dir: str) -> dict[Table, DataFrame]:
     """The dimensions whose attributes come from the inputs, and so can conflict."""
-    songs = read_songs(spark, data_dir)
-    return {
-        DIM_SONG: star.song_dimension(songs),
-        DIM_ARTIST: star.artist_dimension(songs),
-        DIM_USER: star.user_dimension(read_plays(spark, data_dir)),
-    }
+    users = star.user_dimension(read_plays(spark, data_dir))
+    return star.catalog_tables(read_songs(spark, data_dir)) | {DIM_USER: users}

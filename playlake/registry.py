@@ -52,6 +52,11 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
 }
 
 
+def parameters_of(query: Callable[..., DataFrame]) -> dict[str, object]:
+    """A named query's own parameters, with their defaults."""
+    return {name: parameter.default for name, parameter in list(inspect.signature(query).parameters.items())[2:]}
+
+
 def stored_tables(lake: Lake) -> dict[str, Table]:
     """The tables that this lake holds."""
     present = (table for table in TABLES if lake.exists(table))

@@ -14,14 +14,21 @@ from pyspark.sql import functions as F
 from playlake.operators.partitioning import spread
 from playlake.schemas import DATASETS, STRING, schema_of
 from playlake.sources.files import FileSystem
+from playlake.sources.json_lines import lines_of
 
 BUNDLE_SCHEMA = schema_of(path=STRING, body=STRING)
+_LINES_KEPT_TOGETHER = 256
 
 
 def bundle_lines(bundle: DataFrame) -> DataFrame:
-    """Every line of every file, blank ones included, in the columns of ``staged_lines``."""
-    lines = F.posexplode(F.split("body", r"\r\n|\n|\r")).alias("position", "line")
-    return spread(bundle, "path").select("path", F.lit(0).alias("split"), lines)
+    """Every line of every file, blank ones included, in the columns of ``staged_lines``.
+
+    A file is one value of at most 2 GB, so it can dominate only a bundle of few splits. There, its
+    lines are dealt to all cores before they are parsed.
+    """
+    numbered = F.posexplode(lines_of(F.col("body"))).alias("position", "line")
+    lines = bundle.select("path", F.lit(0).alias("split"), numbered)
+    return spread(lines, "path", F.floor(F.col("position") / _LINES_KEPT_TOGETHER))
 
 
 def unpack(bundle: DataFrame, staging_root: str) -> int:

@@ -23,11 +23,11 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
-from playlake.operators.partitioning import shuffle_width
 from playlake.schemas import Table
 from playlake.session import concurrently, small_frame
 from playlake.sources.files import FileSystem
 from playlake.sources.parquet import read_table
+from playlake.sources.tuning import writing_timestamps
 
 logger = logging.getLogger(__name__)
 
@@ -108,9 +108,11 @@ class Journal:
         layout = table.partition_by
         if files := [f"{folder}/{name}" for folder, name in copies.items() if name]:
             rows = read_table(self._spark, table, source, files)
-            file_by_file = rows.repartition(shuffle_width(rows), *layout) if layout else rows.coalesce(1)
+            tasks = min(len(files), 2 * self._spark.sparkContext.defaultParallelism)
+            file_by_file = rows.repartition(tasks, *layout) if tasks > 1 else rows.coalesce(1)
             writer = file_by_file.write.partitionBy(*layout).mode("overwrite")
-            writer.option("partitionOverwriteMode", "dynamic").parquet(target)
+            with writing_timestamps(self._spark):
+                writer.option("partitionOverwriteMode", "dynamic").parquet(target)
 
         # A dynamic overwrite passes over a partition that has no rows left.
         if emptied := [f"{target}/{folder}" for folder, name in copies.items() if not name]:

@@ -76,9 +76,12 @@ class Lake:
         return [folder for folder in sorted(set(folders)) if self.files.exists(f"{self.path(table)}/{folder}")]
 
     def folders_for(self, table: Table, rows: DataFrame) -> list[str]:
-        """The folders of ``table`` in which ``rows`` belong: one name per partition is collected."""
+        """The stored folders of ``table`` in which ``rows`` belong: one name per partition is collected."""
+        if not self.exists(table):
+            return []
         layout = self.layout(table)
-        return sorted(row[0] for row in rows.select(*layout).distinct().select(folder_of(layout)).collect())
+        folders = rows.select(*layout).distinct().select(folder_of(layout)).collect()
+        return self.stored_among(table, [folder for (folder,) in folders])
 
     def read(self, table: Table) -> DataFrame:
         """The stored table with its declared types and column order, even if it holds no rows."""

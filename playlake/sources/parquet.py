@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from playlake.schemas import Table
 from playlake.session import small_frame
-from playlake.sources.tuning import listing_folders, writing_partitions
+from playlake.sources.tuning import listing_folders, writing_partitions, writing_timestamps
 
 # How Spark spells a null partition value in a folder name.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -38,13 +38,14 @@ def write_table(rows: DataFrame, path: str, layout: Sequence[str], *, resize: bo
     """Replace all that is at ``path`` by ``rows``, in folders by ``layout``, and return their number.
 
     Each partition's rows are gathered into few files, while Spark splits a large one over many
-    tasks. ``resize=False`` keeps the caller's own division into files instead.
+    tasks. Without a layout, or with ``resize=False``, each task writes the rows that it has.
     """
-    if resize:
+    spark = rows.sparkSession
+    if layout and resize:
         rows = rows.hint("rebalance", *layout)
     # Observed after the last shuffle, where Spark counts each task once however often it is retried.
     observation = Observation()
     writer = rows.observe(observation, F.count(F.lit(1)).alias("rows")).write.partitionBy(*layout)
-    with writing_partitions(rows.sparkSession) if layout else nullcontext():
+    with writing_timestamps(spark), writing_partitions(spark) if layout else nullcontext():
         writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
     return observation.get["rows"]

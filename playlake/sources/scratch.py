@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.sources.files import FileSystem
+from playlake.sources.tuning import writing_timestamps
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -39,25 +40,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts lineage and survives lost executors. Unlike a checkpoint it also tells the planner the
     result's true size, so later joins broadcast it only if it is small.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _stored(rows.sparkSession, rows, scratch_folder(rows.sparkSession, "rows"))
 
 
 @contextmanager
 def scratch_table(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """``materialize`` for long-running applications: the table is removed when the block ends."""
+    """``materialize`` for long-running applications: the table is removed when the block ends.
+
+    It is read in ``spark``, since a stream's batch can come in a session without adaptive execution.
+    """
     root = shared_root(spark)
     files = FileSystem(spark, root)
     folder = files.new_folder(root, "playlake-batch")
     try:
-        rows.write.mode("append").parquet(folder)
-        yield spark.read.schema(rows.schema).parquet(folder)
+        yield _stored(spark, rows, folder)
     finally:
         files.discard(folder)
 
 
+def _stored(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
+    with writing_timestamps(rows.sparkSession):
+        rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
     """``materialize``, also returning whole-table aggregates taken while the rows are written."""
     observation = Observation()

@@ -1,4 +1,7 @@
-"""Settings that speed up work on many files. None changes a result, and the caller's own values win."""
+"""Settings that Spark takes only from the session, applied for the length of a read or write.
+
+A value that the caller has set always wins.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +12,8 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+from playlake.session import UNIFORM_JSON
+
 _lock = threading.Lock()
 _blocks: Counter[tuple[SparkSession, str]] = Counter()
 
@@ -25,9 +30,9 @@ def listing_folders(spark: SparkSession) -> AbstractContextManager[None]:
     return _unless_set(spark, settings)
 
 
-def reading_small_files(spark: SparkSession) -> AbstractContextManager[None]:
-    """Let a task read up to about 500 tiny files instead of 32. Most catalog files hold one record."""
-    return _unless_set(spark, {"spark.sql.files.openCostInBytes": "256k"})
+def reading_staged_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let a task read up to about 500 tiny files instead of 32, and have large ones parsed like those."""
+    return _unless_set(spark, {"spark.sql.files.openCostInBytes": "256k", **UNIFORM_JSON})
 
 
 def writing_partitions(spark: SparkSession) -> AbstractContextManager[None]:
@@ -35,6 +40,11 @@ def writing_partitions(spark: SparkSession) -> AbstractContextManager[None]:
     return _unless_set(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"})
 
 
+def writing_timestamps(spark: SparkSession) -> AbstractContextManager[None]:
+    """Store timestamps in Parquet's standard form, which is smaller than Spark's default and has statistics."""
+    return _unless_set(spark, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"})
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session has no value for, until the last block that uses them ends."""

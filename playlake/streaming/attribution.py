@@ -12,7 +12,7 @@ from playlake.functions.events import ADVERT, SUBMIT_UPGRADE
 from playlake.maintenance.incremental import not_yet_stored
 from playlake.operators.joins import lookup, with_values
 from playlake.operators.partitioning import union_all
-from playlake.operators.sequences import scan_in_order, time_section
+from playlake.operators.sequences import Scan, scan_in_sections
 from playlake.plans import star
 from playlake.schemas import DATE, INT, LONG, TIMESTAMP, Table, schema_of
 from playlake.sources.changes import Change
@@ -28,6 +28,8 @@ ADVERTS_HEARD = Table("adverts_heard", schema_of(userId=INT, at=TIMESTAMP, date=
 
 # At one instant a lookback opens before the adverts and closes after them, so both ends count.
 _OPENS, _ADVERT, _CLOSES = -1, 0, 1
+# However busy an account is, five minutes hold at most 300,000 distinct instants.
+_SECTION_MS = 5 * calendar.MINUTE_MS
 
 
 def advert_upgrades(log: DataFrame, *, lookback: dt.timedelta = dt.timedelta(hours=1)) -> StreamJob:
@@ -78,14 +80,9 @@ def attribute(upgrades: DataFrame, adverts: DataFrame, lookback_ms: int) -> Data
         ]
     )
     kind = F.col("kind")
-    swept = scan_in_order(
-        timeline,
-        keys=["userId"],
-        order=["at", "kind"],
-        section=time_section("at"),
-        previous={"latest_advert": "advert_at"},
-        running={"heard_so_far": (kind == _ADVERT).cast("int")},
-    )
+    sweep = Scan(previous={"latest_advert": "advert_at"}, running={"heard_so_far": (kind == _ADVERT).cast("int")})
+    section = calendar.period_number("at", _SECTION_MS)
+    swept = scan_in_sections(timeline, sweep, keys=["userId"], order=["at", "kind"], section=section)
     lookbacks = swept.where(kind != _ADVERT).groupBy("userId", "upgraded_at")
     counted = lookbacks.agg(
         (F.max("heard_so_far") - F.min("heard_so_far")).alias("adverts"), F.max("latest_advert").alias("latest_advert")

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlake.operators.partitioning import cached
 from playlake.schemas import LOG_DATA, STRING, Table, schema_of
 from playlake.sources.changes import Change
-from playlake.sources.staging import MALFORMED, is_blank, parse_lines, parsed_once
+from playlake.sources.json_lines import MALFORMED, is_blank, parse_lines
 from playlake.streaming.sink import StreamJob
 
 LANDED_LOG = Table("landed_log", LOG_DATA.schema)
@@ -24,8 +25,9 @@ def land_log(lines: DataFrame) -> StreamJob:
     sorted_out = parsed.select("record", F.when(malformed, F.struct("path", "line")).alias("rejected"))
 
     def merge(change: Change, batch: DataFrame) -> None:
-        with parsed_once(batch) as rows:
+        with cached(batch) as rows:
             change.append(LANDED_LOG, rows.where(F.col("rejected").isNull()).select("record.*"))
-            change.append(REJECTED_LINES, rows.where(F.col("rejected").isNotNull()).select("rejected.*"))
+            rejected = rows.where(F.col("rejected").isNotNull()).select("rejected.*")
+            change.append(REJECTED_LINES, rejected.hint("rebalance"))
 
     return StreamJob(sorted_out, (LANDED_LOG, REJECTED_LINES), merge)

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from playlake.schemas import Table
 from playlake.sources.changes import Change, changing
 from playlake.sources.lake import Lake
-from playlake.sources.tuning import listing_folders, reading_small_files
+from playlake.sources.tuning import listing_folders, reading_staged_files
 
 
 @dataclass(frozen=True)
@@ -48,10 +48,14 @@ class StreamJob:
 
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(apply_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with reading_small_files(lake.spark), listing_folders(lake.spark):
-            return writer.option("checkpointLocation", checkpoint).start()
+        return writer.option("checkpointLocation", checkpoint).start()
+
+    def run(self, lake: Lake, *, every: str | None = None) -> None:
+        """``start`` with the settings for many small files, and wait until the job ends."""
+        with reading_staged_files(lake.spark), listing_folders(lake.spark):
+            self.start(lake, every=every).awaitTermination()
 
     def catch_up(self, lake: Lake) -> DataFrame:
         """Work off what has arrived and return the resulting table."""
-        self.start(lake).awaitTermination()
+        self.run(lake)
         return lake.read_or_empty(self.tables[0])

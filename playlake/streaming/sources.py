@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from playlake.schemas import LOG_DATA
-from playlake.sources.staging import JSON_OPTIONS
+from playlake.sources.json_lines import JSON_OPTIONS
 
 # A backlog is worked off in batches of this size, so that a stop never costs more than one.
 _BATCH_SIZE = {"maxBytesPerTrigger": str(256 * 1024**3)}

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions import calendar
-from playlake.operators.joins import lookup, with_values
+from playlake.operators.joins import with_values
 from playlake.operators.ranking import top_per_group
 from playlake.plans import star
 from playlake.schemas import DATE, INT, LONG, STRING, TIMESTAMP, Table, schema_of
+from playlake.session import side_by_side, small_frame
 from playlake.sources.changes import Change
 from playlake.sources.scratch import scratch_table
 from playlake.streaming.sink import StreamJob
@@ -26,6 +28,30 @@ TRENDING_TITLES = Table(
 TITLE_SLOTS = Table("trending_title_slots", schema_of(slot=TIMESTAMP, song=STRING, plays=LONG, date=DATE), ("date",))
 
 
+@dataclass(frozen=True)
+class _Chart:
+    length_ms: int
+    step_ms: int
+    size: int
+
+    def windows_of_slot(self) -> Column:
+        """One row per window that holds the ``slot``, with its ``start`` in epoch milliseconds."""
+        at, step = F.unix_millis("slot"), F.lit(self.step_ms).cast("long")
+        first, last = F.floor((at - self.length_ms) / step) + 1, F.floor(at / step)
+        return F.explode(F.sequence(first * step, last * step, step)).alias("start")
+
+    def ranked(self, slots: DataFrame, starts: list[int]) -> DataFrame:
+        """The chart of each window that begins at one of ``starts``."""
+        # Even a hit has one row per slot, so titles are gathered before their rows multiply.
+        by_title = slots.repartition("song")
+        within = by_title.select("song", "plays", self.windows_of_slot()).where(F.col("start").isin(starts))
+        totals = within.groupBy("start", "song").agg(F.sum("plays").alias("plays"))
+        start, end = F.timestamp_millis("start"), F.timestamp_millis(F.col("start") + self.length_ms)
+        return top_per_group(totals, ["start"], [F.desc("plays"), "song"], self.size).withColumns(
+            {"window_start": start, "window_end": end, "month": calendar.utc_month(start)}
+        )
+
+
 def trending_titles(
     log: DataFrame,
     *,
@@ -38,41 +64,33 @@ def trending_titles(
     A batch adds its plays to the stored slot counts and ranks anew only the windows that it touches.
     The parameters must stay the same for as long as the tables are kept.
     """
-    length_ms, step_ms = calendar.duration_ms(length), calendar.duration_ms(step)
-    if step_ms > length_ms:
+    chart = _Chart(calendar.duration_ms(length), calendar.duration_ms(step), size)
+    if chart.step_ms > chart.length_ms:
         raise ValueError("a step longer than the window would leave plays out")
-    plays = with_values(star.plays_of(log), "song", "startTs")
-    slotted = plays.select(calendar.period_start("startTs", math.gcd(length_ms, step_ms)).alias("slot"), "song")
-
-    def windows_of_slot() -> Column:
-        at = F.unix_millis("slot")
-        first, last = F.floor((at - length_ms) / step_ms) + 1, F.floor(at / step_ms)
-        return F.explode(F.sequence(first * step_ms, last * step_ms, F.lit(step_ms).cast("long"))).alias("start")
-
-    def ranked(slots: DataFrame, windows: DataFrame) -> DataFrame:
-        within = lookup(slots.select("song", "plays", windows_of_slot()), windows, "start", "left_semi")
-        totals = within.groupBy("start", "song").agg(F.sum("plays").alias("plays"))
-        start = F.timestamp_millis("start")
-        return top_per_group(totals, ["start"], [F.desc("plays"), "song"], size).withColumns(
-            {
-                "window_start": start,
-                "window_end": F.timestamp_millis(F.col("start") + length_ms),
-                "month": calendar.utc_month(start),
-            }
-        )
+    slot = calendar.period_start("startTs", math.gcd(chart.length_ms, chart.step_ms))
+    slotted = with_values(star.plays_of(log), "song", "startTs").select(slot.alias("slot"), "song")
 
     def merge(change: Change, batch: DataFrame) -> None:
-        lake = change.lake
+        spark = change.lake.spark
         counts = batch.groupBy("slot", "song").agg(F.count("*").alias("plays"))
-        with scratch_table(lake.spark, counts.withColumn("date", calendar.utc_date("slot"))) as new:
-            windows = new.select("slot").distinct().select(windows_of_slot()).distinct()
-            spanned = windows.select(F.explode(calendar.dates_spanned(F.col("start"), 0, length_ms - 1)).alias("date"))
-            known = lake.read_folders(TITLE_SLOTS, lake.folders_for(TITLE_SLOTS, spanned))
-            with scratch_table(lake.spark, ranked(known.unionByName(new), windows)) as chart:
-                change.upsert(TRENDING_TITLES, chart, ["window_start", "rank"])
-
-            folders = lake.folders_for(TITLE_SLOTS, new)
-            combined = lake.read_folders(TITLE_SLOTS, folders).unionByName(new).groupBy("date", "slot", "song")
-            change.rewrite(TITLE_SLOTS, combined.agg(F.sum("plays").alias("plays")), folders)
+        with scratch_table(spark, counts.withColumn("date", calendar.utc_date("slot"))) as new:
+            side_by_side(spark, lambda: _rank_anew(change, chart, new), lambda: _add_to_slots(change, new))
 
     return StreamJob(slotted, (TRENDING_TITLES, TITLE_SLOTS), merge)
+
+
+def _rank_anew(change: Change, chart: _Chart, new: DataFrame) -> None:
+    lake = change.lake
+    # The calendar bounds how many windows there are.
+    touched = new.select(chart.windows_of_slot()).distinct().collect()
+    dates = F.explode(calendar.dates_spanned(F.col("start"), 0, chart.length_ms - 1)).alias("date")
+    folders = lake.folders_for(TITLE_SLOTS, small_frame(lake.spark, touched, "start long").select(dates))
+    slots = lake.read_folders(TITLE_SLOTS, folders).unionByName(new)
+    with scratch_table(lake.spark, chart.ranked(slots, [window.start for window in touched])) as ranks:
+        change.upsert(TRENDING_TITLES, ranks, ["window_start", "rank"])
+
+
+def _add_to_slots(change: Change, new: DataFrame) -> None:
+    folders = change.lake.folders_for(TITLE_SLOTS, new)
+    combined = change.lake.read_folders(TITLE_SLOTS, folders).unionByName(new).groupBy("date", "slot", "song")
+    change.rewrite(TITLE_SLOTS, combined.agg(F.sum("plays").alias("plays")), folders)

@@ -20,7 +20,8 @@ def edit_distance(one: str, other: str) -> int:
 
 def nearest_entry(text: str, dictionary: list[tuple[str, str]], limit: int) -> tuple[int, str] | None:
     """The smallest ``(distance, label)``. Lengths that differ by more than the limit can't be within it."""
-    scored = ((edit_distance(text, entry), label) for entry, label in dictionary if abs(len(entry) - len(text)) <= limit)
+    plausible = ((entry, label) for entry, label in dictionary if abs(len(entry) - len(text)) <= limit)
+    scored = ((edit_distance(text, entry), label) for entry, label in plausible)
     return min((match for match in scored if match[0] <= limit), default=None)
 
 

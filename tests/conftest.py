@@ -15,7 +15,9 @@ from tests.rows import write_data_folder
 pytest.register_assert_rewrite("tests.comparison")
 
 TEST_SETTINGS = {
-    "spark.master": "local[*]",
+    # A failed task is tried once more, as on a cluster.
+    "spark.master": "local[*,2]",
+    "spark.sql.crossJoin.enabled": "false",
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "6g",
     "spark.ui.enabled": "false",

@@ -47,7 +47,17 @@ def test_the_life_of_a_lake(staging, lake, tmp_path, run):
     status = json.loads(run("status", lake.root))
     assert status["refresh_finished"] and status["half_published"] == []
     assert status["rows"]["user_profiles"] == status["rows"]["dim_user"] == 2
-    assert "Late" in run("sql", "SELECT title FROM dim_song ANTI JOIN fact_songplays USING (song_id)", "--lake", lake.root)
+    unplayed = "SELECT title FROM dim_song ANTI JOIN fact_songplays USING (song_id)"
+    assert "Late" in run("sql", unplayed, "--lake", lake.root)
+
+
+def test_a_repaired_lake_equals_a_rebuilt_one(spark, staging, lake, tmp_path, run):
+    run("refresh", staging, lake.root, "--keep-pending")
+    write_staging(tmp_path / "staging", {"song_data/2.json": [song("Late")], "log_data/2.json": [event("2025-01-05")]})
+    run("refresh", staging, tmp_path / "rebuilt", "--keep-pending", "--no-partitioned")
+    assert "dim_artist" not in run("repair", staging, lake.root)
+    run("diff", lake.root, tmp_path / "rebuilt", "--output", tmp_path / "report")
+    assert values(spark.read.parquet(str(tmp_path / "report")), "partitions_changed") == [0] * 6
 
 
 def test_the_two_jobs_run_apart(staging, lake, run):
@@ -77,6 +87,15 @@ def test_unknown_names_are_refused_with_the_known_ones(capsys, arguments):
     assert "is not one of" in capsys.readouterr().err
 
 
+def test_an_unreadable_parameter_is_refused(capsys):
+    assert main(["query", "top_songs_daily", ".", "size=many"]) == 2
+    assert "size: " in capsys.readouterr().err
+
+
+def test_queries_are_listed_with_their_purposes_and_defaults(run):
+    assert "top_songs_daily size=10\n    The daily song chart" in run("queries")
+
+
 def test_help_lists_every_command(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])

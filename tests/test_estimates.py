@@ -45,7 +45,8 @@ def test_sketches_of_separate_deliveries_merge(spark):
 
 @pytest.mark.parametrize("data_dir", ["large_dir", "odd_dir"], indirect=True)
 def test_quantiles_are_real_lengths_of_nearly_the_right_rank(spark, data_dir):
-    statement = "SELECT startTs::DATE, level, list(length) FROM plays WHERE length > 0 AND isfinite(length) GROUP BY ALL"
+    statement = """SELECT startTs::DATE, level, list(length) FROM plays
+        WHERE length > 0 AND isfinite(length) GROUP BY ALL"""
     groups = {(date, level): np.array(lengths) for date, level, lengths in selected(data_dir, statement)}
     found = analytics.approx_length_quantiles(spark, data_dir).collect()
     assert len(found) == len(groups)
@@ -86,7 +87,8 @@ def test_unlisted_titles_get_their_nearest_catalog_title(spark, data_root, odd_d
 
 
 def test_title_ranks_are_within_a_thousandth_of_their_limits(spark, data_dir):
-    placed = "SELECT DISTINCT song FROM plays WHERE song IS NOT NULL AND sessionId IS NOT NULL AND itemInSession IS NOT NULL"
+    placed = """SELECT DISTINCT song FROM plays
+        WHERE song IS NOT NULL AND sessionId IS NOT NULL AND itemInSession IS NOT NULL"""
     titles = [title for (title,) in selected(data_dir, placed)]
     steps = duckdb_table(data_dir, expected_sql("analytics", "song_transitions")).to_pylist()
     expected = brute_force.pagerank(titles, [(row["from_song"], row["to_song"], row["transitions"]) for row in steps])

@@ -13,7 +13,7 @@ from playlake.registry import QUERIES
 from tests.comparison import assert_same_table, duckdb_table
 
 PACKAGES = {name: query.__module__.split(".")[1] for name, query in QUERIES.items()}
-STATED = [name for name, package in PACKAGES.items() if files(f"playlake.{package}").joinpath("sql", f"{name}.sql").is_file()]
+STATED = [name for name in QUERIES if (files(f"playlake.{PACKAGES[name]}") / "sql" / f"{name}.sql").is_file()]
 
 
 @pytest.fixture(scope="module", params=["sample_dir", "odd_dir", "empty_dir"])

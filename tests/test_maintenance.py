@@ -10,7 +10,7 @@ from playlake.maintenance import compaction, queries
 from playlake.maintenance.erasure import closed_accounts, erase_users
 from playlake.maintenance.extract import sample_users, write_extract
 from playlake.maintenance.incremental import backfill_plays, merge_plays
-from playlake.maintenance.reconciliation import reconcile
+from playlake.maintenance.reconciliation import differences, reconcile, repair
 from playlake.maintenance.upserts import USER_PROFILES, merge_profiles, merge_songs
 from playlake.plans import star
 from playlake.plans.refresh import build_star_schema
@@ -19,7 +19,7 @@ from playlake.session import small_frame
 from playlake.sources.changes import Change, changing
 from playlake.sources.inputs import read_input
 from playlake.sources.lake import Lake
-from tests.comparison import duckdb_table
+from tests.comparison import assert_same_rows, duckdb_table
 from tests.rows import catalog_of, data_files, event, log_of, millis, plays_of, song, values
 from tests.stops import MOMENTS, REWRITE_MOMENTS, stopped
 
@@ -133,7 +133,8 @@ class TestCompaction:
     def test_small_partitions_end_as_one_file_and_compact_ones_are_left(self, lake):
         untouched = data_files(f"{lake.path(FACT)}/year=2025/month=1/day=2")
         report = compaction.compact_fact(lake)
-        assert values(report, "day", "row_count", "files_before", "files_after") == [(None, 2, 2, 1), (1, 2, 2, 1), (2, 1, 1, 1)]
+        counts = values(report, "day", "row_count", "files_before", "files_after")
+        assert counts == [(None, 2, 2, 1), (1, 2, 2, 1), (2, 1, 1, 1)]
         assert stored_plays(lake) == self.ROWS and files_per_folder(lake) == [1, 1, 1]
         assert data_files(f"{lake.path(FACT)}/year=2025/month=1/day=2") == untouched
         assert compaction.compact(lake, FACT).rewritten == []
@@ -207,6 +208,41 @@ def test_reconciling_reports_or_fails_on_stale_dates(spark, lake):
     assert data_files(lake.root) == files
 
 
+class TestRepair:
+    STORED = [event(FIRST), event(SECOND, location="North"), event(None), event("2024-12-31"), event("2024-12-31")]
+    # On the second day a value has only moved to the next column, and no row has come or gone.
+    RIGHT = [event(FIRST), event(SECOND, userAgent="North"), event(THIRD), event("2024-12-31")]
+
+    def test_only_partitions_with_other_contents_are_rewritten(self, spark, lake):
+        lake.replace({FACT: fact_of(spark, *self.STORED)})
+        sound = {path for path in data_files(lake.root) if "day=1/" in path}
+        right = fact_of(spark, *self.RIGHT)
+        assert values(repair(lake, FACT, right), "day", "rows_before", "rows_after", "rewritten") == [
+            (None, 1, 0, True),
+            (1, 1, 1, False),
+            (2, 1, 1, True),
+            (3, 0, 1, True),
+            (31, 2, 1, True),
+        ]
+        assert_same_rows(lake.read(FACT), right)
+        files = data_files(lake.root)
+        assert sound and sound < files
+        assert values(repair(lake, FACT, right), "rewritten") == [False] * 4
+        assert data_files(lake.root) == files
+
+    def test_a_flat_table_is_rewritten_whole_and_a_stop_loses_nothing(self, spark, lake):
+        Lake(spark, lake.root, partitioned=False).replace({FACT: fact_of(spark, *self.STORED)})
+        right = fact_of(spark, *self.RIGHT)
+        with stopped("while_overwriting"):
+            repair(lake, FACT, right)
+        assert values(repair(lake, FACT, right)) == [(4, 4, False)]
+        assert_same_rows(lake.read(FACT), right)
+
+    def test_differences_count_each_copy_of_a_row(self, spark):
+        found = differences(FACT, fact_of(spark, *self.STORED), fact_of(spark, *self.RIGHT))
+        assert values(found, "rows_kept", "rows_removed", "rows_added", "partitions_changed") == [(2, 3, 2, 4)]
+
+
 class TestExtract:
     def test_picked_users_keep_all_their_rows(self, spark, sample_dir):
         everyone = duckdb_table(sample_dir, expected_sql("maintenance", "user_footprints")).to_pylist()

@@ -37,7 +37,8 @@ class TestRecommender:
         heard, later = (set(zip(part.userId, part.song_id)) for part in (past, pairs[~pairs.earlier]))
         popular = past.song_id.value_counts().sort_index().sort_values(ascending=False, kind="stable").index
         users = set(past.userId)
-        baseline = {pair for user in users for pair in islice(filterfalse(heard.__contains__, zip(repeat(user), popular)), 10)}
+        unheard = (filterfalse(heard.__contains__, zip(repeat(user), popular)) for user in users)
+        baseline = {pair for by_popularity in unheard for pair in islice(by_popularity, 10)}
 
         outcome = recommender.backtest(read_plays(spark, large_dir), read_songs(spark, large_dir), JANUARY_13)
         found = outcome.recommendations.toPandas().sort_values(["userId", "rank"])
@@ -53,7 +54,8 @@ class TestRecommender:
         history = {"1": titles[:37], "2": titles[:37], "3": titles, "4": titles[:1]}
         plays = [event(song=title, userId=user) for user, heard in history.items() for title in heard]
         songs = catalog_of(spark, *(song(title, artist_id=None) for title in [*titles, "Future"]))
-        days = recommender.listening_days(plays_of(spark, *plays, event("2025-01-13", song="Future", userId="5")), songs)
+        too_late = event("2025-01-13", song="Future", userId="5")
+        days = recommender.listening_days(plays_of(spark, *plays, too_late), songs)
         found = recommender.recommend(days, JANUARY_13, recommender.fit(days, JANUARY_13))
         assert values(found.groupBy("userId").count()) == [(1, 3), (2, 3), (4, 10)]
         assert values(found.where("userId = 1"), "song_id") == ["SO-T37", "SO-T38", "SO-T39"]
@@ -70,7 +72,9 @@ class TestPropensity:
         HAVING bool_or(page = 'NextSong' AND NOT later)
     """
 
-    @pytest.mark.parametrize(("model", "label", "least_auc"), [(propensity.churn, "churned", 0.75), (propensity.upgrade, "upgraded", 0.65)])
+    @pytest.mark.parametrize(
+        ("model", "label", "least_auc"), [(propensity.churn, "churned", 0.75), (propensity.upgrade, "upgraded", 0.65)]
+    )
     def test_labels_and_held_out_quality(self, spark, large_dir, model, label, least_auc):
         expected = selected(large_dir, self.LABELS)
         expected = expected[expected.never_paid] if model is propensity.upgrade else expected
@@ -86,8 +90,9 @@ class TestPropensity:
     def test_what_held_out_listeners_do_later_changes_no_probability(self, spark, sample_dir):
         events = read_events(spark, sample_dir)
         silenced = events.where((F.col("userId") % 5 != 0) | (F.col("ts") < midnight_ms(JANUARY_6)))
-        usual, changed = (propensity.churn(rows, JANUARY_6).listeners for rows in (events, silenced))
-        assert dict(values(changed, "userId", "probability")) == pytest.approx(dict(values(usual, "userId", "probability")))
+        predictions = (propensity.churn(rows, JANUARY_6).listeners for rows in (events, silenced))
+        usual, changed = (dict(values(listeners, "userId", "probability")) for listeners in predictions)
+        assert changed == pytest.approx(usual)
 
     def test_period_edges_and_a_single_outcome(self, spark):
         now = midnight_ms(JANUARY_6)
@@ -103,7 +108,8 @@ class TestSegments:
     def test_segments_are_stable_and_nearly_as_tight_as_the_best_of_many_runs(self, spark, data_root, scale):
         data_dir = str(data_root / scale)
         bands = ", ".join(f"avg((hour(startTs) // 4 = {band})::INTEGER)" for band in range(6))
-        statement = f"SELECT {bands} FROM plays WHERE userId IS NOT NULL AND startTs IS NOT NULL GROUP BY userId ORDER BY userId"
+        statement = f"""SELECT {bands} FROM plays
+            WHERE userId IS NOT NULL AND startTs IS NOT NULL GROUP BY userId ORDER BY userId"""
         profiles = selected(data_dir, statement).to_numpy()
         listeners, segments = time_of_day_segments(read_plays(spark, data_dir))
         found = listeners.toPandas().sort_values("userId")
@@ -116,10 +122,12 @@ class TestSegments:
         assert np.mean(found.distance <= distances.min(axis=1) + 1e-12) >= 0.98
         assert (found.distance**2).sum() <= 1.25 * brute_force.least_k_means_cost(profiles, 4)
 
-    @pytest.mark.parametrize(("hours", "sizes"), [([1, 2, 3], [3]), ([1, 1, 9], [2, 1]), ([1] * 60 + [5, 9, 13], [60, 1, 1, 1])])
+    @pytest.mark.parametrize(
+        ("hours", "sizes"), [([1, 2, 3], [3]), ([1, 1, 9], [2, 1]), ([1] * 60 + [5, 9, 13], [60, 1, 1, 1])]
+    )
     def test_no_segment_is_empty_however_few_profiles_differ(self, spark, hours, sizes):
-        plays = plays_of(spark, *(event(f"2025-01-01 {hour:02}:00", userId=str(user)) for user, hour in enumerate(hours)))
-        listeners, segments = time_of_day_segments(plays)
+        events = (event(f"2025-01-01 {hour:02}:00", userId=str(user)) for user, hour in enumerate(hours))
+        listeners, segments = time_of_day_segments(plays_of(spark, *events))
         assert [segment.size for segment in segments] == sizes
         assert values(listeners, "distance") == [0] * len(hours)
 
@@ -127,7 +135,8 @@ class TestSegments:
 class TestForecast:
     def test_it_beats_repeating_last_week(self, spark, large_dir):
         found = weekly_forecast(read_plays(spark, large_dir), JANUARY_13).toPandas()
-        counts = selected(large_dir, "SELECT location, startTs::DATE AS date, count(*) AS plays FROM plays GROUP BY ALL")
+        statement = "SELECT location, startTs::DATE AS date, count(*) AS plays FROM plays GROUP BY ALL"
+        counts = selected(large_dir, statement)
         plays = dict(zip(zip(counts.location, counts.date), counts.plays))
         for row in found.itertuples():
             assert row.actual == plays.get((row.location, row.play_date), 0)
@@ -154,7 +163,8 @@ def test_communities_hold_for_listeners_that_they_were_not_learned_from(spark, l
 
     unseen = selected(large_dir, "SELECT DISTINCT userId, artist_id FROM fact WHERE userId % 5 = 0").merge(found)
     shuffled = unseen.assign(community_id=unseen.community_id.sample(frac=1, random_state=0).to_numpy())
-    real, by_chance = (rows.groupby(["userId", "community_id"]).size().groupby("userId").max().sum() for rows in (unseen, shuffled))
+    heard_per_community = (rows.groupby(["userId", "community_id"]).size() for rows in (unseen, shuffled))
+    real, by_chance = (heard.groupby("userId").max().sum() for heard in heard_per_community)
     assert real > 2 * by_chance
 
 

@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 from itertools import accumulate, groupby
 
 import pytest
@@ -13,11 +14,11 @@ from playlake.operators.edit_distance import nearest_entries
 from playlake.operators.joins import lookup
 from playlake.operators.modularity import bipartite_communities
 from playlake.operators.pagerank import pagerank
-from playlake.operators.sequences import scan_in_order, with_positions
+from playlake.operators.sequences import Scan, scan_in_order, scan_in_sections
 from playlake.operators.spatial import neighbours_within
 from playlake.session import small_frame
 from tests import brute_force
-from tests.rows import values
+from tests.rows import settings, values
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -32,39 +33,57 @@ def test_lookup_can_match_nulls(spark):
     assert values(lookup(rows, rows.where("key IS NULL"), "key", "left_semi", match_nulls=True), "key") == [None]
 
 
-@pytest.mark.parametrize("section_size", [None, 1, 7, 1000])
-def test_scanning_in_sections_equals_one_pass(spark, section_size):
-    rng = random.Random(2)
-    rows = [
-        (key, at, rng.choice([None, None, None, f"v{at}"]), rng.randint(-2, 3))
-        for key, length in ((None, 5), ("few", 1), ("many", 120))
-        for at in sorted(rng.sample(range(-100, 100), length))
-    ]
-    expected = []
-    for _, group in groupby(rows, lambda row: row[0]):
-        group = list(group)
-        for place, (row, total) in enumerate(zip(group, accumulate(row[3] for row in group))):
-            before = next((other[2] for other in reversed(group[:place]) if other[2]), None)
-            after = next((other[2] for other in group[place + 1 :] if other[2]), None)
-            expected.append((*row, before, after, total))
-
-    scanned = scan_in_order(
-        small_frame(spark, rng.sample(rows, len(rows)), "key string, at int, value string, amount int"),
-        keys=["key"],
-        order=["at"],
-        section=section_size and F.floor(F.col("at") / section_size),
-        previous={"before": "value"},
-        following={"after": "value"},
-        running={"total": F.col("amount")},
-    )
-    assert values(scanned) == expected
-
-
-def test_positions_count_through_each_group_and_through_the_table(spark):
-    rows = spark.range(300).select("id", (F.col("id") >= 20).alias("large"))
-    assert values(with_positions(rows, [], ["id"]), "id", "position") == [(n, n) for n in range(300)]
-    grouped = values(with_positions(rows, ["large"], ["id"]), "id", "position")
-    assert grouped == [(n, n if n < 20 else n - 20) for n in range(300)]
+class TestOrderedScans:
+    @pytest.fixture
+    def ordered(self):
+        rng = random.Random(2)
+        return [
+            (key, at, rng.choice([None, None, None, f"v{at}"]), rng.randint(-2, 3))
+            for key, length in ((None, 5), ("few", 1), ("many", 120))
+            for at in sorted(rng.sample(range(-100, 100), length))
+        ]
+
+    @pytest.fixture
+    def rows(self, spark, ordered):
+        shuffled = random.Random(2).sample(ordered, len(ordered))
+        return small_frame(spark, shuffled, "key string, at int, value string, amount int")
+
+    @pytest.fixture
+    def scan(self, spark):
+        return Scan(previous={"before": "value"}, following={"after": "value"}, running={"total": F.col("amount")})
+
+    @pytest.fixture
+    def one_pass(self, ordered):
+        expected = []
+        for _, group in groupby(ordered, lambda row: row[0]):
+            group = list(group)
+            for place, (row, total) in enumerate(zip(group, accumulate(row[3] for row in group))):
+                before = next((other[2] for other in reversed(group[:place]) if other[2]), None)
+                after = next((other[2] for other in group[place + 1 :] if other[2]), None)
+                expected.append((*row, before, after, total))
+        return expected
+
+    @pytest.mark.parametrize("section_size", [1, 7, 1000])
+    def test_scanning_in_sections_equals_one_pass(self, rows, scan, one_pass, section_size):
+        section = F.floor(F.col("at") / section_size)
+        assert values(scan_in_sections(rows, scan, keys=["key"], order=["at"], section=section)) == one_pass
+
+    @pytest.mark.parametrize("distinct", [False, True])
+    @pytest.mark.parametrize("large_group", [3, 50, 1000])
+    def test_cutting_up_the_large_groups_equals_one_pass(self, spark, rows, scan, one_pass, large_group, distinct):
+        rows = rows.union(rows) if distinct else rows
+        with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            scanned = scan_in_order(rows, scan, keys=["key"], order=["at"], distinct=distinct, large_group=large_group)
+        assert values(scanned) == one_pass
+
+    def test_no_task_gets_the_whole_of_a_large_group(self, spark):
+        rows = spark.range(4000).select("id", (F.col("id") >= 20).alias("large"))
+        with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            numbering = Scan(running={"position": F.lit(1)})
+            numbered = scan_in_order(rows, numbering, keys=["large"], order=["id"], large_group=100)
+            found = values(numbered, "id", "position", "spark_partition_id()")
+        assert [row[:2] for row in found] == [(n, n + 1 if n < 20 else n - 19) for n in range(4000)]
+        assert max(Counter(task for *_, task in found).values()) < 2400
 
 
 @pytest.fixture(scope="module")
@@ -162,7 +181,8 @@ def test_components_follow_long_chains_and_large_stars(spark):
     chain = rng.sample(range(300), 300)
     edges = [*zip(chain, chain[1:]), *((450, leaf) for leaf in range(400, 500)), (700, 700), (601, 600), (600, 601)]
     expected = {node: smallest for node, smallest in brute_force.components(edges).items() if node != smallest}
-    assert values(connected_components(small_frame(spark, edges, "source long, target long"))) == sorted(expected.items())
+    found = connected_components(small_frame(spark, edges, "source long, target long"))
+    assert values(found) == sorted(expected.items())
 
 
 def test_planted_communities_are_found(spark):

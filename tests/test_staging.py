@@ -1,13 +1,18 @@
 """Reading staged files. The damaged lines here are made up for the tests."""
 
+import gzip
+
 import pytest
 
 from playlake.quality.drift import observed_fields
 from playlake.quality.quarantine import quarantine
 from playlake.session import small_frame
+from playlake.sources import staging
 from playlake.sources.bundles import BUNDLE_SCHEMA, bundle_lines, unpack
 from playlake.sources.inputs import read_input
 from playlake.sources.staging import parsed_once, read_staged, report_records, staged_lines, with_line_numbers
+from tests.comparison import assert_same_rows
+from tests.odd_data import DAMAGED_LINES
 from tests.rows import event, executed_plan, settings, song, values, write_staging
 
 
@@ -43,7 +48,8 @@ def test_unknown_dataset_is_refused(spark, misplaced):
 
 
 def test_bad_lines_become_nulls_and_are_counted(spark, tmp_path, caplog):
-    root = write_staging(tmp_path, {"song_data/1.txt": 'a note\n\n{"title": 7, "year": "1999", "Duration": 1}\n{"title": "cu'})
+    text = 'a note\n\n{"title": 7, "year": "1999", "Duration": 1}\n{"title": "cu'
+    root = write_staging(tmp_path, {"song_data/1.txt": text})
     records = read_staged(spark, root, "song_data")
     assert values(records, "title", "year", "duration") == [(None, None, None)] * 2 + [("7", None, None)]
     with caplog.at_level("INFO", "playlake"):
@@ -53,7 +59,23 @@ def test_bad_lines_become_nulls_and_are_counted(spark, tmp_path, caplog):
         read_staged(spark, root, "song_data", mode="FAILFAST").collect()
 
 
-def test_filter_and_projection_reach_the_json_scan(spark, misplaced):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_small_large_and_compressed_files_give_what_the_json_reader_gives(spark, tmp_path, monkeypatch, line_end):
+    arrays = ['[{"song": "A"}, {"song": "B"}]', " []", "[1]", "[null]", '[{"song": "C", "ts": "x"}]', '[{"song": "cu']
+    near_json = ["{'song': 'D'}", '{"song": "E"} and more', '{"song": "F", "song": "G"}', '{"length": NaN}']
+    as_text = ['{"song": {"a":  [1, 2.50]}, "artist": 1e3, "level": true}', '{"song": "\\u00e9\\ud83c\\udfb5 é"}']
+    text = "\ufeff" + line_end.join(['{"song": "first"}', *DAMAGED_LINES, *arrays, *near_json, *as_text])
+    root = write_staging(tmp_path, {"log_data/small.json": text, "log_data/large.json": text + line_end * 9000})
+    (tmp_path / "log_data/packed.json.gz").write_bytes(gzip.compress(text.encode()))
+    monkeypatch.setattr(staging, "SMALL_FILE_BYTES", 9000)
+
+    records = read_staged(spark, root, "log_data")
+    assert values(records, "song").count("first") == 3
+    assert_same_rows(records, read_staged(spark, root, "log_data", mode="PERMISSIVE"))
+
+
+def test_filter_and_projection_reach_the_json_scan(spark, misplaced, monkeypatch):
+    monkeypatch.setattr(staging, "SMALL_FILE_BYTES", 0)
     plan = executed_plan(read_staged(spark, misplaced, "log_data").where("page = 'NextSong'").select("ts"))
     assert "EqualTo(page,NextSong)" in plan and "struct<page:string,ts:bigint>" in plan
 
@@ -62,7 +84,7 @@ def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path):
     lines = ["" if number % 7 == 0 else f"line {number}" for number in range(1, 3001)]
     root = write_staging(tmp_path, {"log_data/big.json": "\r\n".join(lines), "log_data/x/small.json": "line 1\nline 2"})
     split_size = "spark.sql.files.maxPartitionBytes"
-    with settings(spark, {split_size: "4096"}), parsed_once(staged_lines(spark, root, "log_data")) as scanned:
+    with settings(spark, {split_size: "4096"}), parsed_once(staged_lines(spark, root, "log_data")) as (scanned,):
         assert scanned.select("split").distinct().count() > 5
         # As if executors had been lost, after which Spark would cut the files elsewhere.
         with settings(spark, {split_size: "10000"}):
@@ -98,7 +120,7 @@ def test_quarantine_stores_good_and_bad_lines_apart(spark, lake):
 
 def test_drift_tells_integers_from_floats_by_how_they_are_written(spark):
     digits = "9" * 45
-    written = {"0": "integer", "-0": "integer", digits: "integer", "1.0": "float", "1e3": "float", f"{digits}.0": "float"}
+    written = dict.fromkeys(["0", "-0", digits], "integer") | dict.fromkeys(["1.0", "1e3", f"{digits}.0"], "float")
     written |= {"null": "null", "false": "boolean", "[]": "array", "{}": "object"}
     line = "{" + ", ".join(f'"{text}": {text}' for text in written) + ', "quoted": "\\"1"}'
     fields = observed_fields(small_frame(spark, [("a", line)], "path string, line string"), "log_data")

@@ -19,7 +19,8 @@ def test_weekend_is_saturday_and_sunday(spark):
 
 def test_legacy_weekend_marks_fridays_as_text(spark):
     times = star.time_dimension(plays_of(spark, *FRIDAY_TO_MONDAY, event(None)), legacy_weekend=True)
-    assert values(times, "day", "isWeekend") == [(None, "false"), (3, "true"), (4, "false"), (5, "false"), (6, "false")]
+    flags = values(times, "day", "isWeekend")
+    assert flags == [(None, "false"), (3, "true"), (4, "false"), (5, "false"), (6, "false")]
 
 
 def test_instants_of_one_second_share_a_time_id(spark):
@@ -37,7 +38,8 @@ def test_every_catalog_record_with_the_title_gives_a_fact_row(spark):
 
 def test_unmatched_plays_reach_the_dimensions_but_not_the_fact(spark):
     songs = catalog_of(spark, song(), song(None))
-    plays = plays_of(spark, *(event(at, song=title, userId=str(at)) for at, title in enumerate(["tune", None, "Other"])))
+    titles = ["tune", None, "Other"]
+    plays = plays_of(spark, *(event(at, song=title, userId=str(at)) for at, title in enumerate(titles)))
     assert star.songplay_fact(plays, songs).count() == 0
     assert star.pending_plays(plays, songs).count() == star.time_dimension(plays).count() == 3
     assert values(star.user_dimension(plays), "userId") == [0, 1, 2]
