@@ -1,61 +1,124 @@
-"""Next week's daily plays in each location."""
+"""Next week's daily plays in each location.
+
+A forecast is a weighted sum of the location's past days. Small locations are mostly noise, and do
+best with a long memory and the weekly shape of the whole service. Large ones can follow their own
+shape and their latest weeks. Which blend suits a log is found by forecasting its last known week.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
-from statistics import fmean
+import logging
+from dataclasses import dataclass
+from itertools import product
+from statistics import median_low
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.calendar import DAY_MS, midnight_ms
-from playlake.operators.joins import with_values
+from playlake.operators.joins import lookup, with_values
+from playlake.session import small_frame
 from playlake.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 WEEK = 7
 HISTORY_DAYS = 5 * WEEK
+FREAK_FACTOR = 1.75
+
+
+@dataclass(frozen=True)
+class Blend:
+    """What a week counts for beside the next one, and how far a location keeps its own weekly shape."""
+
+    memory: float
+    own_shape: float
+
+
+BLENDS = [Blend(*parameters) for parameters in product((1.0, 0.7, 0.4, 0.1), (0.0, 0.5, 1.0))]
 
 
 def weekly_forecast(plays: DataFrame, cutoff: dt.date) -> DataFrame:
     """``forecast`` plays for each location and each of the seven dates from ``cutoff``.
 
-    The model is the Poisson regression of plays on location and weekday, fitted to the five weeks
-    before the cutoff. Its solution has a closed form: the location's share of all plays times the
-    service's mean for that weekday. Sharing the weekly shape keeps small locations from being
-    forecast by their own noise. ``actual`` and ``last_week`` are given to judge the forecast by.
+    Only the five weeks before the cutoff are learned from. ``actual`` and ``last_week`` are given to
+    judge the forecast by.
     """
-    start, ts = midnight_ms(cutoff) - HISTORY_DAYS * DAY_MS, F.col("ts")
+    start, ts, day = midnight_ms(cutoff) - HISTORY_DAYS * DAY_MS, F.col("ts"), F.col("day")
     period = with_values(plays, "location").where((ts >= start) & (ts < start + (HISTORY_DAYS + WEEK) * DAY_MS))
-    days = period.groupBy("location", F.floor((ts - start) / DAY_MS).cast("int").alias("day")).count()
-    series = days.groupBy("location").agg(
-        F.sum(F.when(F.col("day") < HISTORY_DAYS, F.col("count"))).alias("past_plays"),
-        F.map_from_entries(F.collect_list(F.struct("day", "count"))).alias("by_day"),
-    )
+    days = materialize(period.groupBy("location", F.floor((ts - start) / DAY_MS).cast("int").alias("day")).count())
+    past = days.where(day < HISTORY_DAYS)
+    logged = dict(past.groupBy("day").sum("count").collect())
+    totals = np.array([logged.get(number, 0) for number in range(HISTORY_DAYS)], dtype=float)
 
-    def plays_on(day: Column) -> Column:
-        return F.coalesce(F.try_element_at("by_day", day), F.lit(0))
+    blend = _best_blend(past, totals)
+    logger.info("forecasting with %s", blend)
+    weights = np.hstack([_day_weights(totals, blend), np.zeros((WEEK, WEEK))])
 
-    daily_totals = F.array(*(F.coalesce(F.sum(plays_on(F.lit(day))), F.lit(0)) for day in range(HISTORY_DAYS)))
-    series = materialize(with_values(series, "past_plays"))
-    shares = _weekday_shares(series.agg(daily_totals).first()[0])
+    def plays_on(first_day: int) -> Column:
+        return F.sum(F.when(day == F.col("ahead") + first_day, F.col("count")).otherwise(0))
 
-    ahead = F.col("ahead")
-    return series.select("*", F.posexplode(F.lit(shares)).alias("ahead", "share")).select(
-        "location",
-        F.date_add(F.lit(cutoff), ahead).alias("play_date"),
-        plays_on(ahead + HISTORY_DAYS).alias("actual"),
-        plays_on(ahead + HISTORY_DAYS - WEEK).alias("last_week"),
-        (F.col("past_plays") * F.col("share")).alias("forecast"),
+    dates = _weighted(days, [weights]).groupBy("location", F.date_add(F.lit(cutoff), "ahead").alias("play_date"))
+    forecasts = dates.agg(
+        plays_on(HISTORY_DAYS).alias("actual"),
+        plays_on(HISTORY_DAYS - WEEK).alias("last_week"),
+        F.sum(F.col("count") * F.col("weight")).alias("forecast"),
+        (F.min(day) < HISTORY_DAYS).alias("has_past"),
     )
+    return forecasts.where("has_past").drop("has_past")
 
 
-def _weekday_shares(daily_totals: list[int]) -> list[float]:
-    """The mean day of each weekday, as a share of the whole history.
+def _best_blend(past: DataFrame, totals: np.ndarray) -> Blend:
+    """The blend that best forecasts the last past week from those before it.
 
-    A day on which the whole service has no play is taken as missing from the log, not as quiet.
+    Squared errors are divided by the location's plays, so that the largest few don't decide alone.
     """
-    logged = {day: total / sum(daily_totals) for day, total in enumerate(daily_totals) if total}
-    return [
-        fmean([share for day, share in logged.items() if day % WEEK == weekday] or logged.values() or [0.0])
-        for weekday in range(WEEK)
-    ]
+    less_actual = [np.hstack([_day_weights(totals[:-WEEK], blend), -np.eye(WEEK)]) for blend in BLENDS]
+    error = F.pow(F.sum(F.col("count") * F.col("weight")), 2) / F.sum("count")
+    errors = _weighted(past, less_actual).groupBy("choice", "location", "ahead").agg(error.alias("error"))
+    scores = dict(errors.groupBy("choice").sum("error").collect())
+    return BLENDS[min(sorted(scores), key=scores.get, default=0)]
+
+
+def _weighted(days: DataFrame, choices: list[np.ndarray]) -> DataFrame:
+    """Each ``day`` with its ``weight`` for every day ``ahead``, under every ``choice`` of weights."""
+    weights = [(*place, float(weight)) for place, weight in np.ndenumerate(np.stack(choices))]
+    table = small_frame(days.sparkSession, weights, "choice int, ahead int, day int, weight double")
+    return lookup(days, table, "day")
+
+
+def _day_weights(totals: np.ndarray, blend: Blend) -> np.ndarray:
+    """What each past day counts for in each day of the next week, given the whole service's daily ``totals``."""
+    totals = _without_freak_days(totals)
+    if not totals.any():
+        return np.zeros((WEEK, len(totals)))
+    day = np.arange(len(totals))
+    weeks_ago = len(totals) // WEEK - day // WEEK
+    same_weekday = (day % WEEK == np.arange(WEEK)[:, None]) & (totals > 0)
+    same_weekday[~same_weekday.any(axis=1)] = totals > 0
+
+    own = same_weekday * blend.memory**weeks_ago
+    own = own / own.sum(axis=1, keepdims=True) * _weekly_growth(totals) ** weeks_ago
+    service = own @ totals
+    shared = np.outer(service / service.sum(), own.sum(axis=0))
+    return blend.own_shape * own + (1 - blend.own_shape) * shared
+
+
+def _without_freak_days(totals: np.ndarray) -> np.ndarray:
+    """``totals`` with 0 for each day far from its weekday's median. An outage or a rush won't recur."""
+    weeks = totals.reshape(-1, WEEK)
+    usual = np.array([median_low(days[days > 0]) if days.any() else 0 for days in weeks.T])
+    return np.where((weeks * FREAK_FACTOR >= usual) & (weeks <= usual * FREAK_FACTOR), weeks, 0).ravel()
+
+
+def _weekly_growth(totals: np.ndarray) -> float:
+    """The factor by which complete weeks grow, shrunk towards 1 unless the trend stands clear of their noise."""
+    weeks = totals.reshape(-1, WEEK)
+    complete = np.flatnonzero(weeks.all(axis=1))
+    if len(complete) < 4:
+        return 1.0
+    (slope, _), covariance = np.polyfit(complete, np.log(weeks[complete].sum(axis=1)), 1, cov=True)
+    doubt = 4 * covariance[0, 0]
+    return float(np.exp(slope - doubt / slope)) if slope**2 > doubt else 1.0

@@ -10,10 +10,12 @@ from playlake.functions import calendar
 from playlake.functions.events import is_finite
 from playlake.functions.geo import is_position
 from playlake.functions.text import fold
+from playlake.operators.broadcasts import broadcast_if_small
 from playlake.operators.joins import lookup, with_values
 from playlake.operators.partitioning import union_all
 from playlake.operators.sequences import Scan, scan_in_order
 from playlake.schemas import BOOLEAN, INT, LONG, STRING, TIMESTAMP, Table, schema_of
+from playlake.session import concurrently, side_by_side
 from playlake.sources.changes import changing
 from playlake.sources.lake import Lake
 from playlake.sources.scratch import materialize
@@ -110,7 +112,8 @@ def one_row_per_play(plays: DataFrame, songs: DataFrame) -> DataFrame:
         F.monotonically_increasing_id().alias("songplay_id"), "startTs", "userId", "sessionId", "itemInSession", *track
     )
     tracks = with_values(plays, "song", "artist").select(*track).distinct()
-    matched = lookup(numbered, _best_candidates(tracks, songs), track, "left", match_nulls=True)
+    winners = broadcast_if_small(materialize(_best_candidates(tracks, songs)))
+    matched = lookup(numbered, winners, track, "left", match_nulls=True)
     return matched.drop("length").withColumn("candidates", F.coalesce("candidates", F.lit(0)))
 
 
@@ -160,8 +163,8 @@ def wide_fact(fact: DataFrame, dim_song: DataFrame, dim_artist: DataFrame, dim_u
     artists = dim_artist.groupBy("artist_id").agg(F.max("artist_name").alias("artist_name"))
     users = dim_user.groupBy("userId").agg(F.max("gender").alias("gender"))
     wide = fact.select("startTs", "userId", "level", "song_id", "artist_id")
-    for attributes, key in ((users, "userId"), (artists, "artist_id"), (songs, "song_id")):
-        wide = lookup(wide, attributes, key, "left")
+    for attributes in concurrently(fact.sparkSession, materialize, (users, artists, songs)):
+        wide = lookup(wide, broadcast_if_small(attributes), attributes.columns[0], "left")
     time = {"hour": calendar.utc_hour("startTs"), "isWeekend": calendar.is_weekend(calendar.utc_date("startTs"))}
     return wide.withColumns(time).select(*FACT_SONGPLAYS_WIDE.columns)
 
@@ -172,7 +175,8 @@ def store_wide_fact(
     """Replace the table ``fact_songplays_wide``, but only by one with as many rows as the fact."""
     table = FACT_SONGPLAYS_WIDE
     with changing(lake, table) as change:
-        wide_rows = change.rewrite(table, wide_fact(fact, dim_song, dim_artist, dim_user), lake.folders(table))
-        if wide_rows != (fact_rows := fact.count()):
+        wide, folders = wide_fact(fact, dim_song, dim_artist, dim_user), lake.folders(table)
+        wide_rows, fact_rows = side_by_side(lake.spark, lambda: change.rewrite(table, wide, folders), fact.count)
+        if wide_rows != fact_rows:
             raise VerificationError(f"the fact has {fact_rows} rows but its wide form {wide_rows}")
     return lake.read_or_empty(table)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from playlake.functions import calendar
 from playlake.functions.events import is_play, user_id
+from playlake.operators.broadcasts import lookup_in_place
 from playlake.operators.joins import lookup, with_values
 from playlake.schemas import (
     DIM_ARTIST,
@@ -80,7 +81,7 @@ def time_dimension(plays: DataFrame, *, legacy_weekend: bool = False) -> DataFra
 
 def match_titles(plays: DataFrame, songs: DataFrame) -> DataFrame:
     """Each play once per raw catalog record whose title is exactly its ``song``, with that record's ids."""
-    return lookup(plays, songs.select(F.col("title").alias("song"), "song_id", "artist_id"), "song")
+    return lookup_in_place(plays, songs.select(F.col("title").alias("song"), "song_id", "artist_id"), "song")
 
 
 def songplay_fact(plays: DataFrame, songs: DataFrame) -> DataFrame:
@@ -104,7 +105,8 @@ def event_tables(plays: DataFrame, songs: DataFrame, time_table: Table = DIM_TIM
 
 def pending_plays(plays: DataFrame, songs: DataFrame) -> DataFrame:
     """The plays that the fact drops because no catalog record has their title."""
-    return with_time_keys(lookup(plays, title_records(songs), "song", "left_anti")).select(*PENDING_PLAYS.columns)
+    unmatched = lookup_in_place(plays, title_records(songs).select("song"), "song", "left_anti")
+    return with_time_keys(unmatched).select(*PENDING_PLAYS.columns)
 
 
 def credit_titles(rows: DataFrame, songs: DataFrame, id_column: str) -> DataFrame:

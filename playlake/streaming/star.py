@@ -19,7 +19,7 @@ def grow_fact(log: DataFrame, songs: DataFrame) -> StreamJob:
     """
     plays = star.plays_of(log).select("startTs", "userId", "level", "song", "sessionId", "location", "userAgent")
 
-    # Joining within the batch lets adaptive execution choose the strategy and split hit titles.
+    # Joined batch by batch, since a streaming join could neither measure the catalog nor split hit titles.
     def merge(change: Change, batch: DataFrame) -> None:
         change.append(FACT_SONGPLAYS, star.songplay_fact(batch, songs))
         if change.lake.exists(PENDING_PLAYS):

@@ -15,6 +15,7 @@ from playlake.models.forecast import weekly_forecast
 from playlake.models.segments import time_of_day_segments
 from playlake.plans import star
 from playlake.plans.folder import read_events, read_plays, read_songs
+from playlake.session import small_frame
 from tests import brute_force
 from tests.comparison import duckdb_table
 from tests.rows import catalog_of, event, log_of, plays_of, song, values
@@ -153,6 +154,21 @@ class TestForecast:
         found = values(weekly_forecast(plays_of(spark, *history, *later), JANUARY_13), "play_date", "forecast")
         assert found == [(JANUARY_13 + dt.timedelta(days=day), pytest.approx(1 + day)) for day in range(7)]
 
+    def test_an_outage_and_a_rush_are_not_expected_again(self, spark):
+        start, freak = midnight_ms(JANUARY_13) - 35 * DAY_MS, {12: 0, 23: 150, 31: 2}
+        history = [event(start + day * DAY_MS, location="A") for day in range(35) for _ in range(freak.get(day, 10))]
+        assert values(weekly_forecast(plays_of(spark, *history), JANUARY_13), "forecast") == pytest.approx([10] * 7)
+
+    def test_steady_growth_and_each_locations_own_week_are_followed(self, spark):
+        def daily_plays(location, day):
+            return round((300 if day % 7 == len(location) else 100) * 1.1 ** (day // 7))
+
+        start = midnight_ms(JANUARY_13) - 35 * DAY_MS
+        counts = [(place, start + day * DAY_MS, daily_plays(place, day)) for place in ("A", "BB") for day in range(42)]
+        plays = small_frame(spark, counts, "location string, ts long, plays int")
+        found = weekly_forecast(plays.withColumn("play", F.explode(F.sequence(F.lit(1), "plays"))), JANUARY_13)
+        assert values(found, "forecast / actual") == pytest.approx([1] * 14, rel=0.01)
+
 
 def test_communities_hold_for_listeners_that_they_were_not_learned_from(spark, large_dir):
     plays = read_plays(spark, large_dir).where(F.col("userId") % 5 != 0)

@@ -8,6 +8,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from playlake.functions.calendar import partition_date
+from playlake.operators.broadcasts import broadcast_if_small, lookup_in_place
 from playlake.operators.joins import lookup
 from playlake.operators.ranking import top_per_group
 from playlake.plans import star
@@ -17,6 +18,7 @@ from playlake.session import small_frame
 from playlake.sources.bundles import BUNDLE_SCHEMA, bundle_lines
 from playlake.sources.lake import Lake, WriteReport
 from playlake.sources.tuning import reading_staged_files
+from tests.comparison import assert_same_rows
 from tests.rows import data_files, executed_plan, settings, values
 
 # Spark's size limits, shrunk until a few megabytes behave like many terabytes.
@@ -66,6 +68,23 @@ def test_a_lookup_splits_a_hot_key_that_a_plain_join_leaves_to_one_task(skewed,
     assert largest_task(lookup(skewed, totals, "key", how)) < ROWS / 10
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+@pytest.mark.parametrize(("limit", "joins"), [(10**7, {"BroadcastHash"}), (10**6, {"BroadcastHash", "SortMerge"})])
+def test_as_much_of_a_table_is_broadcast_as_its_measured_size_allows(skewed, how, limit, joins):
+    rows = skewed.selectExpr("nullif(key, 4) AS key", "noise")
+    table = skewed.where("key % 5 <> 1").selectExpr("nullif(key, 7) AS key", "string(noise % 2) AS label").distinct()
+    joined = lookup_in_place(rows, table, "key", how, limit=limit)
+    assert set(re.findall(r"(BroadcastHash|SortMerge)Join", executed_plan(joined))) == joins
+    assert_same_rows(joined, rows.join(table, "key", how))
+
+
+def test_nothing_is_broadcast_if_even_the_popular_keys_take_too_much(skewed):
+    table = skewed.groupBy("key").count()
+    assert "Broadcast" not in executed_plan(lookup_in_place(skewed, table, "key", limit=1000))
+    assert "Broadcast" not in executed_plan(skewed.join(broadcast_if_small(table, 10**6), "key"))
+    assert "Broadcast" in executed_plan(skewed.join(broadcast_if_small(table, 10**7), "key"))
+
+
 def test_each_task_keeps_only_its_best_rows_before_a_ranking_is_shuffled(skewed):
     plan = executed_plan(top_per_group(skewed, ["key"], ["noise"], 3).where("key < 9"))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
