@@ -71,12 +71,11 @@ def simultaneous_sessions(plays: DataFrame) -> DataFrame:
     spans = with_values(plays, "userId", "sessionId", "startTs").groupBy("userId", "sessionId")
     spans = spans.agg(F.min("startTs").alias("first"), F.max("startTs").alias("last"))
     ends = spans.select("userId", F.posexplode(F.array("first", "last")).alias("end", "at"))
-    opens, closes = F.count_if(F.col("end") == 0), F.count_if(F.col("end") == 1)
     instants = ends.groupBy("userId", "at").agg(
-        opens.alias("opens"), closes.alias("closes"), ((opens == 1) & (closes == 0)).alias("only_opens_one")
+        F.count_if(F.col("end") == 0).alias("opens"), F.count_if(F.col("end") == 1).alias("closes")
     )
     opens, closes = F.col("opens"), F.col("closes")
-    sweep = Scan(previous={"just_opened": "only_opens_one"}, running={"still_open": opens - closes})
+    sweep = Scan(previous={"just_opened": (opens == 1) & (closes == 0)}, running={"still_open": opens - closes})
     swept = scan_in_order(materialize(instants), sweep, keys=["userId"], order=["at"])
 
     active = F.col("still_open") + closes

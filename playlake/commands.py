@@ -66,17 +66,33 @@ def refresh(
 
 
 def catalog(
-    spark: SparkSession, staging: str, lake: str, *, partitioned: bool = True, verify: bool = True
+    spark: SparkSession,
+    staging: str,
+    lake: str,
+    *,
+    partitioned: bool = True,
+    verify: bool = True,
+    fixed_depth: bool = False,
 ) -> JobReport:
     """Rebuild only dim_song and dim_artist."""
-    with parsed_once(_songs(spark, staging)) as (songs,):
+    with parsed_once(read_staged(spark, staging, "song_data", fixed_depth=fixed_depth)) as (songs,):
         return load_catalog(Lake(spark, lake, partitioned=partitioned, verify=verify), songs)
 
 
-def events(spark: SparkSession, staging: str, lake: str, *, partitioned: bool = True, verify: bool = True) -> JobReport:
+def events(
+    spark: SparkSession,
+    staging: str,
+    lake: str,
+    *,
+    partitioned: bool = True,
+    verify: bool = True,
+    fixed_depth: bool = False,
+    legacy_weekend: bool = False,
+) -> JobReport:
     """Rebuild only dim_user, dim_time and fact_songplays."""
-    with staged_inputs(spark, staging) as (songs, log):
-        return load_events(Lake(spark, lake, partitioned=partitioned, verify=verify), log, songs)
+    target = Lake(spark, lake, partitioned=partitioned, verify=verify)
+    with staged_inputs(spark, staging, fixed_depth=fixed_depth) as (songs, log):
+        return load_events(target, log, songs, legacy_weekend=legacy_weekend)
 
 
 def status(spark: SparkSession, lake: str) -> dict:
@@ -92,12 +108,14 @@ def status(spark: SparkSession, lake: str) -> dict:
 
 def load_songs(spark: SparkSession, delivery: str, lake: str) -> dict:
     """Merge the song_data under DELIVERY into the lake, and recover the plays that waited for it."""
-    return deliveries.load_catalog_delivery(Lake(spark, lake), _songs(spark, delivery))
+    with parsed_once(_songs(spark, delivery)) as (songs,):
+        return deliveries.load_catalog_delivery(Lake(spark, lake), songs)
 
 
 def load_log(spark: SparkSession, delivery: str, staging: str, lake: str) -> dict:
     """Add the log_data under DELIVERY to the lake, matched against the whole catalog under STAGING."""
-    return deliveries.load_log_delivery(Lake(spark, lake), _log(spark, delivery), _songs(spark, staging))
+    with parsed_once(_log(spark, delivery), _songs(spark, staging)) as (log, songs):
+        return deliveries.load_log_delivery(Lake(spark, lake), log, songs)
 
 
 def profiles(spark: SparkSession, staging: str, lake: str) -> DataFrame:
@@ -112,12 +130,17 @@ def compact(spark: SparkSession, lake: str, table: str, *, target_mb: int = 128)
 
 
 def erase(spark: SparkSession, staging: str, lake: str) -> DataFrame:
-    """Delete the users who close their account in the staged log from every table derived from it."""
+    """Delete the users who close their account in the staged log from every table derived from it.
+
+    Those erased by earlier runs are erased again, in case a late event or a refresh has brought them back.
+    """
     stored = Lake(spark, lake)
-    personal = [table for table in stored_tables(stored).values() if "userId" in table.columns]
+    tables = (table for table in stored_tables(stored).values() if table is not erasure.ERASED_USERS)
+    personal = [table for table in tables if "userId" in table.columns]
     if not personal:
         raise UsageError(f"{lake} holds no table with users")
-    return erasure.erase_users(stored, erasure.closed_accounts(star.typed_events(_log(spark, staging))), personal)
+    closed = erasure.closed_accounts(star.typed_events(_log(spark, staging)))
+    return erasure.erase_users(stored, erasure.remember_erased(stored, closed), personal)
 
 
 def reconcile(spark: SparkSession, staging: str, lake: str, *, strict: bool = False) -> DataFrame:

@@ -1,4 +1,7 @@
-"""The daily loads: one new delivery goes into every table that it concerns. Each can be repeated."""
+"""The daily loads: one new delivery goes into every table that it concerns. Each can be repeated.
+
+They read their inputs several times, so staged JSON should come through ``parsed_once``.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +13,6 @@ from playlake.plans import star
 from playlake.plans.jobs import event_contents
 from playlake.schemas import DIM_ARTIST, DIM_SONG, FACT_SONGPLAYS, PENDING_PLAYS
 from playlake.sources.lake import Lake
-from playlake.sources.scratch import scratch_table
 
 
 def load_catalog_delivery(lake: Lake, delivered_songs: DataFrame) -> dict[str, int]:
@@ -18,11 +20,10 @@ def load_catalog_delivery(lake: Lake, delivered_songs: DataFrame) -> dict[str, i
 
     Returns the number of song ids that changed and of rows added elsewhere, by table name.
     """
-    with scratch_table(lake.spark, delivered_songs) as songs:
-        changes = {DIM_SONG.name: merge_songs(lake, songs).count()}
-        changes |= append_new(lake, {DIM_ARTIST: star.artist_dimension(songs)})
-        if lake.exists(PENDING_PLAYS):
-            changes[FACT_SONGPLAYS.name] = backfill_plays(lake, songs).count()
+    changes = {DIM_SONG.name: merge_songs(lake, delivered_songs).count()}
+    changes |= append_new(lake, {DIM_ARTIST: star.artist_dimension(delivered_songs)})
+    if lake.exists(PENDING_PLAYS):
+        changes[FACT_SONGPLAYS.name] = backfill_plays(lake, delivered_songs).count()
     return changes
 
 
@@ -32,7 +33,7 @@ def load_log_delivery(lake: Lake, delivered_log: DataFrame, songs: DataFrame) ->
     Pending plays and current profiles are kept up too if the lake has them. Returns the number of
     rows added, by table name.
     """
-    with scratch_table(lake.spark, star.plays_of(delivered_log)) as plays:
-        if lake.exists(USER_PROFILES):
-            merge_profiles(lake, plays)
-        return append_new(lake, event_contents(lake, plays, songs))
+    plays = star.plays_of(delivered_log)
+    if lake.exists(USER_PROFILES):
+        merge_profiles(lake, plays)
+    return append_new(lake, event_contents(lake, plays, songs))

@@ -9,21 +9,31 @@ from pyspark.sql import functions as F
 
 from playlake.errors import VerificationError
 from playlake.functions.events import CLOSE_ACCOUNT, user_id
+from playlake.maintenance.incremental import append_new
+from playlake.operators.broadcasts import broadcast_if_small
 from playlake.operators.joins import lookup, with_values
 from playlake.operators.partitioning import union_all
-from playlake.schemas import LONG, STRING, Table, schema_of
+from playlake.schemas import INT, LONG, STRING, Table, schema_of
 from playlake.session import concurrently, small_frame
 from playlake.sources.changes import changing
 from playlake.sources.lake import Lake
 from playlake.sources.parquet import folder_of
 from playlake.sources.scratch import materialize
 
+ERASED_USERS = Table("erased_users", schema_of(userId=INT))
+
 
 def closed_accounts(events: DataFrame) -> DataFrame:
     """The ``userId`` of everyone who has closed their account, at whatever time."""
     return with_values(events.where(F.col("page") == CLOSE_ACCOUNT), "userId").select("userId").distinct()
 
 
+def remember_erased(lake: Lake, users: DataFrame) -> DataFrame:
+    """Add ``users`` to the lake's list of erased ids, and return the whole list."""
+    append_new(lake, {ERASED_USERS: users})
+    return lake.read_or_empty(ERASED_USERS)
+
+
 def erase_users(lake: Lake, users: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """Delete every row of ``users`` from ``tables``, rewriting only the partitions that hold one.
 
@@ -31,7 +41,8 @@ def erase_users(lake: Lake, users: DataFrame, tables: Sequence[Table]) -> DataFr
     has gone. Returns ``rows_before``, ``rows_deleted`` and ``rows_after`` by ``table_name`` and
     partition columns.
     """
-    erased = materialize(users.select(F.col("userId").alias("user"), F.lit(True).alias("erased")).distinct())
+    marked = users.select(F.col("userId").alias("user"), F.lit(True).alias("erased"))
+    erased = broadcast_if_small(materialize(marked.distinct()))
     return union_all(concurrently(lake.spark, lambda table: _erase_from(lake, table, erased), tables))
 
 

@@ -5,26 +5,31 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from playlake.functions.digests import row_digest
+from playlake.operators.broadcasts import broadcast_if_small
 from playlake.operators.joins import lookup
 from playlake.plans import star
 from playlake.schemas import FACT_SONGPLAYS, PENDING_PLAYS, Table
 from playlake.session import concurrently
 from playlake.sources.changes import changing
 from playlake.sources.lake import Lake
+from playlake.sources.parquet import folder_of
 from playlake.sources.scratch import materialize, scratch_table
 
 
 def not_yet_stored(lake: Lake, table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Those of ``rows``, repeats included, whose ``key`` no stored row has. ``rows`` is read three times.
+    """Those of ``rows``, repeats included, whose ``key`` no stored row has. ``rows`` is read several times.
 
     Only the partitions that the rows belong in are scanned. Stored rows are first sifted by an
     eight-byte hash, so that just the few that may have been resent are compared in full.
     """
-    digest = F.xxhash64(*key).alias("digest")
-    stored = lake.read_folders(table, lake.folders_for(table, rows)).select(*key, digest)
-    suspects = lookup(stored, rows.select(digest).distinct(), "digest", "left_semi").drop("digest").distinct()
+    if not (folders := lake.folders_for(table, rows)):
+        return rows
+    digest = row_digest(key).alias("digest")
+    delivered = rows.where(folder_of(lake.layout(table)).isin(folders)).select(digest).distinct()
+    stored = lake.read_folders(table, folders).select(*key, digest)
+    suspects = lookup(stored, broadcast_if_small(delivered), "digest", "left_semi").drop("digest").distinct()
     return lookup(rows, suspects, key, "left_anti", match_nulls=True)
 
 

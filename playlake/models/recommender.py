@@ -59,17 +59,17 @@ class Backtest:
 def backtest(plays: DataFrame, songs: DataFrame, cutoff: dt.date, size: int = 10) -> Backtest:
     """Fit and recommend from the plays before ``cutoff``, and judge the result by the plays from then on."""
     days = listening_days(plays, songs)
+    model, history = side_by_side(plays.sparkSession, lambda: fit(days, cutoff), lambda: history_before(days, cutoff))
 
-    def by_taste() -> tuple[TasteModel, DataFrame, int]:
-        model = fit(days, cutoff)
-        recommendations = materialize(recommend(days, cutoff, model, size))
-        return model, recommendations, count_hits(recommendations, days, cutoff)
+    def by_taste() -> tuple[DataFrame, int]:
+        recommendations = materialize(recommend(history, model, size))
+        return recommendations, count_hits(recommendations, days, cutoff)
 
     def by_popularity() -> int:
-        return count_hits(most_popular(days, cutoff, size), days, cutoff)
+        return count_hits(most_popular(history, size), days, cutoff)
 
     outcome, baseline_hits = side_by_side(plays.sparkSession, by_taste, by_popularity)
-    return Backtest(*outcome, baseline_hits)
+    return Backtest(model, *outcome, baseline_hits)
 
 
 def listening_days(plays: DataFrame, songs: DataFrame) -> DataFrame:
@@ -86,11 +86,18 @@ def listening_days(plays: DataFrame, songs: DataFrame) -> DataFrame:
     return materialize(days.agg(F.count("*").alias("plays")))
 
 
+def history_before(days: DataFrame, cutoff: dt.date) -> DataFrame:
+    """``(userId, song_id, shelf, plays, days_ago)``: how often and how lately a song was heard before ``cutoff``."""
+    pairs = days.where(F.col("date") < cutoff).groupBy(*_PAIR, "shelf")
+    days_ago = F.datediff(F.lit(cutoff), F.max("date"))
+    return materialize(pairs.agg(F.sum("plays").alias("plays"), days_ago.alias("days_ago")))
+
+
 def fit(days: DataFrame, cutoff: dt.date) -> TasteModel:
     """The parameters under which the last week before ``cutoff`` best follows from the time before it."""
     start = cutoff - VALIDATION_PERIOD
-    history = _history(days, start)
-    songs = _song_shares(history, start, HALF_LIVES_DAYS)
+    history = history_before(days, start)
+    songs = _song_shares(history, HALF_LIVES_DAYS)
     heard = days.where((F.col("date") >= start) & (F.col("date") < cutoff)).select(*_PAIR).distinct()
     picks = lookup(lookup(heard, songs, "song_id"), _artist_visits(history), ["userId", "shelf"], "left")
 
@@ -104,13 +111,12 @@ def fit(days: DataFrame, cutoff: dt.date) -> TasteModel:
     return TasteModel() if scores[0] is None else models[scores.index(max(scores))]
 
 
-def recommend(days: DataFrame, cutoff: dt.date, model: TasteModel, size: int = 10) -> DataFrame:
+def recommend(history: DataFrame, model: TasteModel, size: int = 10) -> DataFrame:
     """``(userId, rank, song_id, score)``: each listener's best songs of those that only others had heard.
 
-    Only days before ``cutoff`` are used. A listener gets fewer than ``size`` only if no more exist.
+    A listener gets fewer than ``size`` only if no more exist.
     """
-    history = _history(days, cutoff)
-    songs = _song_shares(history, cutoff, [model.half_life_days])
+    songs = _song_shares(history, [model.half_life_days])
     shelves = union_all(
         [
             with_values(songs, "shelf").select("shelf", "song_id", "share"),
@@ -126,9 +132,8 @@ def recommend(days: DataFrame, cutoff: dt.date, model: TasteModel, size: int = 1
     return _best_unheard(shelves, visits, history, size)
 
 
-def most_popular(days: DataFrame, cutoff: dt.date, size: int = 10) -> DataFrame:
-    """The baseline to beat: for each listener, the unheard songs with most listeners before ``cutoff``."""
-    history = _history(days, cutoff)
+def most_popular(history: DataFrame, size: int = 10) -> DataFrame:
+    """The baseline to beat: for each listener, the unheard songs with most listeners."""
     shelf = _single_shelf(history.groupBy("song_id").count(), F.col("count"))
     return _best_unheard(shelf, _single_shelf_visits(history, 1.0), history, size)
 
@@ -139,15 +144,9 @@ def count_hits(recommendations: DataFrame, days: DataFrame, cutoff: dt.date) ->
     return recommendations.join(later, _PAIR, "left_semi").count()
 
 
-def _history(days: DataFrame, end: dt.date) -> DataFrame:
-    pairs = days.where(F.col("date") < end).groupBy(*_PAIR, "shelf")
-    return materialize(pairs.agg(F.sum("plays").alias("plays"), F.max("date").alias("last_heard")))
-
-
-def _song_shares(history: DataFrame, end: dt.date, half_lives: Sequence[int]) -> DataFrame:
+def _song_shares(history: DataFrame, half_lives: Sequence[int]) -> DataFrame:
     """Each song's ``share`` of its artist's shelf and, as ``trend_<half-life>``, of the trending shelf."""
-    age = F.datediff(F.lit(end), "last_heard")
-    buzz = {f"trend_{days}": F.sum(F.pow(0.5, age / days) + _LEAST_BUZZ) for days in half_lives}
+    buzz = {f"trend_{days}": F.sum(F.pow(0.5, F.col("days_ago") / days) + _LEAST_BUZZ) for days in half_lives}
     songs = history.groupBy("song_id", "shelf").agg(
         F.count("*").alias("listeners"), *(value.alias(name) for name, value in buzz.items())
     )
@@ -181,9 +180,10 @@ def _best_unheard(shelves: DataFrame, visits: DataFrame, history: DataFrame, siz
     """A listener who has heard ``n`` songs of a shelf finds its best ``size`` others among its first ``n + size``."""
     stocked = materialize(shelves.withColumn("order", -F.col("share")))
     ordered = scan_in_order(stocked, Scan(running={"position": F.lit(1)}), keys=["shelf"], order=["order", "song_id"])
-    paged = ordered.select("shelf", F.floor((F.col("position") - 1) / size).alias("page"), "song_id", "share")
+    paged = ordered.withColumn("page", F.floor((F.col("position") - 1) / size))
     browsed = visits.withColumn("page", F.explode(F.sequence(F.lit(0), F.ceil(F.col("heard") / size))))
-    seen = lookup(browsed, paged, ["shelf", "page"]).groupBy(*_PAIR)
-    unheard = seen.agg(F.max(F.col("weight") * F.col("share")).alias("score")).join(history, _PAIR, "left_anti")
+    seen = lookup(browsed, paged, ["shelf", "page"]).where(F.col("position") <= F.col("heard") + size)
+    scored = seen.groupBy(*_PAIR).agg(F.max(F.col("weight") * F.col("share")).alias("score"))
+    unheard = scored.join(history, _PAIR, "left_anti")
     best = top_per_group(unheard, ["userId"], [F.desc("score"), "song_id"], size)
     return best.select("userId", "rank", "song_id", "score")

@@ -1,4 +1,4 @@
-"""An equi-join whose hot keys are spread over many tasks."""
+"""Equi-joins whose hot keys are spread over many tasks."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MOST_LINKS_PER_TASK = 250_000
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", *, match_nulls: bool = False
@@ -35,6 +37,17 @@ def lookup(
     return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def along_links(links: DataFrame, values: DataFrame, most_links: int) -> DataFrame:
+    """Join each of a graph's ``links`` to the row of ``values`` for its ``source``.
+
+    ``most_links`` is the most that any source has. While one task can take as many, the values stay
+    partitioned as the step before summed them, which saves a shuffle per step.
+    """
+    if most_links > MOST_LINKS_PER_TASK:
+        return lookup(links, values, "source")
+    return links.join(values.hint("shuffle_hash"), "source")
+
+
 def with_values(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows in which none of ``columns`` is null. Unlike ``dropna``, this reaches the scan."""
     return rows.where(reduce(and_, (F.col(column).isNotNull() for column in columns)))

@@ -9,8 +9,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.operators.joins import lookup
-from playlake.sources.scratch import materialize, materialize_counted, materialize_measured
+from playlake.operators.joins import along_links, lookup
+from playlake.sources.scratch import materialize, materialize_measured
 
 logger = logging.getLogger(__name__)
 
@@ -28,10 +28,11 @@ def pagerank(nodes: DataFrame, edges: DataFrame, *, damping: float = 0.85, toler
     """
     if not 0 < damping < 1 or tolerance < 1e-9:
         raise ValueError("damping must lie between 0 and 1, and tolerance must be at least 1e-9")
-    outflow = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("outflow"))
+    sources = edges.groupBy(F.col("source").alias("node"))
+    outflow = sources.agg(F.sum("weight").alias("outflow"), F.count("*").alias("links"))
     coded = nodes.join(outflow, "node", "left").withColumn("code", F.monotonically_increasing_id())
-    coded, node_count = materialize_counted(coded)
-    if node_count == 0:
+    coded, graph = materialize_measured(coded, nodes=F.count("code"), most_links=F.max(F.zeroifnull("links")))
+    if (node_count := graph["nodes"]) == 0:
         return coded.select("node", F.lit(0.0).alias("score"))
     links = materialize(_links(coded, edges))
 
@@ -43,7 +44,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, *, damping: float = 0.85, toler
     for check in count(1):
         start = scores
         for _ in range(STEPS_BETWEEN_CHECKS):
-            scores = _walk(links, scores, damping, jump)
+            scores = _step(along_links(links, scores.select("source", "score"), graph["most_links"]), damping, jump)
         scores, measured = materialize_measured(
             scores,
             total=F.sum("score"),
@@ -77,8 +78,8 @@ def _links(coded: DataFrame, edges: DataFrame) -> DataFrame:
     return shares.union(loops).toDF("source", "target", "share", "leads_on")
 
 
-def _walk(links: DataFrame, scores: DataFrame, damping: float, jump: float) -> DataFrame:
-    flows = lookup(links, scores.select("source", "score"), "source")
+def _step(flows: DataFrame, damping: float, jump: float) -> DataFrame:
+    """Each node's next ``score``, and the one ``before``, from links that carry their source's score."""
     return flows.groupBy(F.col("target").alias("source")).agg(
         (jump + damping * F.sum(F.col("share") * F.col("score"))).alias("score"),
         F.max(F.when(F.col("leads_on").isNotNull(), F.col("score"))).alias("before"),

@@ -17,25 +17,29 @@ _SECTION = "_section"
 
 @dataclass(frozen=True)
 class Scan:
-    """The columns that one pass over an ordered group adds.
+    """The columns that one pass over an ordered group adds, each with the value that it is made from.
 
-    ``previous`` and ``following`` map a new column to the column whose nearest non-null value
-    before or after the row it takes. ``running`` maps one to a value that it sums, this row included.
+    ``previous`` and ``following`` take the nearest non-null value before or after the row.
+    ``running`` sums the value up to and including the row.
     """
 
-    previous: Mapping[str, str] = field(default_factory=dict)
-    following: Mapping[str, str] = field(default_factory=dict)
+    previous: Mapping[str, Column] = field(default_factory=dict)
+    following: Mapping[str, Column] = field(default_factory=dict)
     running: Mapping[str, Column] = field(default_factory=dict)
 
+    def start(self, rows: DataFrame) -> DataFrame:
+        """Add the new columns, holding each row's own values as yet."""
+        return rows.withColumns({**self.previous, **self.following, **self.running})
+
     def over(self, keys: Sequence[str], order: Sequence[str]) -> dict[str, Column]:
-        """The columns as plain window expressions, which sort each group in one task."""
+        """What becomes of those columns in a plain window, which sorts each group in one task."""
         window = Window.partitionBy(*keys).orderBy(*order)
         before = window.rowsBetween(Window.unboundedPreceding, -1)
         so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return {
-            **{name: F.last(column, ignorenulls=True).over(before) for name, column in self.previous.items()},
-            **{name: F.expr(f"lead(`{column}`) IGNORE NULLS").over(window) for name, column in self.following.items()},
-            **{name: F.sum(value).over(so_far) for name, value in self.running.items()},
+            **{name: F.last(name, ignorenulls=True).over(before) for name in self.previous},
+            **{name: F.expr(f"lead(`{name}`) IGNORE NULLS").over(window) for name in self.following},
+            **{name: F.sum(name).over(so_far) for name in self.running},
         }
 
 
@@ -60,7 +64,7 @@ def scan_in_order(
     if distinct:
         small = small.repartition(*keys).distinct()
     for scan in scans:
-        small = small.withColumns(scan.over(keys, order))
+        small = scan.start(small).withColumns(scan.over(keys, order))
     if not any_large:
         return small
 
@@ -82,7 +86,7 @@ def scan_in_sections(
     sorted apart. Only one summary row per piece meets the others of its group, to carry values
     across the cuts. ``rows`` is read twice.
     """
-    pieces = rows.withColumn(_SECTION, section)
+    pieces = scan.start(rows).withColumn(_SECTION, section)
     # Joining and sorting by the same struct takes one shuffle, and lets null keys match.
     joined = pieces.withColumn("_piece", F.struct(*keys, _SECTION)).join(_carried(pieces, scan, keys, order), "_piece")
 
@@ -100,15 +104,11 @@ def _carried(pieces: DataFrame, scan: Scan, keys: Sequence[str], order: Sequence
         return F.when(F.col(column).isNotNull(), F.struct(*order))
 
     summaries = pieces.groupBy(*keys, _SECTION).agg(
-        *(F.max_by(column, place_of(column)).alias(name) for name, column in scan.previous.items()),
-        *(F.min_by(column, place_of(column)).alias(name) for name, column in scan.following.items()),
-        *(F.sum(value).alias(name) for name, value in scan.running.items()),
+        *(F.max_by(name, place_of(name)).alias(name) for name in scan.previous),
+        *(F.min_by(name, place_of(name)).alias(name) for name in scan.following),
+        *(F.sum(name).alias(name) for name in scan.running),
     )
-    across = Scan(
-        previous={name: name for name in scan.previous},
-        following={name: name for name in scan.following},
-        running={name: F.col(name) for name in scan.running},
-    ).over(keys, [_SECTION])
+    across = scan.over(keys, [_SECTION])
     across |= {name: across[name] - F.col(name) for name in scan.running}
     carried = F.struct(*(value.alias(name) for name, value in across.items()))
     return summaries.select(F.struct(*keys, _SECTION).alias("_piece"), carried.alias("_carried"))

@@ -68,12 +68,15 @@ def level_history(plays: DataFrame) -> DataFrame:
     A run lasts from ``valid_from`` up to but excluding ``valid_to``, which is null for the current
     one. Of several levels at one instant the greatest counts.
     """
-    by_time = dict(keys=["userId"], order=["startTs"])
-    levels = materialize(_telling_levels(plays))
-    compared = scan_in_order(levels, Scan(previous={"earlier_level": "level"}), **by_time)
-    changes = materialize(compared.where(~F.col("level").eqNullSafe(F.col("earlier_level"))).drop("earlier_level"))
-    runs = scan_in_order(changes, Scan(following={"valid_to": "startTs"}, running={"version": F.lit(1)}), **by_time)
-    return runs.select(
+    starts_run = ~F.col("level").eqNullSafe(F.col("earlier_level"))
+    instants = scan_in_order(
+        materialize(_telling_levels(plays)),
+        Scan(previous={"earlier_level": F.col("level")}),
+        Scan(following={"valid_to": F.when(starts_run, F.col("startTs"))}, running={"version": starts_run.cast("int")}),
+        keys=["userId"],
+        order=["startTs"],
+    )
+    return instants.where(starts_run).select(
         "userId",
         F.col("version").cast("int"),
         "level",
@@ -140,7 +143,7 @@ def _best_candidates(tracks: DataFrame, songs: DataFrame) -> DataFrame:
     probes = tracks.withColumns(
         {"title_key": fold("song"), "artist_key": fold("artist"), "seconds": F.when(is_finite(length), length)}
     )
-    either_side = Scan(previous={"shorter": "recording"}, following={"longer": "recording"})
+    either_side = Scan(previous={"shorter": F.col("recording")}, following={"longer": F.col("recording")})
     flanked = scan_in_order(materialize(union_all([probes, durations])), either_side, keys=name, order=["seconds"])
 
     def scored(recording: Column) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from playlake.analytics import queries as analytics
 from playlake.analytics.artists import LISTENER_SKETCHES
 from playlake.maintenance import queries as maintenance
+from playlake.maintenance.erasure import ERASED_USERS
 from playlake.maintenance.upserts import USER_PROFILES
 from playlake.models import queries as models
 from playlake.plans import queries as plans
@@ -30,6 +31,7 @@ TABLES = (
     *STAR_TABLES,
     PENDING_PLAYS,
     USER_PROFILES,
+    ERASED_USERS,
     FACT_SONGPLAYS_WIDE,
     LISTENER_SKETCHES,
     LANDED_LOG,

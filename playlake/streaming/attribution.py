@@ -75,15 +75,16 @@ def attribute(upgrades: DataFrame, adverts: DataFrame, lookback_ms: int) -> Data
     )
     timeline = union_all(
         [
-            heard.select("userId", "at", F.lit(_ADVERT).alias("kind"), F.col("at").alias("advert_at")),
+            heard.select("userId", "at", F.lit(_ADVERT).alias("kind")),
             upgrades.select("userId", F.col("at").alias("upgraded_at"), F.inline(ends)),
         ]
     )
-    kind = F.col("kind")
-    sweep = Scan(previous={"latest_advert": "advert_at"}, running={"heard_so_far": (kind == _ADVERT).cast("int")})
+    is_advert = F.col("kind") == _ADVERT
+    advert_at = F.when(is_advert, F.col("at"))
+    sweep = Scan(previous={"latest_advert": advert_at}, running={"heard_so_far": is_advert.cast("int")})
     section = calendar.period_number("at", _SECTION_MS)
     swept = scan_in_sections(timeline, sweep, keys=["userId"], order=["at", "kind"], section=section)
-    lookbacks = swept.where(kind != _ADVERT).groupBy("userId", "upgraded_at")
+    lookbacks = swept.where(~is_advert).groupBy("userId", "upgraded_at")
     counted = lookbacks.agg(
         (F.max("heard_so_far") - F.min("heard_so_far")).alias("adverts"), F.max("latest_advert").alias("latest_advert")
     )

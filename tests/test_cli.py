@@ -5,7 +5,7 @@ import pytest
 from playlake.cli import main
 from playlake.commands import COMMANDS
 from playlake.registry import stored_tables
-from playlake.schemas import DIM_TIME_LEGACY, FACT_SONGPLAYS
+from playlake.schemas import DIM_TIME_LEGACY, DIM_USER, FACT_SONGPLAYS
 from tests.rows import event, song, values, write_staging
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -60,6 +60,15 @@ def test_a_repaired_lake_equals_a_rebuilt_one(spark, staging, lake, tmp_path, ru
     assert values(spark.read.parquet(str(tmp_path / "report")), "partitions_changed") == [0] * 6
 
 
+def test_an_erased_user_whom_a_refresh_brings_back_is_erased_again(staging, lake, tmp_path, run):
+    closing = write_staging(tmp_path / "closing", {"log_data/2.json": [event(page="Close Account")]})
+    for requests in (closing, staging):
+        run("events", staging, lake.root)
+        assert values(lake.read(DIM_USER), "userId") == [1, 2]
+        run("erase", requests, lake.root)
+        assert values(lake.read(DIM_USER), "userId") == [2]
+
+
 def test_the_two_jobs_run_apart(staging, lake, run):
     run("events", staging, lake.root, "--no-partitioned", "--no-verify")
     assert set(stored_tables(lake)) == {"dim_user", "dim_time", "fact_songplays"}

@@ -57,7 +57,7 @@ class TestRecommender:
         songs = catalog_of(spark, *(song(title, artist_id=None) for title in [*titles, "Future"]))
         too_late = event("2025-01-13", song="Future", userId="5")
         days = recommender.listening_days(plays_of(spark, *plays, too_late), songs)
-        found = recommender.recommend(days, JANUARY_13, recommender.fit(days, JANUARY_13))
+        found = recommender.recommend(recommender.history_before(days, JANUARY_13), recommender.fit(days, JANUARY_13))
         assert values(found.groupBy("userId").count()) == [(1, 3), (2, 3), (4, 10)]
         assert values(found.where("userId = 1"), "song_id") == ["SO-T37", "SO-T38", "SO-T39"]
 

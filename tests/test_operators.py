@@ -50,7 +50,8 @@ class TestOrderedScans:
 
     @pytest.fixture
     def scan(self, spark):
-        return Scan(previous={"before": "value"}, following={"after": "value"}, running={"total": F.col("amount")})
+        value = F.col("value")
+        return Scan(previous={"before": value}, following={"after": value}, running={"total": F.col("amount")})
 
     @pytest.fixture
     def one_pass(self, ordered):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playlake.functions.calendar import partition_date
 from playlake.operators.broadcasts import broadcast_if_small, lookup_in_place
-from playlake.operators.joins import lookup
+from playlake.operators.joins import MOST_LINKS_PER_TASK, along_links, lookup
 from playlake.operators.ranking import top_per_group
 from playlake.plans import star
 from playlake.plans.folder import derive_fact, read_plays, read_songs
@@ -78,6 +78,13 @@ def test_as_much_of_a_table_is_broadcast_as_its_measured_size_allows(skewed, how
     assert_same_rows(joined, rows.join(table, "key", how))
 
 
+def test_the_links_of_a_hub_are_split_once_they_are_too_many_for_a_task(skewed):
+    links = skewed.withColumnRenamed("key", "source")
+    scores = links.groupBy("source").count()
+    assert_same_rows(along_links(links, scores, MOST_LINKS_PER_TASK), links.join(scores, "source"))
+    assert largest_task(along_links(links, scores, MOST_LINKS_PER_TASK + 1)) < ROWS / 10
+
+
 def test_nothing_is_broadcast_if_even_the_popular_keys_take_too_much(skewed):
     table = skewed.groupBy("key").count()
     assert "Broadcast" not in executed_plan(lookup_in_place(skewed, table, "key", limit=1000))
