@@ -9,14 +9,16 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlake.errors import VerificationError
 from playlake.functions.calendar import utc_hour
 from playlake.operators.joins import with_values
-from playlake.session import concurrently, small_frame
+from playlake.session import concurrently
 from playlake.sources.scratch import materialize
 
 BAND_HOURS = 4
 BANDS = 24 // BAND_HOURS
 RESTARTS = 4
+MOST_RUNS = 10 * RESTARTS
 
 
 @dataclass(frozen=True)
@@ -43,12 +45,13 @@ def time_of_day_segments(plays: DataFrame, count: int = 4, *, seed: int = 0) ->
     mean_profile = F.array(*(F.avg(F.col("profile")[band]) for band in range(BANDS)))
     clusters = clustered.groupBy("cluster").agg(F.count("*").alias("size"), mean_profile.alias("mean")).collect()
     clusters.sort(key=lambda cluster: (-cluster.size, cluster.mean))
-    numbers = [(cluster.cluster, number, cluster.mean) for number, cluster in enumerate(clusters)]
-    means = small_frame(plays.sparkSession, numbers, "cluster int, segment int, mean array<double>")
+    segments = [Segment(number, cluster.size, cluster.mean) for number, cluster in enumerate(clusters)]
 
-    distance = F.sqrt(sum(F.pow(F.col("profile")[band] - F.col("mean")[band], 2) for band in range(BANDS)))
-    assigned = clustered.join(means, "cluster").select("userId", "plays", "segment", distance.alias("distance"))
-    return assigned, [Segment(number, cluster.size, cluster.mean) for number, cluster in enumerate(clusters)]
+    cluster_ids = F.lit([cluster.cluster for cluster in clusters]).cast("array<int>")
+    assigned = clustered.withColumn("segment", F.array_position(cluster_ids, F.col("cluster")).cast("int") - 1)
+    mean = F.get(F.lit([cluster.mean for cluster in clusters]).cast("array<array<double>>"), "segment")
+    distance = F.sqrt(sum(F.pow(F.col("profile")[band] - mean[band], 2) for band in range(BANDS)))
+    return assigned.select("userId", "plays", "segment", distance.alias("distance")), segments
 
 
 def _profiles(plays: DataFrame) -> DataFrame:
@@ -64,9 +67,9 @@ def _cluster(listeners: DataFrame, count: int, seed: int) -> DataFrame:
     def run(run_seed: int) -> KMeansModel:
         return KMeans(k=count, seed=run_seed, maxIter=100, tol=1e-3, predictionCol="cluster").fit(vectors)
 
-    while True:
-        models = concurrently(listeners.sparkSession, run, range(seed, seed + RESTARTS))
+    for first_seed in range(seed, seed + MOST_RUNS, RESTARTS):
+        models = concurrently(listeners.sparkSession, run, range(first_seed, first_seed + RESTARTS))
         best = min(models, key=lambda model: model.summary.trainingCost)
         if sum(size > 0 for size in best.summary.clusterSizes) == count:
             return best.transform(vectors)
-        seed += RESTARTS
+    raise VerificationError(f"{MOST_RUNS} runs of k-means all left one of {count} segments empty")

@@ -15,6 +15,7 @@ from playlake.operators.partitioning import union_all
 from playlake.operators.sequences import Scan, scan_in_sections
 from playlake.plans import star
 from playlake.schemas import DATE, INT, LONG, TIMESTAMP, Table, schema_of
+from playlake.session import side_by_side
 from playlake.sources.changes import Change
 from playlake.sources.scratch import scratch_table
 from playlake.streaming.sink import StreamJob
@@ -26,6 +27,7 @@ UPGRADE_ATTRIBUTIONS = Table(
 )
 ADVERTS_HEARD = Table("adverts_heard", schema_of(userId=INT, at=TIMESTAMP, date=DATE), ("date",))
 
+_MARK = ("userId", "at")
 # At one instant a lookback opens before the adverts and closes after them, so both ends count.
 _OPENS, _ADVERT, _CLOSES = -1, 0, 1
 # However busy an account is, five minutes hold at most 300,000 distinct instants.
@@ -35,31 +37,41 @@ _SECTION_MS = 5 * calendar.MINUTE_MS
 def advert_upgrades(log: DataFrame, *, lookback: dt.timedelta = dt.timedelta(hours=1)) -> StreamJob:
     """Each upgrade with the number of adverts that its user heard in the ``lookback`` before it.
 
-    A batch counts anew the upgrades on the dates that its events can affect. ``lookback`` must stay
-    the same for as long as the tables are kept.
+    A batch counts anew the upgrades on the dates that its events can affect.
     """
     lookback_ms = calendar.duration_ms(lookback)
     events = with_values(star.typed_events(log.where(F.col("page").isin(ADVERT, SUBMIT_UPGRADE))), "userId", "startTs")
     marks = events.select("page", "userId", F.col("startTs").alias("at"), calendar.utc_date("startTs").alias("date"))
-    mark = ["userId", "at"]
+
+    def merge(change: Change, batch: DataFrame) -> None:
+        spark = change.lake.spark
+        with scratch_table(spark, batch.distinct()) as new:
+            side_by_side(spark, lambda: _keep_adverts(change, new), lambda: _count_anew(change, new, lookback_ms))
+
+    return StreamJob(marks, (UPGRADE_ATTRIBUTIONS, ADVERTS_HEARD), merge, parameters={"lookback_ms": lookback_ms})
+
+
+def _keep_adverts(change: Change, new: DataFrame) -> None:
+    adverts = new.where(F.col("page") == ADVERT)
+    change.append(ADVERTS_HEARD, not_yet_stored(change.lake, ADVERTS_HEARD, adverts, _MARK))
+
+
+def _count_anew(change: Change, new: DataFrame, lookback_ms: int) -> None:
+    """Rewrite the dates within a lookback after the new events, from the stored and new events that bear on them."""
+    lake = change.lake
 
     def dates_near(rows: DataFrame, before_ms: int, after_ms: int) -> DataFrame:
         return rows.select(F.explode(calendar.dates_spanned(F.unix_millis("at"), before_ms, after_ms)).alias("date"))
 
-    def merge(change: Change, batch: DataFrame) -> None:
-        lake = change.lake
-        with scratch_table(lake.spark, batch.distinct()) as new:
-            new_adverts = new.where(F.col("page") == ADVERT)
-            change.append(ADVERTS_HEARD, not_yet_stored(lake, ADVERTS_HEARD, new_adverts, mark))
-
-            affected = lake.folders_for(UPGRADE_ATTRIBUTIONS, dates_near(new, 0, lookback_ms))
-            upgrades = lake.read_folders(UPGRADE_ATTRIBUTIONS, affected).select("userId", "upgraded_at").toDF(*mark)
-            upgrades = upgrades.union(new.where(F.col("page") == SUBMIT_UPGRADE).select(*mark)).distinct()
-            relevant = lake.folders_for(ADVERTS_HEARD, dates_near(upgrades, lookback_ms, 0))
-            adverts = lake.read_folders(ADVERTS_HEARD, relevant).select(*mark).union(new_adverts.select(*mark))
-            change.rewrite(UPGRADE_ATTRIBUTIONS, attribute(upgrades, adverts, lookback_ms), affected)
-
-    return StreamJob(marks, (UPGRADE_ATTRIBUTIONS, ADVERTS_HEARD), merge)
+    def with_new(stored: DataFrame, page: str) -> DataFrame:
+        return new.where(F.col("page") == page).select(*_MARK).union(stored)
+
+    affected = lake.folders_for(UPGRADE_ATTRIBUTIONS, dates_near(new, 0, lookback_ms))
+    stored_upgrades = lake.read_folders(UPGRADE_ATTRIBUTIONS, affected).select("userId", "upgraded_at")
+    upgrades = with_new(stored_upgrades, SUBMIT_UPGRADE).distinct()
+    relevant = lake.folders_for(ADVERTS_HEARD, dates_near(upgrades, lookback_ms, 0))
+    adverts = with_new(lake.read_folders(ADVERTS_HEARD, relevant).select(*_MARK), ADVERT)
+    change.rewrite(UPGRADE_ATTRIBUTIONS, attribute(upgrades, adverts, lookback_ms), affected)
 
 
 def attribute(upgrades: DataFrame, adverts: DataFrame, lookback_ms: int) -> DataFrame:

@@ -12,6 +12,7 @@ from playlake.operators.joins import with_values
 from playlake.plans import star
 from playlake.schemas import DATE, INT, LONG, TIMESTAMP, Table, schema_of
 from playlake.sources.changes import Change
+from playlake.sources.lake import Lake
 from playlake.sources.scratch import scratch_table
 from playlake.streaming.sink import StreamJob
 
@@ -24,25 +25,18 @@ LISTENING_SESSIONS = Table(
 
 
 def listening_sessions(log: DataFrame, *, gap: dt.timedelta = dt.timedelta(minutes=30)) -> StreamJob:
-    """Each listener's runs of plays with no pause longer than ``gap``, the open ones included.
-
-    ``gap`` must stay the same for as long as the table is kept.
-    """
+    """Each listener's runs of plays with no pause longer than ``gap``, the open ones included."""
     gap_ms = calendar.duration_ms(gap)
     plays = with_values(star.plays_of(log), "userId", "startTs").select("userId", "startTs")
 
     def merge(change: Change, batch: DataFrame) -> None:
         lake = change.lake
         with scratch_table(lake.spark, _bursts(batch, gap_ms)) as bursts:
-            reach = calendar.dates_spanned(F.unix_millis("first_play"), gap_ms, 2 * gap_ms)
-            reached = bursts.select(F.explode(reach).alias("date")).select(F.unix_date("date")).distinct()
-            days = F.lit([day for (day,) in reached.collect()]).cast("array<int>")
-            in_reach = F.exists(days, lambda day: day.between(F.unix_date("first_date"), F.unix_date("last_date")))
-            folders = lake.folders_for(LISTENING_SESSIONS, lake.read_or_empty(LISTENING_SESSIONS).where(in_reach))
+            folders = _folders_in_reach(lake, bursts, gap_ms)
             stored = lake.read_folders(LISTENING_SESSIONS, folders).select(*bursts.columns)
             change.rewrite(LISTENING_SESSIONS, _joined_up(stored.unionByName(bursts), gap_ms), folders)
 
-    return StreamJob(plays, (LISTENING_SESSIONS,), merge)
+    return StreamJob(plays, (LISTENING_SESSIONS,), merge, parameters={"gap_ms": gap_ms})
 
 
 def _bursts(plays: DataFrame, gap_ms: int) -> DataFrame:
@@ -56,6 +50,17 @@ def _bursts(plays: DataFrame, gap_ms: int) -> DataFrame:
     ).drop("period")
 
 
+def _folders_in_reach(lake: Lake, bursts: DataFrame, gap_ms: int) -> list[str]:
+    """The stored partitions with sessions that a burst could lengthen or fall within."""
+    if not lake.exists(LISTENING_SESSIONS):
+        return []
+    dates = bursts.select(F.explode(calendar.dates_spanned(F.unix_millis("first_play"), gap_ms, 2 * gap_ms)))
+    reached = [day for (day,) in dates.select(F.unix_date("col")).distinct().collect()]
+    first, last = F.unix_date("first_date"), F.unix_date("last_date")
+    in_reach = F.exists(F.lit(reached).cast("array<int>"), lambda day: day.between(first, last))
+    return lake.folders_for(LISTENING_SESSIONS, lake.read(LISTENING_SESSIONS).where(in_reach))
+
+
 def _joined_up(spans: DataFrame, gap_ms: int) -> DataFrame:
     """Join each user's spans that overlap or lie at most the gap apart."""
     in_order = Window.partitionBy("userId").orderBy("first_play")

@@ -8,7 +8,7 @@ which a batch opens only the dates that it touches.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -21,12 +21,16 @@ from playlake.sources.tuning import listing_folders, reading_staged_files
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream, the ``tables`` that it keeps, the first being its result, and how a batch changes them."""
+    """A stream, the ``tables`` that it keeps, the first being its result, and how a batch changes them.
+
+    ``parameters`` are those that the tables' contents depend on. A job refuses to go on with others.
+    """
 
     stream: DataFrame
     tables: tuple[Table, ...]
     merge: Callable[[Change, DataFrame], object]
     output_mode: str = "append"
+    parameters: dict[str, int] = field(default_factory=dict)
 
     def start(self, lake: Lake, *, every: str | None = None) -> StreamingQuery:
         """Start where the job last stopped on this lake.
@@ -36,6 +40,7 @@ class StreamJob:
         says whether that batch has been applied already.
         """
         checkpoint = f"{lake.root}/_streams/{self.tables[0].name}"
+        self._pin_parameters(lake, f"{checkpoint}/parameters.json")
 
         def apply_batch(batch: DataFrame, number: int) -> None:
             name = f"{lake.files.read_json(f'{checkpoint}/metadata')['id']}-{number}"
@@ -59,3 +64,10 @@ class StreamJob:
         """Work off what has arrived and return the resulting table."""
         self.run(lake)
         return lake.read_or_empty(self.tables[0])
+
+    def _pin_parameters(self, lake: Lake, path: str) -> None:
+        pinned = lake.files.read_json(path)
+        if pinned is None:
+            lake.files.create_json(path, self.parameters)
+        elif pinned != self.parameters:
+            raise ValueError(f"{self.tables[0].name} was begun with {pinned}, and can't go on with {self.parameters}")

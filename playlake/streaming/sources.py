@@ -11,6 +11,8 @@ from playlake.sources.json_lines import JSON_OPTIONS
 
 # A backlog is worked off in batches of this size, so that a stop never costs more than one.
 _BATCH_SIZE = {"maxBytesPerTrigger": str(256 * 1024**3)}
+# By default Spark passes over a file that was last modified a week before the newest, as a copied one can be.
+_ANY_AGE = {"maxFileAge": "36500d"}
 
 
 def parquet_log_stream(spark: SparkSession, path: str, **options: str) -> DataFrame:
@@ -34,4 +36,4 @@ def staged_line_stream(spark: SparkSession, staging_root: str, **options: str) -
 
 def _reader(spark: SparkSession, options: dict[str, str]) -> DataStreamReader:
     batch_size = {} if "maxFilesPerTrigger" in options else _BATCH_SIZE
-    return spark.readStream.options(**(batch_size | options))
+    return spark.readStream.options(**(_ANY_AGE | batch_size | options))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,7 +62,6 @@ def trending_titles(
     """The ``size`` most played titles of every window of ``length``, one starting at each ``step``.
 
     A batch adds its plays to the stored slot counts and ranks anew only the windows that it touches.
-    The parameters must stay the same for as long as the tables are kept.
     """
     chart = _Chart(calendar.duration_ms(length), calendar.duration_ms(step), size)
     if chart.step_ms > chart.length_ms:
@@ -76,7 +75,7 @@ def trending_titles(
         with scratch_table(spark, counts.withColumn("date", calendar.utc_date("slot"))) as new:
             side_by_side(spark, lambda: _rank_anew(change, chart, new), lambda: _add_to_slots(change, new))
 
-    return StreamJob(slotted, (TRENDING_TITLES, TITLE_SLOTS), merge)
+    return StreamJob(slotted, (TRENDING_TITLES, TITLE_SLOTS), merge, parameters=asdict(chart))
 
 
 def _rank_anew(change: Change, chart: _Chart, new: DataFrame) -> None:

@@ -1,6 +1,7 @@
 """The streaming jobs over deliveries in no time order, stopped midway and resumed."""
 
 import datetime as dt
+import os
 from itertools import count
 from pathlib import Path
 
@@ -87,6 +88,24 @@ def test_each_staged_file_lands_once(spark, lake, tmp_path):
     assert rejected == [("1.json", '{"song": "cu'), ("2.txt", "a note")]
 
 
+def test_a_file_that_arrives_with_an_old_modification_time_is_read(spark, lake, tmp_path):
+    def catch_up():
+        return land_log(staged_line_stream(spark, str(tmp_path))).catch_up(lake)
+
+    write_staging(tmp_path, {"log_data/1.json": [event(song="A")]})
+    catch_up()
+    write_staging(tmp_path, {"log_data/restored.json": [event(song="B")]})
+    long_ago = millis("2020-01-01") // 1000
+    os.utime(tmp_path / "log_data/restored.json", (long_ago, long_ago))
+    assert values(catch_up(), "song") == ["A", "B"]
+
+
+def test_a_job_does_not_go_on_with_other_parameters(deliver):
+    deliver(listening_sessions, event())
+    with pytest.raises(ValueError, match="was begun with"):
+        deliver(listening_sessions, event(), gap=dt.timedelta(minutes=5))
+
+
 def test_a_late_play_joins_two_sessions_across_midnight(lake, deliver):
     apart = deliver(listening_sessions, event("2025-01-01 23:30"), event("2025-01-02 00:30"), event("2025-01-09"))
     assert values(apart, "plays") == [1, 1, 1]
