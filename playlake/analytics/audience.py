@@ -6,12 +6,14 @@ however much one account plays.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlake.functions import calendar
 from playlake.functions.events import FREE, SUBMIT_UPGRADE, VIEW_UPGRADE, is_paid, is_play, track_seconds
+from playlake.operators.broadcasts import broadcast_if_small
 from playlake.operators.joins import lookup, with_values
+from playlake.sources.scratch import materialize
 
 ROLLING_DAYS = (1, 7, 28)
 
@@ -70,22 +72,24 @@ def weekly_retention(events: DataFrame) -> DataFrame:
 
 def upgrade_journeys(events: DataFrame) -> DataFrame:
     """When each free listener first took each step towards paid listening, no earlier than the one before."""
-    steps = {
-        "free_play_at": is_play() & (F.col("level") == FREE),
-        "viewed_at": F.col("page") == VIEW_UPGRADE,
-        "submitted_at": F.col("page") == SUBMIT_UPGRADE,
-        "paid_play_at": is_play() & is_paid(),
-    }
     timed = with_values(events, "userId", "startTs")
-    journeys = reached = None
-    for name, is_step in steps.items():
+
+    def first(name: str, is_step: Column, since: DataFrame | None = None) -> DataFrame:
         attempts = timed.where(is_step).select("userId", "startTs")
-        if reached is not None:
-            attempts = lookup(attempts, reached.toDF("userId", "since"), "userId")
-            attempts = attempts.where(F.col("startTs") >= F.col("since"))
-        reached = attempts.groupBy("userId").agg(F.min("startTs").alias(name))
-        journeys = reached if journeys is None else journeys.join(reached, "userId", "left")
-    return journeys.withColumn("stage", sum(F.col(name).isNotNull().cast("int") for name in steps))
+        if since is not None:
+            attempts = lookup(attempts, since.toDF("userId", "since"), "userId").where("startTs >= since")
+        return attempts.groupBy("userId").agg(F.min("startTs").alias(name))
+
+    played = first("free_play_at", is_play() & (F.col("level") == FREE))
+    viewed = first("viewed_at", F.col("page") == VIEW_UPGRADE, played)
+    submitted = first("submitted_at", F.col("page") == SUBMIT_UPGRADE, viewed)
+    journeys = materialize(played.join(viewed, "userId", "left").join(submitted, "userId", "left"))
+
+    # Paid plays are many and upgrades few, so this is the join that is worth not shuffling.
+    upgraded = with_values(journeys, "submitted_at").select("userId", "submitted_at")
+    paid = first("paid_play_at", is_play() & is_paid(), broadcast_if_small(upgraded))
+    journeys = journeys.join(paid, "userId", "left")
+    return journeys.withColumn("stage", sum(F.col(step).isNotNull().cast("int") for step in journeys.columns[1:]))
 
 
 def listening_recaps(plays: DataFrame) -> DataFrame:

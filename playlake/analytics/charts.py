@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from playlake.functions import calendar
 from playlake.functions.events import is_paid
+from playlake.operators.broadcasts import broadcast_if_small
 from playlake.operators.joins import lookup, with_values
 from playlake.operators.partitioning import union_all
 from playlake.operators.ranking import top_per_group
-from playlake.plans.star import credit_titles, title_records
+from playlake.plans.star import by_title, credit_titles, title_records
 from playlake.schemas import BY_DATE
 from playlake.sources.scratch import materialize, materialize_measured
 
@@ -36,7 +37,7 @@ def daily_song_chart(plays: DataFrame, songs: DataFrame, size: int = 10) -> Data
     chart = materialize(chart.withColumn("previous_rank", F.when(charted_yesterday, F.lag("rank").over(by_date))))
 
     charted = materialize(lookup(recordings, chart.select("song_id").distinct(), "song_id", "left_semi"))
-    heard = lookup(lookup(dated, charted, "song"), chart.select(*entry), entry, "left_semi")
+    heard = lookup(by_title(dated, charted), broadcast_if_small(chart.select(*entry)), entry, "left_semi")
     listeners = heard.groupBy(*entry).agg(F.count_distinct("userId").alias("listeners"))
     titles = charted.groupBy("song_id").agg(F.min("song").alias("title"))
     entries = chart.join(titles, "song_id").join(listeners, entry)
@@ -63,7 +64,7 @@ def calendar_rollup(plays: DataFrame, songs: DataFrame) -> DataFrame:
     dated = plays.select(calendar.utc_date("startTs").alias("date"), "song", "userId", "level")
     titles = dated.groupBy("date", "song").agg(F.count("*").alias("plays"), F.count_if(is_paid()).alias("paid_plays"))
     song_days = lookup(titles, title_records(songs, "song_id"), "song")
-    listener_days = lookup(dated, title_records(songs), "song", "left_semi").select("date", "userId").distinct()
+    listener_days = by_title(dated, title_records(songs), "left_semi").select("date", "userId").distinct()
 
     def rolled_up(days: DataFrame, *aggregates: Column) -> DataFrame:
         parts = days.withColumns({"year": F.year("date"), "month": F.month("date"), "day": F.dayofmonth("date")})

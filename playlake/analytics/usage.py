@@ -11,8 +11,8 @@ from playlake.functions import calendar
 from playlake.functions.calendar import HOUR_MS, MINUTE_MS, SECOND_MS
 from playlake.functions.events import is_paid, track_seconds
 from playlake.functions.text import agent_app, agent_device
-from playlake.operators.joins import lookup, with_values
-from playlake.plans.star import title_records
+from playlake.operators.joins import with_values
+from playlake.plans.star import by_title, title_records
 
 # A longer ``length`` is a fault of the app, not a track.
 LONGEST_TRACK_SECONDS = 86_400
@@ -25,7 +25,7 @@ def weekly_rhythm(plays: DataFrame, songs: DataFrame) -> DataFrame:
     slot = {"day_of_week": F.dayofweek(date), "hour": calendar.utc_hour("startTs"), "level": F.col("level")}
     slot["isWeekend"] = calendar.is_weekend(date)
     slotted = with_values(plays, "startTs").withColumns(slot).select(*slot, "userId", "song")
-    matched = lookup(slotted, title_records(songs), "song").groupBy(*slot)
+    matched = by_title(slotted, title_records(songs)).groupBy(*slot)
     hours = matched.agg(F.sum("records").alias("plays"), F.count_distinct("userId").alias("listeners"))
     return hours.withColumn("share_of_level", F.col("plays") / F.sum("plays").over(Window.partitionBy("level")))
 

@@ -25,7 +25,7 @@ from playlake.operators.joins import lookup, with_values
 from playlake.operators.partitioning import union_all
 from playlake.operators.ranking import top_per_group
 from playlake.operators.sequences import Scan, scan_in_order
-from playlake.plans.star import title_records
+from playlake.plans.star import by_title, title_records
 from playlake.session import side_by_side
 from playlake.sources.scratch import materialize, materialize_measured
 
@@ -82,7 +82,7 @@ def listening_days(plays: DataFrame, songs: DataFrame) -> DataFrame:
     shelf = F.when(artist.isNotNull(), F.xxhash64(artist).bitwiseOR(1)).alias("shelf")
     catalog = lookup(title_records(identified, "song_id"), identified.groupBy("song_id").agg(shelf), "song_id")
     dated = with_values(plays, "userId", "startTs").select("userId", "song", utc_date("startTs").alias("date"))
-    days = lookup(dated, catalog, "song").groupBy(*_PAIR, "shelf", "date")
+    days = by_title(dated, materialize(catalog)).groupBy(*_PAIR, "shelf", "date")
     return materialize(days.agg(F.count("*").alias("plays")))
 
 

@@ -1,4 +1,4 @@
-"""Sparing wide rows a shuffle by broadcasting what they are joined to, after measuring it."""
+"""Sparing rows a shuffle by broadcasting what they are joined to, after measuring it."""
 
 from __future__ import annotations
 
@@ -7,41 +7,46 @@ from pyspark.sql import functions as F
 
 from playlake.operators.joins import lookup, with_values
 
-BROADCAST_BYTES = 128 * 1024 * 1024
+LIMIT_SETTING = "spark.playlake.broadcastBytes"
+DEFAULT_LIMIT = 128 * 1024 * 1024
 # Any other key has under a two-thousandth of the rows.
 POPULAR_KEYS = 2_000
 POPULARITY_SAMPLE = 0.01
 _FIELD_BYTES = 16
 
 
-def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
-    """``table``, marked for broadcast unless its rows take more than ``limit`` bytes. It is read to find out."""
-    if _is_plainly_small(table, limit) or _measured_bytes(table) > limit:
-        return table
-    return F.broadcast(table)
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """``table``, to be broadcast unless it takes more bytes than ``spark.playlake.broadcastBytes`` allows."""
+    small = _for_broadcast(table)
+    return table if small is None else small
 
 
-def lookup_in_place(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", *, limit: int = BROADCAST_BYTES
-) -> DataFrame:
-    """``lookup``, moving as few of ``rows`` as possible.
+def lookup_in_place(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """``lookup`` for wide rows, which moves as few of them as possible.
 
-    A table of up to ``limit`` bytes is broadcast. Of a larger one, only the part for the keys that
-    are most common in ``rows`` is, if that fits. Rows with those keys then stay where they are, and
-    the others, which have no hot key left, are shuffled. The result is the same either way.
+    A small table is broadcast. Of a larger one, only the part for the keys that are most common in
+    ``rows`` is, if that fits. Rows with those keys then stay where they are, and the others, which
+    have no hot key left, are shuffled. The result is the same either way.
     """
-    if _is_plainly_small(table, limit):
-        return lookup(rows, table, key, how)
-    if _measured_bytes(table) <= limit:
-        return lookup(rows, F.broadcast(table), key, how)
-
+    if (whole := _for_broadcast(table)) is not None:
+        return lookup(rows, whole, key, how)
     is_popular = _has_popular_key(rows, key)
-    if not 0 < _measured_bytes(table.where(is_popular)) <= limit:
+    if (popular := _for_broadcast(table.where(is_popular))) is None:
         return lookup(rows, table, key, how)
-    in_place = lookup(rows.where(is_popular), F.broadcast(table.where(is_popular)), key, how)
+    in_place = lookup(rows.where(is_popular), popular, key, how)
     return in_place.unionByName(lookup(rows.where(~is_popular), table, key, how))
 
 
+def _for_broadcast(table: DataFrame) -> DataFrame | None:
+    """``table`` in a form that Spark will broadcast, or None if it is too large. It may be read to find out."""
+    spark = table.sparkSession
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if estimate <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
+        return table
+    limit = int(spark.conf.get(LIMIT_SETTING, str(DEFAULT_LIMIT)))
+    return F.broadcast(table) if _measured_bytes(table) <= limit else None
+
+
 def _has_popular_key(rows: DataFrame, key: str) -> Column:
     """A test for the commonest keys of a sample. It is fixed here, so every task and retry agrees on it."""
     sample = with_values(rows, key).select(F.xxhash64(key).alias("hash")).sample(POPULARITY_SAMPLE, seed=0)
@@ -50,11 +55,6 @@ def _has_popular_key(rows: DataFrame, key: str) -> Column:
     return F.expr(f"xxhash64(`{key}`) IN ({hashes})") if popular else F.lit(False)
 
 
-def _is_plainly_small(table: DataFrame, limit: int) -> bool:
-    """Whether Spark's estimate from the compressed files is so low that it needs no advice."""
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit // 16
-
-
 def _measured_bytes(table: DataFrame) -> int:
     """The size in memory of a table of text and numbers."""
     texts = (F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind == "string")

@@ -18,6 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playlake.operators.broadcasts import broadcast_if_small
 from playlake.operators.joins import lookup, with_values
 from playlake.operators.partitioning import shuffle_width, union_all
 from playlake.operators.ranking import top_per_group
@@ -46,9 +47,10 @@ class _Baskets:
         Each code column ``a`` is joined by ``a_item`` and ``a_support``.
         """
         sets = counts.where(F.col("shared") >= threshold - self.giants)
+        items = broadcast_if_small(self.items)
         for code in codes:
             details = (F.col(name).alias(f"{code}_{name}") for name in ("item", "support", "mask"))
-            sets = lookup(sets, self.items.select(F.col("code").alias(code), *details), code)
+            sets = lookup(sets, items.select(F.col("code").alias(code), *details), code)
         in_all = reduce(Column.bitwiseAND, (F.col(f"{code}_mask") for code in codes))
         return sets.withColumn("shared", F.col("shared") + F.bit_count(in_all)).where(F.col("shared") >= threshold)
 
@@ -123,7 +125,7 @@ def _prepare(memberships: DataFrame, min_support: int, giant_size: int | None, m
     ordered = supports.where(F.col("support") >= min_support).orderBy("support", "item")
     items = materialize(ordered.withColumn("code", F.monotonically_increasing_id()))
 
-    coded = lookup(distinct.where(bit == 0), items.select("item", "code"), "item")
+    coded = lookup(distinct.where(bit == 0), broadcast_if_small(items.select("item", "code")), "item")
     members = lookup(coded, sizes.where(F.col("size") > 1), "basket").select("basket", "code", "size")
     return _Baskets(items, members, len(giants), totals["baskets"])
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
+from dataclasses import dataclass
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from playlake.operators.joins import along_links, lookup
 from playlake.sources.scratch import materialize, materialize_measured
+from playlake.sources.tuning import repeating_steps
 
 logger = logging.getLogger(__name__)
 
@@ -18,6 +20,32 @@ STEPS_BETWEEN_CHECKS = 6
 EXTRAPOLATE_AT_CHECK = 3
 
 
+@dataclass(frozen=True)
+class _Walk:
+    """``links`` has ``(source, target, share)`` between node codes, and a loop on every node."""
+
+    links: DataFrame
+    damping: float
+    node_count: int
+    most_links: int
+
+    def step(self, scores: DataFrame, jump: float) -> DataFrame:
+        """Each node's next ``score``, and the one ``before``."""
+        flows = along_links(self.links, scores.select("source", "score"), self.most_links)
+        return flows.groupBy(F.col("target").alias("source")).agg(
+            (jump + self.damping * F.sum(F.col("share") * F.col("score"))).alias("score"),
+            F.max(F.when(F.col("source") == F.col("target"), F.col("score"))).alias("before"),
+        )
+
+    def error_bound(self, movement: float) -> float:
+        """How far a score can be from its limit if none moved by more than a share ``movement`` in a step.
+
+        A score is a sum over walks, and the bound grows with the greatest mean length that they can have.
+        """
+        stops = 1 - self.damping
+        return movement * (math.log(self.node_count / stops) / -math.log(self.damping) + 1 / stops + 1)
+
+
 def pagerank(nodes: DataFrame, edges: DataFrame, *, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """``(node, score)`` for distinct ``nodes`` and their ``(source, target, weight)`` edges.
 
@@ -31,60 +59,49 @@ def pagerank(nodes: DataFrame, edges: DataFrame, *, damping: float = 0.85, toler
     sources = edges.groupBy(F.col("source").alias("node"))
     outflow = sources.agg(F.sum("weight").alias("outflow"), F.count("*").alias("links"))
     coded = nodes.join(outflow, "node", "left").withColumn("code", F.monotonically_increasing_id())
-    coded, graph = materialize_measured(coded, nodes=F.count("code"), most_links=F.max(F.zeroifnull("links")))
-    if (node_count := graph["nodes"]) == 0:
+    coded, size = materialize_measured(coded, node_count=F.count("code"), most_links=F.max(F.zeroifnull("links")))
+    if size["node_count"] == 0:
         return coded.select("node", F.lit(0.0).alias("score"))
-    links = materialize(_links(coded, edges))
-
-    # A score is a sum over walks of at most this mean length. If no score moved by more than a
-    # share d in the last step, none is further than d * horizon from its limit.
-    horizon = math.log(node_count / (1 - damping)) / -math.log(damping) + 1 / (1 - damping) + 1
-    scores = coded.select(F.col("code").alias("source"), F.lit(1 / node_count).alias("score"))
-    jump = (1 - damping) / node_count
-    for check in count(1):
-        start = scores
-        for _ in range(STEPS_BETWEEN_CHECKS):
-            scores = _step(along_links(links, scores.select("source", "score"), graph["most_links"]), damping, jump)
-        scores, measured = materialize_measured(
-            scores,
-            total=F.sum("score"),
-            passed_on=F.sum(F.when(F.col("leads_on"), F.col("score")).otherwise(0.0)),
-            movement=F.max(F.abs(F.col("score") / F.col("before") - 1)),
-        )
-        logger.info("largest relative movement of a score: %g", measured["movement"])
-        # A third of the tolerance leaves room for the error of the total that scores are divided by.
-        if measured["movement"] * horizon <= tolerance / 3:
-            break
-        # The jump only scales the limit. Matching it to what the scores lose per step speeds them there.
-        jump = (measured["total"] - damping * measured["passed_on"]) / node_count
-        if check == EXTRAPOLATE_AT_CHECK:
-            scores = _extrapolate(start, scores, damping**STEPS_BETWEEN_CHECKS, jump)
 
-    final = scores.select(F.col("source").alias("code"), (F.col("score") / measured["total"]).alias("score"))
-    return coded.join(final, "code").select("node", "score")
+    walk = _Walk(materialize(_links(coded, edges)), damping, **size)
+    with repeating_steps(nodes.sparkSession):
+        scores = _converge(walk, coded.select(F.col("code").alias("source")), tolerance)
+    return coded.join(scores.toDF("code", "score"), "code").select("node", "score")
 
 
 def _links(coded: DataFrame, edges: DataFrame) -> DataFrame:
     """Coded edges with their share of the source's outflow, plus a weightless loop on every node.
 
-    The loop keeps a node that nothing leads to in the result, and carries ``leads_on``.
+    The loop keeps a node that nothing leads to in the result.
     """
     sources = coded.select(F.col("node").alias("source"), F.col("code").alias("source_code"), "outflow")
     targets = coded.select(F.col("node").alias("target"), F.col("code").alias("target_code"))
-    shares = lookup(lookup(edges, sources, "source"), targets, "target").select(
-        "source_code", "target_code", F.col("weight") / F.col("outflow"), F.lit(None).cast("boolean")
-    )
-    loops = coded.select("code", "code", F.lit(0.0), F.col("outflow").isNotNull())
-    return shares.union(loops).toDF("source", "target", "share", "leads_on")
-
-
-def _step(flows: DataFrame, damping: float, jump: float) -> DataFrame:
-    """Each node's next ``score``, and the one ``before``, from links that carry their source's score."""
-    return flows.groupBy(F.col("target").alias("source")).agg(
-        (jump + damping * F.sum(F.col("share") * F.col("score"))).alias("score"),
-        F.max(F.when(F.col("leads_on").isNotNull(), F.col("score"))).alias("before"),
-        F.max("leads_on").alias("leads_on"),
-    )
+    joined = lookup(lookup(edges, sources, "source"), targets, "target")
+    shares = joined.select("source_code", "target_code", F.col("weight") / F.col("outflow"))
+    return shares.union(coded.select("code", "code", F.lit(0.0))).toDF("source", "target", "share")
+
+
+def _converge(walk: _Walk, sources: DataFrame, tolerance: float) -> DataFrame:
+    """Step from equal scores until they are near enough to their limits; returns them scaled to add up to 1."""
+    score, before = F.col("score"), F.col("before")
+    scores = sources.withColumn("score", F.lit(1 / walk.node_count))
+    jump = (1 - walk.damping) / walk.node_count
+    for check in count(1):
+        start = scores
+        for _ in range(STEPS_BETWEEN_CHECKS):
+            scores = walk.step(scores, jump)
+        scores, measured = materialize_measured(
+            scores, total=F.sum(score), lost=F.sum(before - score), movement=F.max(F.abs(score / before - 1))
+        )
+        error = walk.error_bound(measured["movement"])
+        logger.info("scores are within a share of %g of their limits", error)
+        # A third of the tolerance leaves room for the error of the total.
+        if error <= tolerance / 3:
+            return scores.select("source", score / measured["total"])
+        # The jump only scales the limit. Matching it to what the scores lose per step speeds them there.
+        jump += measured["lost"] / walk.node_count
+        if check == EXTRAPOLATE_AT_CHECK:
+            scores = _extrapolate(start, scores, walk.damping**STEPS_BETWEEN_CHECKS, jump)
 
 
 def _extrapolate(earlier: DataFrame, later: DataFrame, decay: float, least: float) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playlake.functions import calendar
 from playlake.functions.events import is_play, user_id
-from playlake.operators.broadcasts import lookup_in_place
+from playlake.operators.broadcasts import broadcast_if_small, lookup_in_place
 from playlake.operators.joins import lookup, with_values
 from playlake.schemas import (
     DIM_ARTIST,
@@ -111,7 +111,12 @@ def pending_plays(plays: DataFrame, songs: DataFrame) -> DataFrame:
 
 def credit_titles(rows: DataFrame, songs: DataFrame, id_column: str) -> DataFrame:
     """Each row once per non-null ``song_id`` or ``artist_id`` that has its title, with its ``records``."""
-    return lookup(rows, title_records(with_values(songs, id_column), id_column), "song")
+    return by_title(rows, title_records(with_values(songs, id_column), id_column))
+
+
+def by_title(rows: DataFrame, titles: DataFrame, how: str = "inner") -> DataFrame:
+    """Join narrow rows on ``song`` to something derived from the catalog, which is broadcast if it is small."""
+    return lookup(rows, broadcast_if_small(titles), "song", how)
 
 
 def title_records(songs: DataFrame, *ids: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Settings that Spark takes only from the session, applied for the length of a read or write.
+"""Settings that Spark takes only from the session, applied for the length of a block.
 
 A value that the caller has set always wins.
 """
@@ -45,6 +45,11 @@ def writing_timestamps(spark: SparkSession) -> AbstractContextManager[None]:
     return _unless_set(spark, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"})
 
 
+def repeating_steps(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let the identical steps of one plan share their compiled code."""
+    return _unless_set(spark, {"spark.sql.codegen.useIdInClassName": "false"})
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session has no value for, until the last block that uses them ends."""

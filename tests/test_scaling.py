@@ -8,7 +8,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from playlake.functions.calendar import partition_date
-from playlake.operators.broadcasts import broadcast_if_small, lookup_in_place
+from playlake.operators.broadcasts import LIMIT_SETTING, broadcast_if_small, lookup_in_place
 from playlake.operators.joins import MOST_LINKS_PER_TASK, along_links, lookup
 from playlake.operators.ranking import top_per_group
 from playlake.plans import star
@@ -57,7 +57,7 @@ def test_the_tables_are_built_without_python_from_only_the_columns_and_rows_need
 
 def test_the_catalog_is_broadcast_only_while_it_is_small(spark, sample_dir):
     assert "BroadcastHashJoin" in executed_plan(derive_fact(spark, sample_dir))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k", LIMIT_SETTING: "1000"}):
         assert "Broadcast" not in executed_plan(derive_fact(spark, sample_dir))
 
 
@@ -70,10 +70,11 @@ def test_a_lookup_splits_a_hot_key_that_a_plain_join_leaves_to_one_task(skewed,
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 @pytest.mark.parametrize(("limit", "joins"), [(10**7, {"BroadcastHash"}), (10**6, {"BroadcastHash", "SortMerge"})])
-def test_as_much_of_a_table_is_broadcast_as_its_measured_size_allows(skewed, how, limit, joins):
+def test_as_much_of_a_table_is_broadcast_as_its_measured_size_allows(spark, skewed, how, limit, joins):
     rows = skewed.selectExpr("nullif(key, 4) AS key", "noise")
     table = skewed.where("key % 5 <> 1").selectExpr("nullif(key, 7) AS key", "string(noise % 2) AS label").distinct()
-    joined = lookup_in_place(rows, table, "key", how, limit=limit)
+    with settings(spark, {LIMIT_SETTING: str(limit)}):
+        joined = lookup_in_place(rows, table, "key", how)
     assert set(re.findall(r"(BroadcastHash|SortMerge)Join", executed_plan(joined))) == joins
     assert_same_rows(joined, rows.join(table, "key", how))
 
@@ -85,11 +86,16 @@ def test_the_links_of_a_hub_are_split_once_they_are_too_many_for_a_task(skewed):
     assert largest_task(along_links(links, scores, MOST_LINKS_PER_TASK + 1)) < ROWS / 10
 
 
-def test_nothing_is_broadcast_if_even_the_popular_keys_take_too_much(skewed):
-    table = skewed.groupBy("key").count()
-    assert "Broadcast" not in executed_plan(lookup_in_place(skewed, table, "key", limit=1000))
-    assert "Broadcast" not in executed_plan(skewed.join(broadcast_if_small(table, 10**6), "key"))
-    assert "Broadcast" in executed_plan(skewed.join(broadcast_if_small(table, 10**7), "key"))
+def test_nothing_is_broadcast_if_even_the_popular_keys_take_too_much(spark, skewed):
+    with settings(spark, {LIMIT_SETTING: "1000"}):
+        assert "Broadcast" not in executed_plan(lookup_in_place(skewed, skewed.groupBy("key").count(), "key"))
+
+
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(10**6, False), (10**7, True)])
+def test_a_table_is_broadcast_only_under_the_limit(spark, skewed, limit, is_broadcast):
+    with settings(spark, {LIMIT_SETTING: str(limit)}):
+        table = broadcast_if_small(skewed.groupBy("key").count())
+    assert ("Broadcast" in executed_plan(skewed.join(table, "key"))) == is_broadcast
 
 
 def test_each_task_keeps_only_its_best_rows_before_a_ranking_is_shuffled(skewed):
