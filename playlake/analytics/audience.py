@@ -72,10 +72,9 @@ def weekly_retention(events: DataFrame) -> DataFrame:
 
 def upgrade_journeys(events: DataFrame) -> DataFrame:
     """When each free listener first took each step towards paid listening, no earlier than the one before."""
-    timed = with_values(events, "userId", "startTs")
 
     def first(name: str, is_step: Column, since: DataFrame | None = None) -> DataFrame:
-        attempts = timed.where(is_step).select("userId", "startTs")
+        attempts = with_values(events.where(is_step), "userId", "startTs").select("userId", "startTs")
         if since is not None:
             attempts = lookup(attempts, since.toDF("userId", "since"), "userId").where("startTs >= since")
         return attempts.groupBy("userId").agg(F.min("startTs").alias(name))

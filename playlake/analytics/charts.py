@@ -29,7 +29,7 @@ def daily_song_chart(plays: DataFrame, songs: DataFrame, size: int = 10) -> Data
     dated = with_values(plays, "startTs").select(calendar.utc_date("startTs").alias("play_date"), "song", "userId")
     recordings = title_records(with_values(songs, "song_id"), "song_id")
 
-    counted = lookup(dated.groupBy("play_date", "song").count(), recordings, "song")
+    counted = by_title(dated.groupBy("play_date", "song").count(), recordings)
     totals = counted.groupBy(*entry).agg(F.sum(F.col("count") * F.col("records")).alias("plays"))
     chart = top_per_group(totals, ["play_date"], [F.desc("plays"), "song_id"], size)
     by_date = Window.partitionBy("song_id").orderBy("play_date")

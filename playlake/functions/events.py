@@ -31,9 +31,11 @@ def user_id(text: Column) -> Column:
     """The user that ``text`` names: a padded 32-bit integer, or null. Never fails.
 
     ``try_cast`` alone gives the same values, but raises and catches an exception for each bad one,
-    and every logged-out event has an empty id.
+    and every logged-out event has an empty id. The pattern keeps those from it, and is itself
+    skipped for the usual id, which would otherwise double the cost of a scan.
     """
-    return F.when(text.rlike(_PADDED_INTEGER), text.try_cast("int"))
+    looks_usual = text.between("1", "999999999") & ~text.contains(".")
+    return F.when(looks_usual | text.rlike(_PADDED_INTEGER), text.try_cast("int"))
 
 
 def is_finite(number: Column) -> Column:

@@ -147,6 +147,7 @@ def _compare(visits: DataFrame, residents: DataFrame, radius_km: float) -> DataF
     excess = F.sqrt(sum(gap * gap for gap in gaps)) - geo.chord(radius_km)
     within = (excess < -_MARGIN) | ((excess <= _MARGIN) & (km <= radius_km))
 
+    visits = visits.repartition(shuffle_width(visits), "position")
     counted = lookup(visits.where("uncounted"), others, "cell").where(within)
     contenders = lookup(visits.where("may_hold_nearest"), others, "cell").where(within)
     nearest = contenders.where(F.col("position") != F.col("other.position")).select(

@@ -24,19 +24,24 @@ from playlake.sources.scratch import scratch_folder
 from playlake.sources.staging import load_staged, parsed_once, read_staged
 
 LISTENING_BY_LEVEL_AND_GENDER = """
-WITH recordings AS (
-    SELECT title, song_id, artist_id, count(*) AS records
-    FROM song_data_table
-    GROUP BY title, song_id, artist_id
+WITH heard AS (
+    SELECT level, gender, song, count(*) AS plays
+    FROM log_data_table
+    GROUP BY level, gender, song
+),
+repertoires AS (
+    SELECT level, gender, sum(plays) AS fact_rows,
+           count(DISTINCT song_id) AS songs, count(DISTINCT artist_id) AS artists
+    FROM heard JOIN song_data_table ON song = title
+    GROUP BY level, gender
+),
+audiences AS (
+    SELECT level, gender, count(DISTINCT userId) AS listeners
+    FROM log_data_table SEMI JOIN song_data_table ON song = title
+    GROUP BY level, gender
 )
-SELECT level,
-       gender,
-       sum(records) AS fact_rows,
-       count(DISTINCT userId) AS listeners,
-       count(DISTINCT song_id) AS songs,
-       count(DISTINCT artist_id) AS artists
-FROM log_data_table JOIN recordings ON song = title
-GROUP BY level, gender
+SELECT r.level, r.gender, fact_rows, listeners, songs, artists
+FROM repertoires r JOIN audiences a ON r.level <=> a.level AND r.gender <=> a.gender
 """
 
 

@@ -9,7 +9,7 @@ from playlake.functions.calendar import utc_date
 from playlake.functions.text import compose, fold
 from playlake.operators.edit_distance import nearest_entries
 from playlake.operators.joins import lookup, with_values
-from playlake.plans.star import title_records
+from playlake.plans.star import by_title, title_records
 from playlake.session import small_frame
 from playlake.sources.scratch import materialize
 
@@ -17,7 +17,7 @@ from playlake.sources.scratch import materialize
 def match_audit(plays: DataFrame, songs: DataFrame) -> DataFrame:
     """Per date, how many plays the title join loses, keeps once or multiplies, and the fact rows left."""
     counts = plays.groupBy(utc_date("startTs").alias("play_date"), "song").count()
-    matched = lookup(counts, title_records(songs), "song", "left").fillna({"records": 0})
+    matched = by_title(counts, title_records(songs), "left").fillna({"records": 0})
     song, records = F.col("song"), F.col("records")
 
     def plays_where(condition: Column) -> Column:
@@ -39,11 +39,14 @@ def unlisted_titles(plays: DataFrame, songs: DataFrame, max_distance: int = 2) -
     Unicode form, case and spacing are ignored. A title with a near one is probably a misspelling;
     one without is a real gap in the catalog.
     """
-    titles = with_values(songs, "title").select(F.col("title").alias("song")).distinct()
-    played = with_values(plays, "song").groupBy("song").agg(F.count("*").alias("plays"))
-    comparable = fold(compose("song"))
-    unlisted = materialize(played.join(titles, "song", "left_anti").withColumn("text", comparable))
-    dictionary = titles.select(comparable.alias("entry"), F.col("song").alias("label"))
+    # One aggregate finds the unlisted titles. Spark would move an anti-join below it, and shuffle every play.
+    mentions = plays.select("song", F.lit(False).alias("listed")).union(songs.select("title", F.lit(True)))
+    titles = with_values(mentions, "song").groupBy("song")
+    titles = titles.agg(F.count("*").alias("plays"), F.max("listed").alias("listed"))
+    titles = materialize(titles.withColumn("text", fold(compose("song"))))
+
+    unlisted = titles.where(~F.col("listed"))
+    dictionary = titles.where("listed").select(F.col("text").alias("entry"), F.col("song").alias("label"))
     matches = lookup(unlisted, nearest_entries(unlisted, dictionary, max_distance), "text", "left")
     return matches.select("song", "plays", F.col("label").alias("best_title"), "distance")
 

@@ -18,7 +18,8 @@ def applied(spark, function, inputs, kind="string"):
 def test_user_id_is_a_padded_32_bit_integer(spark):
     expected = {" 7 ": 7, "007": 7, "\t+7\n": 7, "-2147483648": -(2**31), "0" * 30 + "7": 7}
     expected |= dict.fromkeys([None, "", " ", "x", "7.6", "7.", "1e2", "+", "7 7", "2147483648"])
-    expected |= dict.fromkeys(["\N{ARABIC-INDIC DIGIT SEVEN}", "\N{NO-BREAK SPACE}7"])
+    expected |= dict.fromkeys(["\N{ARABIC-INDIC DIGIT SEVEN}", "\N{NO-BREAK SPACE}7", "7\N{NO-BREAK SPACE}"])
+    expected |= {"7\t": 7, "2147483647": 2**31 - 1} | dict.fromkeys(["7L", "7d", "1_000", "7-", "7\N{NEXT LINE}"])
     assert applied(spark, user_id, list(expected)) == expected
 
 
