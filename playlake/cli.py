@@ -43,6 +43,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="playlake", description="Build, maintain and query a music service's lake.")
+    parser.add_argument(
+        "--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting; repeatable"
+    )
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in COMMANDS:
         text = inspect.getdoc(command)
@@ -66,7 +69,7 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 
 def _call(command: Callable, values: dict) -> object:
-    positional = [build_session()] if "spark" in inspect.signature(command).parameters else []
+    positional = [build_session(dict(values["conf"]))] if "spark" in inspect.signature(command).parameters else []
     named = {}
     for parameter in _parameters(command):
         value = values[parameter.name]
@@ -82,5 +85,12 @@ def _parameters(command: Callable) -> list[inspect.Parameter]:
     return [parameter for name, parameter in inspect.signature(command).parameters.items() if name != "spark"]
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, got {text!r}")
+    return key, value
+
+
 def _dashed(name: str) -> str:
     return name.replace("_", "-")

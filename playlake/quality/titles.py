@@ -9,6 +9,7 @@ from playlake.functions.calendar import utc_date
 from playlake.functions.text import compose, fold
 from playlake.operators.edit_distance import nearest_entries
 from playlake.operators.joins import lookup, with_values
+from playlake.operators.partitioning import shuffle_width
 from playlake.plans.star import by_title, title_records
 from playlake.session import small_frame
 from playlake.sources.scratch import materialize
@@ -61,9 +62,8 @@ def heavy_titles(plays: DataFrame, threshold: float = 0.005, error: float = 0.00
     if not 1e-4 <= error < threshold <= 1:
         raise ValueError("expected 0.0001 <= error < threshold <= 1")
     titles = with_values(plays, "song").select("song")
-    # One task merges all the counters, so their number must follow the cores and not the size of the log.
-    cores = plays.sparkSession.sparkContext.defaultParallelism
-    suspects = titles.coalesce(4 * cores).stat.freqItems(["song"], error).first()[0]
+    # One task merges all the counters, so their number must follow the cluster's size and not the log's.
+    suspects = titles.coalesce(shuffle_width(titles)).stat.freqItems(["song"], error).first()[0]
     counts = dict(titles.groupBy(F.when(F.col("song").isin(suspects), F.col("song"))).count().collect())
     total = sum(counts.values())
     heavy = [(song, count, total) for song, count in counts.items() if song is not None and count / total >= threshold]

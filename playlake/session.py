@@ -19,6 +19,8 @@ Result = TypeVar("Result")
 UNIFORM_JSON = {"spark.sql.json.enableExactStringParsing": "false"}
 SESSION_SETTINGS = {
     **UNIFORM_JSON,
+    # Unattended jobs serve no web page unless asked to.
+    "spark.ui.enabled": "false",
     # Spark's defaults, stated because hot join keys and output file sizes depend on them.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -23,6 +23,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
+from playlake.operators.partitioning import shuffle_width
 from playlake.schemas import Table
 from playlake.session import concurrently, small_frame
 from playlake.sources.files import FileSystem
@@ -108,7 +109,7 @@ class Journal:
         layout = table.partition_by
         if files := [f"{folder}/{name}" for folder, name in copies.items() if name]:
             rows = read_table(self._spark, table, source, files)
-            tasks = min(len(files), 2 * self._spark.sparkContext.defaultParallelism)
+            tasks = min(len(files), shuffle_width(rows))
             file_by_file = rows.repartition(tasks, *layout) if tasks > 1 else rows.coalesce(1)
             writer = file_by_file.write.partitionBy(*layout).mode("overwrite")
             with writing_timestamps(self._spark):

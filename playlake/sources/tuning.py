@@ -14,6 +14,9 @@ from pyspark.sql import SparkSession
 
 from playlake.session import UNIFORM_JSON
 
+# A cluster that adds executors on demand has hardly any cores when a job begins.
+_LEAST_LISTING_TASKS = 16
+
 _lock = threading.Lock()
 _blocks: Counter[tuple[SparkSession, str]] = Counter()
 
@@ -23,9 +26,10 @@ def listing_folders(spark: SparkSession) -> AbstractContextManager[None]:
 
     By default a tree with one folder per letter is too narrow to be listed there at all.
     """
+    tasks = max(spark.sparkContext.defaultParallelism, _LEAST_LISTING_TASKS)
     settings = {
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "24",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks),
     }
     return _unless_set(spark, settings)
 

@@ -6,7 +6,7 @@ from playlake.cli import main
 from playlake.commands import COMMANDS
 from playlake.registry import stored_tables
 from playlake.schemas import DIM_TIME_LEGACY, DIM_USER, FACT_SONGPLAYS
-from tests.rows import event, song, values, write_staging
+from tests.rows import event, settings, song, values, write_staging
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -96,6 +96,11 @@ def test_unknown_names_are_refused_with_the_known_ones(capsys, arguments):
     assert "is not one of" in capsys.readouterr().err
 
 
+def test_spark_settings_can_be_given_before_the_command(spark, run):
+    with settings(spark, {"playlake.note": ""}):
+        assert "a=b" in run("--conf", "playlake.note=a=b", "sql", "SET playlake.note")
+
+
 def test_an_unreadable_parameter_is_refused(capsys):
     assert main(["query", "top_songs_daily", ".", "size=many"]) == 2
     assert "size: " in capsys.readouterr().err
