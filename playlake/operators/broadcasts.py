@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from playlake.operators.joins import lookup, with_values
 
@@ -17,7 +18,7 @@ _FIELD_BYTES = 16
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """``table``, to be broadcast unless it takes more bytes than ``spark.playlake.broadcastBytes`` allows."""
-    small = _for_broadcast(table)
+    small = for_broadcast(table)
     return table if small is None else small
 
 
@@ -28,23 +29,27 @@ def lookup_in_place(rows: DataFrame, table: DataFrame, key: str, how: str = "inn
     ``rows`` is, if that fits. Rows with those keys then stay where they are, and the others, which
     have no hot key left, are shuffled. The result is the same either way.
     """
-    if (whole := _for_broadcast(table)) is not None:
+    if (whole := for_broadcast(table)) is not None:
         return lookup(rows, whole, key, how)
     is_popular = _has_popular_key(rows, key)
-    if (popular := _for_broadcast(table.where(is_popular))) is None:
+    if (popular := for_broadcast(table.where(is_popular))) is None:
         return lookup(rows, table, key, how)
     in_place = lookup(rows.where(is_popular), popular, key, how)
     return in_place.unionByName(lookup(rows.where(~is_popular), table, key, how))
 
 
-def _for_broadcast(table: DataFrame) -> DataFrame | None:
+def for_broadcast(table: DataFrame) -> DataFrame | None:
     """``table`` in a form that Spark will broadcast, or None if it is too large. It may be read to find out."""
     spark = table.sparkSession
     estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     if estimate <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
         return table
-    limit = int(spark.conf.get(LIMIT_SETTING, str(DEFAULT_LIMIT)))
-    return F.broadcast(table) if _measured_bytes(table) <= limit else None
+    return F.broadcast(table) if _measured_bytes(table) <= broadcast_limit(spark) else None
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that one broadcast may take."""
+    return int(spark.conf.get(LIMIT_SETTING, str(DEFAULT_LIMIT)))
 
 
 def _has_popular_key(rows: DataFrame, key: str) -> Column:
@@ -56,6 +61,17 @@ def _has_popular_key(rows: DataFrame, key: str) -> Column:
 
 
 def _measured_bytes(table: DataFrame) -> int:
-    """The size in memory of a table of text and numbers."""
-    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind == "string")
-    return table.agg(F.sum(sum(texts, F.lit(_FIELD_BYTES * len(table.columns))))).first()[0] or 0
+    """The size of a table in memory."""
+    row = sum(_bytes_of(table[f"`{field.name}`"], field.dataType) for field in table.schema)
+    return table.agg(F.sum(row)).first()[0] or 0
+
+
+def _bytes_of(value: Column, kind: T.DataType) -> Column:
+    own = F.lit(_FIELD_BYTES).cast("long")
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        return own + F.zeroifnull(F.octet_length(value))
+    if isinstance(kind, T.StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), own)
+    if isinstance(kind, T.ArrayType):
+        return F.coalesce(F.aggregate(value, own, lambda total, item: total + _bytes_of(item, kind.elementType)), own)
+    return own

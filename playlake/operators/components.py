@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.operators.joins import lookup
-from playlake.sources.scratch import materialize_counted, materialize_measured
+from playlake.sources.scratch import Workspace
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,11 +18,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     proper = edges.where(F.col("source") != F.col("target"))
     ordered = proper.select(F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low"))
-    links, unsettled = materialize_counted(ordered.distinct())
-    while unsettled:
-        links, measured = materialize_measured(_small_star(_large_star(links)), moved=F.count_if("moved"))
-        unsettled = measured["moved"]
-    return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
+    with Workspace(edges.sparkSession) as work:
+        links, measured = work.store_measured(ordered.distinct(), moved=F.count(F.lit(1)))
+        while measured["moved"]:
+            before = links
+            links, measured = work.store_measured(_small_star(_large_star(before)), moved=F.count_if("moved"))
+            work.release(before)
+        return work.keep(links).select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -94,15 +94,22 @@ class FileSystem:
         self.ensure_folder(folder)
         self._own_folders.add(folder)
         if until_exit:
-            self._fs.deleteOnExit(self._path(folder))
+            self.discard_at_exit(folder)
         return folder
 
     def discard(self, folder: str) -> None:
         """Remove a folder that ``new_folder`` made here. Any other path is refused."""
+        self._fs.delete(self._own_path(folder), True)
+        self._own_folders.remove(folder)
+
+    def discard_at_exit(self, folder: str) -> None:
+        """``discard`` the folder when the application ends."""
+        self._fs.deleteOnExit(self._own_path(folder))
+
+    def _own_path(self, folder: str) -> Any:
         if folder not in self._own_folders:
             raise ValueError(f"{folder} was not created by this run")
-        self._fs.delete(self._path(folder), True)
-        self._own_folders.remove(folder)
+        return self._path(folder)
 
     def _rename(self, source: str, target: str) -> None:
         if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.sources.files import FileSystem
-from playlake.sources.tuning import writing_timestamps
+from playlake.sources.tuning import storing_once, writing_timestamps
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Small row groups bound the memory of writers and readers, also where one row holds megabytes.
+_ROW_GROUPS = {"parquet.block.size": str(16 * 1024 * 1024), "parquet.page.size.row.check.min": "4"}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -43,35 +45,77 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _stored(rows.sparkSession, rows, scratch_folder(rows.sparkSession, "rows"))
 
 
+def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """``materialize``, also returning whole-table aggregates taken while the rows are written."""
+    return _measured(materialize, rows, aggregates)
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize``, also returning the number of rows."""
+    stored, measured = materialize_measured(rows, total=F.count(F.lit(1)))
+    return stored, measured["total"]
+
+
+class Workspace(AbstractContextManager):
+    """The intermediate tables of one job, which are removed when its ``with`` block ends.
+
+    What the job returns must not read them, so ``materialize`` it inside the block.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._root = shared_root(spark)
+        self._files = FileSystem(spark, self._root)
+        self._folders: dict[DataFrame, str] = {}
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """``materialize``, for the length of the block."""
+        folder = self._files.new_folder(self._root, "playlake-step")
+        try:
+            table = _stored(self._spark, rows, folder)
+        except Exception:
+            self._files.discard(folder)
+            raise
+        self._folders[table] = folder
+        return table
+
+    def store_measured(self, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+        """``materialize_measured``, for the length of the block."""
+        return _measured(self.store, rows, aggregates)
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that ``store`` returned and that nothing will read again."""
+        for table in tables:
+            self._files.discard(self._folders.pop(table))
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a table that ``store`` returned last until the application ends."""
+        self._files.discard_at_exit(self._folders.pop(table))
+        return table
+
+    def __exit__(self, *error: object) -> None:
+        self.release(*self._folders)
+
+
 @contextmanager
 def scratch_table(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """``materialize`` for long-running applications: the table is removed when the block ends.
 
     It is read in ``spark``, since a stream's batch can come in a session without adaptive execution.
     """
-    root = shared_root(spark)
-    files = FileSystem(spark, root)
-    folder = files.new_folder(root, "playlake-batch")
-    try:
-        yield _stored(spark, rows, folder)
-    finally:
-        files.discard(folder)
+    with Workspace(spark) as work:
+        yield work.store(rows)
 
 
-def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
-    """``materialize``, also returning whole-table aggregates taken while the rows are written."""
+def _measured(
+    store: Callable[[DataFrame], DataFrame], rows: DataFrame, aggregates: Mapping[str, Column]
+) -> tuple[DataFrame, dict]:
     observation = Observation()
-    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    stored = store(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
     return stored, observation.get
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """``materialize``, also returning the number of rows."""
-    stored, measured = materialize_measured(rows, total=F.count(F.lit(1)))
-    return stored, measured["total"]
-
-
 def _stored(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
-    with writing_timestamps(rows.sparkSession):
-        rows.write.mode("append").parquet(folder)
+    with writing_timestamps(rows.sparkSession), storing_once(rows.sparkSession):
+        rows.write.mode("append").options(**_ROW_GROUPS).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -49,6 +49,15 @@ def writing_timestamps(spark: SparkSession) -> AbstractContextManager[None]:
     return _unless_set(spark, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"})
 
 
+def storing_once(spark: SparkSession) -> AbstractContextManager[None]:
+    """For a plan that runs once: free its shuffle files when it ends, and hand Python small batches."""
+    settings = {
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+        "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    }
+    return _unless_set(spark, settings)
+
+
 def repeating_steps(spark: SparkSession) -> AbstractContextManager[None]:
     """Let the identical steps of one plan share their compiled code."""
     return _unless_set(spark, {"spark.sql.codegen.useIdInClassName": "false"})
