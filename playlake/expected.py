@@ -9,15 +9,16 @@ from __future__ import annotations
 from importlib.resources import files
 
 
-def standalone_sql(statement: str) -> str:
-    """``statement`` with the shared subqueries, so that it needs only views of the raw inputs."""
-    return f"{_read('plans', 'shared_relations')}SELECT * FROM (\n{statement}\n)"
+def standalone_sql(query: str) -> str:
+    """``query`` with the shared subqueries, so that it needs only views of the raw inputs."""
+    return f"{statement('plans', 'shared_relations')}SELECT * FROM (\n{query}\n)"
 
 
 def expected_sql(package: str, name: str) -> str:
-    """The standalone statement in ``playlake/<package>/sql/<name>.sql``."""
-    return standalone_sql(_read(package, name))
+    """A ``statement`` that uses the shared subqueries, made standalone."""
+    return standalone_sql(statement(package, name))
 
 
-def _read(package: str, name: str) -> str:
+def statement(package: str, name: str) -> str:
+    """The text of ``playlake/<package>/sql/<name>.sql``."""
     return files(f"playlake.{package}").joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
