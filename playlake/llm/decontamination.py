@@ -7,7 +7,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlake.llm.tables import annotate
+from playlake.llm.spans import without_spans
+from playlake.llm.tables import annotate, row_key
 from playlake.operators.broadcasts import broadcast_if_small, for_broadcast
 from playlake.operators.joins import lookup
 from playlake.sources.scratch import Workspace, materialize
@@ -39,7 +40,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words:
     return annotate(
         documents.withColumn("n_words", F.zeroifnull(F.regexp_count("text", F.lit(_WORD))).cast("long")),
         findings,
-        _row_key(),
+        row_key(),
         lambda found: {
             "n_hit": F.zeroifnull(found["n_hit"]).cast("long"),
             "hit_spans": F.coalesce(found["hit_spans"], F.array()),
@@ -58,25 +59,12 @@ def cut_contaminated(found: DataFrame) -> DataFrame:
 
     Everything else keeps its spelling. Words that a cut brings together are not searched again.
     """
-    spans = F.col("hit_spans")
-
-    def between_spans(pieces: Column) -> Column:
-        starts = F.concat(F.array(F.lit(1)), F.transform(spans, lambda span: span["last"] + 1))
-        stops = F.concat(spans["first"], F.array(F.size(pieces) + 1))
-        kept = F.zip_with(starts, stops, lambda start, stop: F.slice(pieces, start, stop - start))
-        return F.array_join(F.flatten(kept), "")
-
-    # As the argument of a lambda, the pieces are computed once rather than once per span.
-    body = F.transform(F.array(F.regexp_extract_all("text", F.lit(_WORD + _GAP), 0)), between_spans)[0]
+    pieces = F.regexp_extract_all("text", F.lit(_WORD + _GAP), 0)
+    body = F.array_join(without_spans(pieces, F.col("hit_spans.first"), F.col("hit_spans.last")), "")
     cut = F.concat(F.regexp_extract("text", rf"\A{_GAP}", 0), body)
     return found.withColumn("text", F.when(F.col("n_hit") > 0, cut).otherwise(F.col("text")))
 
 
-def _row_key() -> Column:
-    """Tells apart rows that share an id but not their text."""
-    return F.struct("doc_id", F.xxhash64("text").alias("version"))
-
-
 def _words() -> Column:
     lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
     return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
@@ -115,7 +103,7 @@ def _occurrences(documents: DataFrame, windows: DataFrame) -> DataFrame:
     out and compared by their words. If the set is too large to broadcast, all places are.
     """
     widths = [width for (width,) in windows.select("width").distinct().collect()]
-    texts = _with_hashes(documents.select(_row_key().alias("row"), _words().alias("words")))
+    texts = _with_hashes(documents.select(row_key().alias("row"), _words().alias("words")))
     places = texts.withColumn("width", F.explode(F.lit(widths).cast("array<int>"))).withColumn("start", _starts())
     if (hashes := for_broadcast(windows.select("hash"))) is not None:
         places = places.join(F.broadcast(hashes), _window_hash() == F.col("hash"), "left_semi")

@@ -32,6 +32,7 @@ _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _COMMAS = ",\N{ARABIC COMMA}\N{IDEOGRAPHIC COMMA}\N{FULLWIDTH COMMA}"
 
 _CONTAINERS = frozenset("article body center div form main section td".split())
+_BOXES = frozenset("div ol section table ul".split())
 # The part of a paragraph's points that reaches its container, that one's container, and so on.
 _PASSED_UP = (1.0, 0.6, 0.4, 0.25)
 _CHARACTERS_PER_POINT = 40
@@ -69,8 +70,9 @@ def main_text(html: str) -> str:
     if not tallies:
         return ""
     chosen = _with_siblings(_best_container(elements, tallies), elements, tallies)
+    link_lists = _link_lists(elements, tallies)
     for element in elements:
-        if element.parent in chosen and not _is_link_list(element, tallies[element]):
+        if element.parent in chosen and element not in link_lists:
             chosen.add(element)
     return " ".join(paragraph.text for paragraph in paragraphs if paragraph.holder in chosen)
 
@@ -128,7 +130,8 @@ def _furniture(elements: list[Element]) -> set[Element]:
     for element in reversed(elements):
         if element.tag == "h1" or element in titled:
             titled.add(element.parent)
-        if element in wrappers or (_is_main(element) and (element.tag != "article" or element in titled)):
+        holds_story = element in titled if element.tag in ("article", "form") else _is_main(element)
+        if holds_story or element in wrappers:
             wrappers.update((element, element.parent))
 
     dropped, in_main, in_code, bylines = set(), set(), set(), set()
@@ -206,5 +209,16 @@ def _with_siblings(best: Element, elements: list[Element], tallies: defaultdict[
     return {best, *(element for element in elements if element.parent is best.parent and belongs(element))}
 
 
-def _is_link_list(element: Element, tally: _Tally) -> bool:
-    return element.tag in ("div", "ol", "section", "table", "ul") and tally.link_density() > _LINK_LIST_DENSITY
+def _link_lists(elements: list[Element], tallies: defaultdict[Element, _Tally]) -> set[Element]:
+    """The boxes that are mostly links. One that holds such a box is judged by the rest of its text."""
+    link_lists: set[Element] = set()
+    listed: defaultdict[Element | None, _Tally] = defaultdict(_Tally)
+    for element in reversed(elements):
+        whole, inner = tallies[element], listed[element]
+        rest = _Tally(characters=whole.characters - inner.characters, linked=whole.linked - inner.linked)
+        if element.tag in _BOXES and rest.link_density() > _LINK_LIST_DENSITY:
+            link_lists.add(element)
+            inner = whole
+        listed[element.parent].characters += inner.characters
+        listed[element.parent].linked += inner.linked
+    return link_lists

@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 from playlake.llm.decontamination import find_contamination
 from playlake.llm.exact_dedup import DigestIndex
 from playlake.llm.html_extraction import extract_main_text
+from playlake.llm.jaccard_join import JaccardJoin
+from playlake.llm.language_model import train_language_model
+from playlake.llm.line_dedup import dedup_lines
 from playlake.llm.mixing import Source, plan_mix
 from playlake.llm.quality import fit_quality_model, grades_of
 from playlake.llm.tables import read_corpus
 from playlake.sources.scratch import scratch_folder
 
+FOLDS, HELD_OUT_FOLD = 7, 2
 WEIGHT_TIERS = (1, 2, 3)
 MOST_WEIGHTED_SOURCES = 1_000_000
 
@@ -25,6 +29,11 @@ def exact_duplicates(spark: SparkSession, data_dir: str, index_path: str | None
     return index.add(read_corpus(spark, data_dir), batch_id=data_dir.rstrip("/").rpartition("/")[2])
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group among those that share 80 percent of their five-word shingles."""
+    return JaccardJoin().groups(read_corpus(spark, data_dir))
+
+
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's expected grade and its probability of being clean, learned from the folder's labels."""
     documents = read_corpus(spark, data_dir)
@@ -32,6 +41,12 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.score(documents).select("doc_id", "quality_score", "expected_grade", "tail_probability", "kept")
 
 
+def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that repeat, or nearly repeat, an earlier line of the corpus."""
+    shortened = dedup_lines(read_corpus(spark, data_dir))
+    return shortened.select("doc_id", "text", F.size("removed_lines").cast("long").alias("n_removed_lines"))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words repeat the benchmark, with a digest of the items that they come from."""
     found = find_contamination(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark"))
@@ -56,6 +71,15 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_main_text(read_corpus(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under trigrams and under unigrams, both learned from six folds of seven."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % FOLDS
+    documents = read_corpus(spark, data_dir).select("doc_id", "text", fold.eqNullSafe(HELD_OUT_FOLD).alias("held_out"))
+    model = train_language_model(documents.where(~F.col("held_out")))
+    scored = model.score(model.base_score(documents)).withColumn("train_tokens", F.lit(model.train_tokens).cast("long"))
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def tiered_weights(documents: DataFrame) -> dict[Source, int]:
     """Deal the ``WEIGHT_TIERS`` in turn to the sources, in the order of their code points and with null last."""
     sources = documents.select("source").distinct().take(MOST_WEIGHTED_SOURCES + 1)

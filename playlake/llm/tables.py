@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 
 from playlake.operators.broadcasts import broadcast_if_small
 
-SCHEMAS = {
-    "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "labels": "doc_id long, quality int, toxic int",
-    "pages": "page_id long, url string, html string",
-    "benchmark": "item_id long, text string",
-}
+_LARGEST_ID = 2**63 - 1
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet``, which holds at least the columns that ``SCHEMAS`` lists."""
+    """One table of a corpus folder, from ``<data_dir>/<name>.parquet``.
+
+    - ``documents``: ``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``
+    - ``labels``: ``doc_id``, and ``quality`` and ``toxic`` as 0 or 1
+    - ``benchmark``: ``item_id``, ``text``
+    - ``pages``: ``page_id``, ``url``, ``html``
+    """
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -29,6 +30,12 @@ def identified_texts(documents: DataFrame) -> DataFrame:
     return identified.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
 
 
+def row_key() -> Column:
+    """``(doc_id, version)``, which tells apart rows that share an id but not their text. A null id sorts last."""
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LARGEST_ID))
+    return F.struct(doc_id.alias("doc_id"), F.xxhash64("text").alias("version"))
+
+
 def annotate(
     rows: DataFrame, findings: DataFrame, key: Column, columns: Callable[[Column], Mapping[str, Column]]
 ) -> DataFrame:
@@ -48,3 +55,15 @@ def annotate(
 def with_length(documents: DataFrame) -> DataFrame:
     """``documents`` with ``n_chars`` brought up to date, after an operator has changed texts."""
     return documents.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def keeping_columns(documents: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``step`` leaves, in the columns of ``documents``.
+
+    The step sees and may change ``doc_id``, ``text`` and ``n_chars``. All other columns ride along out
+    of its reach, so none is replaced by a column that an operator adds.
+    """
+    shown = [name for name in documents.columns if name.lower() in ("doc_id", "text", "n_chars")]
+    others = [F.col(f"`{name.replace('`', '``')}`") for name in documents.columns if name not in shown]
+    left = step(documents.select(*shown, F.struct(*others).alias("others")))
+    return left.select(*(name if name in shown else F.col("others")[name].alias(name) for name in documents.columns))
