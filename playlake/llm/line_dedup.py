@@ -16,7 +16,7 @@ from playlake.sources.scratch import Workspace, materialize
 
 PERCENT = 80
 
-_WORD = r"[a-z0-9\p{L}\p{M}\p{N}]+"
+_WORD = r"[\p{javaLetterOrDigit}\p{M}]+"
 # Together they tell normalised lines apart.
 _LINE = ["words_hash", "simhash"]
 # For the edit distance each word is spelled as one of these code points, which take four hex digits.

@@ -20,10 +20,15 @@ LEAST_KEY_WORDS = 4
 FINGERPRINT = ["words_hash", "n_words", "simhash", "word_bits", "usable_keys"]
 
 _CHOICES = list(combinations(range(BLOCKS), AGREEING_BLOCKS))
-# Each sum counts the votes for three bits side by side, in lanes of 20 bits.
-_LANE = BLOCKS * BLOCK_BITS // 3
+# A fingerprint is three lanes of 20 bits, and a block has four bits in each. One sum counts the votes
+# for a bit of every lane side by side.
+_LANE, _PER_LANE = BLOCKS * BLOCK_BITS // 3, BLOCK_BITS // 3
 _LANE_UNITS = 1 | 1 << _LANE | 1 << 2 * _LANE
-_BLOCK_MASK = (1 << BLOCK_BITS) - 1
+
+
+def block_mask(block: int) -> int:
+    """The bits of a fingerprint that belong to one block."""
+    return ((1 << _PER_LANE) - 1) * _LANE_UNITS << block * _PER_LANE
 
 
 def fingerprints(rows: DataFrame) -> DataFrame:
@@ -43,7 +48,7 @@ def fingerprints(rows: DataFrame) -> DataFrame:
     line = [*others, "words_hash", "n_words"]
     words = distinct.select(*line, F.posexplode_outer("words").alias("index", "word")).where("word IS NOT NULL")
     hashed = words.withColumn("hash", F.xxhash64("word")).withColumn("block", F.pmod(F.hash("hash"), BLOCKS))
-    voters = hashed.withColumn("ayes", F.expr(f"hash & shiftleft({_BLOCK_MASK}L, block * {BLOCK_BITS})"))
+    voters = hashed.withColumn("ayes", F.expr(f"hash & shiftleft({block_mask(0)}L, block * {_PER_LANE})"))
     tallies = voters.groupBy(*line).agg(
         F.expr("bit_or(shiftleft(1L, int(hash & 63))) AS word_bits"),
         F.expr("count_if(index = 0) AS repeats"),
@@ -51,19 +56,21 @@ def fingerprints(rows: DataFrame) -> DataFrame:
         *(F.expr(f"sum(shiftright(ayes, {bit}) & {_LANE_UNITS}L) AS ayes_{bit}") for bit in range(_LANE)),
     )
 
-    def has_majority(bit: int) -> str:
-        ayes = f"(shiftright(ayes_{bit % _LANE}, {bit - bit % _LANE}) & {(1 << _LANE) - 1})"
+    def majorities(bit: int) -> str:
         # A tie goes to the odd bits, so that two voters leave as many ones as zeros.
-        return f"2 * {ayes} + {bit % 2} > voters_{bit // BLOCK_BITS}"
+        needed = f"shiftright(voters_{bit // _PER_LANE} + {2 - bit % 2}, 1)"
+        # A lane that has the votes carries into its top bit.
+        topped_up = f"ayes_{bit} + ({1 << _LANE - 1} - {needed}) * {_LANE_UNITS}L"
+        return f"(shiftright({topped_up}, {_LANE - 1 - bit}) & {_LANE_UNITS << bit}L)"
 
     def has_words(choice: tuple[int, ...]) -> str:
         return f"{' + '.join(f'voters_{block}' for block in choice)} >= {LEAST_KEY_WORDS} * repeats"
 
     return tallies.select(
         *line,
-        _bits([has_majority(bit) for bit in range(BLOCKS * BLOCK_BITS)]).alias("simhash"),
+        _all_bits([majorities(bit) for bit in range(_LANE)]).alias("simhash"),
         "word_bits",
-        _bits([has_words(choice) for choice in _CHOICES]).alias("usable_keys"),
+        _all_bits([f"if({has_words(choice)}, {1 << n}L, 0L)" for n, choice in enumerate(_CHOICES)]).alias("usable_keys"),
     )
 
 
@@ -75,11 +82,11 @@ def block_keys() -> Column:
     """
 
     def key(number: int, choice: tuple[int, ...]) -> Column:
-        mask = sum(_BLOCK_MASK << block * BLOCK_BITS for block in choice)
+        mask = sum(map(block_mask, choice))
         return F.expr(f"if(getbit(usable_keys, {number}) = 1, xxhash64({number}, simhash & {mask}L), NULL)")
 
     return F.array(*(key(number, choice) for number, choice in enumerate(_CHOICES)))
 
 
-def _bits(conditions: list[str]) -> Column:
-    return F.expr(" | ".join(f"shiftleft(bigint({condition}), {bit})" for bit, condition in enumerate(conditions)))
+def _all_bits(parts: list[str]) -> Column:
+    return F.expr(" | ".join(parts))

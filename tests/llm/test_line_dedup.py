@@ -7,7 +7,7 @@ from itertools import combinations
 from pyspark.sql import functions as F
 
 from playlake.llm.line_dedup import dedup_lines, is_emptied
-from playlake.llm.simhash import BLOCK_BITS, BLOCKS, block_keys, fingerprints
+from playlake.llm.simhash import BLOCK_BITS, BLOCKS, block_keys, block_mask, fingerprints
 from playlake.session import small_frame
 from tests.llm.corpus import edited, prose, smallest_reachable, texts_frame, without_broadcasts
 
@@ -32,7 +32,7 @@ def test_each_bit_is_the_majority_of_its_blocks_distinct_words(spark):
     voters = hashed.select("h", F.pmod(F.hash("h"), BLOCKS)).collect()
     expected = 0
     for bit in range(BLOCKS * BLOCK_BITS):
-        lead = sum(1 if value >> bit & 1 else -1 for value, block in voters if block == bit // BLOCK_BITS)
+        lead = sum(1 if value >> bit & 1 else -1 for value, block in voters if block_mask(block) >> bit & 1)
         expected |= (lead + bit % 2 > 0) << bit
     assert printed(spark, [words])[0].simhash == expected
 
