@@ -166,7 +166,8 @@ class JaccardJoin:
             "n_shingles",
             "shingles",
         )
-        return per_bucket(tiles, lambda _, tile: links_in(tile, percent), schema, shuffle_width(tiles))
+        dealt = tiles.repartition(shuffle_width(tiles), "bucket")
+        return per_bucket(dealt, lambda _, tile: links_in(tile, percent), schema)
 
 
 def cheapest_boundary(costs: Sequence[Sequence[float]], percent: int) -> int:

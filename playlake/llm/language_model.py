@@ -99,7 +99,7 @@ def train_language_model(documents: DataFrame, order: int = ORDER) -> LanguageMo
     with Workspace(documents.sparkSession) as work:
         totals = [work.store(_count_grams(texts, length, buckets)) for length in range(order, 1, -1)]
         parcels = union_all([vocabulary.withColumns(dict.fromkeys(_TOTALS, F.lit(b""))), *totals])
-        shards = materialize(reduce_parcels(parcels, SHARD | _TOTALS, _filter_shard, parcel_schema(SHARD)))
+        shards = materialize(reduce_parcels(parcels, buckets, SHARD | _TOTALS, _filter_shard, parcel_schema(SHARD)))
     return LanguageModel(
         order, tokens, distinct, ShardedTable(shards, buckets, _probe), ShardedTable(vocabulary, buckets, _exact_counts)
     )
@@ -146,7 +146,8 @@ def _count_words(texts: DataFrame, buckets: int) -> DataFrame:
         yield shard.append_column("tokens", [int(totals.sum())]).append_column("distinct", [len(totals)])
 
     parcels = texts.mapInArrow(count, parcel_schema(_WORD_COUNTS))
-    return reduce_parcels(parcels, _WORD_COUNTS, add_up, f"{parcel_schema(SHARD)}, tokens long, distinct long")
+    schema = f"{parcel_schema(SHARD)}, tokens long, distinct long"
+    return reduce_parcels(parcels, buckets, _WORD_COUNTS, add_up, schema)
 
 
 def _count_grams(texts: DataFrame, length: int, buckets: int) -> DataFrame:
@@ -170,7 +171,7 @@ def _count_grams(texts: DataFrame, length: int, buckets: int) -> DataFrame:
         yield pack(_TOTALS, bucket_of(contexts, buckets), grams=contexts, counts=none, repeats=totals - 1)
 
     parcels = texts.mapInArrow(count, parcel_schema(_GRAM_COUNTS))
-    return reduce_parcels(parcels, _GRAM_COUNTS, add_up, parcel_schema(_TOTALS))
+    return reduce_parcels(parcels, buckets, _GRAM_COUNTS, add_up, parcel_schema(_TOTALS))
 
 
 def _filter_shard(

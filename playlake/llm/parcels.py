@@ -13,8 +13,10 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playlake.llm.words import run_starts
+from playlake.operators.partitioning import shuffle_width
 
 Fields = Mapping[str, type[np.number]]
 
@@ -59,16 +61,16 @@ def unpack(fields: Fields, parcels: pa.Table | pa.RecordBatch) -> dict[str, np.n
 
 
 def reduce_parcels(
-    parcels: DataFrame, fields: Fields, reduce: Callable[..., Iterable[pa.RecordBatch]], schema: str
+    parcels: DataFrame, buckets: int, fields: Fields, reduce: Callable[..., Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
-    """The batches of ``reduce(bucket, **arrays)`` for each bucket."""
-    return per_bucket(parcels, lambda bucket, rows: reduce(bucket, **unpack(fields, rows)), schema)
+    """The batches of ``reduce(bucket, **arrays)`` for each of the ``buckets``, which are dealt to the tasks in turn."""
+    tasks = max(min(buckets, shuffle_width(parcels)), 1)
+    dealt = parcels.repartitionById(tasks, F.pmod("bucket", tasks).cast("int"))
+    return per_bucket(dealt, lambda bucket, rows: reduce(bucket, **unpack(fields, rows)), schema)
 
 
-def per_bucket(
-    rows: DataFrame, reduce: Callable[[int, pa.Table], Iterable[pa.RecordBatch]], schema: str, tasks: int | None = None
-) -> DataFrame:
-    """The batches of ``reduce(bucket, its rows)`` for each ``bucket``, which must fit in memory.
+def per_bucket(dealt: DataFrame, reduce: Callable[[int, pa.Table], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
+    """The batches of ``reduce(bucket, its rows)`` for each ``bucket``, which must lie in one task and fit in memory.
 
     Unlike ``applyInArrow``, this streams many small groups in one batch.
     """
@@ -84,7 +86,6 @@ def per_bucket(
         for bucket, pieces in groupby(runs(batches), key=itemgetter(0)):
             yield from reduce(bucket, pa.Table.from_batches([piece for _, piece in pieces]))
 
-    dealt = rows.repartition(tasks, "bucket") if tasks else rows.repartition("bucket")
     return dealt.sortWithinPartitions("bucket").mapInArrow(reduce_each, schema)
 
 

@@ -119,10 +119,13 @@ class ShardedTable:
 
         with Workspace(texts.sparkSession) as work:
             chunks = texts.mapInArrow(tokenize, parcel_schema(_CHUNK))
-            chunks = work.store(chunks.withColumn("bucket", F.monotonically_increasing_id()))
+            # Unique, and scattered so that each task gets its share of the chunks.
+            named = chunks.withColumn("bucket", F.xxhash64(F.monotonically_increasing_id()))
+            chunks, size = work.store_measured(named, chunks=F.count("bucket"))
             questions = union_all([chunks.mapInArrow(ask, parcel_schema(_QUESTIONS)), self.shards])
-            answers = reduce_parcels(questions, _QUESTIONS | SHARD, answer, parcel_schema(_ANSWERS))
-            finished = reduce_parcels(union_all([answers, chunks]), _ANSWERS | _CHUNK, finish, measure.schema)
+            answers = reduce_parcels(questions, buckets, _QUESTIONS | SHARD, answer, parcel_schema(_ANSWERS))
+            answered = union_all([answers, chunks])
+            finished = reduce_parcels(answered, size["chunks"], _ANSWERS | _CHUNK, finish, measure.schema)
             return _findings(finished, measure)
 
 

@@ -113,8 +113,8 @@ def _private_counts(texts: DataFrame, width: int, buckets: int) -> DataFrame:
         yield pa.record_batch({"owner": owners[firsts], "private": totals})
 
     claims = texts.select("text").mapInArrow(claim, parcel_schema(_CLAIMS))
-    tallies = reduce_parcels(claims, _CLAIMS, tally, parcel_schema(_TALLIES))
-    return reduce_parcels(tallies, _TALLIES, add_up, "owner long, private long")
+    tallies = reduce_parcels(claims, buckets, _CLAIMS, tally, parcel_schema(_TALLIES))
+    return reduce_parcels(tallies, buckets, _TALLIES, add_up, "owner long, private long")
 
 
 def _settle_claims(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
