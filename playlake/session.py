@@ -15,10 +15,7 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# The JSON file reader then spells a number, array or object in a text field as ``from_json`` does.
-UNIFORM_JSON = {"spark.sql.json.enableExactStringParsing": "false"}
 SESSION_SETTINGS = {
-    **UNIFORM_JSON,
     # Unattended jobs serve no web page unless asked to.
     "spark.ui.enabled": "false",
     # Spark's defaults, stated because hot join keys and output file sizes depend on them.

@@ -12,10 +12,9 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
-from playlake.session import UNIFORM_JSON
-
 # A cluster that adds executors on demand has hardly any cores when a job begins.
 _LEAST_LISTING_TASKS = 16
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 _lock = threading.Lock()
 _blocks: Counter[tuple[SparkSession, str]] = Counter()
@@ -35,8 +34,8 @@ def listing_folders(spark: SparkSession) -> AbstractContextManager[None]:
 
 
 def reading_staged_files(spark: SparkSession) -> AbstractContextManager[None]:
-    """Let a task read up to about 500 tiny files instead of 32, and have large ones parsed like those."""
-    return _unless_set(spark, {"spark.sql.files.openCostInBytes": "256k", **UNIFORM_JSON})
+    """Let a task read up to about 500 tiny files instead of 32."""
+    return _unless_set(spark, {"spark.sql.files.openCostInBytes": "256k"})
 
 
 def writing_partitions(spark: SparkSession) -> AbstractContextManager[None]:
@@ -58,6 +57,15 @@ def storing_once(spark: SparkSession) -> AbstractContextManager[None]:
     return _unless_set(spark, settings)
 
 
+def keeping_large_state(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let a new stream keep its state in RocksDB, off the heap, and checkpoint only what changes."""
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    return _unless_set(spark, settings)
+
+
 def repeating_steps(spark: SparkSession) -> AbstractContextManager[None]:
     """Let the identical steps of one plan share their compiled code."""
     return _unless_set(spark, {"spark.sql.codegen.useIdInClassName": "false"})

@@ -1,16 +1,25 @@
 """Reading staged files. The damaged lines here are made up for the tests."""
 
 import gzip
+from pathlib import Path
 
 import pytest
 
 from playlake.quality.drift import observed_fields
 from playlake.quality.quarantine import quarantine
 from playlake.session import small_frame
-from playlake.sources import staging
 from playlake.sources.bundles import BUNDLE_SCHEMA, bundle_lines, unpack
 from playlake.sources.inputs import read_input
-from playlake.sources.staging import parsed_once, read_staged, report_records, staged_lines, with_line_numbers
+from playlake.sources.staging import (
+    load_staged,
+    parsed_once,
+    read_staged,
+    report_records,
+    staged_lines,
+    with_line_numbers,
+)
+from playlake.streaming.ingest import land_log
+from playlake.streaming.sources import staged_line_stream
 from tests.comparison import assert_same_rows
 from tests.odd_data import DAMAGED_LINES
 from tests.rows import event, executed_plan, settings, song, values, write_staging
@@ -59,23 +68,35 @@ def test_bad_lines_become_nulls_and_are_counted(spark, tmp_path, caplog):
         read_staged(spark, root, "song_data", mode="FAILFAST").collect()
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
-def test_small_large_and_compressed_files_give_what_the_json_reader_gives(spark, tmp_path, monkeypatch, line_end):
-    arrays = ['[{"song": "A"}, {"song": "B"}]', " []", "[1]", "[null]", '[{"song": "C", "ts": "x"}]', '[{"song": "cu']
-    near_json = ["{'song': 'D'}", '{"song": "E"} and more', '{"song": "F", "song": "G"}', '{"length": NaN}']
-    as_text = ['{"song": {"a":  [1, 2.50]}, "artist": 1e3, "level": true}', '{"song": "\\u00e9\\ud83c\\udfb5 é"}']
-    text = "\ufeff" + line_end.join(['{"song": "first"}', *DAMAGED_LINES, *arrays, *near_json, *as_text])
-    root = write_staging(tmp_path, {"log_data/small.json": text, "log_data/large.json": text + line_end * 9000})
-    (tmp_path / "log_data/packed.json.gz").write_bytes(gzip.compress(text.encode()))
-    monkeypatch.setattr(staging, "SMALL_FILE_BYTES", 9000)
+@pytest.mark.parametrize("line_end", [b"\n", b"\r\n", b"\r"])
+def test_small_large_compressed_and_misnamed_files_give_the_same_rows(spark, tmp_path, line_end):
+    marked = ['\ufeff{"song": "first"}', *DAMAGED_LINES, '\ufeff{"song": "later"}', '{"song": 1.50}']
+    body = line_end.join([*map(str.encode, marked), b'{"song": "bad \xff byte", "ts": 1}'])
+    padded = body + (b" " * 999 + line_end) * 5000
+    bodies = {"1.json": body, "2.json": padded, "3.gz": gzip.compress(body), "[4] +.gz": body}
+    scans = []
+    for number, (name, content) in enumerate(bodies.items()):
+        root = write_staging(tmp_path / str(number), {"log_data/other.json": [event()]})
+        Path(root, "log_data", name).write_bytes(content)
+        scans.append(read_staged(spark, root, "log_data"))
+    assert {"first", "later", "1.50", "Tune"} < set(values(scans[0], "song"))
+    for scan in scans[1:]:
+        assert_same_rows(scan, scans[0])
 
-    records = read_staged(spark, root, "log_data")
-    assert values(records, "song").count("first") == 3
-    assert_same_rows(records, read_staged(spark, root, "log_data", mode="PERMISSIVE"))
 
+def test_every_reader_keeps_the_exact_text_of_a_literal_in_a_text_field(spark, lake, tmp_path):
+    literals = ["1.50", "1e3", "1e999", "-0", "7", "3.14159265358979323846", "true", '{"song":  [1, 2.50, "\\"}é"]}']
+    lines = [f'{{"x": {{"song": 1.0}}, "song" : {literal}, "length": 2.50}}' for literal in literals]
+    root = write_staging(tmp_path, {"log_data/1.json": "\n".join([*lines, '{"s\\u006fng": 2.10, "length": 2.5}'])})
+    expected = [(literal, 2.5) for literal in sorted([*literals, "2.10"])]
 
-def test_filter_and_projection_reach_the_json_scan(spark, misplaced, monkeypatch):
-    monkeypatch.setattr(staging, "SMALL_FILE_BYTES", 0)
+    assert values(load_staged(spark, root, "log_data"), "song", "length") == expected
+    assert values(land_log(staged_line_stream(spark, root)).catch_up(lake), "song", "length") == expected
+    assert quarantine(lake, {"log_data": staged_lines(spark, root, "log_data")}).count() == 0
+    assert values(read_input(spark, lake.root, "log_data"), "song", "length") == expected
+
+
+def test_filter_and_projection_reach_the_json_scan(spark, misplaced):
     plan = executed_plan(read_staged(spark, misplaced, "log_data").where("page = 'NextSong'").select("ts"))
     assert "EqualTo(page,NextSong)" in plan and "struct<page:string,ts:bigint>" in plan
 
