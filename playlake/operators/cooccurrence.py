@@ -3,15 +3,15 @@
 Three things keep the work in bounds without leaving any basket out:
 
 * Items in too few baskets to reach the threshold are removed first.
-* The largest baskets are never expanded. Each gets one bit in a mask on its items, and the number
-  that some items share is the bit count of their combined masks.
+* Long baskets, the giants, are not expanded where that would cost more. Each item lists those that
+  hold it in its profile, and the giants that some items share are the intersection of these.
 * The other baskets are cut into tiles of bounded size, which tasks count apart.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -21,19 +21,21 @@ from pyspark.sql import functions as F
 from playlake.operators.broadcasts import broadcast_if_small
 from playlake.operators.joins import lookup, with_values
 from playlake.operators.partitioning import shuffle_width, union_all
+from playlake.operators.profile_neighbours import TILE_WIDTH, best_by_profile
 from playlake.operators.ranking import top_per_group
 from playlake.sources.scratch import materialize, materialize_measured
 
-MASK_BITS = 63
 TILE_SIZE = 128
 LEAST_GIANT_SIZE = 512
+# Counting a pair through a shuffle costs about as much as comparing this many pairs of profiles.
+_PAIR_COST = 30
 
 
 @dataclass(frozen=True)
 class _Baskets:
-    """``items`` has ``(item, code, support, mask)``, with codes rising from the rarest item.
+    """``items`` has ``(item, code, support, profile)``, with codes rising from the rarest item.
 
-    ``members`` has ``(basket, code, size)`` for all baskets but the ``giants`` that the masks stand for.
+    ``members`` has ``(basket, code, size)`` for all baskets but the ``giants`` that the profiles stand for.
     """
 
     items: DataFrame
@@ -49,10 +51,12 @@ class _Baskets:
         sets = counts.where(F.col("shared") >= threshold - self.giants)
         items = broadcast_if_small(self.items)
         for code in codes:
-            details = (F.col(name).alias(f"{code}_{name}") for name in ("item", "support", "mask"))
+            details = (F.col(name).alias(f"{code}_{name}") for name in ("item", "support", "profile"))
             sets = lookup(sets, items.select(F.col("code").alias(code), *details), code)
-        in_all = reduce(Column.bitwiseAND, (F.col(f"{code}_mask") for code in codes))
-        return sets.withColumn("shared", F.col("shared") + F.bit_count(in_all)).where(F.col("shared") >= threshold)
+        if self.giants:
+            in_all = reduce(F.array_intersect, (f"{code}_profile" for code in codes))
+            sets = sets.withColumn("shared", F.col("shared") + F.size(in_all))
+        return sets.where(F.col("shared") >= threshold)
 
 
 def most_similar(
@@ -63,10 +67,13 @@ def most_similar(
     Takes ``(basket, item)`` and returns ``(item, rank, partner, shared, similarity)``. Ties go to
     the smallest partner.
     """
-    baskets = _prepare(memberships, min_shared, giant_size, MASK_BITS)
-    pairs = _pairs(baskets.members, ["basket"], tile_size).select("a", "b", F.lit(1).alias("shared"))
+    baskets = _prepare(memberships, min_shared, giant_size)
+    pairs = _pairs(baskets.members, tile_size).select("a", "b", F.lit(1).alias("shared"))
     if baskets.giants >= min_shared:
-        pairs = pairs.unionByName(_contenders_from_giants(baskets, min_shared, size))
+        # Other baskets can only lift a pair, so one that shares none of them must rank on the giants alone.
+        best = best_by_profile(baskets.items, min_shared, size, tile_size * TILE_WIDTH // TILE_SIZE)
+        contenders = best.where(F.col("code") != F.col("leader"))
+        pairs = pairs.union(contenders.select(F.least("code", "leader"), F.greatest("code", "leader"), F.lit(0)))
     counts = pairs.groupBy("a", "b").agg(F.sum("shared").alias("shared"))
 
     either_way = F.array(
@@ -90,7 +97,7 @@ def frequent_sets(
     grow only from the frequent pairs of their rarest item.
     """
     # With fewer giants than the threshold, every frequent set also turns up in an ordinary basket.
-    baskets = _prepare(memberships, min_shared, giant_size, min(MASK_BITS, min_shared - 1))
+    baskets = _prepare(memberships, min_shared, giant_size, most_giants=min_shared - 1)
 
     def frequent(occurrences: DataFrame, *codes: str) -> DataFrame:
         counts = occurrences.groupBy(*codes).agg(F.count("*").alias("shared"))
@@ -102,79 +109,91 @@ def frequent_sets(
             *codes, items.alias("items"), "shared", lift.alias("lift")
         )
 
-    pair_occurrences = _pairs(baskets.members, ["basket"], tile_size)
-    pairs = materialize(frequent(pair_occurrences, "a", "b"))
-    partners = lookup(pair_occurrences, pairs.select("a", "b"), ["a", "b"], "left_semi")
-    extensions = _pairs(partners.withColumnsRenamed({"a": "rarest", "b": "code"}), ["basket", "rarest"], tile_size)
-    return union_all([pairs, frequent(extensions, "rarest", "a", "b")]).select("items", "shared", "lift")
+    pairs = materialize(frequent(_pairs(baskets.members, tile_size), "a", "b"))
+    paired = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("code")).distinct())
+    members = _with_sizes(materialize(lookup(baskets.members.drop("size"), paired, "code", "left_semi")))
+    frequent_pairs = broadcast_if_small(pairs.select("a", "b"))
+    occurrences = lookup(_pairs(members, tile_size), frequent_pairs, ["a", "b"], "left_semi")
+    # An item has no more partners in a basket than it has rows in the result.
+    partners = occurrences.groupBy("basket", F.col("a").alias("rarest")).agg(F.collect_list("b").alias("codes"))
+    triples = _pairs_in_lists(partners.where(F.size("codes") > 1), tile_size)
+    return union_all([pairs, frequent(triples, "rarest", "a", "b")]).select("items", "shared", "lift")
 
 
-def _prepare(memberships: DataFrame, min_support: int, giant_size: int | None, max_giants: int) -> _Baskets:
+def _prepare(
+    memberships: DataFrame, min_support: int, giant_size: int | None, most_giants: int | None = None
+) -> _Baskets:
     if min_support < 1:
         raise ValueError(f"items must share at least one basket, got {min_support}")
     distinct = materialize(with_values(memberships, "basket", "item").select("basket", "item").distinct())
     sizes = distinct.groupBy("basket").agg(F.count("*").alias("size"))
     sizes, totals = materialize_measured(sizes, baskets=F.count("basket"), members=F.sum("size"))
-    # Masks cost every counted set two joins, which pays once a basket has more pairs than the input has rows.
+    # A giant has more pairs than the input has rows, so there are fewer giants than the root of that number.
     giant_size = giant_size or max(LEAST_GIANT_SIZE, math.isqrt(totals["members"] or 0))
-    largest = sizes.where(F.col("size") > giant_size).orderBy(F.desc("size"), "basket")
-    giants = [row.basket for row in largest.take(max_giants)]
-
-    bit = F.coalesce(*(F.when(F.col("basket") == key, 1 << place) for place, key in enumerate(giants)), F.lit(0))
-    supports = distinct.groupBy("item").agg(F.count("*").alias("support"), F.bit_or(bit.cast("long")).alias("mask"))
+    largest = sorted(sizes.where(F.col("size") > giant_size).collect(), key=lambda row: (-row.size, row.basket))
+    giants = dict(largest[:most_giants])
+    if most_giants is None and giants and not _overlap_enough(distinct, giants):
+        giants = {}
+
+    is_giant = F.col("basket").isin(list(giants))
+    profile = F.sort_array(F.collect_list(F.when(is_giant, F.col("basket")))) if giants else F.lit(0)
+    supports = distinct.groupBy("item").agg(F.count("*").alias("support"), profile.alias("profile"))
     ordered = supports.where(F.col("support") >= min_support).orderBy("support", "item")
     items = materialize(ordered.withColumn("code", F.monotonically_increasing_id()))
 
-    coded = lookup(distinct.where(bit == 0), broadcast_if_small(items.select("item", "code")), "item")
+    coded = lookup(distinct.where(~is_giant), broadcast_if_small(items.select("item", "code")), "item")
     members = lookup(coded, sizes.where(F.col("size") > 1), "basket").select("basket", "code", "size")
     return _Baskets(items, members, len(giants), totals["baskets"])
 
 
-def _pairs(members: DataFrame, group: Sequence[str], tile_size: int) -> DataFrame:
-    """``(*group, size, a, b)`` for the codes ``a < b`` that meet in a group of at most ``size`` members.
+def _overlap_enough(memberships: DataFrame, giants: Mapping[object, int]) -> bool:
+    """Whether comparing the profiles of all the giants' items is cheaper than pairing within each giant."""
+    held = memberships.where(F.col("basket").isin(list(giants))).select("item").distinct().count()
+    return held**2 <= _PAIR_COST * sum(math.comb(size, 2) for size in giants.values())
+
+
+def _with_sizes(members: DataFrame) -> DataFrame:
+    return lookup(members, members.groupBy("basket").agg(F.count("*").alias("size")).where("size > 1"), "basket")
+
+
+def _pairs(members: DataFrame, tile_size: int) -> DataFrame:
+    """``(basket, a, b)`` for the codes ``a < b`` that meet in a basket of at most ``size`` members.
 
     Only tiles are shuffled. Their pairs are streamed into the partial aggregate that follows.
     """
     tile_count = F.ceil(F.col("size") / tile_size)
-    tiles = members.groupBy(*group, "size", F.pmod(F.xxhash64("code"), tile_count).alias("tile"))
+    tiles = members.groupBy("basket", "size", F.pmod(F.xxhash64("code"), tile_count).alias("tile"))
     tiles = tiles.agg(F.collect_list("code").alias("codes"))
 
     # Each tile goes to one meeting with every tile of its group, itself included.
     other = F.col("other")
     invited = tiles.withColumn("other", F.explode(F.sequence(F.lit(0), tile_count - 1)))
     invited = invited.withColumns({"low": F.least("tile", other), "high": F.greatest("tile", other)})
-    meeting = [*group, "size", "low", "high"]
+    meeting = ["basket", "size", "low", "high"]
     meetings = invited.repartition(shuffle_width(members), *meeting).groupBy(*meeting)
     meetings = meetings.agg(F.collect_list("codes").alias("tiles"))
-
+    # A tile that drew no member doesn't turn up.
+    complete = meetings.where((F.col("low") == F.col("high")) | (F.size("tiles") == 2))
+    return _pairs_in_meetings(complete.select("basket", "tiles"))
+
+
+def _pairs_in_lists(lists: DataFrame, tile_size: int) -> DataFrame:
+    """``lists`` with each array ``codes`` replaced by its pairs. A short one is paired where it lies."""
+    length = F.size("codes")
+    short = lists.where(length <= tile_size).withColumn("tiles", F.array("codes"))
+    long = lists.where(length > tile_size).withColumn("low", F.explode(F.sequence(F.lit(1), length, F.lit(tile_size))))
+    long = long.withColumn("high", F.explode(F.sequence("low", length, F.lit(tile_size))))
+    low, high = (F.slice("codes", F.col(start), tile_size) for start in ("low", "high"))
+    long = long.withColumn("tiles", F.when(F.col("low") == F.col("high"), F.array(low)).otherwise(F.array(low, high)))
+    long = long.drop("codes", "low", "high")
+    dealt = long.repartition(shuffle_width(lists), *long.columns)
+    return union_all(_pairs_in_meetings(meetings) for meetings in (short.drop("codes"), dealt))
+
+
+def _pairs_in_meetings(meetings: DataFrame) -> DataFrame:
+    """``meetings`` with ``tiles`` replaced by the codes ``a < b`` within its one array, or between its two."""
+    others = meetings.drop("tiles").columns
     one = meetings.select("*", F.posexplode(F.col("tiles")[0]).alias("place", "one"))
     later_in_tile = F.slice(F.col("tiles")[0], F.col("place") + 2, F.size(F.col("tiles")[0]))
-    partners = F.when(F.col("low") == F.col("high"), later_in_tile).otherwise(F.get("tiles", 1))
-    both = one.select(*group, "size", "one", F.explode(partners).alias("two"))
-    return both.select(*group, "size", F.least("one", "two").alias("a"), F.greatest("one", "two").alias("b"))
-
-
-def _contenders_from_giants(baskets: _Baskets, min_shared: int, size: int) -> DataFrame:
-    """The pairs that could rank on shared giants alone, as ``(a, b, shared = 0)``.
-
-    Of the partners with which an item shares equally many giants, the rarest are the most similar,
-    and ordinary baskets can only lift them further. So ``size + 1`` of them suffice, the item itself
-    perhaps being one, and they are the same for all items with one mask.
-    """
-    rarest_first = ["support", "item"]
-    masked = baskets.items.where(F.bit_count("mask") >= min_shared)
-    bits = F.filter(F.sequence(F.lit(0), F.lit(baskets.giants - 1)), lambda bit: F.getbit("mask", bit) == 1)
-    masks = masked.select("mask").distinct().withColumn("bit", F.explode(bits))
-    leaders = top_per_group(masked, ["mask"], rarest_first, size + 1).select(
-        *rarest_first, F.col("code").alias("leader"), F.col("mask").alias("leader_mask"), F.explode(bits).alias("bit")
-    )
-    common = F.col("mask").bitwiseAND(F.col("leader_mask"))
-    lowest_common_bit = F.bit_count(common.bitwiseAND(-common) - 1)
-    met = lookup(masks, leaders, "bit").where(F.col("bit") == lowest_common_bit)
-    met = met.withColumn("giants", F.bit_count(common)).where(F.col("giants") >= min_shared)
-    contenders = top_per_group(met, ["mask", "giants"], rarest_first, size + 1).select("mask", "leader")
-
-    pairs = lookup(masked, contenders, "mask").where(F.col("code") != F.col("leader"))
-    return pairs.select(
-        F.least("code", "leader").alias("a"), F.greatest("code", "leader").alias("b"), F.lit(0).alias("shared")
-    )
+    both = one.select(*others, "one", F.explode(F.coalesce(F.get("tiles", 1), later_in_tile)).alias("two"))
+    return both.select(*others, F.least("one", "two").alias("a"), F.greatest("one", "two").alias("b"))
