@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,9 +44,16 @@ def log_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_events(read_input(spark, data_dir, "log_data", "log_delta"))
 
 
-def log_volume_check(spark: SparkSession, data_dir: str, weeks: int = 4, factor: float = 1.5) -> DataFrame:
-    """Each hour's events against the same hour of the weeks before, to find lost and doubled deliveries."""
-    return hourly_volume(read_events(spark, data_dir), weeks=weeks, factor=factor)
+def log_volume_check(
+    spark: SparkSession,
+    data_dir: str,
+    first: dt.date = dt.date(2024, 12, 9),
+    last: dt.date = dt.date(2025, 1, 19),
+    weeks: int = 4,
+    tolerance: float = 3.5,
+) -> DataFrame:
+    """Each hour of a period against the same hour of its other weeks, to find lost and doubled deliveries."""
+    return hourly_volume(read_events(spark, data_dir), first, last, weeks=weeks, tolerance=tolerance)
 
 
 def dimension_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,40 +2,69 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlake.functions.calendar import HOUR_MS, period_number
-from playlake.operators.joins import with_values
-from playlake.sources.scratch import materialize_measured
+from playlake.functions.calendar import HOUR_MS, midnight_ms, period_number
+from playlake.functions.digests import row_digest
 
-MISSING, LOW, USUAL, HIGH = "missing", "low", "usual", "high"
+UNJUDGED, MISSING, LOW, USUAL, HIGH, DOUBLED = "unjudged", "missing", "low", "usual", "high", "doubled"
 WEEK_HOURS = 7 * 24
-# A count is allowed this many of its own standard deviations, so that quiet hours raise no alarm.
-NOISE = 4
+# An hour is doubled if this share of its rows, and at least so many, repeat another.
+REPEATED_SHARE, LEAST_REPEATS = 0.25, 5
+
+# The standard deviation of a normal variable over its median absolute deviation.
+_NORMAL_SCALE = 1.4826
+# That of the distance between the roots of two counts of independent events. No real log is steadier.
+_LEAST_SPREAD = 0.7
+# A count can fall no further than to nothing, so an empty hour gets only this share of the tolerance.
+_EMPTY_SHARE = 0.75
+_EVENT = ("startTs", "sessionId", "itemInSession", "userId", "page")
 
 
-def hourly_volume(events: DataFrame, *, weeks: int = 4, factor: float = 1.5) -> DataFrame:
-    """``(hour_start, events, usual_events, verdict)`` for each hour that has a past to be judged by.
+def hourly_volume(
+    events: DataFrame, first: dt.date, last: dt.date, *, weeks: int = 4, tolerance: float = 3.5
+) -> DataFrame:
+    """``(hour_start, events, repeats, usual_events, deviation, verdict)`` for every hour from ``first`` to ``last``.
 
-    An hour's usual volume is the median of the same hour in those of the ``weeks`` before that have
-    events. It is ``low`` or ``high`` if it is off by more than ``factor`` and by more than chance, and
-    ``missing`` if it is that far off with no event at all. Hours after the latest event are not judged.
+    An hour's usual volume is the median of the same hour in the ``weeks`` before and after it, as far
+    as these lie in the period and have events; with none it is ``unjudged``. Events come in sessions, so
+    the noise is measured rather than assumed: ``deviation`` is the distance from the usual, on a
+    square-root scale, in units of the period's typical distance. Beyond ``tolerance`` an hour is ``low``,
+    ``high`` or, with no event at all, ``missing``. One full of repeated rows is ``doubled`` at any volume.
+    Rows outside the period change nothing.
     """
-    if weeks < 1 or factor <= 1:
-        raise ValueError("weeks must be at least 1 and factor more than 1")
-    hour, count, usual = F.col("hour"), F.col("events"), F.col("usual_events")
-    hours = with_values(events, "startTs").groupBy(period_number("startTs", HOUR_MS).alias("hour")).count()
-    hours, measured = materialize_measured(hours, latest=F.max(hour))
-
-    # Each hour also speaks for the same hour of the next weeks, which brings out those without events.
-    weeks_on = F.col("weeks_on")
-    echoes = hours.withColumn("weeks_on", F.explode(F.sequence(F.lit(0), F.lit(weeks))))
-    compared = echoes.groupBy((hour + weeks_on * WEEK_HOURS).alias("hour")).agg(
-        F.sum(F.when(weeks_on == 0, F.col("count")).otherwise(0)).alias("events"),
-        F.median(F.when(weeks_on > 0, F.col("count"))).alias("usual_events"),
+    if weeks < 1 or tolerance <= 0 or last < first:
+        raise ValueError("weeks must be at least 1, tolerance positive, and last no earlier than first")
+    start, stop = midnight_ms(first) // HOUR_MS, midnight_ms(last) // HOUR_MS + 24
+    hour, count, usual, offset = F.col("hour"), F.col("events"), F.col("usual_events"), F.col("offset")
+
+    timed = events.select(period_number("startTs", HOUR_MS).alias("hour"), row_digest(_EVENT).alias("event"))
+    counted = timed.where(hour.between(start, stop - 1)).groupBy("hour")
+    counted = counted.agg(F.count("*").alias("events"), (F.count("*") - F.count_distinct("event")).alias("repeats"))
+    # Each hour also speaks for the same hour of the weeks around it, and the calendar for those without events.
+    echoes = counted.withColumn("offset", F.explode(F.sequence(F.lit(-weeks), F.lit(weeks))))
+    calendar = events.sparkSession.range(start, stop, numPartitions=1).select("id", F.lit(0), F.lit(0), F.lit(0))
+    compared = echoes.union(calendar).groupBy((hour + offset * WEEK_HOURS).alias("hour")).agg(
+        F.sum(F.when(offset == 0, count)).alias("events"),
+        F.sum(F.when(offset == 0, F.col("repeats"))).alias("repeats"),
+        F.median(F.when(offset != 0, count)).alias("usual_events"),
+    )
+
+    # One task sees all of these rows, which are one per hour.
+    distance = F.sqrt(count) - F.sqrt(usual)
+    spread = F.greatest(_NORMAL_SCALE * F.median(F.abs(distance)).over(Window.partitionBy()), F.lit(_LEAST_SPREAD))
+    deviation = F.col("deviation")
+    verdict = (
+        F.when(F.col("repeats") >= F.greatest(REPEATED_SHARE * count, F.lit(LEAST_REPEATS)), DOUBLED)
+        .when(usual.isNull(), UNJUDGED)
+        .when((count == 0) & (deviation < -_EMPTY_SHARE * tolerance), MISSING)
+        .when(F.abs(deviation) <= tolerance, USUAL)
+        .when(deviation < 0, LOW)
+        .otherwise(HIGH)
     )
-    is_usual = count.between(usual / factor, usual * factor) | (F.abs(count - usual) <= NOISE * F.sqrt(usual))
-    verdict = F.when(is_usual, USUAL).when(count == 0, MISSING).when(count < usual, LOW).otherwise(HIGH)
-    judged = with_values(compared, "usual_events").where(hour <= F.lit(measured["latest"]))
-    return judged.select(F.timestamp_millis(hour * HOUR_MS).alias("hour_start"), count, usual, verdict.alias("verdict"))
+    judged = compared.where(hour.between(start, stop - 1)).withColumn("deviation", distance / spread)
+    hour_start = F.timestamp_millis(hour * HOUR_MS).alias("hour_start")
+    return judged.select(hour_start, count, "repeats", usual, deviation, verdict.alias("verdict"))

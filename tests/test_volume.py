@@ -1,35 +1,54 @@
+import datetime as dt
+
+import pytest
+from pyspark.sql import functions as F
+
 from playlake.functions.calendar import DAY_MS, HOUR_MS
 from playlake.plans import star
 from playlake.quality.volume import hourly_volume
+from playlake.sources.inputs import read_input
 from tests.rows import event, log_of, millis, values
 
-MONDAY = millis("2025-01-06")
+FIRST, LAST = dt.date(2024, 12, 9), dt.date(2025, 1, 19)
+
+
+def verdicts(log, first=FIRST, last=LAST):
+    return dict(values(hourly_volume(star.typed_events(log), first, last), "unix_millis(hour_start)", "verdict"))
+
+
+def during(start, length_ms=HOUR_MS):
+    return F.coalesce(F.col("ts").between(start, start + length_ms - 1), F.lit(False))
+
+
+@pytest.fixture(scope="module")
+def log(spark, large_dir):
+    return read_input(spark, large_dir, "log_data")
 
 
-def events_per_hour(spark, *weeks):
-    """One list of counts per week, for the first hours of its Monday."""
+def test_a_healthy_log_raises_few_alarms_and_rows_outside_the_period_change_nothing(spark, log):
+    healthy = verdicts(log)
+    assert len(healthy) == 42 * 24 and list(healthy.values()).count("usual") > 0.98 * len(healthy)
+    assert verdicts(log.union(log_of(spark, event(0), event(None), *[event("2025-03-03")] * 9))) == healthy
+
+
+def test_lost_doubled_and_inflated_hours_and_a_lost_last_day_are_found(log):
+    lost, doubled, inflated = millis("2024-12-10 14:00"), millis("2025-01-07 03:00"), millis("2025-01-08 19:00")
+    last_day = millis("2025-01-19")
+    others = [log.where(during(inflated)).withColumn("sessionId", F.col("sessionId") + n * 10**15) for n in (1, 2)]
+    damaged = log.where(~during(lost) & ~during(last_day, DAY_MS)).union(log.where(during(doubled)))
+    found = verdicts(damaged.union(others[0]).union(others[1]))
+    assert (found[lost], found[doubled], found[inflated]) == ("missing", "doubled", "high")
+    assert {found[last_day + hour * HOUR_MS] for hour in range(24)} == {"missing"}
+
+
+def test_quiet_hours_and_one_odd_week_raise_no_other_alarm(spark):
+    weeks, monday = [[100, 3], [100, 3], [900, 3], [100, 0]], millis("2024-12-09")
     events = [
-        event(MONDAY + week * 7 * DAY_MS + hour * HOUR_MS, page="Home")
+        event(monday + week * 7 * DAY_MS + hour * HOUR_MS + number)
         for week, counts in enumerate(weeks)
         for hour, count in enumerate(counts)
-        for _ in range(count)
+        for number in range(count)
     ]
-    return star.typed_events(log_of(spark, *events, event(None), event(0)))
-
-
-def test_lost_and_doubled_hours_are_found_but_quiet_ones_raise_no_alarm(spark):
-    usual = [100, 100, 100, 3, 100]
-    report = hourly_volume(events_per_hour(spark, usual, usual, [0, 40, 200, 0, 120]))
-    last_week = report.where(f"unix_millis(hour_start) >= {MONDAY + 14 * DAY_MS}")
-    assert [row[1:] for row in values(last_week, "hour_start", "events", "usual_events", "verdict")] == [
-        (0, 100, "missing"),
-        (40, 100, "low"),
-        (200, 100, "high"),
-        (0, 3, "usual"),
-        (120, 100, "usual"),
-    ]
-
-
-def test_one_odd_week_does_not_become_the_measure_of_the_next(spark):
-    report = hourly_volume(events_per_hour(spark, [100], [100], [900], [100]))
-    assert values(report.where("verdict <> 'usual'"), "events") == [900]
+    found = verdicts(log_of(spark, *events), last=dt.date(2024, 12, 30))
+    judged = [verdict for verdict in found.values() if verdict != "unjudged"]
+    assert judged == ["usual"] * 4 + ["high"] + ["usual"] * 3 and len(found) == 22 * 24
