@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.calendar import utc_date
+from playlake.operators.broadcasts import broadcast_if_small
 from playlake.operators.joins import lookup, with_values
 from playlake.operators.partitioning import union_all
 from playlake.operators.ranking import top_per_group
@@ -36,6 +37,7 @@ LOYALTIES = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
 PRIOR_PLAYS = 10
 
 _PAIR = ["userId", "song_id"]
+FRONT_PAGES = 2_000
 _TRENDING_SHELF = 0
 _LEAST_BUZZ = 1e-9
 
@@ -144,6 +146,17 @@ def count_hits(recommendations: DataFrame, days: DataFrame, cutoff: dt.date) ->
     return recommendations.join(later, _PAIR, "left_semi").count()
 
 
+def open_pages(browsed: DataFrame, paged: DataFrame) -> DataFrame:
+    """Join the ``(shelf, page)`` that listeners look at to the songs on them.
+
+    Everyone opens the front of the trending shelf, so those few pages are broadcast instead of
+    drawing all listeners to a few tasks.
+    """
+    page, is_front = ["shelf", "page"], (F.col("shelf") == _TRENDING_SHELF) & (F.col("page") < FRONT_PAGES)
+    in_place = lookup(browsed.where(is_front), broadcast_if_small(paged.where(is_front)), page)
+    return in_place.unionByName(lookup(browsed.where(~is_front), paged.where(~is_front), page))
+
+
 def _song_shares(history: DataFrame, half_lives: Sequence[int]) -> DataFrame:
     """Each song's ``share`` of its artist's shelf and, as ``trend_<half-life>``, of the trending shelf."""
     buzz = {f"trend_{days}": F.sum(F.pow(0.5, F.col("days_ago") / days) + _LEAST_BUZZ) for days in half_lives}
@@ -180,9 +193,9 @@ def _best_unheard(shelves: DataFrame, visits: DataFrame, history: DataFrame, siz
     """A listener who has heard ``n`` songs of a shelf finds its best ``size`` others among its first ``n + size``."""
     stocked = materialize(shelves.withColumn("order", -F.col("share")))
     ordered = scan_in_order(stocked, Scan(running={"position": F.lit(1)}), keys=["shelf"], order=["order", "song_id"])
-    paged = ordered.withColumn("page", F.floor((F.col("position") - 1) / size))
+    paged = materialize(ordered.withColumn("page", F.floor((F.col("position") - 1) / size)).drop("order"))
     browsed = visits.withColumn("page", F.explode(F.sequence(F.lit(0), F.ceil(F.col("heard") / size))))
-    seen = lookup(browsed, paged, ["shelf", "page"]).where(F.col("position") <= F.col("heard") + size)
+    seen = open_pages(browsed, paged).where(F.col("position") <= F.col("heard") + size)
     scored = seen.groupBy(*_PAIR).agg(F.max(F.col("weight") * F.col("share")).alias("score"))
     unheard = scored.join(history, _PAIR, "left_anti")
     best = top_per_group(unheard, ["userId"], [F.desc("score"), "song_id"], size)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.operators.joins import lookup
-from playlake.sources.scratch import materialize, materialize_counted, materialize_measured
+from playlake.sources.scratch import Workspace
 
 logger = logging.getLogger(__name__)
 
@@ -23,20 +23,22 @@ def bipartite_communities(edges: DataFrame, *, min_gain: float = 1e-3) -> tuple[
     """
     if min_gain <= 0:
         raise ValueError(f"min_gain must be positive, got {min_gain}")
-    edges, edge_count = materialize_counted(edges.select("left", "right"))
-    degrees = {side: edges.groupBy(side).agg(F.count("*").alias(f"{side}_degree")) for side in ("left", "right")}
-    edges = materialize(lookup(lookup(edges, degrees["left"], "left"), degrees["right"], "right"))
-    members = degrees["right"].toDF("node", "degree").withColumn("community", F.xxhash64("node"))
-    modularity = 0.0
-    while edge_count:
-        left_members = materialize(_join_communities(edges, edge_count, members, "right", "left"))
-        moved = _join_communities(edges, edge_count, left_members, "left", "right")
-        members, measured = materialize_measured(moved, modularity=F.sum("surplus") / edge_count)
-        gain, modularity = measured["modularity"] - modularity, measured["modularity"]
-        logger.info("modularity: %.4f", modularity)
-        if gain < min_gain:
-            break
-    return members.select("node", "degree", "community"), modularity
+    with Workspace(edges.sparkSession) as work:
+        plain, size = work.store_measured(edges.select("left", "right"), edges=F.count(F.lit(1)))
+        degrees = {side: plain.groupBy(side).agg(F.count("*").alias(f"{side}_degree")) for side in ("left", "right")}
+        edges = work.store(lookup(lookup(plain, degrees["left"], "left"), degrees["right"], "right"))
+        members = work.store(degrees["right"].toDF("node", "degree").withColumn("community", F.xxhash64("node")))
+        work.release(plain)
+        modularity, gain = 0.0, min_gain
+        while size["edges"] and gain >= min_gain:
+            left_members = work.store(_join_communities(edges, size["edges"], members, "right", "left"))
+            work.release(members)
+            moved = _join_communities(edges, size["edges"], left_members, "left", "right")
+            members, measured = work.store_measured(moved, modularity=F.sum("surplus") / size["edges"])
+            work.release(left_members)
+            gain, modularity = measured["modularity"] - modularity, measured["modularity"]
+            logger.info("modularity: %.4f", modularity)
+        return work.keep(members).select("node", "degree", "community"), modularity
 
 
 def _join_communities(edges: DataFrame, edge_count: int, members: DataFrame, fixed: str, moving: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.operators.joins import along_links, lookup
-from playlake.sources.scratch import materialize, materialize_measured
+from playlake.sources.scratch import Workspace, materialize_measured
 from playlake.sources.tuning import repeating_steps
 
 logger = logging.getLogger(__name__)
@@ -63,9 +63,9 @@ def pagerank(nodes: DataFrame, edges: DataFrame, *, damping: float = 0.85, toler
     if size["node_count"] == 0:
         return coded.select("node", F.lit(0.0).alias("score"))
 
-    walk = _Walk(materialize(_links(coded, edges)), damping, **size)
-    with repeating_steps(nodes.sparkSession):
-        scores = _converge(walk, coded.select(F.col("code").alias("source")), tolerance)
+    with Workspace(nodes.sparkSession) as work, repeating_steps(nodes.sparkSession):
+        walk = _Walk(work.store(_links(coded, edges)), damping, **size)
+        scores = _converge(walk, coded.select(F.col("code").alias("source")), tolerance, work)
     return coded.join(scores.toDF("code", "score"), "code").select("node", "score")
 
 
@@ -81,18 +81,22 @@ def _links(coded: DataFrame, edges: DataFrame) -> DataFrame:
     return shares.union(coded.select("code", "code", F.lit(0.0))).toDF("source", "target", "share")
 
 
-def _converge(walk: _Walk, sources: DataFrame, tolerance: float) -> DataFrame:
+def _converge(walk: _Walk, sources: DataFrame, tolerance: float, work: Workspace) -> DataFrame:
     """Step from equal scores until they are near enough to their limits; returns them scaled to add up to 1."""
     score, before = F.col("score"), F.col("before")
     scores = sources.withColumn("score", F.lit(1 / walk.node_count))
     jump = (1 - walk.damping) / walk.node_count
+    stored: list[DataFrame] = []
     for check in count(1):
         start = scores
         for _ in range(STEPS_BETWEEN_CHECKS):
             scores = walk.step(scores, jump)
-        scores, measured = materialize_measured(
+        scores, measured = work.store_measured(
             scores, total=F.sum(score), lost=F.sum(before - score), movement=F.max(F.abs(score / before - 1))
         )
+        # Extrapolating reads the last two.
+        work.release(*stored[:-1])
+        stored = [*stored[-1:], scores]
         error = walk.error_bound(measured["movement"])
         logger.info("scores are within a share of %g of their limits", error)
         # A third of the tolerance leaves room for the error of the total.

@@ -188,7 +188,9 @@ class TestEmbeddings:
     def test_vectors_tell_the_next_song_of_unseen_sessions_from_a_random_one(self, spark, large_dir):
         plays = read_plays(spark, large_dir).where(F.col("sessionId") % 5 != 0)
         found = song_vectors(plays, read_songs(spark, large_dir)).toPandas()
-        assert found.song_id.is_unique and np.allclose(np.linalg.norm(np.stack(found.vector), axis=1), 1, atol=1e-5)
+        assert found.song_id.is_unique and (found.vector.isna() == (found.basis == "none")).all()
+        found = found.dropna()
+        assert np.allclose(np.linalg.norm(np.stack(found.vector), axis=1), 1, atol=1e-5)
 
         vectors = dict(zip(found.title, found.vector))
         steps = selected(
@@ -212,3 +214,13 @@ class TestEmbeddings:
         ]
         vectors = song_vectors(plays_of(spark, *plays), catalog_of(spark, *map(song, sum(kinds, []))), dimensions=2)
         assert values(nearest_songs(vectors, "SO-rock0", 5), "title") == kinds[0][1:]
+
+    def test_a_song_played_alone_takes_its_artists_direction_or_has_no_vector(self, spark):
+        together = [event(song=title, itemInSession=item) for item, title in enumerate("ABCAB")]
+        alone = [event(song="Lone", sessionId=2), event(song="Stray", sessionId=None)]
+        artists = {"A": "X", "B": "Y", "C": "Y", "Lone": "X", "Stray": "Z", "Unplayed": "X"}
+        songs = catalog_of(spark, *(song(title, artist_id=artist) for title, artist in artists.items()))
+        vectors = song_vectors(plays_of(spark, *together, *alone), songs, dimensions=2)
+        found = {row.title: row for row in vectors.collect()}
+        assert [found[title].basis for title in sorted(found)] == ["sessions"] * 3 + ["artist", "none"]
+        assert found["Lone"].vector == pytest.approx(found["A"].vector, abs=1e-6) and found["Stray"].vector is None
