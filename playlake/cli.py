@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from playlake.commands import COMMANDS, UsageError
-from playlake.errors import VerificationError
+from playlake.errors import UnfinishedChangeError, VerificationError
 from playlake.session import build_session
 
 ROWS_SHOWN = 50
@@ -26,9 +26,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("playlake").setLevel(logging.INFO)
     try:
         result = _call(values["command"], values)
-    except (VerificationError, UsageError) as error:
+    except (VerificationError, UnfinishedChangeError, UsageError) as error:
         print(f"playlake: {error}", file=sys.stderr)
-        return 1 if isinstance(error, VerificationError) else 2
+        return 2 if isinstance(error, UsageError) else 1
 
     if isinstance(result, DataFrame) and values["output"]:
         result.write.parquet(values["output"])

@@ -1,5 +1,9 @@
-"""Errors that jobs raise about their own output."""
+"""Errors that jobs raise about stored tables."""
 
 
 class VerificationError(RuntimeError):
     """What was stored or derived does not add up to what it was made from."""
+
+
+class UnfinishedChangeError(RuntimeError):
+    """A table can't be read, because a change to it is only partly published."""

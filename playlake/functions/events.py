@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Values of the log's ``page`` field.
@@ -11,6 +11,7 @@ ADVERT = "Advert"
 VIEW_UPGRADE = "Upgrade"
 SUBMIT_UPGRADE = "Submit Upgrade"
 CLOSE_ACCOUNT = "Close Account"
+REACTIONS = ("Like", "Dislike", "Add to Playlist")
 
 # Values of the log's ``level`` field.
 FREE = "free"
@@ -38,6 +39,11 @@ def user_id(text: Column) -> Column:
     return F.when(looks_usual | text.rlike(_PADDED_INTEGER), text.try_cast("int"))
 
 
+def user_of(rows: DataFrame) -> Column:
+    """The integer user of ``rows``, also where they keep ``userId`` as the app sent it."""
+    return user_id(F.col("userId")) if dict(rows.dtypes)["userId"] == "string" else F.col("userId")
+
+
 def is_finite(number: Column) -> Column:
     """False for NaN and the infinities, null for null."""
     return F.abs(number) < float("inf")

@@ -8,20 +8,18 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from playlake.errors import VerificationError
-from playlake.functions.events import CLOSE_ACCOUNT, user_id
+from playlake.functions.events import CLOSE_ACCOUNT, user_of
 from playlake.maintenance.incremental import append_new
 from playlake.operators.broadcasts import broadcast_if_small
 from playlake.operators.joins import lookup, with_values
 from playlake.operators.partitioning import union_all
-from playlake.schemas import INT, LONG, STRING, Table, schema_of
+from playlake.schemas import ERASED_USERS, LONG, STRING, Table, schema_of
 from playlake.session import concurrently, small_frame
 from playlake.sources.changes import changing
 from playlake.sources.lake import Lake
 from playlake.sources.parquet import folder_of
 from playlake.sources.scratch import materialize
 
-ERASED_USERS = Table("erased_users", schema_of(userId=INT))
-
 
 def closed_accounts(events: DataFrame) -> DataFrame:
     """The ``userId`` of everyone who has closed their account, at whatever time."""
@@ -29,7 +27,7 @@ def closed_accounts(events: DataFrame) -> DataFrame:
 
 
 def remember_erased(lake: Lake, users: DataFrame) -> DataFrame:
-    """Add ``users`` to the lake's list of erased ids, and return the whole list."""
+    """Add ``users`` to the lake's list of ids that no job may store again, and return the whole list."""
     append_new(lake, {ERASED_USERS: users})
     return lake.read_or_empty(ERASED_USERS)
 
@@ -77,6 +75,4 @@ def _census(lake: Lake, table: Table, erased: DataFrame) -> dict[tuple, Row]:
 
 
 def _with_user(rows: DataFrame) -> DataFrame:
-    """Add the integer ``user``, also where a table keeps ``userId`` as the app sent it."""
-    sent_as_text = rows.schema["userId"].dataType == STRING
-    return rows.withColumn("user", user_id(F.col("userId")) if sent_as_text else F.col("userId"))
+    return rows.withColumn("user", user_of(rows))

@@ -162,3 +162,7 @@ PENDING_PLAYS = Table(
     ),
     BY_DATE,
 )
+
+# What has been deleted for good, so that no later job brings it back from the staging area.
+ERASED_USERS = Table("erased_users", schema_of(userId=INT))
+RETENTION_CUTOFFS = Table("retention_cutoffs", schema_of(cutoff=DATE))

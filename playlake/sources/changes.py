@@ -34,12 +34,13 @@ class Change:
     def rewrite(self, table: Table, rows: DataFrame, folders: Collection[str], *, resize: bool = True) -> int:
         """Put ``rows`` in place of all that the partition ``folders`` hold. Returns their number.
 
-        Rows that belong in other folders are appended there. ``resize=False`` keeps the caller's
-        own division of the rows into files.
+        Rows that belong in other folders are appended there, and those of erased users are left out.
+        ``resize=False`` is for moving stored rows: all are written, in the caller's own division into files.
         """
         layout = self.lake.layout(table)
         outdated = self.lake.stored_among(table, folders)
-        written = write_table(table.conform(rows), f"{self._stage}/{table.name}", layout, resize=resize)
+        admitted = self.lake.without_erased(table.conform(rows)) if resize else table.conform(rows)
+        written = write_table(admitted, f"{self._stage}/{table.name}", layout, resize=resize)
         if written or outdated:
             self.outdated[dataclasses.replace(table, partition_by=layout)] = outdated
         return written
@@ -67,14 +68,9 @@ def changing(lake: Lake, *tables: Table, name: str | None = None) -> Iterator[Ch
     the block. If the block raises, they stay as they were. ``name`` lets a caller ask the journal
     later whether this change was applied.
     """
-    lake.journal.recover(tables)
-    stage = lake.journal.new_stage()
-    change = Change(lake, stage)
-    try:
+    with lake.journal.staging(tables) as stage:
+        change = Change(lake, stage)
         yield change
-    except Exception:
-        lake.files.discard(stage)
-        raise
     if change.outdated:
         lake.journal.commit(stage, name or uuid.uuid4().hex, change.outdated)
     else:

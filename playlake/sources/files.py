@@ -71,8 +71,8 @@ class FileSystem:
             stream.close()
         self._rename(draft, path)
 
-    def move_data_files(self, source: str, target: str, *, leaving: str | None = None) -> None:
-        """Move the Parquet files of the folder ``source`` into ``target``, except the one named ``leaving``.
+    def move_data_files(self, source: str, target: str, pattern: str = "*.parquet", leaving: str | None = None) -> None:
+        """Move what matches ``pattern`` in the folder ``source`` into ``target``, except the file named ``leaving``.
 
         Nothing is replaced, and a call that was interrupted can be repeated.
         """
@@ -80,7 +80,7 @@ class FileSystem:
             self.ensure_folder(target.rstrip("/").rpartition("/")[0])
             self._rename(source, target)
             return
-        for name in self.glob(source, "*.parquet"):
+        for name in self.glob(source, pattern):
             if name != leaving and not self.exists(f"{target}/{name}"):
                 self._rename(f"{source}/{name}", f"{target}/{name}")
 
@@ -106,8 +106,11 @@ class FileSystem:
         """``discard`` the folder when the application ends."""
         self._fs.deleteOnExit(self._own_path(folder))
 
+    def owns(self, folder: str) -> bool:
+        return folder in self._own_folders
+
     def _own_path(self, folder: str) -> Any:
-        if folder not in self._own_folders:
+        if not self.owns(folder):
             raise ValueError(f"{folder} was not created by this run")
         return self._path(folder)
 

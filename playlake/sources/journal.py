@@ -9,16 +9,18 @@ the next writer of those tables simply finishes what a stopped run had recorded:
     _changes/staged/change-<id>/<table>.overwritten  the table's outdated rows are gone
     _changes/applied/<name>                          the change has happened
 
-Spark overwrites each outdated partition with a copy of one of its staged files. All other files are
-moved, so a large rewrite writes its rows once. A run removes its own staged folder. One that a
-stopped run left behind is never removed, only marked as applied.
+Spark overwrites each outdated partition with a copy of one of its staged files, and a table that is
+replaced whole with no rows. All other files are moved, so a large rewrite writes its rows once. A run
+removes only its own staged folders. One that an earlier run left is marked as applied, and listed by
+``leftovers`` for an operator to delete.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
@@ -49,8 +51,16 @@ class Journal:
     def is_applied(self, name: str) -> bool:
         return self._files.exists(f"{self._applied}/{name}")
 
-    def new_stage(self) -> str:
-        return self._files.new_folder(self._staged, "change")
+    @contextmanager
+    def staging(self, tables: Sequence[Table]) -> Iterator[str]:
+        """A fresh folder for a change to ``tables``, after finishing earlier ones. It goes if the block raises."""
+        self.recover(tables)
+        stage = self._files.new_folder(self._staged, "change")
+        try:
+            yield stage
+        except Exception:
+            self._files.discard(stage)
+            raise
 
     def commit(self, stage: str, name: str, outdated: Mapping[Table, Sequence[str]]) -> None:
         """Record and apply what is in ``stage``. ``outdated`` gives the folders that each table's files replace."""
@@ -63,10 +73,12 @@ class Journal:
             }
             for table, folders in outdated.items()
         ]
-        manifest = {"name": name, "tables": entries}
-        self._files.create_json(f"{stage}/{_MANIFEST}", manifest)
-        self._apply(stage, manifest)
-        self._files.discard(stage)
+        self._publish(stage, {"name": name, "tables": entries})
+
+    def commit_whole(self, stage: str, tables: Sequence[Table]) -> None:
+        """Record and apply that the ``tables`` in ``stage`` replace the stored ones, whatever their layout."""
+        entries = [{"name": table.name, "whole": True} for table in tables]
+        self._publish(stage, {"name": stage.rpartition("/")[2], "tables": entries})
 
     def recover(self, tables: Sequence[Table]) -> None:
         """Finish any recorded change to one of ``tables`` that a stopped run did not."""
@@ -74,12 +86,24 @@ class Journal:
         for stage, manifest in self._unfinished().items():
             if any(entry["name"] in names for entry in manifest["tables"]):
                 self._apply(stage, manifest)
-                logger.warning("finished the interrupted change in %s; that folder is no longer needed", stage)
+                logger.warning("finished the interrupted change in %s", stage)
+                if self._files.owns(stage):
+                    self._files.discard(stage)
 
     def unfinished_tables(self) -> set[str]:
         """The tables that a reader may find half changed: one is being applied to them, or was stopped."""
         return {entry["name"] for manifest in self._unfinished().values() for entry in manifest["tables"]}
 
+    def leftovers(self) -> list[str]:
+        """The staged folders that no recorded change needs. While no job is writing, they can be deleted."""
+        stages = {f"{self._staged}/{name}" for name in self._files.glob(self._staged, "*")}
+        return sorted(stages - set(self._unfinished()))
+
+    def _publish(self, stage: str, manifest: dict) -> None:
+        self._files.create_json(f"{stage}/{_MANIFEST}", manifest)
+        self._apply(stage, manifest)
+        self._files.discard(stage)
+
     def _unfinished(self) -> dict[str, dict]:
         recorded = self._files.glob(self._staged, f"*/{_MANIFEST}")
         stages = [f"{self._staged}/{path.partition('/')[0]}" for path in recorded]
@@ -92,18 +116,31 @@ class Journal:
 
     def _apply(self, stage: str, manifest: dict) -> None:
         def apply_entry(entry: dict) -> None:
+            source, target = f"{stage}/{entry['name']}", f"{self._lake_root}/{entry['name']}"
+            if entry.get("whole"):
+                self._once(source, lambda: self._empty_table(target))
+                self._files.move_data_files(source, target, pattern="{*=*,*.parquet}")
+                return
             table = Table(entry["name"], T.StructType.fromJson(entry["schema"]), tuple(entry["layout"]))
-            source, target = f"{stage}/{table.name}", f"{self._lake_root}/{table.name}"
-            # Overwriting again after the first move would lose the files that were moved.
-            overwritten = f"{source}.overwritten"
-            if entry["copies"] and not self._files.exists(overwritten):
-                self._overwrite_folders(table, source, target, entry["copies"])
-                self._files.create_json(overwritten, sorted(entry["copies"]))
+            if entry["copies"]:
+                self._once(source, lambda: self._overwrite_folders(table, source, target, entry["copies"]))
             self._move_files(table, source, target, entry["copies"])
 
         concurrently(self._spark, apply_entry, manifest["tables"])
         self._files.create_json(f"{self._applied}/{manifest['name']}", [entry["name"] for entry in manifest["tables"]])
 
+    def _once(self, source: str, overwrite: Callable[[], None]) -> None:
+        """Overwriting again after the first move would lose the files that were moved."""
+        if not self._files.exists(f"{source}.overwritten"):
+            overwrite()
+            self._files.create_json(f"{source}.overwritten", True)
+
+    def _empty_table(self, target: str) -> None:
+        if self._files.exists(target):
+            # A partitioned write of no rows leaves no data file.
+            writer = small_frame(self._spark, [], "value int, part int").write.partitionBy("part")
+            writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(target)
+
     def _overwrite_folders(self, table: Table, source: str, target: str, copies: Mapping[str, str | None]) -> None:
         """Overwrite each folder with a copy of the staged file that ``copies`` names, or else with no rows."""
         layout = table.partition_by

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 import logging
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlake.errors import VerificationError
+from playlake.errors import UnfinishedChangeError, VerificationError
 from playlake.functions.calendar import partition_date
+from playlake.functions.events import user_of
+from playlake.operators.broadcasts import broadcast_if_small
+from playlake.operators.joins import lookup
 from playlake.operators.partitioning import union_all
-from playlake.schemas import Table
+from playlake.schemas import ERASED_USERS, Table
 from playlake.session import concurrently
 from playlake.sources.files import FileSystem
 from playlake.sources.journal import Journal
@@ -23,7 +26,7 @@ from playlake.sources.scratch import scratch_folder
 logger = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class WriteReport:
     """The outcome of replacing one table. ``rows_read_back`` is None if verification is off."""
 
@@ -84,7 +87,11 @@ class Lake:
         return self.stored_among(table, [folder for (folder,) in folders])
 
     def read(self, table: Table) -> DataFrame:
-        """The stored table with its declared types and column order, even if it holds no rows."""
+        """The stored table with its declared types and column order, even if it holds no rows.
+
+        Like every read, this raises ``UnfinishedChangeError`` rather than return a half-changed table.
+        """
+        self._require_whole(table)
         return read_table(self.spark, table, self.path(table))
 
     def read_or_empty(self, table: Table) -> DataFrame:
@@ -93,12 +100,13 @@ class Lake:
 
     def read_folders(self, table: Table, folders: Collection[str]) -> DataFrame:
         """The rows stored in some partition folders, which need not exist. No others are listed or opened."""
+        self._require_whole(table)
         return read_table(self.spark, table, self.path(table), self.stored_among(table, folders))
 
     def read_dates(self, table: Table, first: dt.date, last: dt.date) -> DataFrame:
         """The rows of a dated table from ``first`` to ``last``, both included, from those partitions alone."""
         return self.read_folders(table, self.folders_between(table, first, last)).where(
-            partition_date().between(first, last)
+            partition_date().between(first.isoformat(), last.isoformat())
         )
 
     def folders_between(self, table: Table, first: dt.date, last: dt.date) -> list[str]:
@@ -106,14 +114,29 @@ class Lake:
         dated = (folder for folder in self.folders(table) if NULL_PARTITION not in folder)
         return [folder for folder in dated if not folder or first <= _date_of(folder) <= last]
 
+    def without_erased(self, rows: DataFrame) -> DataFrame:
+        """``rows`` without those whose ``userId`` is on this lake's list of erased users. Every write applies this."""
+        if "userId" not in rows.columns or not self.exists(ERASED_USERS):
+            return rows
+        erased = broadcast_if_small(self.read(ERASED_USERS).toDF("_user"))
+        return lookup(rows.withColumn("_user", user_of(rows)), erased, "_user", "left_anti").drop("_user")
+
     def replace(self, contents: Mapping[Table, DataFrame]) -> list[WriteReport]:
-        """Replace whole tables, side by side, leaving none of their earlier rows or partitions.
+        """Replace whole tables as one change, leaving none of their earlier rows or partitions.
 
-        Rows are counted while they are written, not computed twice. Each table is then counted
-        from its files, and a difference raises ``VerificationError``.
+        The new tables are written side by side next to the old ones, counted meanwhile, and then
+        counted again from their files. If that differs, which raises ``VerificationError``, or if
+        any write fails, the old tables stay.
         """
-        self.journal.recover(list(contents))
-        return concurrently(self.spark, lambda table: self._replace(table, contents[table]), contents)
+        with self.journal.staging(list(contents)) as stage:
+            reports = concurrently(self.spark, lambda table: self._write(stage, table, contents[table]), contents)
+            if self.verify:
+                staged = {table.name: read_table(self.spark, table, f"{stage}/{table.name}") for table in contents}
+                read_back = _row_counts(staged)
+                reports = [_verified(report, read_back[report.table_name]) for report in reports]
+        self.journal.commit_whole(stage, list(contents))
+        logger.info("replaced in %s: %s", self.root, reports)
+        return reports
 
     def store(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace one table and return it as stored."""
@@ -122,18 +145,27 @@ class Lake:
 
     def row_counts(self, tables: Sequence[Table]) -> dict[str, int]:
         """The stored size of each table by name, from Parquet footers and in one action."""
-        counts = (self.read(table).agg(F.lit(table.name).alias("name"), F.count("*")) for table in tables)
-        return dict(union_all(counts).collect())
-
-    def _replace(self, table: Table, rows: DataFrame) -> WriteReport:
-        layout = table.partition_by if self.partitioned else ()
-        written = write_table(table.conform(rows), self.path(table), layout)
-        read_back = self.read(table).count() if self.verify else None
-        report = WriteReport(table.name, written, read_back, len(self.folders(table)) if layout else 0)
-        logger.info("replaced %s: %s", self.path(table), report)
-        if self.verify and read_back != written:
-            raise VerificationError(f"{table.name}: wrote {written} rows but read back {read_back}")
-        return report
+        return _row_counts({table.name: self.read(table) for table in tables})
+
+    def _write(self, stage: str, table: Table, rows: DataFrame) -> WriteReport:
+        path, layout = f"{stage}/{table.name}", table.partition_by if self.partitioned else ()
+        written = write_table(self.without_erased(table.conform(rows)), path, layout)
+        return WriteReport(table.name, written, None, len(self.files.partition_folders(path, layout)) if layout else 0)
+
+    def _require_whole(self, table: Table) -> None:
+        if table.name in self.journal.unfinished_tables():
+            raise UnfinishedChangeError(f"{self.path(table)} is being changed; if its writer has stopped, run recover")
+
+
+def _row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    counts = (rows.agg(F.lit(name).alias("name"), F.count("*")) for name, rows in tables.items())
+    return dict(union_all(counts).collect())
+
+
+def _verified(report: WriteReport, read_back: int) -> WriteReport:
+    if read_back != report.rows_written:
+        raise VerificationError(f"{report.table_name}: wrote {report.rows_written} rows but read back {read_back}")
+    return dataclasses.replace(report, rows_read_back=read_back)
 
 
 def _date_of(folder: str) -> dt.date:

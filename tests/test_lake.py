@@ -3,14 +3,18 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from playlake.errors import VerificationError
+from playlake.errors import UnfinishedChangeError, VerificationError
 from playlake.plans import star
 from playlake.schemas import DIM_SONG, DIM_TIME
+from playlake.sources import lake as lake_module
 from playlake.sources.lake import Lake, WriteReport
+from playlake.sources.parquet import read_table
 from playlake.sources.scratch import scratch_folder, scratch_table, shared_root
 from tests.comparison import assert_same_rows
 from tests.rows import catalog_of, data_files, event, plays_of, settings, song, values
+from tests.stops import stopped
 
 
 def times(spark, *instants):
@@ -41,10 +45,30 @@ def test_an_empty_result_replaces_the_table_too(spark, tmp_path, partitioned):
     assert lake.read(DIM_TIME).collect() == []
 
 
-def test_a_different_count_on_reading_back_is_an_error(spark, lake, monkeypatch):
-    monkeypatch.setattr(lake, "read", lambda table: Lake.read(lake, table).limit(1))
+def test_a_failed_write_or_a_different_count_on_reading_back_leaves_the_old_tables(spark, lake, monkeypatch):
+    songs = star.song_dimension(catalog_of(spark, song()))
+    lake.replace({DIM_SONG: songs, DIM_TIME: times(spark, "2025-01-01")})
+    files, failure = data_files(lake.root), F.raise_error("made-up failure").cast("int")
+    with pytest.raises(Exception, match="made-up failure"):
+        lake.replace({DIM_SONG: songs, DIM_TIME: times(spark, 1).withColumn("hour", failure)})
+    monkeypatch.setattr(lake_module, "read_table", lambda *arguments: read_table(*arguments).limit(1))
     with pytest.raises(VerificationError, match="wrote 2 rows but read back 1"):
         lake.replace({DIM_TIME: times(spark, 1, 2)})
+    assert data_files(lake.root) == files and not lake.journal.unfinished_tables()
+
+
+@pytest.mark.parametrize("existing", [True, False])
+@pytest.mark.parametrize("moment", ["before_applying", "before_marking_overwritten", "before_marking_applied"])
+def test_a_replacement_that_stops_is_refused_to_readers_until_it_is_finished(spark, lake, moment, existing):
+    if existing:
+        lake.replace({DIM_TIME: times(spark, "2025-01-01")})
+    with stopped(moment):
+        lake.replace({DIM_TIME: times(spark, "2025-01-02")})
+    with pytest.raises(UnfinishedChangeError):
+        lake.read(DIM_TIME)
+    later_run = Lake(spark, lake.root)
+    later_run.journal.recover([DIM_TIME])
+    assert values(later_run.read(DIM_TIME), "day") == [2] and len(later_run.journal.leftovers()) == 1
 
 
 def test_reading_back_can_be_switched_off(spark, tmp_path):

@@ -1,10 +1,11 @@
 import math
 from collections import Counter
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
 
-from playlake.errors import VerificationError
+from playlake.errors import UnfinishedChangeError, VerificationError
 from playlake.expected import expected_sql
 from playlake.maintenance import compaction, queries
 from playlake.maintenance.erasure import closed_accounts, erase_users
@@ -160,8 +161,11 @@ class TestCompaction:
     def test_a_stop_loses_and_doubles_nothing(self, lake, moment):
         with stopped(moment):
             compaction.compact(lake, FACT)
+        with suppress(UnfinishedChangeError):
+            assert stored_plays(lake) == self.ROWS
         compaction.compact(lake, FACT)
         assert stored_plays(lake) == self.ROWS and files_per_folder(lake) == [1, 1, 1]
+        assert len(lake.journal.leftovers()) == (moment == "before_recording")
 
 
 class TestErasure:
