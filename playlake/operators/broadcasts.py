@@ -31,6 +31,11 @@ def lookup_in_place(rows: DataFrame, table: DataFrame, key: str, how: str = "inn
     """
     if (whole := for_broadcast(table)) is not None:
         return lookup(rows, whole, key, how)
+    return lookup_popular_in_place(rows, table, key, how)
+
+
+def lookup_popular_in_place(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """``lookup_in_place`` for a table that is known to be too large. ``rows`` is read three times."""
     is_popular = _has_popular_key(rows, key)
     if (popular := for_broadcast(table.where(is_popular))) is None:
         return lookup(rows, table, key, how)

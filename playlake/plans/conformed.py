@@ -10,10 +10,11 @@ from playlake.functions import calendar
 from playlake.functions.events import is_finite
 from playlake.functions.geo import is_position
 from playlake.functions.text import fold
-from playlake.operators.broadcasts import broadcast_if_small
+from playlake.operators.broadcasts import broadcast_if_small, lookup_in_place
 from playlake.operators.joins import lookup, with_values
 from playlake.operators.partitioning import union_all
 from playlake.operators.sequences import Scan, scan_in_order
+from playlake.plans.star import fact_size
 from playlake.schemas import BOOLEAN, INT, LONG, STRING, TIMESTAMP, Table, schema_of
 from playlake.session import concurrently, side_by_side
 from playlake.sources.changes import changing
@@ -156,30 +157,35 @@ def _best_candidates(tracks: DataFrame, songs: DataFrame) -> DataFrame:
     )
 
 
-def wide_fact(fact: DataFrame, dim_song: DataFrame, dim_artist: DataFrame, dim_user: DataFrame) -> DataFrame:
+def wide_fact(plays: DataFrame, songs: DataFrame) -> DataFrame:
     """Each fact row once, with the attributes of all four dimensions.
 
-    Where an id has several dimension rows, each attribute is its greatest value. The time
-    attributes follow from ``startTs``, which saves joining the largest dimension.
+    Where an id has several dimension rows, each attribute is its greatest value. Song and artist
+    attributes are attached to the catalog, and those of time follow from ``startTs``, so the plays
+    are joined only by title and by user.
     """
-    songs = dim_song.groupBy("song_id").agg(F.max("title").alias("title"), F.max("year").alias("release_year"))
-    artists = dim_artist.groupBy("artist_id").agg(F.max("artist_name").alias("artist_name"))
-    users = dim_user.groupBy("userId").agg(F.max("gender").alias("gender"))
-    wide = fact.select("startTs", "userId", "level", "song_id", "artist_id")
-    for attributes in concurrently(fact.sparkSession, materialize, (users, artists, songs)):
-        wide = lookup(wide, broadcast_if_small(attributes), attributes.columns[0], "left")
+    by_song = songs.groupBy("song_id").agg(F.max("title").alias("title"), F.max("year").alias("release_year"))
+    by_artist = songs.groupBy("artist_id").agg(F.max("artist_name").alias("artist_name"))
+    records = songs.select(F.col("title").alias("song"), "song_id", "artist_id")
+    catalog = lookup(lookup(records, by_song, "song_id", "left"), by_artist, "artist_id", "left")
+    users = plays.select("userId", "gender").distinct().groupBy("userId").agg(F.max("gender").alias("gender"))
+    catalog, users = concurrently(plays.sparkSession, materialize, (catalog, users))
+
+    matched = lookup_in_place(plays.select("startTs", "userId", "level", "song"), catalog, "song")
     time = {"hour": calendar.utc_hour("startTs"), "isWeekend": calendar.is_weekend(calendar.utc_date("startTs"))}
-    return wide.withColumns(time).select(*FACT_SONGPLAYS_WIDE.columns)
+    wide = lookup(matched, broadcast_if_small(users), "userId", "left").withColumns(time)
+    return wide.select(*FACT_SONGPLAYS_WIDE.columns)
 
 
-def store_wide_fact(
-    lake: Lake, fact: DataFrame, dim_song: DataFrame, dim_artist: DataFrame, dim_user: DataFrame
-) -> DataFrame:
+def store_wide_fact(lake: Lake, plays: DataFrame, songs: DataFrame) -> DataFrame:
     """Replace the table ``fact_songplays_wide``, but only by one with as many rows as the fact."""
-    table = FACT_SONGPLAYS_WIDE
+    table, plays = FACT_SONGPLAYS_WIDE, lake.without_erased(plays)
     with changing(lake, table) as change:
-        wide, folders = wide_fact(fact, dim_song, dim_artist, dim_user), lake.folders(table)
-        wide_rows, fact_rows = side_by_side(lake.spark, lambda: change.rewrite(table, wide, folders), fact.count)
+        wide_rows, fact_rows = side_by_side(
+            lake.spark,
+            lambda: change.rewrite(table, wide_fact(plays, songs), lake.folders(table)),
+            lambda: fact_size(plays, songs),
+        )
         if wide_rows != fact_rows:
             raise VerificationError(f"the fact has {fact_rows} rows but its wide form {wide_rows}")
     return lake.read_or_empty(table)

@@ -89,6 +89,17 @@ def songplay_fact(plays: DataFrame, songs: DataFrame) -> DataFrame:
     return with_time_keys(match_titles(plays, songs)).select(*FACT_SONGPLAYS.columns)
 
 
+def titled_fact(plays: DataFrame, songs: DataFrame) -> DataFrame:
+    """``songplay_fact`` with the ``song`` that was played, which tells the rows of one play from another's."""
+    return with_time_keys(match_titles(plays, songs)).select(*FACT_SONGPLAYS.columns, "song")
+
+
+def fact_size(plays: DataFrame, songs: DataFrame) -> int:
+    """The number of rows of ``songplay_fact``, from the plays and records of each title."""
+    titles = lookup(plays.groupBy("song").count(), title_records(songs), "song")
+    return titles.agg(F.sum(F.col("count") * F.col("records"))).first()[0] or 0
+
+
 def catalog_tables(songs: DataFrame) -> dict[Table, DataFrame]:
     """The two tables that follow from the raw catalog alone."""
     return {DIM_SONG: song_dimension(songs), DIM_ARTIST: artist_dimension(songs)}
@@ -99,7 +110,7 @@ def event_tables(plays: DataFrame, songs: DataFrame, time_table: Table = DIM_TIM
     return {
         DIM_USER: user_dimension(plays),
         time_table: time_dimension(plays, legacy_weekend=time_table is DIM_TIME_LEGACY),
-        FACT_SONGPLAYS: songplay_fact(plays, songs),
+        FACT_SONGPLAYS: titled_fact(plays, songs),
     }
 
 

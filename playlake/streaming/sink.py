@@ -8,6 +8,7 @@ which a batch opens only the dates that it touches.
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from playlake.schemas import Table
 from playlake.sources.changes import Change, changing
 from playlake.sources.lake import Lake
-from playlake.sources.tuning import listing_folders, reading_staged_files
+from playlake.sources.tuning import keeping_large_state, listing_folders, reading_staged_files
 
 
 @dataclass(frozen=True)
@@ -24,6 +25,7 @@ class StreamJob:
     """A stream, the ``tables`` that it keeps, the first being its result, and how a batch changes them.
 
     ``parameters`` are those that the tables' contents depend on. A job refuses to go on with others.
+    ``large_state`` keeps its state on disk, and ``read`` gives its result if the first table alone doesn't.
     """
 
     stream: DataFrame
@@ -31,6 +33,8 @@ class StreamJob:
     merge: Callable[[Change, DataFrame], object]
     output_mode: str = "append"
     parameters: dict[str, int] = field(default_factory=dict)
+    large_state: bool = False
+    read: Callable[[Lake], DataFrame] | None = None
 
     def start(self, lake: Lake, *, every: str | None = None) -> StreamingQuery:
         """Start where the job last stopped on this lake.
@@ -53,7 +57,8 @@ class StreamJob:
 
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(apply_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", checkpoint).start()
+        with keeping_large_state(lake.spark) if self.large_state else nullcontext():
+            return writer.option("checkpointLocation", checkpoint).start()
 
     def run(self, lake: Lake, *, every: str | None = None) -> None:
         """``start`` with the settings for many small files, and wait until the job ends."""
@@ -63,7 +68,7 @@ class StreamJob:
     def catch_up(self, lake: Lake) -> DataFrame:
         """Work off what has arrived and return the resulting table."""
         self.run(lake)
-        return lake.read_or_empty(self.tables[0])
+        return self.read(lake) if self.read else lake.read_or_empty(self.tables[0])
 
     def _pin_parameters(self, lake: Lake, path: str) -> None:
         pinned = lake.files.read_json(path)

@@ -15,6 +15,11 @@ _BATCH_SIZE = {"maxBytesPerTrigger": str(256 * 1024**3)}
 _ANY_AGE = {"maxFileAge": "36500d"}
 
 
+def archiving(folder: str) -> dict[str, str]:
+    """Source options that move each file to ``folder`` once it is applied, so that listings stay short."""
+    return {"cleanSource": "archive", "sourceArchiveDir": folder}
+
+
 def parquet_log_stream(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """The raw log rows of a Parquet file or folder. ``options`` go to Spark's file source."""
     # Spark watches folders only. A glob with one alternative lets it take a single file too.

@@ -3,27 +3,41 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playlake.maintenance.incremental import not_yet_stored
+from playlake.operators.broadcasts import for_broadcast, lookup_popular_in_place
+from playlake.operators.joins import lookup
 from playlake.plans import star
 from playlake.schemas import DIM_TIME, DIM_TIME_LEGACY, FACT_SONGPLAYS, PENDING_PLAYS, Table
 from playlake.sources.changes import Change
-from playlake.sources.scratch import scratch_table
+from playlake.sources.scratch import Workspace, scratch_table
 from playlake.streaming.sink import StreamJob
 
 
 def grow_fact(log: DataFrame, songs: DataFrame) -> StreamJob:
     """Append the fact rows of each batch, matched against the static raw catalog ``songs``.
 
-    A lake that keeps pending plays also gets the unmatched ones, for a later backfill.
+    A lake that keeps pending plays also gets the unmatched ones, for a later backfill. The catalog is
+    measured once, and each batch is read once and joined once.
     """
     plays = star.plays_of(log).select("startTs", "userId", "level", "song", "sessionId", "location", "userAgent")
+    catalog = songs.select(F.col("title").alias("song"), "song_id", "artist_id", F.lit(True).alias("listed"))
+    small_catalog = for_broadcast(catalog)
 
-    # Joined batch by batch, since a streaming join could neither measure the catalog nor split hit titles.
+    # Joined batch by batch, since a streaming join couldn't split hit titles.
     def merge(change: Change, batch: DataFrame) -> None:
-        change.append(FACT_SONGPLAYS, star.songplay_fact(batch, songs))
-        if change.lake.exists(PENDING_PLAYS):
-            change.append(PENDING_PLAYS, star.pending_plays(batch, songs))
+        keeps_pending = change.lake.exists(PENDING_PLAYS)
+        how = "left" if keeps_pending else "inner"
+        with Workspace(change.lake.spark) as work:
+            if small_catalog is None:
+                matched = lookup_popular_in_place(work.store(batch), catalog, "song", how)
+            else:
+                matched = lookup(batch, small_catalog, "song", how)
+            if keeps_pending:
+                matched = work.store(matched)
+                change.append(PENDING_PLAYS, star.with_time_keys(matched.where("listed IS NULL")))
+            change.append(FACT_SONGPLAYS, star.with_time_keys(matched.where("listed")))
 
     return StreamJob(plays, (FACT_SONGPLAYS, PENDING_PLAYS), merge)
 
@@ -34,6 +48,6 @@ def grow_time_dimension(log: DataFrame, table: Table = DIM_TIME) -> StreamJob:
     def merge(change: Change, batch: DataFrame) -> None:
         rows = star.time_dimension(batch, legacy_weekend=table is DIM_TIME_LEGACY)
         with scratch_table(change.lake.spark, rows) as instants:
-            change.append(table, not_yet_stored(change.lake, table, instants, ["startTs"]))
+            change.append(table, not_yet_stored(change.lake, table, instants, table.columns))
 
     return StreamJob(star.plays_of(log).select("startTs"), (table,), merge)

@@ -12,10 +12,15 @@ from playlake.operators.joins import with_values
 from playlake.plans import star
 from playlake.schemas import DATE, DOUBLE, INT, LONG, STRING, TIMESTAMP, Table, schema_of
 from playlake.sources.changes import Change
+from playlake.sources.lake import Lake
+from playlake.sources.listing import listed_files
 from playlake.sources.scratch import scratch_table
 from playlake.streaming.sink import StreamJob
 
 FIRST_ERROR_STATUS = 400
+# Recent rows are folded in once they reach this share of the users, or lie in this many files.
+FOLD_SHARE = 0.25
+FOLD_FILES = 10_000
 
 USER_TOTALS = Table(
     "user_totals",
@@ -30,6 +35,8 @@ USER_TOTALS = Table(
     ),
     ("user_range",),
 )
+# Newer rows of the users who have played since ``user_totals`` was last brought up to date.
+RECENT_USER_TOTALS = Table("user_totals_recent", USER_TOTALS.schema)
 HOURLY_ACTIVITY = Table(
     "hourly_activity",
     schema_of(
@@ -46,7 +53,11 @@ HOURLY_ACTIVITY = Table(
 
 
 def user_totals(log: DataFrame) -> StreamJob:
-    """Each listener's play totals and latest known level. The state is one row per user."""
+    """Each listener's play totals and latest known level. The state is one row per user.
+
+    A batch writes only the users who changed. They are folded into the main table now and then, so
+    its rewrites cost a few rows per change. Read both together with ``current_user_totals``.
+    """
     plays = with_values(star.plays_of(log), "userId", "startTs")
     dated_level = F.when(F.col("level").isNotNull(), F.struct("startTs", "level"))
     totals = plays.groupBy("userId").agg(
@@ -56,7 +67,31 @@ def user_totals(log: DataFrame) -> StreamJob:
         F.count("*").alias("plays"),
         F.count_if(is_paid()).alias("paid_plays"),
     )
-    return _upserting(totals.withColumn("user_range", user_range()), USER_TOTALS, ["userId"])
+    ranged, tables = totals.withColumn("user_range", user_range()), (USER_TOTALS, RECENT_USER_TOTALS)
+    return StreamJob(ranged, tables, _merge_user_totals, "update", large_state=True, read=current_user_totals)
+
+
+def current_user_totals(lake: Lake) -> DataFrame:
+    """One row per listener, as of the stream's last batch."""
+    recent = lake.read_or_empty(RECENT_USER_TOTALS)
+    return lake.read_or_empty(USER_TOTALS).join(recent, "userId", "left_anti").unionByName(_newest(recent))
+
+
+def _newest(versions: DataFrame) -> DataFrame:
+    """A user's row changes only by further plays, so their number is its version."""
+    return versions.groupBy("userId").agg(F.max_by(F.struct("*"), "plays").alias("row")).select("row.*")
+
+
+def _merge_user_totals(change: Change, batch: DataFrame) -> None:
+    lake = change.lake
+    with scratch_table(lake.spark, batch) as changed:
+        recent = lake.read_or_empty(RECENT_USER_TOTALS).unionByName(changed)
+        users = lake.read(USER_TOTALS).count() if lake.exists(USER_TOTALS) else 0
+        if users and recent.count() < FOLD_SHARE * users and len(listed_files(recent)) < FOLD_FILES:
+            change.append(RECENT_USER_TOTALS, changed.hint("rebalance"))
+        else:
+            change.upsert(USER_TOTALS, _newest(recent), ["userId"])
+            change.rewrite(RECENT_USER_TOTALS, changed.limit(0), [""])
 
 
 def hourly_activity(log: DataFrame) -> StreamJob:
@@ -68,12 +103,9 @@ def hourly_activity(log: DataFrame) -> StreamJob:
         F.count_if(F.col("status") >= FIRST_ERROR_STATUS).alias("errors"),
     )
     derived = {"error_rate": F.col("errors") / F.col("events"), "month": calendar.utc_month("hour_start")}
-    return _upserting(hours.withColumns(derived), HOURLY_ACTIVITY, ["hour_start", "level"])
-
 
-def _upserting(totals: DataFrame, table: Table, key: list[str]) -> StreamJob:
     def merge(change: Change, batch: DataFrame) -> None:
         with scratch_table(change.lake.spark, batch) as changed:
-            change.upsert(table, changed, key)
+            change.upsert(HOURLY_ACTIVITY, changed, ["hour_start", "level"])
 
-    return StreamJob(totals, (table,), merge, output_mode="update")
+    return StreamJob(hours.withColumns(derived), (HOURLY_ACTIVITY,), merge, output_mode="update")

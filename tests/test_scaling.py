@@ -3,15 +3,20 @@
 import datetime as dt
 import re
 
+import numpy as np
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from playlake.functions.calendar import partition_date
+from playlake.models.recommender import open_pages
+from playlake.operators import profile_neighbours
 from playlake.operators.broadcasts import LIMIT_SETTING, broadcast_if_small, lookup_in_place
+from playlake.operators.cooccurrence import most_similar
 from playlake.operators.joins import MOST_LINKS_PER_TASK, along_links, lookup
 from playlake.operators.ranking import top_per_group
 from playlake.plans import star
+from playlake.plans.conformed import wide_fact
 from playlake.plans.folder import derive_fact, read_plays, read_songs
 from playlake.schemas import DIM_TIME, FACT_SONGPLAYS
 from playlake.session import small_frame
@@ -150,3 +155,40 @@ def test_borrowed_settings_are_given_back_and_never_replace_the_callers(spark):
     with reading_staged_files(session):
         assert session.conf.get(key) == "1m"
     assert session.conf.get(key) == "1m"
+
+
+def test_the_wide_fact_joins_the_plays_only_twice(spark, sample_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", LIMIT_SETTING: "-1"}):
+        wide = wide_fact(read_plays(spark, sample_dir), read_songs(spark, sample_dir))
+        assert executed_plan(wide).partition("Initial Plan")[0].count("Join") == 2
+
+
+def test_listeners_who_all_open_the_trending_shelf_do_not_meet_in_one_task(spark, skewed):
+    browsed = skewed.selectExpr("noise AS userId", "key AS shelf", "0L AS page")
+    paged = spark.range(ROWS).selectExpr("id AS shelf", "0L AS page", "string(id) AS song_id")
+    with settings(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        opened = open_pages(browsed, paged)
+        assert opened.count() == ROWS and largest_task(opened) < ROWS / 10
+
+
+@pytest.mark.parametrize("sessions", [30, 63, 70])
+def test_many_long_overlapping_sessions_are_compared_exactly_and_in_even_tiles(spark, monkeypatch, sessions):
+    holds = np.random.default_rng(sessions).random((sessions, 1_000)) < 0.6
+    memberships = small_frame(spark, np.argwhere(holds).tolist(), "basket long, item long")
+    shares, tiled = [], profile_neighbours.tiled
+
+    def measured(*arguments):
+        tiles = tiled(*arguments)
+        sides = tiles.groupBy(F.spark_partition_id().alias("task"), "tile")
+        work = sides.agg((F.count("item") * F.count_if(F.isnull("item"))).alias("cells")).groupBy("task").sum("cells")
+        cells = [cells for _, cells in work.collect()]
+        shares.append(max(cells) / sum(cells))
+        return tiles
+
+    monkeypatch.setattr(profile_neighbours, "tiled", measured)
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        found = values(most_similar(memberships, min_shared=2, size=3, tile_size=8), "item", "rank", "partner")
+    shared = holds.T.astype(int) @ holds
+    similarity = shared / (holds.sum(0)[:, None] + holds.sum(0) - shared) - 2 * np.eye(1_000)
+    assert [partner for _, _, partner in found] == np.argsort(-similarity, kind="stable")[:, :3].ravel().tolist()
+    assert len(shares) == 1 and shares[0] < 0.125

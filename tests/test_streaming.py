@@ -9,7 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from playlake.expected import expected_sql
+from playlake.operators.broadcasts import LIMIT_SETTING
 from playlake.plans.folder import read_songs
+from playlake.schemas import FACT_SONGPLAYS, PENDING_PLAYS
+from playlake.session import small_frame
 from playlake.streaming import totals
 from playlake.streaming.attribution import advert_upgrades
 from playlake.streaming.ingest import REJECTED_LINES, land_log
@@ -18,7 +21,7 @@ from playlake.streaming.sources import parquet_log_stream, staged_line_stream, s
 from playlake.streaming.star import grow_fact, grow_time_dimension
 from playlake.streaming.trending import trending_titles
 from tests.comparison import assert_same_table, duckdb_table
-from tests.rows import data_files, event, millis, values, write_staging
+from tests.rows import catalog_of, data_files, event, millis, settings, song, values, write_staging
 from tests.stops import stopped
 
 JOBS = {
@@ -136,3 +139,27 @@ def test_a_window_need_not_be_a_multiple_of_its_step(deliver):
         (millis("2025-01-01 22:00"), "B", 2),
         (millis("2025-01-02 00:00"), "B", 1),
     ]
+
+
+def test_a_batch_of_one_user_writes_one_row_until_enough_have_changed(lake, deliver):
+    deliver(totals.user_totals, *(event(userId=str(user)) for user in range(20)))
+    files = data_files(lake.path(totals.USER_TOTALS))
+    for _ in range(2):
+        current = deliver(totals.user_totals, event("2025-01-04", level="paid"))
+    assert values(current, "level", "plays") == [("free", 1)] * 19 + [("paid", 3)]
+    assert data_files(lake.path(totals.USER_TOTALS)) == files and lake.read(totals.RECENT_USER_TOTALS).count() == 2
+
+    deliver(totals.user_totals, *(event(userId=str(user)) for user in range(18, 22)))
+    assert values(lake.read(totals.USER_TOTALS), "plays") == [1] * 19 + [2, 2, 3]
+    assert lake.read(totals.RECENT_USER_TOTALS).isEmpty()
+
+
+@pytest.mark.parametrize("limit", ["1000000", "-1"])
+def test_a_batch_is_read_once_for_fact_and_pending_plays_whatever_the_catalogs_size(spark, lake, tmp_path, limit):
+    root = write_staging(tmp_path, {"log_data/1.json": [*[event()] * 500, event(song="Late"), event(song=None)]})
+    lake.replace({PENDING_PLAYS: small_frame(spark, [], PENDING_PLAYS.schema)})
+    with settings(spark, {LIMIT_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        query = grow_fact(staged_log_stream(spark, root), catalog_of(spark, song(song_id=None))).start(lake)
+        query.awaitTermination()
+    assert sum(batch.numInputRows for batch in query.recentProgress) == 502
+    assert lake.read(FACT_SONGPLAYS).count() == 500 and values(lake.read(PENDING_PLAYS), "song") == [None, "Late"]
