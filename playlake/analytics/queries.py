@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlake.analytics import affinity, artists, audience, charts, sessions, usage
+from playlake.analytics import affinity, artists, audience, charts, sessions, subscribers, usage
 from playlake.plans.folder import read_events, read_plays, read_songs
 from playlake.sources.lake import Lake
 
@@ -124,3 +124,8 @@ def song_colisten_similarity(spark: SparkSession, data_dir: str, min_sessions: i
 def frequent_artist_sets(spark: SparkSession, data_dir: str, min_sessions: int = 20) -> DataFrame:
     """Pairs and triples of artists that are often heard in one session."""
     return affinity.artist_sets(read_plays(spark, data_dir), read_songs(spark, data_dir), min_sessions=min_sessions)
+
+
+def subscriber_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paying subscribers each day, reconciled with the day before through their movements."""
+    return subscribers.daily_balance(read_events(spark, data_dir))

@@ -6,31 +6,43 @@ import datetime as dt
 import inspect
 import textwrap
 from collections.abc import Mapping
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlake.maintenance import compaction, deliveries, erasure, reconciliation
+from playlake.maintenance import audit, compaction, deliveries, erasure, reconciliation, retention
+from playlake.maintenance.export import LEAST_LISTENERS, export_pseudonymised
 from playlake.maintenance.extract import write_extract
 from playlake.maintenance.upserts import merge_profiles
 from playlake.operators.partitioning import union_all
 from playlake.plans import star
-from playlake.plans.jobs import JobReport, event_contents, load_catalog, load_events, staged_inputs, stored_time_table
+from playlake.plans.jobs import (
+    JobReport,
+    event_contents,
+    load_catalog,
+    load_events,
+    staged_inputs,
+    stored_time_table,
+    without_expired,
+)
+from playlake.plans.reactions import FACT_SONG_REACTIONS, reaction_fact
 from playlake.plans.refresh import build_star_schema, is_consistent
 from playlake.plans.views import register_input_views
 from playlake.quality import quarantine as bad_records
 from playlake.quality.drift import observed_fields
-from playlake.registry import QUERIES, parameters_of, stored_tables
-from playlake.schemas import DATASETS, FACT_SONGPLAYS
+from playlake.registry import QUERIES, TABLES, parameters_of, stored_tables
+from playlake.schemas import DATASETS, ERASED_USERS, FACT_SONGPLAYS
 from playlake.sources.lake import Lake
+from playlake.sources.packing import pack_sources
 from playlake.sources.scratch import materialize
 from playlake.sources.staging import load_staged, parsed_once, read_staged, staged_lines
 from playlake.streaming import totals
 from playlake.streaming.attribution import advert_upgrades
 from playlake.streaming.ingest import land_log
 from playlake.streaming.sessions import listening_sessions
-from playlake.streaming.sources import staged_line_stream, staged_log_stream
+from playlake.streaming.sources import archiving, staged_line_stream, staged_log_stream
 from playlake.streaming.star import grow_fact, grow_time_dimension
 from playlake.streaming.trending import trending_titles
 
@@ -41,6 +53,12 @@ class UsageError(ValueError):
     """The command line names something that doesn't exist, or gives a value that can't be read."""
 
 
+def stage(spark: SparkSession, sources: str, staging: str, *, bundle_mb: int = 128) -> DataFrame:
+    """Replace STAGING by a few compressed bundles of the many small files under SOURCES."""
+    listing = pack_sources(spark, sources, staging, bundle_mb * 1024 * 1024)
+    return listing.groupBy("dataset", "bundle").agg(F.count("*").alias("files"), F.sum("lines").alias("lines"))
+
+
 def refresh(
     spark: SparkSession,
     staging: str,
@@ -95,17 +113,32 @@ def events(
         return load_events(target, log, songs, legacy_weekend=legacy_weekend)
 
 
+def reactions(spark: SparkSession, staging: str, lake: str) -> dict:
+    """Rebuild fact_song_reactions, which credits likes, dislikes and playlist adds to songs."""
+    with parsed_once(_log(spark, staging), _songs(spark, staging)) as (log, songs):
+        (report,) = Lake(spark, lake).replace({FACT_SONG_REACTIONS: reaction_fact(star.typed_events(log), songs)})
+    return {report.table_name: report.rows_written}
+
+
 def status(spark: SparkSession, lake: str) -> dict:
-    """Show whether the last refresh finished, any half-published changes, and each table's rows."""
+    """Show whether the last refresh finished, half-published changes, leftover folders and each whole table's rows."""
     stored = Lake(spark, lake)
-    tables = list(stored_tables(stored).values())
+    unfinished = stored.journal.unfinished_tables()
+    tables = [table for table in TABLES if table.name not in unfinished and stored.exists(table)]
     return {
         "refresh_finished": is_consistent(stored),
-        "half_published": sorted(stored.journal.unfinished_tables()),
+        "half_published": sorted(unfinished),
+        "leftover_folders": stored.journal.leftovers(),
         "rows": stored.row_counts(tables) if tables else {},
     }
 
 
+def recover(spark: SparkSession, lake: str) -> dict:
+    """Finish the changes that stopped jobs left half published. No other job may be writing."""
+    Lake(spark, lake).journal.recover(TABLES)
+    return status(spark, lake)
+
+
 def load_songs(spark: SparkSession, delivery: str, lake: str) -> dict:
     """Merge the song_data under DELIVERY into the lake, and recover the plays that waited for it."""
     with parsed_once(_songs(spark, delivery)) as (songs,):
@@ -132,10 +165,10 @@ def compact(spark: SparkSession, lake: str, table: str, *, target_mb: int = 128)
 def erase(spark: SparkSession, staging: str, lake: str) -> DataFrame:
     """Delete the users who close their account in the staged log from every table derived from it.
 
-    Those erased by earlier runs are erased again, in case a late event or a refresh has brought them back.
+    The lake remembers them, and no load, stream, repair or refresh stores them again.
     """
     stored = Lake(spark, lake)
-    tables = (table for table in stored_tables(stored).values() if table is not erasure.ERASED_USERS)
+    tables = (table for table in stored_tables(stored).values() if table is not ERASED_USERS)
     personal = [table for table in tables if "userId" in table.columns]
     if not personal:
         raise UsageError(f"{lake} holds no table with users")
@@ -143,22 +176,38 @@ def erase(spark: SparkSession, staging: str, lake: str) -> DataFrame:
     return erasure.erase_users(stored, erasure.remember_erased(stored, closed), personal)
 
 
+def expire(spark: SparkSession, lake: str, cutoff: str) -> dict:
+    """Fold the plays before the date CUTOFF into play_archive, which names no listener, and delete them."""
+    return {"plays_archived": retention.expire_plays(Lake(spark, lake), _parsed("cutoff", cutoff, dt.date))}
+
+
+def export(
+    spark: SparkSession, lake: str, target: str, secret_file: str, *, least_listeners: int = LEAST_LISTENERS
+) -> dict:
+    """Write the play fact for outside analysts under TARGET, with pseudonyms keyed by the text in SECRET_FILE."""
+    fact, secret = Lake(spark, lake).read(FACT_SONGPLAYS), Path(secret_file).read_text(encoding="utf-8").strip()
+    if not secret:
+        raise UsageError(f"{secret_file} is empty")
+    return {"rows": export_pseudonymised(fact, Lake(spark, target), secret, least_listeners).count()}
+
+
 def reconcile(spark: SparkSession, staging: str, lake: str, *, strict: bool = False) -> DataFrame:
-    """Compare the stored fact's row counts with the staged inputs, date by date."""
+    """Check, date by date, that the fact has every staged play that has a song, and no row that the inputs lack."""
+    stored = Lake(spark, lake)
     with staged_inputs(spark, staging) as (songs, log):
-        expected = star.songplay_fact(star.plays_of(log), songs)
-        return materialize(reconciliation.reconcile(Lake(spark, lake), FACT_SONGPLAYS, expected, strict=strict))
+        rebuilt = without_expired(stored, {FACT_SONGPLAYS: star.titled_fact(star.plays_of(log), songs)})
+        return audit.audit(stored, FACT_SONGPLAYS, rebuilt[FACT_SONGPLAYS], strict=strict)
 
 
 def repair(spark: SparkSession, staging: str, lake: str) -> DataFrame:
-    """Bring the five tables in line with the staged inputs, rewriting only the partitions that differ."""
+    """Add what the five tables lack of the staged inputs and drop what these don't give, rewriting no sound partition."""
     stored = Lake(spark, lake)
     with staged_inputs(spark, staging) as (songs, log):
-        contents = star.catalog_tables(songs) | event_contents(stored, star.plays_of(log), songs)
+        rebuilt = star.catalog_tables(songs) | event_contents(stored, star.plays_of(log), songs)
         return union_all(
-            reconciliation.repair(stored, table, rows).select(F.lit(table.name).alias("table_name"), "*")
-            for table, rows in contents.items()
-        ).where("rewritten")
+            audit.mend(stored, table, rows).select(F.lit(table.name).alias("table_name"), "*")
+            for table, rows in without_expired(stored, rebuilt).items()
+        ).where(F.col("verdict") != reconciliation.OK)
 
 
 def diff(spark: SparkSession, old_lake: str, new_lake: str) -> DataFrame:
@@ -187,14 +236,16 @@ def extract(spark: SparkSession, staging: str, target: str, *, share: float = 0.
     write_extract(_songs(spark, staging), _log(spark, staging), target, share=share, seed=seed)
 
 
-def stream(spark: SparkSession, job: str, staging: str, lake: str, *, every: str = "") -> None:
+def stream(spark: SparkSession, job: str, staging: str, lake: str, *, every: str = "", archive: str = "") -> None:
     """Follow the staged log with one JOB: ingest, fact, time, users, hourly, trending, sessions or adverts.
 
-    It stops once it has caught up, unless --every gives an interval such as "5 minutes".
+    It stops once it has caught up, unless --every gives an interval such as "5 minutes". If no other job
+    needs the files, --archive names a folder to move them to, which keeps the stream's listings short.
     """
-    target, log = Lake(spark, lake), staged_log_stream(spark, staging)
+    options = archiving(archive) if archive else {}
+    target, log = Lake(spark, lake), staged_log_stream(spark, staging, **options)
     jobs = {
-        "ingest": lambda: land_log(staged_line_stream(spark, staging)),
+        "ingest": lambda: land_log(staged_line_stream(spark, staging, **options)),
         "fact": lambda: grow_fact(log, load_staged(spark, staging, "song_data")),
         "time": lambda: grow_time_dimension(log, stored_time_table(target)),
         "users": lambda: totals.user_totals(log),
@@ -213,21 +264,18 @@ def sql(spark: SparkSession, statement: str, *, staging: str = "", lake: str = "
     if lake:
         stored = Lake(spark, lake)
         for name, table in stored_tables(stored).items():
-            stored.read(table).createOrReplaceTempView(name)
+            rows = totals.current_user_totals(stored) if table is totals.USER_TOTALS else stored.read(table)
+            rows.createOrReplaceTempView(name)
     return spark.sql(statement)
 
 
 def query(spark: SparkSession, name: str, data_dir: str, *parameters: str) -> DataFrame:
     """Run a named query on a data folder, with any PARAMETERS such as size=20 or cutoff=2025-01-06."""
     function = _choose(QUERIES, name)
-    readers = {dt.date: dt.date.fromisoformat, bool: lambda text: _choose({"true": True, "false": False}, text)}
-    values = {}
-    for key, _, text in (parameter.partition("=") for parameter in parameters):
-        kind = type(_choose(parameters_of(function), key))
-        try:
-            values[key] = readers.get(kind, kind)(text)
-        except ValueError as error:
-            raise UsageError(f"{key}: {error}") from error
+    values = {
+        key: _parsed(key, text, type(_choose(parameters_of(function), key)))
+        for key, _, text in (parameter.partition("=") for parameter in parameters)
+    }
     return function(spark, data_dir, **values)
 
 
@@ -241,15 +289,20 @@ def queries() -> str:
 
 
 COMMANDS = (
+    stage,
     refresh,
     catalog,
     events,
+    reactions,
     status,
+    recover,
     load_songs,
     load_log,
     profiles,
     compact,
     erase,
+    expire,
+    export,
     reconcile,
     repair,
     diff,
@@ -271,6 +324,14 @@ def _log(spark: SparkSession, staging: str) -> DataFrame:
     return read_staged(spark, staging, "log_data")
 
 
+def _parsed(name: str, text: str, kind: type) -> object:
+    readers = {dt.date: dt.date.fromisoformat, bool: lambda word: _choose({"true": True, "false": False}, word)}
+    try:
+        return readers.get(kind, kind)(text)
+    except ValueError as error:
+        raise UsageError(f"{name}: {error}") from error
+
+
 def _choose(choices: Mapping[str, Choice], name: str) -> Choice:
     if name not in choices:
         raise UsageError(f"{name!r} is not one of: {', '.join(sorted(choices)) or '(none)'}")

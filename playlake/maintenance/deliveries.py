@@ -1,6 +1,10 @@
 """The daily loads: one new delivery goes into every table that it concerns. Each can be repeated.
 
-They read their inputs several times, so staged JSON should come through ``parsed_once``.
+A play is matched once, with the catalog as it stands when its title is first found there. Sending it
+again adds nothing, and a later record for that title counts for later plays only. ``playlake.maintenance.audit``
+checks and mends a lake by the same rule, while a refresh matches everything anew.
+
+The loads read their inputs several times, so staged JSON should come through ``parsed_once``.
 """
 
 from __future__ import annotations
@@ -14,6 +18,12 @@ from playlake.plans.jobs import event_contents
 from playlake.schemas import DIM_ARTIST, DIM_SONG, FACT_SONGPLAYS, PENDING_PLAYS
 from playlake.sources.lake import Lake
 
+# What a load stores once: a play with whichever ids it then matches, and a song in its latest versions.
+LOAD_UNITS = {
+    FACT_SONGPLAYS: ("song", "startTs", "userId", "level", "sessionId", "location", "userAgent"),
+    DIM_SONG: ("song_id",),
+}
+
 
 def load_catalog_delivery(lake: Lake, delivered_songs: DataFrame) -> dict[str, int]:
     """Merge new and corrected songs, add their artists, and recover the plays that waited for them.
@@ -36,4 +46,4 @@ def load_log_delivery(lake: Lake, delivered_log: DataFrame, songs: DataFrame) ->
     plays = star.plays_of(delivered_log)
     if lake.exists(USER_PROFILES):
         merge_profiles(lake, plays)
-    return append_new(lake, event_contents(lake, plays, songs))
+    return append_new(lake, event_contents(lake, plays, songs), LOAD_UNITS)

@@ -18,31 +18,36 @@ from playlake.sources.parquet import folder_of
 from playlake.sources.scratch import materialize, scratch_table
 
 
-def not_yet_stored(lake: Lake, table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Those of ``rows``, repeats included, whose ``key`` no stored row has. ``rows`` is read several times.
+def not_yet_stored(lake: Lake, table: Table, rows: DataFrame, unit: Sequence[str]) -> DataFrame:
+    """Those of ``rows``, repeats included, of whose ``unit`` no row is stored yet. ``rows`` is read several times.
 
     Only the partitions that the rows belong in are scanned. Stored rows are first sifted by an
     eight-byte hash, so that just the few that may have been resent are compared in full.
     """
     if not (folders := lake.folders_for(table, rows)):
         return rows
-    digest = row_digest(key).alias("digest")
-    delivered = rows.where(folder_of(lake.layout(table)).isin(folders)).select(digest).distinct()
-    stored = lake.read_folders(table, folders).select(*key, digest)
-    suspects = lookup(stored, broadcast_if_small(delivered), "digest", "left_semi").drop("digest").distinct()
-    return lookup(rows, suspects, key, "left_anti", match_nulls=True)
-
-
-def append_new(lake: Lake, contents: Mapping[Table, DataFrame]) -> dict[str, int]:
+    digest = row_digest(table.columns).alias("digest")
+    revisiting = rows.where(folder_of(lake.layout(table)).isin(folders))
+    stored = lake.read_folders(table, folders).select("*", digest)
+    suspects = lookup(stored, broadcast_if_small(revisiting.select(digest).distinct()), "digest", "left_semi")
+    if set(unit) != set(table.columns):
+        suspects = lookup(revisiting, suspects.distinct(), table.columns, "left_semi", match_nulls=True)
+    return lookup(rows, suspects.select(*unit).distinct(), unit, "left_anti", match_nulls=True)
+
+
+def append_new(
+    lake: Lake, contents: Mapping[Table, DataFrame], units: Mapping[Table, Sequence[str]] | None = None
+) -> dict[str, int]:
     """Add to each table the rows that equal none of its stored rows, and return how many, by table name.
 
-    The tables change as one, and no stored file is rewritten. The load can be repeated, also after
-    it was stopped.
+    Rows that agree in a table's ``units`` columns are added together or not at all. The tables change
+    as one, and no stored file is rewritten. The load can be repeated, also after it was stopped.
     """
 
     def stage(table: Table) -> int:
-        with scratch_table(lake.spark, table.conform(contents[table])) as rows:
-            return change.append(table, not_yet_stored(lake, table, rows, table.columns))
+        unit = (units or {}).get(table, table.columns)
+        with scratch_table(lake.spark, contents[table]) as rows:
+            return change.append(table, not_yet_stored(lake, table, rows, unit))
 
     with changing(lake, *contents) as change:
         added = concurrently(lake.spark, stage, contents)

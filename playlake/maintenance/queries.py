@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playlake.functions.calendar import partition_date
-from playlake.maintenance import deliveries, erasure, extract, incremental, reconciliation, upserts
+from playlake.maintenance import deliveries, erasure, export, extract, incremental, reconciliation, retention, upserts
 from playlake.operators.partitioning import union_all
 from playlake.plans import star
 from playlake.plans.folder import derive_fact, lake_holding, read_events, read_plays, read_songs
 from playlake.plans.refresh import refresh_lake
-from playlake.schemas import DIM_SONG, DIM_USER, FACT_SONGPLAYS, PENDING_PLAYS, STAR_TABLES, Table
+from playlake.schemas import DIM_SONG, DIM_TIME, DIM_USER, FACT_SONGPLAYS, PENDING_PLAYS, STAR_TABLES, Table
 from playlake.session import concurrently, small_frame
 from playlake.sources.inputs import read_input
 from playlake.sources.lake import Lake
@@ -92,6 +94,21 @@ def lake_erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("table_name", partition_date().alias("play_date"), "rows_before", "rows_deleted", "rows_after")
 
 
+def lake_expire_history(spark: SparkSession, data_dir: str, cutoff: dt.date = dt.date(2024, 12, 23)) -> DataFrame:
+    """Fold the plays before ``cutoff`` into daily totals and delete them; returns the whole play history."""
+    times = star.time_dimension(read_plays(spark, data_dir))
+    lake = lake_holding(spark, {FACT_SONGPLAYS: derive_fact(spark, data_dir), DIM_TIME: times})
+    retention.expire_plays(lake, cutoff)
+    return retention.play_history(lake)
+
+
+def job_export_pseudonymised(
+    spark: SparkSession, data_dir: str, secret: str = "example-secret", least_listeners: int = export.LEAST_LISTENERS
+) -> DataFrame:
+    """The play fact as exported for outside analysts. The default secret protects nothing: pass your own."""
+    return export.export_pseudonymised(derive_fact(spark, data_dir), Lake.temporary(spark), secret, least_listeners)
+
+
 def sample_local_extract(spark: SparkSession, data_dir: str, share: float = 0.1, seed: int = 0) -> DataFrame:
     """Write an extract of a ``share`` of the users; returns what it holds for each of them."""
     root = scratch_folder(spark, "extract")

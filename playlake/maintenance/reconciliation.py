@@ -25,14 +25,17 @@ def reconcile(lake: Lake, table: Table, expected: DataFrame, *, strict: bool = F
     raises ``VerificationError``.
     """
     layout = table.partition_by
-    counts = _counted(_both_sides(lake.read_or_empty(table), expected, layout), layout)
+    counts = _counted(_both_sides(lake.read_or_empty(table), lake.without_erased(expected), layout), layout)
     verdict = F.when(F.col("expected_rows") == F.col("stored_rows"), OK).when(F.col("stored_rows") == 0, MISSING)
     report = counts.withColumn("verdict", verdict.otherwise(DIFFERS))
-    if strict:
-        report = materialize(report)
-        faults = report.where(F.col("verdict") != OK)
-        if example := faults.first():
-            raise VerificationError(f"{table.name}: {faults.count()} partitions disagree, such as {example.asDict()}")
+    return require_ok(table, materialize(report)) if strict else report
+
+
+def require_ok(table: Table, report: DataFrame) -> DataFrame:
+    """A stored ``report`` on the partitions of ``table``, unless one has a ``verdict`` other than ``ok``."""
+    faults = report.where(F.col("verdict") != OK)
+    if example := faults.first():
+        raise VerificationError(f"{table.name}: {faults.count()} partitions disagree, such as {example.asDict()}")
     return report
 
 
@@ -43,6 +46,7 @@ def repair(lake: Lake, table: Table, expected: DataFrame) -> DataFrame:
     ``expected`` is read twice. Returns each partition's ``rows_before`` and ``rows_after``, and
     whether it was ``rewritten``.
     """
+    expected = lake.without_erased(expected)
     with changing(lake, table) as change:
         layout = lake.layout(table)
         partitions = _compared(lake.read_or_empty(table), table.conform(expected), layout)

@@ -9,7 +9,16 @@ backfilled AS (
     SELECT time_id, startTs, userId, level, song_id, artist_id, sessionId, location, userAgent, p.year, month, day
     FROM (SELECT * FROM plays ANTI JOIN song_data ON song = title) p JOIN song_delta ON song = title
 ),
-delivered AS (SELECT * EXCLUDE (log, catalog) FROM all_facts WHERE log = 'delta' AND catalog <> 'files')
+delivered AS (
+    SELECT (song, startTs, userId, level, sessionId, location, userAgent) AS play,
+        (startTs, userId, level, song_id, artist_id, sessionId, location, userAgent) AS fact_row
+    FROM all_plays JOIN all_songs ON song = title
+    WHERE log = 'delta' AND catalog <> 'files'
+),
+loaded AS (
+    SELECT play FROM delivered SEMI JOIN backfilled
+        ON fact_row IS NOT DISTINCT FROM (startTs, userId, level, song_id, artist_id, sessionId, location, userAgent)
+)
 SELECT 'dim_song' AS table_name, (SELECT count(*) FROM song_dimension) AS rows_before,
     (SELECT count(*) FROM song_dimension ANTI JOIN song_delta USING (song_id))
     + count(DISTINCT (song_id, title, artist_id, year, duration)) AS rows_after
@@ -25,7 +34,7 @@ UNION ALL
 SELECT 'dim_time', (SELECT count(*) FROM time_dimension), count(DISTINCT [startTs]) FROM all_plays WHERE log <> 'files'
 UNION ALL
 SELECT 'fact_songplays', (SELECT count(*) FROM fact), (SELECT count(*) FROM backfilled) + count(*)
-FROM delivered d ANTI JOIN backfilled b ON d IS NOT DISTINCT FROM b
+FROM delivered d ANTI JOIN loaded l ON d.play IS NOT DISTINCT FROM l.play
 UNION ALL
 SELECT 'pending_plays', (SELECT count(*) FROM waiting WHERE log = 'data'), count(*)
 FROM waiting w

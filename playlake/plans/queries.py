@@ -12,14 +12,16 @@ from playlake.errors import VerificationError
 from playlake.functions import calendar
 from playlake.operators.partitioning import union_all
 from playlake.plans import conformed, star
-from playlake.plans.folder import derive_fact, lake_holding, read_plays, read_songs, unpack_staging
+from playlake.plans.folder import derive_fact, lake_holding, read_events, read_plays, read_songs, unpack_staging
 from playlake.plans.jobs import load_catalog, load_events, staged_inputs
+from playlake.plans.reactions import FACT_SONG_REACTIONS, reaction_fact
 from playlake.plans.refresh import Refresh, build_star_schema, is_consistent, refresh_lake
 from playlake.plans.views import run_sql
 from playlake.schemas import BY_DATE, DIM_ARTIST, DIM_SONG, DIM_TIME, DIM_USER, FACT_SONGPLAYS, STAR_TABLES
 from playlake.session import concurrently, small_frame
 from playlake.sources.inputs import read_input
 from playlake.sources.lake import Lake
+from playlake.sources.packing import BUNDLE_BYTES, pack_sources
 from playlake.sources.scratch import scratch_folder
 from playlake.sources.staging import load_staged, parsed_once, read_staged
 
@@ -193,11 +195,16 @@ def fact_songplays_by_artist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_songplays_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact with the attributes of all four dimensions, checked to have the fact's row count."""
-    songs = read_songs(spark, data_dir)
-    return conformed.store_wide_fact(
-        Lake.temporary(spark),
-        derive_fact(spark, data_dir),
-        star.song_dimension(songs),
-        star.artist_dimension(songs),
-        star.user_dimension(read_plays(spark, data_dir)),
-    )
+    return conformed.store_wide_fact(Lake.temporary(spark), read_plays(spark, data_dir), read_songs(spark, data_dir))
+
+
+def fact_song_reactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each like, dislike and playlist add with the song played just before it, stored by date and read back."""
+    reactions = reaction_fact(read_events(spark, data_dir), read_songs(spark, data_dir))
+    return Lake.temporary(spark).store(FACT_SONG_REACTIONS, reactions).drop(*BY_DATE)
+
+
+def job_stage_inputs(spark: SparkSession, data_dir: str, bundle_bytes: int = BUNDLE_BYTES) -> DataFrame:
+    """Copy the many small source files into a few compressed bundles; returns the listing of what went where."""
+    sources = unpack_staging(spark, data_dir, "song_data", "log_data")
+    return pack_sources(spark, sources, scratch_folder(spark, "bundles"), bundle_bytes)

@@ -10,21 +10,22 @@ from pyspark.sql import DataFrame
 from playlake.analytics import queries as analytics
 from playlake.analytics.artists import LISTENER_SKETCHES
 from playlake.maintenance import queries as maintenance
-from playlake.maintenance.erasure import ERASED_USERS
+from playlake.maintenance.retention import PLAY_ARCHIVE
 from playlake.maintenance.upserts import USER_PROFILES
 from playlake.models import queries as models
 from playlake.plans import queries as plans
 from playlake.plans import steps
 from playlake.plans.conformed import FACT_SONGPLAYS_WIDE
 from playlake.plans.jobs import stored_time_table
+from playlake.plans.reactions import FACT_SONG_REACTIONS
 from playlake.quality import queries as quality
-from playlake.schemas import DIM_TIME, PENDING_PLAYS, STAR_TABLES, Table
+from playlake.schemas import DIM_TIME, ERASED_USERS, PENDING_PLAYS, RETENTION_CUTOFFS, STAR_TABLES, Table
 from playlake.sources.lake import Lake
 from playlake.streaming import queries as streaming
 from playlake.streaming.attribution import ADVERTS_HEARD, UPGRADE_ATTRIBUTIONS
 from playlake.streaming.ingest import LANDED_LOG, REJECTED_LINES
 from playlake.streaming.sessions import LISTENING_SESSIONS
-from playlake.streaming.totals import HOURLY_ACTIVITY, USER_TOTALS
+from playlake.streaming.totals import HOURLY_ACTIVITY, RECENT_USER_TOTALS, USER_TOTALS
 from playlake.streaming.trending import TITLE_SLOTS, TRENDING_TITLES
 
 TABLES = (
@@ -32,11 +33,15 @@ TABLES = (
     PENDING_PLAYS,
     USER_PROFILES,
     ERASED_USERS,
+    RETENTION_CUTOFFS,
+    PLAY_ARCHIVE,
     FACT_SONGPLAYS_WIDE,
+    FACT_SONG_REACTIONS,
     LISTENER_SKETCHES,
     LANDED_LOG,
     REJECTED_LINES,
     USER_TOTALS,
+    RECENT_USER_TOTALS,
     HOURLY_ACTIVITY,
     TRENDING_TITLES,
     TITLE_SLOTS,

@@ -4,8 +4,10 @@ import pytest
 
 from playlake.cli import main
 from playlake.commands import COMMANDS
+from playlake.maintenance.upserts import USER_PROFILES
 from playlake.registry import stored_tables
 from playlake.schemas import DIM_TIME_LEGACY, DIM_USER, FACT_SONGPLAYS
+from playlake.streaming.ingest import LANDED_LOG
 from tests.rows import event, settings, song, values, write_staging
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -60,13 +62,25 @@ def test_a_repaired_lake_equals_a_rebuilt_one(spark, staging, lake, tmp_path, ru
     assert values(spark.read.parquet(str(tmp_path / "report")), "partitions_changed") == [0] * 6
 
 
-def test_an_erased_user_whom_a_refresh_brings_back_is_erased_again(staging, lake, tmp_path, run):
-    closing = write_staging(tmp_path / "closing", {"log_data/2.json": [event(page="Close Account")]})
-    for requests in (closing, staging):
-        run("events", staging, lake.root)
-        assert values(lake.read(DIM_USER), "userId") == [1, 2]
-        run("erase", requests, lake.root)
-        assert values(lake.read(DIM_USER), "userId") == [2]
+def test_no_job_stores_an_erased_user_again(staging, lake, tmp_path, run):
+    run("events", staging, lake.root)
+    run("erase", write_staging(tmp_path / "closing", {"log_data/2.json": [event(page="Close Account")]}), lake.root)
+    for job in (["repair"], ["refresh"], ["load-log", staging], ["stream", "fact"], ["stream", "ingest"], ["profiles"]):
+        run(*job, staging, lake.root)
+        assert values(lake.read(DIM_USER), "userId") == [2] and lake.read(FACT_SONGPLAYS).isEmpty()
+    assert values(lake.read(LANDED_LOG), "userId") == ["2"] and values(lake.read(USER_PROFILES), "userId") == [2]
+    run("reconcile", staging, lake.root, "--strict")
+
+
+def test_from_small_files_to_an_export_and_an_archive(staging, lake, tmp_path, run):
+    run("stage", staging, tmp_path / "bundled")
+    run("refresh", tmp_path / "bundled", lake.root)
+    assert json.loads(run("reactions", tmp_path / "bundled", lake.root)) == {"fact_song_reactions": 0}
+    (tmp_path / "secret").write_text("made up for the test")
+    assert json.loads(run("export", lake.root, tmp_path / "export", tmp_path / "secret")) == {"rows": 1}
+    assert json.loads(run("expire", lake.root, "2025-01-02")) == {"plays_archived": 1}
+    run("reconcile", staging, lake.root, "--strict")
+    assert json.loads(run("recover", lake.root))["rows"]["fact_songplays"] == 0
 
 
 def test_the_two_jobs_run_apart(staging, lake, run):
