@@ -63,14 +63,15 @@ def fingerprints(rows: DataFrame) -> DataFrame:
         topped_up = f"ayes_{bit} + ({1 << _LANE - 1} - {needed}) * {_LANE_UNITS}L"
         return f"(shiftright({topped_up}, {_LANE - 1 - bit}) & {_LANE_UNITS << bit}L)"
 
-    def has_words(choice: tuple[int, ...]) -> str:
-        return f"{' + '.join(f'voters_{block}' for block in choice)} >= {LEAST_KEY_WORDS} * repeats"
+    def if_usable(number: int, choice: tuple[int, ...]) -> str:
+        voters = " + ".join(f"voters_{block}" for block in choice)
+        return f"if({voters} >= {LEAST_KEY_WORDS} * repeats, {1 << number}L, 0L)"
 
     return tallies.select(
         *line,
         _all_bits([majorities(bit) for bit in range(_LANE)]).alias("simhash"),
         "word_bits",
-        _all_bits([f"if({has_words(choice)}, {1 << n}L, 0L)" for n, choice in enumerate(_CHOICES)]).alias("usable_keys"),
+        _all_bits([if_usable(*numbered) for numbered in enumerate(_CHOICES)]).alias("usable_keys"),
     )
 
 

@@ -35,7 +35,8 @@ def test_hits_equal_brute_force(spark, monkeypatch, route):
     if route == "colliding hashes":
         monkeypatch.setattr(decontamination, "_window_hash", lambda: F.col("width").cast("long"))
     item = prose(25, "item").split()
-    items = [(9, " ".join(item)), (10, " ".join(item[5:17])), (10, "É b"), (3, "one"), (4, "?!"), (5, None), (None, "kk")]
+    items = [(9, " ".join(item)), (10, " ".join(item[5:17])), (10, "É b"), (3, "one")]
+    items += [(4, "?!"), (5, None), (None, "kk")]
     texts = [
         *ODD_TEXTS,
         " ".join(item[:9]),

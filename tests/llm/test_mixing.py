@@ -45,7 +45,8 @@ def test_every_stretch_of_the_mix_is_fair_and_reruns_agree(spark):
     served, taken = Counter(), Counter()
     for row, size in zip(stream, sizes):
         assert abs(served[row.source] - targets[row.source] * row.token_offset / budget) < 2 * LONGEST
-        assert taken[row.doc_id] == row.epoch * size and row.epoch == served[row.source] // usage[row.doc_id].source_size
+        assert taken[row.doc_id] == row.epoch * size
+        assert row.epoch == served[row.source] // usage[row.doc_id].source_size
         served[row.source] += size
         taken[row.doc_id] += size
     assert all(abs(served[source] - target) <= LONGEST for source, target in targets.items())

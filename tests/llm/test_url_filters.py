@@ -65,8 +65,8 @@ def test_urls_are_matched_by_whole_labels_and_segments_at_their_time(spark):
 def test_verdicts_equal_a_replay_of_the_lists_also_for_a_hot_host(spark):
     chance = random.Random(1)
     places = [(host, path) for host in ("a.test", "x.a.test", "b.test") for path in ("", "/p", "/p/q")]
-    times = chance.sample(range(60_000), 80)
-    listed = [(chance.choice("mn"), chance.choice(places), chance.choice(["block", "allow", "remove"]), t) for t in times]
+    times, actions = chance.sample(range(60_000), 80), ["block", "allow", "remove"]
+    listed = [(chance.choice("mn"), chance.choice(places), chance.choice(actions), time) for time in times]
     fetched = [(("x.a.test", "/p") if time % 50 else chance.choice(places), time) for time in range(60_000)]
 
     active, expected, changes = {}, {}, {entry[3]: entry for entry in listed}
