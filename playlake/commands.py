@@ -36,7 +36,6 @@ from playlake.registry import QUERIES, TABLES, parameters_of, stored_tables
 from playlake.schemas import DATASETS, ERASED_USERS, FACT_SONGPLAYS
 from playlake.sources.lake import Lake
 from playlake.sources.packing import pack_sources
-from playlake.sources.scratch import materialize
 from playlake.sources.staging import load_staged, parsed_once, read_staged, staged_lines
 from playlake.streaming import totals
 from playlake.streaming.attribution import advert_upgrades
@@ -200,7 +199,7 @@ def reconcile(spark: SparkSession, staging: str, lake: str, *, strict: bool = Fa
 
 
 def repair(spark: SparkSession, staging: str, lake: str) -> DataFrame:
-    """Add what the five tables lack of the staged inputs and drop what these don't give, rewriting no sound partition."""
+    """Add what the tables lack of the staged inputs and drop what these don't give, in faulty partitions only."""
     stored = Lake(spark, lake)
     with staged_inputs(spark, staging) as (songs, log):
         rebuilt = star.catalog_tables(songs) | event_contents(stored, star.plays_of(log), songs)

@@ -25,7 +25,7 @@ TILE_WIDTH = 1_024
 
 
 def best_by_profile(items: DataFrame, min_shared: int, size: int, width: int = TILE_WIDTH) -> DataFrame:
-    """``(code, leader)``: the ``size`` best partners of each of ``(item, code, support, profile)``, and perhaps one more.
+    """``(code, leader)``: at least the ``size`` best partners of each of ``(item, code, support, profile)``.
 
     Partners are ranked by the Jaccard similarity that their shared long baskets give, then by item.
     """

@@ -43,7 +43,7 @@ def test_local_artists_rank_by_listeners_then_plays_then_id(spark):
 def test_the_rollup_tells_a_null_date_from_a_subtotal(spark):
     plays = plays_of(spark, event("2024-12-31 23:59:59.999", level="paid"), event(FIRST), event(None, userId="2"))
     rollup = charts.calendar_rollup(plays, catalog_of(spark, song(), song(song_id=None)))
-    assert values(rollup.where("grain IN ('year', 'total')"), "grain", "year", "plays", "paid_plays", "listeners", "songs") == [
+    assert values(rollup.where("grain IN ('year', 'total')").drop("month", "day")) == [
         ("total", None, 6, 2, 2, 1),
         ("year", None, 2, 0, 1, 1),
         ("year", 2024, 2, 2, 1, 1),
@@ -102,7 +102,8 @@ def test_a_session_outline_counts_gaps_once_however_often_a_position_is_sent(spa
 
 def test_exactly_thirty_seconds_is_no_skip_and_a_gap_is_not_timed(spark):
     times = {0: 0, 1: 29_999, 2: 59_999, 3: 59_998, 5: 60_000}
-    events = events_of(spark, *(event(at, itemInSession=item) for item, at in times.items()), event(song="B", sessionId=2))
+    plays = [event(at, itemInSession=item) for item, at in times.items()]
+    events = events_of(spark, *plays, event(song="B", sessionId=2))
     assert values(sessions.skip_rates(events)) == [("B", 1, 0, 0, None), ("Tune", 5, 2, 1, 0.5)]
 
 
@@ -116,7 +117,8 @@ def test_a_track_that_ends_as_another_begins_does_not_run_with_it(spark):
     tracks = [("00:58", 60.0), ("00:59", 60.0), ("00:59:30", 30.5), ("00:59", 0.0), ("00:59", None)]
     plays = plays_of(spark, *(event(f"1970-01-01 {at}", length=length) for at, length in tracks))
     hours = usage.hourly_concurrency(plays).toDF("hour", "plays", "peak", "at")
-    assert values(hours, "unix_seconds(hour)", "plays", "peak", "unix_seconds(at)") == [(0, 3, 2, 3570), (3600, 1, 1, 3600)]
+    found = values(hours, "unix_seconds(hour)", "plays", "peak", "unix_seconds(at)")
+    assert found == [(0, 3, 2, 3570), (3600, 1, 1, 3600)]
 
 
 def test_payouts_split_a_shared_title_and_weigh_subscribers_equally(spark):
@@ -162,7 +164,8 @@ def test_retries_collapse_only_where_the_position_is_known(spark):
 
 
 def test_the_subscriber_balance_compares_only_the_ends_of_days(spark):
-    closes = [event(FIRST), event(FIRST, level="paid"), event(FOURTH, level="paid"), event(FOURTH, page="Close Account")]
+    closes = [event(FIRST), event(FIRST, level="paid"), event(FOURTH, level="paid")]
+    closes.append(event(FOURTH, page="Close Account"))
     wavers = [(FIRST, "paid"), (f"{FIRST} 23:59", "free"), (SECOND, "paid"), (FOURTH, "free"), ("2025-01-05", "Paid")]
     events = events_of(spark, *closes, *(event(at, userId="2", level=level) for at, level in wavers))
     balance = [(row[0].day, *row[1:]) for row in values(subscribers.daily_balance(events))]
