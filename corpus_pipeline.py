@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playlake.llm.decontamination import drop_contaminated, find_contamination
 from playlake.llm.jaccard_join import JaccardJoin
-from playlake.llm.line_dedup import dedup_lines, is_emptied
+from playlake.llm.line_dedup import without_repeated_lines
 from playlake.llm.mixing import plan_mix
 from playlake.llm.quality import fit_quality_model, grades_of
 from playlake.llm.queries import tiered_weights
-from playlake.llm.tables import keeping_columns, read_corpus, with_length
+from playlake.llm.tables import keeping_columns, read_corpus
 from playlake.session import build_session
 from playlake.sources.scratch import Workspace
 
@@ -33,7 +33,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of equal or similar lines. A document that loses all its words goes."""
-    return keeping_columns(docs, lambda rows: with_length(dedup_lines(rows).where(~is_emptied())))
+    return keeping_columns(docs, without_repeated_lines)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.llm.html_tree import HEADINGS, Block, Element, parse_page
-from playlake.llm.tables import with_length
 
 # Elements and ARIA roles that hold no article text.
 _FURNITURE_TAGS = frozenset(
@@ -53,7 +52,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         raw = htmls.cast(pa.large_binary()).fill_null(b"")
         return pa.array([main_text(html.as_py().decode("utf-8-sig", "replace")) for html in raw], pa.string())
 
-    return with_length(pages.withColumn("text", main_texts("html")))
+    return pages.withColumn("text", main_texts("html")).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def main_text(html: str) -> str:

@@ -64,6 +64,14 @@ def is_emptied() -> Column:
     return (F.size("removed_lines") > 0) & ~F.col("text").rlike(_WORD)
 
 
+def without_repeated_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """``dedup_lines`` as a filter: emptied rows go, and any ``n_chars`` of a shortened one is brought up to date."""
+    left = dedup_lines(documents, percent).where(~is_emptied())
+    if "n_chars" not in left.columns:
+        return left
+    return left.withColumn("n_chars", F.when(F.size("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars")))
+
+
 def _lines() -> Column:
     return F.split("text", "\n")
 

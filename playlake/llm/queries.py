@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ MOST_WEIGHTED_SOURCES = 1_000_000
 def exact_duplicates(spark: SparkSession, data_dir: str, index_path: str | None = None) -> DataFrame:
     """Each document's verdict when the folder is added as one batch to a digest index, by default a new one."""
     index = DigestIndex(spark, index_path or scratch_folder(spark, "digests"))
-    return index.add(read_corpus(spark, data_dir), batch_id=data_dir.rstrip("/").rpartition("/")[2])
+    return index.add(read_corpus(spark, data_dir), batch_id=hashlib.sha256(data_dir.encode()).hexdigest())
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,11 +52,6 @@ def annotate(
     return joined.withColumns(dict(columns(finding))).drop(name)
 
 
-def with_length(documents: DataFrame) -> DataFrame:
-    """``documents`` with ``n_chars`` brought up to date, after an operator has changed texts."""
-    return documents.withColumn("n_chars", F.length("text").cast("long"))
-
-
 def keeping_columns(documents: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows that ``step`` leaves, in the columns of ``documents``.
 
