@@ -14,6 +14,7 @@ DEFAULT_LIMIT = 128 * 1024 * 1024
 POPULAR_KEYS = 2_000
 POPULARITY_SAMPLE = 0.01
 _FIELD_BYTES = 16
+_ESTIMATE_MARGIN = 10
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -46,9 +47,14 @@ def lookup_popular_in_place(rows: DataFrame, table: DataFrame, key: str, how: st
 def for_broadcast(table: DataFrame) -> DataFrame | None:
     """``table`` in a form that Spark will broadcast, or None if it is too large. It may be read to find out."""
     spark = table.sparkSession
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    plan = table._jdf.queryExecution().optimizedPlan()
+    estimate = plan.stats().sizeInBytes()
     if estimate <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
         return table
+    # A plain scan is estimated from its files, so a huge one needn't be read to be ruled out.
+    source = plan.child() if plan.nodeName() == "Project" else plan
+    if source.nodeName() == "LogicalRelation" and estimate > _ESTIMATE_MARGIN * broadcast_limit(spark):
+        return None
     return F.broadcast(table) if _measured_bytes(table) <= broadcast_limit(spark) else None
 
 
