@@ -13,7 +13,8 @@ DEFAULT_LIMIT = 128 * 1024 * 1024
 # Any other key has under a two-thousandth of the rows.
 POPULAR_KEYS = 2_000
 POPULARITY_SAMPLE = 0.01
-_FIELD_BYTES = 16
+# What a field takes in a broadcast hash table, and what each entry takes besides.
+_FIELD_BYTES, _ENTRY_BYTES = 16, 48
 _ESTIMATE_MARGIN = 10
 
 
@@ -74,7 +75,7 @@ def _has_popular_key(rows: DataFrame, key: str) -> Column:
 def _measured_bytes(table: DataFrame) -> int:
     """The size of a table in memory."""
     row = sum(_bytes_of(table[f"`{field.name}`"], field.dataType) for field in table.schema)
-    return table.agg(F.sum(row)).first()[0] or 0
+    return table.agg(F.sum(row + _ENTRY_BYTES)).first()[0] or 0
 
 
 def _bytes_of(value: Column, kind: T.DataType) -> Column:
