@@ -1,3 +1,10 @@
 """A music service's data lake on Spark: staged JSON in, a maintained star schema and its reports out."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# The helpers that a task uses travel with it, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
