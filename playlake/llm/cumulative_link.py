@@ -6,9 +6,9 @@ import numpy as np
 
 from playlake.llm.words import Ragged
 
-# How many features each round admits. The strongest few explain away many that merely go along with them.
+# How many features each phase admits. The strongest few explain away many that merely go along with them.
 _ADMISSIONS = (8, 16, 32, 64, 128, 256, 512, 512)
-_STEPS_PER_ROUND = 60
+_STEPS_PER_PHASE = 60
 _ROWS_PER_PASS = 1_000
 _LEAST_GAP = 1e-3
 
@@ -16,7 +16,7 @@ _LEAST_GAP = 1e-3
 def fit_cumulative_link(rows: Ragged, ranks: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The features with a weight, their weights and the rising thresholds, for ``ranks`` that count from 0.
 
-    Most weights end at zero. Each round therefore admits the features whose gradient most exceeds
+    Most weights end at zero. Each phase therefore admits the features whose gradient most exceeds
     the penalty, and descends on the admitted ones alone.
     """
     frequency = _feature_sums(rows, np.ones(len(ranks)))
@@ -75,7 +75,7 @@ def _descend(
 
     point = ahead = np.concatenate((weights, thresholds))
     rate, streak = 1.0, 0
-    for _ in range(_STEPS_PER_ROUND):
+    for _ in range(_STEPS_PER_PHASE):
         loss, gradient = evaluate(ahead)
         while True:
             reached = stepped(ahead, gradient, rate * scales)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -35,6 +35,7 @@ _BOXES = frozenset("div ol section table ul".split())
 # The part of a paragraph's points that reaches its container, that one's container, and so on.
 _PASSED_UP = (1.0, 0.6, 0.4, 0.25)
 _CHARACTERS_PER_POINT = 40
+_LONGEST_MASTHEAD = 150
 _MAIN_BONUS = 3.0
 _SIBLING_SHARE = 0.2
 _LINK_LIST_DENSITY = 0.5
@@ -121,18 +122,29 @@ def _seems_furniture(element: Element) -> bool:
     return any(words & _FURNITURE_WORDS and not words & _STATE_WORDS for words in worded)
 
 
-def _furniture(elements: list[Element]) -> set[Element]:
-    """The elements whose text is set aside. Of an article's own header, the headings stay."""
-    # Some sites wrap the whole page in a form, or in a container that is named after its sidebar.
-    wrappers: set[Element | None] = set()
+def _wrappers(elements: list[Element], blocks: list[Block]) -> set[Element | None]:
+    """The elements around the story. Some sites wrap it in a form, or in a box that is named after its sidebar."""
     titled: set[Element | None] = set()
+    sizes: Counter[Element | None] = Counter()
+    for block in blocks:
+        sizes[block.holder] += sum(len(text) for element, text in block.pieces if element.tag not in _FURNITURE_TAGS)
     for element in reversed(elements):
+        sizes[element.parent] += sizes[element]
         if element.tag == "h1" or element in titled:
             titled.add(element.parent)
-        holds_story = element in titled if element.tag in ("article", "form") else _is_main(element)
-        if holds_story or element in wrappers:
-            wrappers.update((element, element.parent))
 
+    marked = {element for element in elements if _is_main(element)}
+    wrappers: set[Element | None] = {element for element in marked if element.tag != "article" or element in titled}
+    if not marked:
+        wrappers = {element for element in titled if sizes[element] > max(sizes[None] / 2, _LONGEST_MASTHEAD)}
+    for element in reversed(elements):
+        if element in wrappers:
+            wrappers.add(element.parent)
+    return wrappers
+
+
+def _furniture(elements: list[Element], wrappers: set[Element | None]) -> set[Element]:
+    """The elements whose text is set aside. Of an article's own header, the headings stay."""
     dropped, in_main, in_code, bylines = set(), set(), set(), set()
     for element in elements:
         if _is_main(element) or element.parent in in_main:
@@ -148,7 +160,7 @@ def _furniture(elements: list[Element]) -> set[Element]:
 
 
 def _paragraphs(elements: list[Element], blocks: list[Block]) -> list[_Paragraph]:
-    furniture, links = _furniture(elements), set()
+    furniture, links = _furniture(elements, _wrappers(elements, blocks)), set()
     for element in elements:
         if element.parent in links or (element.tag == "a" and "href" in element.attributes):
             links.add(element)

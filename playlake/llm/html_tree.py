@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -24,6 +25,7 @@ _ENDS_SIBLING = {
     "tr": ({"tr"}, {"table"}),
     "a": ({"a"}, {"td", "th"}),
 }
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(eq=False)
@@ -44,8 +46,8 @@ class Block:
 def parse_page(html: str) -> tuple[list[Element], list[Block]]:
     """All elements and all blocks in page order. The first element is the page, and parents precede children."""
     builder = _TreeBuilder()
-    # To a browser these are comments, while the standard parser may refuse them.
-    builder.feed(html.replace("<![", "<! ["))
+    # The standard parser may refuse marked sections, which to a browser are comments, and very long numbers.
+    builder.feed(_LONG_REFERENCE.sub(r"&#\1", html.replace("<![", "<! [")))
     builder.close()
     return builder.elements, builder.blocks
 

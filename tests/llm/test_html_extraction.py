@@ -28,6 +28,7 @@ LINKS = "".join(f"<li><a href='/{n}'>Another story, with a long title, number {n
         f"<div id=cookieNotice>{CHATTER}</div><main>{STORY}<section id=comments><p>{CHATTER}</section></main>",
         f"<form><div class='with-sidebar'><main>{STORY}</main><aside>{CHATTER}</aside></div></form>",
         f"<form><div>{STORY}</div></form>",
+        f"<div class=header><h1>Site</h1></div><div class=sidebar-left>{STORY}</div>",
         f"<div>{STORY}<div class='ad-slot'>Buy</div><form>Name <input></form><ul>{LINKS}</ul><p hidden>x</div>",
         f"<div>{STORY}</div><div class=comments><article><p>{CHATTER}</article></div>",
         f"<article><header><h1>Quay</h1><p>By us</header><div><p>{FIRST}<p>No.<p>{SECOND}</div></article>",
@@ -47,6 +48,7 @@ def test_the_story_is_found_in_any_layout(page):
         ("<p>un<b>broken<br>next<p>see <a href=x>this</a>.</i></div>", "unbroken next see this."),
         ("<article><pre><span class=comment># kept</span></pre>1 < 2</article>", "# kept 1 < 2"),
         ("<nav>only a menu</nav>", ""),
+        pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\N{REPLACEMENT CHARACTER}", id="long references"),
         pytest.param("<div>" * 20_000 + "deep", "deep", id="deep"),
     ],
 )
