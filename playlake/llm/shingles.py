@@ -51,12 +51,14 @@ def named_sets(texts: DataFrame, width: int) -> DataFrame:
 def linkable_sets(texts: DataFrame, classes: DataFrame, width: int, percent: int, work: Workspace) -> DataFrame:
     """``(node, n_shingles, shingles, frequencies)`` for those distinct sets, ``classes``, that share enough.
 
-    A shingle that only one set has adds to no overlap. Such shingles are counted over the whole
-    corpus, and most sets have too many of them to reach the threshold with anything. The others
-    are returned with their shared shingles only, the rarest first.
+    A shingle that only one set has adds to no overlap, and most sets have too many of them to reach the
+    threshold with anything. A set is ruled out only once that many are proven private against the whole
+    corpus. The others are returned with all their shared shingles, the rarest first.
     """
     total = classes.agg(F.sum("n_shingles")).first()[0] or 0
-    private = work.store(_private_counts(texts, width, buckets_for(total)))
+    # Twice the share that a set can spare nearly always holds the proof. If not, the set just stays in.
+    examined = min(2 * (100 - percent) + 1, 100)
+    private = work.store(_private_counts(texts, width, examined, buckets_for(total * examined // 100)))
     shared = F.col("n_shingles") - F.zeroifnull("private")
     hopeful = classes.join(private, "owner", "left").where((shared > 0) & (shared >= least_overlap(percent)))
     wanted = work.store(hopeful.select(F.col("node").alias("doc_id"), F.col("check").alias("wanted")))
@@ -91,8 +93,8 @@ def _digests(sets: Ragged) -> np.ndarray:
     return np.frombuffer(digests, np.int64).reshape(-1, 2).T.copy()
 
 
-def _private_counts(texts: DataFrame, width: int, buckets: int) -> DataFrame:
-    """``(owner, private)``: how many of a set's shingles no other set has.
+def _private_counts(texts: DataFrame, width: int, examined: int, buckets: int) -> DataFrame:
+    """``(owner, private)``: how many of a set's shingles, in ``examined`` percent of all hashes, no other set has.
 
     Each chunk of text sends one claim per distinct shingle, so a passage that is everywhere makes no hot bucket.
     """
@@ -100,7 +102,8 @@ def _private_counts(texts: DataFrame, width: int, buckets: int) -> DataFrame:
     def claim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             sets = shingle_sets(chunk["text"], width)
-            shingles, owners = _settle_claims(sets.values, np.repeat(_digests(sets)[0], sets.sizes))
+            claimed = sets.where(sets.values % np.uint64(100) < examined)
+            shingles, owners = _settle_claims(claimed.values, np.repeat(_digests(sets)[0], claimed.sizes))
             yield pack(_CLAIMS, bucket_of(shingles, buckets), shingles=shingles, owners=owners)
 
     def tally(bucket: int, shingles: np.ndarray, owners: np.ndarray) -> Iterator[pa.RecordBatch]:
