@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.llm.log_bloom import LEVELS, build_filter, count_of, read_levels
+from playlake.llm.log_bloom import LEVELS, build_filter, count_of, level_of, read_levels
 from playlake.llm.parcels import bucket_of, buckets_for, one_parcel, pack, parcel_schema, reduce_parcels, sum_by_key
 from playlake.llm.sharded import SHARD, ShardedTable, TextMeasure
 from playlake.llm.words import Ragged, extend_hash, hash_strings, hashed_words, text_chunks
@@ -35,6 +35,8 @@ _BYTES_PER_TOKEN = 6
 # In its shard, an n-gram goes by the low half of its hash. This mark makes the key for its successors.
 _LOW_HALF = np.uint64(0xFFFF_FFFF)
 _SUCCESSORS = np.uint64(1 << 32)
+# Successors are entered by how many such steps they fall short of the count, which is mostly none or one.
+_SUCCESSOR_STEP = 2**-0.5
 
 _WORD_COUNTS = {"words": np.uint64, "counts": np.uint32}
 _GRAM_COUNTS = {"grams": np.uint32, "contexts": np.uint64, "counts": np.uint32}
@@ -107,15 +109,16 @@ def train_language_model(documents: DataFrame, order: int = ORDER) -> LanguageMo
 
 def smoothed_probabilities(places: np.ndarray, answers: np.ndarray, events: int) -> np.ndarray:
     """Each token's probability, from the filter's ``answers`` for the n-grams that end in it: a row per length."""
-    counts = count_of(answers[0] % (LEVELS + 1))
+    shortfalls, levels = np.divmod(answers, LEVELS + 1)
+    counts = count_of(levels[0])
     probabilities = np.minimum((counts + 1) / events, 1)
     for length in range(1, len(answers)):
         contexts = np.roll(counts, 1)
-        successors = np.minimum(np.roll(count_of(answers[length - 1] // (LEVELS + 1)), 1), contexts)
         # No n-gram is commoner than its parts, which corrects most false positives.
-        counts = np.minimum(count_of(answers[length] % (LEVELS + 1)), np.minimum(contexts, counts))
-        interpolated = (np.maximum(counts - 1, 0) + successors * probabilities) / np.maximum(contexts, 1)
-        probabilities = np.where((successors > 0) & (places >= length - 1), np.minimum(interpolated, 1), probabilities)
+        counts = np.minimum(count_of(levels[length] + 1), np.minimum(contexts, counts))
+        backed_off = np.roll(_SUCCESSOR_STEP ** shortfalls[length - 1], 1) * probabilities
+        interpolated = np.minimum(np.maximum(counts - 1, 0) / np.maximum(contexts, 1) + backed_off, 1)
+        probabilities = np.where((contexts > 1) & (places >= length - 1), interpolated, probabilities)
     return probabilities
 
 
@@ -177,23 +180,25 @@ def _count_grams(texts: DataFrame, length: int, buckets: int) -> DataFrame:
 def _filter_shard(
     bucket: int, data: np.ndarray, grams: np.ndarray, counts: np.ndarray, repeats: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    """Enter each n-gram's count, and its successors unless these are all different, which is the default."""
+    """Enter each n-gram's count and successors. Those of several words occur twice at least, and so skip a level."""
     words, word_counts = data.reshape(-1, 2).T
     keys, places = np.unique(np.concatenate((grams, words & _LOW_HALF)), return_inverse=True)
-    totals = np.bincount(places, np.concatenate((counts, word_counts)), len(keys))
-    repeated = np.bincount(places[: len(grams)], repeats, len(keys))
-    successors = np.maximum(totals - repeated, 1)[repeated > 0]
-    entered = np.concatenate((keys, keys[repeated > 0] | _SUCCESSORS))
-    yield one_parcel(SHARD, bucket, data=build_filter(entered, np.concatenate((totals, successors))))
+    totals = np.maximum(np.bincount(places, np.concatenate((counts, word_counts)), len(keys)), 1)
+    levels = level_of(totals) - 1
+    levels[places[len(grams) :]] += 1
+    successors = np.maximum(totals - np.bincount(places[: len(grams)], repeats, len(keys)), 1)
+    shortfalls = np.rint(np.log(successors / totals) / np.log(_SUCCESSOR_STEP)).astype(np.int64)
+    entries = build_filter(np.concatenate((keys, keys | _SUCCESSORS)), np.concatenate((levels, shortfalls)))
+    yield one_parcel(SHARD, bucket, data=entries)
 
 
 def _probe(data: np.ndarray, starts: np.ndarray, stops: np.ndarray, grams: np.ndarray) -> np.ndarray:
-    """The levels of each n-gram's successors and count, as two digits to the base ``LEVELS + 1``."""
+    """Each n-gram's shortfall of successors and level, as two digits to the base ``LEVELS + 1``."""
     keys = grams & _LOW_HALF
     answers = read_levels(data, starts, stops, keys).astype(np.int16)
-    seen = np.flatnonzero(answers > 1)
-    successors = read_levels(data, starts[seen], stops[seen], keys[seen] | _SUCCESSORS)
-    answers[seen] += successors.astype(np.int16) * (LEVELS + 1)
+    seen = np.flatnonzero(answers)
+    shortfalls = read_levels(data, starts[seen], stops[seen], keys[seen] | _SUCCESSORS)
+    answers[seen] += shortfalls.astype(np.int16) * (LEVELS + 1)
     return answers
 
 

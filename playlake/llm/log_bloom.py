@@ -33,9 +33,8 @@ def count_of(levels: np.ndarray) -> np.ndarray:
     return _TYPICAL[levels]
 
 
-def build_filter(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """A filter of 64-bit words, as large as its entries call for."""
-    levels = level_of(counts)
+def build_filter(keys: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """A filter of 64-bit words, as large as its entries call for. A key at level 0 has none."""
     words = np.zeros(levels.sum() * BITS_PER_ENTRY // 64 + 1, np.uint64)
     for level in range(1, levels.max(initial=0) + 1):
         keys, levels = keys[levels >= level], levels[levels >= level]

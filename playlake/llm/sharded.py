@@ -18,6 +18,8 @@ from playlake.operators.partitioning import union_all
 from playlake.sources.scratch import Workspace, materialize
 
 SHARD = {"data": np.uint64}
+# Questions and answers take several times the bytes of their texts, so the texts ask in this many turns.
+SHUFFLE_TURNS = 6
 
 _CHUNK = {"ids": np.int64, "versions": np.int64, "sizes": np.int64, "tokens": np.uint64}
 _QUESTIONS = {"keys": np.uint64, "askers": np.int64}
@@ -91,6 +93,12 @@ class ShardedTable:
             table.destroy()
 
     def _by_shuffle(self, texts: DataFrame, measure: TextMeasure) -> DataFrame:
+        turn = F.pmod(F.xxhash64("doc_id", "version"), SHUFFLE_TURNS)
+        with Workspace(texts.sparkSession) as work:
+            parts = [self._ask_shards(texts.where(turn == number), measure, work) for number in range(SHUFFLE_TURNS)]
+            return _findings(union_all(parts), measure)
+
+    def _ask_shards(self, texts: DataFrame, measure: TextMeasure, work: Workspace) -> DataFrame:
         buckets, probe = self.buckets, self.probe
 
         def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,16 +125,16 @@ class ShardedTable:
             values = measure.values_of(tokens, answers[np.argsort(keys)][places])
             yield pa.record_batch({"doc_id": chunk["ids"], "version": chunk["versions"], **values})
 
-        with Workspace(texts.sparkSession) as work:
-            chunks = texts.mapInArrow(tokenize, parcel_schema(_CHUNK))
-            # Unique, and scattered so that each task gets its share of the chunks.
-            named = chunks.withColumn("bucket", F.xxhash64(F.monotonically_increasing_id()))
-            chunks, size = work.store_measured(named, chunks=F.count("bucket"))
-            questions = union_all([chunks.mapInArrow(ask, parcel_schema(_QUESTIONS)), self.shards])
-            answers = reduce_parcels(questions, buckets, _QUESTIONS | SHARD, answer, parcel_schema(_ANSWERS))
-            answered = union_all([answers, chunks])
-            finished = reduce_parcels(answered, size["chunks"], _ANSWERS | _CHUNK, finish, measure.schema)
-            return _findings(finished, measure)
+        # Unique, and scattered so that each task gets its share of the chunks.
+        name = F.xxhash64(F.monotonically_increasing_id())
+        tokenized = texts.mapInArrow(tokenize, parcel_schema(_CHUNK)).withColumn("bucket", name)
+        chunks, size = work.store_measured(tokenized, chunks=F.count("bucket"))
+        questions = union_all([chunks.mapInArrow(ask, parcel_schema(_QUESTIONS)), self.shards])
+        answers = reduce_parcels(questions, buckets, _QUESTIONS | SHARD, answer, parcel_schema(_ANSWERS))
+        answered = union_all([answers, chunks])
+        finished = work.store(reduce_parcels(answered, size["chunks"], _ANSWERS | _CHUNK, finish, measure.schema))
+        work.release(chunks)
+        return finished
 
 
 def _findings(measured: DataFrame, measure: TextMeasure) -> DataFrame:

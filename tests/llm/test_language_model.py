@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from playlake.llm import parcels, queries
+from playlake.llm import parcels, queries, sharded
 from playlake.llm.language_model import train_language_model
 from playlake.llm.log_bloom import build_filter, count_of, level_of, read_levels
 from tests.llm.corpus import ODD_TEXTS, prose, texts_frame, without_broadcasts, words_of
@@ -44,7 +44,7 @@ class ExactModel:
 def test_counts_never_read_too_low_and_seldom_too_high():
     chance = np.random.default_rng(1)
     keys, counts = np.arange(40_000, dtype=np.uint64), np.append(chance.zipf(2.0, 19_999), 10**13)
-    words = build_filter(keys[:20_000], counts)
+    words = build_filter(keys[:20_000], level_of(counts))
     read = read_levels(words, np.zeros(40_000, np.int64), np.full(40_000, len(words)), keys)
     true = np.append(level_of(counts), np.zeros(20_000))
     assert (read >= true).all() and (read > true).mean() < 0.02 and (read > true + 1).mean() < 0.001
@@ -69,6 +69,7 @@ def test_the_sample_corpus_is_scored_as_by_exact_counts(spark, sample_dir):
 
 def test_word_order_matters_and_a_shuffled_filter_answers_like_a_broadcast_one(spark, monkeypatch):
     monkeypatch.setattr(parcels, "RECORDS_PER_BUCKET", 3)
+    monkeypatch.setattr(sharded, "SHUFFLE_TURNS", 2)
     sentence = "the cat sat on a mat by this door"
     model = train_language_model(texts_frame(spark, [(None, text) for text in [*ODD_TEXTS, *[sentence] * 150]]))
     texts = [sentence, " ".join(reversed(sentence.split())), *ODD_TEXTS, prose(400_000, 1)]
