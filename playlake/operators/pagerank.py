@@ -101,7 +101,7 @@ def _converge(walk: _Walk, sources: DataFrame, tolerance: float, work: Workspace
         logger.info("scores are within a share of %g of their limits", error)
         # A third of the tolerance leaves room for the error of the total.
         if error <= tolerance / 3:
-            return scores.select("source", score / measured["total"])
+            return work.keep(scores).select("source", score / measured["total"])
         # The jump only scales the limit. Matching it to what the scores lose per step speeds them there.
         jump += measured["lost"] / walk.node_count
         if check == EXTRAPOLATE_AT_CHECK:

@@ -92,9 +92,8 @@ def test_fact_by_artist_has_unique_keys_and_the_expected_matches(spark, request,
 
 def test_a_wide_fact_with_too_many_rows_is_not_stored(spark, lake, monkeypatch):
     songs, plays = catalog_of(spark, song()), plays_of(spark, event())
-    dimensions = star.song_dimension(songs), star.artist_dimension(songs), star.user_dimension(plays)
     correct = conformed.wide_fact
     monkeypatch.setattr(conformed, "wide_fact", lambda *tables: correct(*tables).union(correct(*tables)))
     with pytest.raises(VerificationError):
-        conformed.store_wide_fact(lake, star.songplay_fact(plays, songs), *dimensions)
+        conformed.store_wide_fact(lake, plays, songs)
     assert not lake.exists(conformed.FACT_SONGPLAYS_WIDE)
