@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from playlake.functions.calendar import partition_date
 from playlake.models.recommender import open_pages
-from playlake.operators import profile_neighbours
+from playlake.operators import cooccurrence, profile_neighbours
 from playlake.operators.broadcasts import LIMIT_SETTING, broadcast_if_small, lookup_in_place
-from playlake.operators.cooccurrence import most_similar
+from playlake.operators.cooccurrence import frequent_sets, most_similar
 from playlake.operators.joins import MOST_LINKS_PER_TASK, along_links, lookup
 from playlake.operators.ranking import top_per_group
 from playlake.plans import star
@@ -23,6 +23,7 @@ from playlake.session import small_frame
 from playlake.sources.bundles import BUNDLE_SCHEMA, bundle_lines
 from playlake.sources.lake import Lake, WriteReport
 from playlake.sources.tuning import reading_staged_files
+from tests import brute_force
 from tests.comparison import assert_same_rows
 from tests.rows import data_files, executed_plan, settings, values
 
@@ -192,3 +193,20 @@ def test_many_long_overlapping_sessions_are_compared_exactly_and_in_even_tiles(s
     similarity = shared / (holds.sum(0)[:, None] + holds.sum(0) - shared) - 2 * np.eye(1_000)
     assert [partner for _, _, partner in found] == np.argsort(-similarity, kind="stable")[:, :3].ravel().tolist()
     assert len(shares) == 1 and shares[0] < 0.125
+
+
+@pytest.mark.parametrize("sessions", [30, 63, 70])
+def test_the_sets_of_many_long_overlapping_sessions_are_exact_and_counted_by_many_tasks(spark, monkeypatch, sessions):
+    held = np.argwhere(np.random.default_rng(sessions).random((sessions, 50)) < 0.75).tolist()
+    expansions, expand = [], cooccurrence._pairs_in_meetings
+
+    def noted(meetings):
+        expansions.append(expand(meetings))
+        return expansions[-1]
+
+    monkeypatch.setattr(cooccurrence, "_pairs_in_meetings", noted)
+    found = frequent_sets(small_frame(spark, held, "basket long, item long"), min_shared=20, giant_size=25, tile_size=6)
+    expected = brute_force.shared_baskets(held, 2) + brute_force.shared_baskets(held, 3)
+    assert values(found, "items", "shared") == sorted((list(items), n) for items, n in expected.items() if n >= 20)
+    tasks = [task["count"] for rows in expansions for task in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(tasks) < sum(tasks) / 6
