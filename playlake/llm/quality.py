@@ -21,7 +21,8 @@ from playlake.llm.words import Ragged, chunk_bounds, extend_hash, hash_strings,
 from playlake.operators.joins import lookup, with_values
 from playlake.session import small_frame
 
-JUNK, TOXIC, CLEAN = 0, 1, 2
+# Insults add up without limit, which only the lowest grade has room for.
+TOXIC, JUNK, CLEAN = 0, 1, 2
 
 FEATURES = 1 << 22
 SAMPLE_ROWS = 20_000
@@ -29,7 +30,7 @@ SAMPLE_BYTES = 64 * 1024 * 1024
 PENALTY = 0.5
 _STEM_LETTERS = 4
 # A property of some of a text's words gives a feature for each of these shares that they reach.
-_SHARES = (0.15, 0.3, 0.45, 0.6, 0.8)
+_SHARES = (0.05, 0.15, 0.3, 0.45, 0.6, 0.8)
 _PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
@@ -77,7 +78,7 @@ class QualityModel:
 def grades_of(labels: DataFrame) -> DataFrame:
     """``(doc_id, grade)`` from flags for ``quality`` and ``toxic``. The grade is null if they don't settle it."""
     quality, toxic = F.col("quality"), F.col("toxic")
-    grade = F.when(quality == 0, JUNK).when(toxic == 1, TOXIC).when((quality == 1) & (toxic == 0), CLEAN)
+    grade = F.when(toxic == 1, TOXIC).when(quality == 0, JUNK).when((quality == 1) & (toxic == 0), CLEAN)
     return labels.select("doc_id", grade.alias("grade"))
 
 
@@ -118,28 +119,39 @@ def text_features(texts: pa.Array) -> Ragged:
     words, vocabulary = split_words(texts)
     owners = words.owners()
     terms = pc.utf8_lower(pc.ascii_trim(_valid_utf8(vocabulary), _PUNCTUATION))
-    stems = pc.utf8_slice_codeunits(terms, 0, _STEM_LETTERS).dictionary_encode()
-    term_hashes = hash_strings(terms)[words.values]
-    found = [
-        (owners, term_hashes),
-        (owners, hash_strings(stems.dictionary, seed=1)[stems.indices.to_numpy()[words.values]]),
-    ]
+    hashed = Ragged(hash_strings(terms)[words.values], words.sizes)
+    found = [(owners, hashed.values)]
 
-    shapes = _shapes(vocabulary).dictionary_encode()
-    kinds = max(len(shapes.dictionary), 1)
-    pairs, uses = np.unique(owners * kinds + shapes.indices.to_numpy()[words.values], return_counts=True)
-    shape_hashes = hash_strings(shapes.dictionary, seed=2)[pairs % kinds]
-    found += _share_features(pairs // kinds, shape_hashes, uses / words.sizes[pairs // kinds])
+    holders, stems, uses = _kinds_used(words, owners, pc.utf8_slice_codeunits(terms, 0, _STEM_LETTERS), seed=0)
+    # A stem that recurs gives a second feature, since a single use may be a harmless look-alike.
+    found += [(holders, stems), (holders[uses > 1], extend_hash(stems[uses > 1], np.uint64(0)))]
 
-    bigrams = Ragged(extend_hash(np.roll(term_hashes, 1), term_hashes), words.sizes).where(words.places() > 0)
-    repeated = (bigrams.sizes - bigrams.distinct().sizes) / np.maximum(bigrams.sizes, 1)
-    found += _share_features(np.arange(len(texts)), np.ones(len(texts), np.uint64), repeated)
+    holders, shapes, uses = _kinds_used(words, owners, _shapes(vocabulary), seed=1)
+    found += _share_features(holders, shapes, uses / words.sizes[holders])
+    for kind, shares in enumerate(_repeated_shares(hashed), 1):
+        found += _share_features(np.arange(len(texts)), np.full(len(texts), kind, np.uint64), shares)
 
     owners, hashes = (np.concatenate(part) for part in zip(*found))
     features = (hashes % np.uint64(FEATURES)).astype(np.int32)[np.argsort(owners, kind="stable")]
     return Ragged(features, np.bincount(owners, minlength=len(texts))).distinct()
 
 
+def _kinds_used(words: Ragged, owners: np.ndarray, kinds: pa.Array, seed: int) -> tuple[np.ndarray, ...]:
+    """A text's number, a kind's hash and its uses there, given the kind of each word of the vocabulary."""
+    coded = kinds.dictionary_encode()
+    count = max(len(coded.dictionary), 1)
+    pairs, uses = np.unique(owners * count + coded.indices.to_numpy()[words.values], return_counts=True)
+    return pairs // count, hash_strings(coded.dictionary, seed)[pairs % count], uses
+
+
+def _repeated_shares(words: Ragged) -> list[np.ndarray]:
+    """Of each text's pairs of neighbouring words, the shares that it had before and that are one word twice."""
+    previous, inside = np.roll(words.values, 1), words.places() > 0
+    pairs = Ragged(extend_hash(previous, words.values), words.sizes).where(inside)
+    repeats = [pairs.sizes - pairs.distinct().sizes, words.sums(inside & (previous == words.values))]
+    return [count / np.maximum(pairs.sizes, 1) for count in repeats]
+
+
 def _share_features(owners: np.ndarray, hashes: np.ndarray, shares: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     return [
         (owners[shares >= share], extend_hash(hashes[shares >= share], np.uint64(step)))
@@ -148,8 +160,8 @@ def _share_features(owners: np.ndarray, hashes: np.ndarray, shares: np.ndarray)
 
 
 def _shapes(words: pa.Array) -> pa.Array:
-    """Each word with its runs of capitals, other letters and digits as ``A``, ``a`` and ``0``."""
-    for run, mark in ((r"[\p{Ll}\p{Lo}\p{M}]+", "a"), (r"\p{Lu}+", "A"), (r"\p{N}+", "0")):
+    """Each word with its runs of capitals, other letters, digits and symbols as ``A``, ``a``, ``0`` and ``##``."""
+    for run, mark in ((r"[\p{Ll}\p{Lo}\p{M}]+", "a"), (r"\p{Lu}+", "A"), (r"\p{N}+", "0"), (r"[\p{P}\p{S}]{2,}", "##")):
         words = pc.replace_substring_regex(words, run, mark)
     return words
 

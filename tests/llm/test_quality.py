@@ -1,11 +1,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from playlake.llm.cumulative_link import fit_cumulative_link, loss_and_slopes
-from playlake.llm.quality import CLEAN, JUNK, TOXIC, fit_quality_model, grades_of
+from playlake.llm.quality import CLEAN, JUNK, TOXIC, fit_quality_model, grades_of, text_features
 from playlake.llm.tables import read_corpus
 from playlake.llm.words import Ragged
 from playlake.session import small_frame
@@ -21,7 +22,19 @@ def test_held_out_documents_are_graded_well(spark, large_dir):
     model = fit_quality_model(documents, grades.where("doc_id % 4 > 0"))
     held_out = model.score(documents.join(grades.where("doc_id % 4 = 0"), "doc_id"))
     kept = dict(held_out.groupBy("grade").agg(F.avg(F.col("kept").cast("int"))).collect())
-    assert kept[CLEAN] > 0.99 and kept[JUNK] < 0.05 and kept[TOXIC] < 0.3
+    assert kept[CLEAN] > 0.99 and kept[JUNK] < 0.05 and kept[TOXIC] < 0.05
+
+
+def test_flags_give_the_worst_grade_that_they_show(spark):
+    flags = [(1, 0, CLEAN), (0, 0, JUNK), (1, 1, TOXIC), (0, 1, TOXIC), (None, 1, TOXIC), (1, None, None)]
+    labels = small_frame(spark, [(n, *row[:2]) for n, row in enumerate(flags)], "doc_id long, quality int, toxic int")
+    assert [row.grade for row in grades_of(labels).orderBy("doc_id").collect()] == [row[2] for row in flags]
+
+
+def test_a_texts_features_do_not_depend_on_its_neighbours():
+    texts = ["echo", "echo", "echo echo", *ODD_TEXTS, prose(50, 1), prose(50, 1)]
+    together = text_features(pa.array(texts)).to_arrow().to_pylist()
+    assert together == [text_features(pa.array([text], pa.string())).values.tolist() for text in texts]
 
 
 def test_slopes_are_the_derivatives_of_the_likelihood():
@@ -66,4 +79,4 @@ def test_the_sample_is_bounded_and_too_few_grades_give_a_constant_model(spark):
     unrated = fit_quality_model(documents, ratings(spark, [])).score(documents).collect()
     assert [(row.expected_grade, row.kept) for row in unrated] == [(None, True)] * 2
     all_junk = fit_quality_model(documents, ratings(spark, [(1, JUNK)])).score(documents).collect()
-    assert [(row.expected_grade, row.kept) for row in all_junk] == [(0.0, False)] * 2
+    assert [(row.expected_grade, row.kept) for row in all_junk] == [(JUNK, False)] * 2
