@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +14,9 @@ from playlake.llm.tables import annotate, identified_texts
 from playlake.operators.joins import lookup
 from playlake.sources.scratch import Workspace, materialize
 
+# A commit whose id begins like this holds the entries of all earlier ones.
+_COMPACTION = "(compaction)"
+
 
 class DigestIndex:
     """The SHA-256 of every text seen so far, as a Parquet table that is bucketed and sorted by digest.
@@ -47,13 +50,16 @@ class DigestIndex:
         Texts are compared unchanged, a null one as empty. Rows without an id are ignored, and a
         repeated row gets the same verdict each time.
         """
+        if batch_id.startswith(_COMPACTION):
+            raise ValueError(f"a batch id may not begin with {_COMPACTION!r}")
         with Workspace(self._spark) as work:
             digests = work.store(identified_texts(documents).select("doc_id", _digest().alias("digest")))
             groups = work.store(
                 digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
             )
-            if batch_id not in self._log.batches():
-                self._append_unseen(groups.select("digest", "keep_id"), batch_id)
+            if batch_id not in (earlier := self._log.batches()):
+                offered = groups.select("digest", "keep_id", F.lit(len(earlier)).alias("batch"))
+                self._commit(batch_id, lambda entries: self.unseen(offered, entries))
 
             is_new = F.col("batch") == self._log.batches().index(batch_id)
             with self.entries() as entries:
@@ -83,30 +89,48 @@ class DigestIndex:
             lambda found: {"keep_id": found["keep_id"], "kept": F.coalesce(found["kept"], F.lit(False))},
         )
 
+    def compact(self) -> list[str]:
+        """Merge the index's files into one per bucket, without a shuffle. No verdict changes, also for a replay.
+
+        Returns the folders that the index no longer reads. They are left for you to remove once
+        running readers have finished.
+        """
+        if len(self._live_commits()) > 1:
+            # Digests are unique already, but grouping by them has one task read each bucket.
+            name = f"{_COMPACTION} {len(self._log.batches())}"
+            self._commit(name, lambda entries: entries.dropDuplicates(["digest"]))
+        live = set(self._live_commits())
+        return self._log.folders([commit for commit in self._log.batches() if commit not in live])
+
     @contextmanager
     def entries(self) -> Iterator[DataFrame]:
-        """The bucketed table ``(digest, keep_id, batch)`` of all committed batches, which are numbered from 0."""
+        """The bucketed table ``(digest, keep_id, batch)``, with the number, from 0, of the commit that added a text."""
         self._log.files.ensure_folder(self._log.data)
-        with self._table_at(self._log.data, "PARTITIONED BY (batch int)") as table:
-            if folders := self._log.folders(self._log.batches()):
-                places = (f"PARTITION (batch = {n}) LOCATION {_quoted(folder)}" for n, folder in enumerate(folders))
+        with self._table_at(self._log.data, "PARTITIONED BY (part int)") as table:
+            if folders := self._log.folders(self._live_commits()):
+                places = (f"PARTITION (part = {n}) LOCATION {_quoted(folder)}" for n, folder in enumerate(folders))
                 self._spark.sql(f"ALTER TABLE {table} ADD {' '.join(places)}")
-            yield self._spark.table(table)
+            yield self._spark.table(table).drop("part")
 
     def unseen(self, groups: DataFrame, entries: DataFrame) -> DataFrame:
         """The ``groups`` whose ``digest`` is not among the index's ``entries``, one bucket to a task."""
         return groups.repartition(self.buckets, "digest").join(entries.hint("merge"), "digest", "left_anti")
 
-    def _append_unseen(self, groups: DataFrame, batch_id: str) -> None:
-        with self._log.committing(batch_id) as folder, self.entries() as entries, self._table_at(folder) as table:
-            self.unseen(groups, entries).write.insertInto(table)
+    def _live_commits(self) -> list[str]:
+        """The latest compaction and all batches after it."""
+        commits = self._log.batches()
+        return commits[max((n for n, name in enumerate(commits) if name.startswith(_COMPACTION)), default=0) :]
+
+    def _commit(self, name: str, rows_from: Callable[[DataFrame], DataFrame]) -> None:
+        with self._log.committing(name) as folder, self.entries() as entries, self._table_at(folder) as table:
+            rows_from(entries).write.insertInto(table)
 
     @contextmanager
     def _table_at(self, folder: str, partitioning: str = "") -> Iterator[str]:
         """Spark knows a bucket layout only from its catalog. The table is external, so dropping it keeps the files."""
         table = f"digest_index_{uuid.uuid4().hex}"
         self._spark.sql(
-            f"CREATE TABLE {table} (digest binary, keep_id long) USING parquet {partitioning} "
+            f"CREATE TABLE {table} (digest binary, keep_id long, batch int) USING parquet {partitioning} "
             f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION {_quoted(folder)}"
         )
         try:

@@ -52,6 +52,27 @@ def test_the_index_is_sorted_in_buckets_and_merged_without_being_shuffled(spark,
     assert "SortMergeJoin" in plan and "LeftAnti" in plan and "Bucketed: true" in plan and plan.count("Exchange") == 1
 
 
+def test_compaction_leaves_one_sorted_file_per_bucket_and_changes_no_verdict(spark, tmp_path):
+    index = DigestIndex(spark, str(tmp_path), buckets=2)
+    assert index.compact() == []
+    batches = [texts_frame(spark, [(100 * day + n, f"text {20 * day + n}") for n in range(40)]) for day in range(3)]
+    before = [verdicts(index.add(batch, str(day))) for day, batch in enumerate(batches[:2])]
+
+    superseded = index.compact()
+    assert len(superseded) == 2 and index.compact() == superseded
+    live = [file for file in tmp_path.rglob("*.parquet") if not any(file.parent.name in old for old in superseded)]
+    files = [pq.read_table(file)["digest"].to_pylist() for file in live]
+    assert len(files) == 2 and sum(map(len, files)) == 60 and all(digests == sorted(digests) for digests in files)
+
+    assert [verdicts(index.add(batch, str(day))) for day, batch in enumerate(batches[:2])] == before
+    expected = [(200 + n, 200 + n if n >= 20 else 120 + n, 1, n >= 20) for n in range(40)]
+    assert verdicts(index.add(batches[2], "2")) == expected
+    with index.entries() as entries:
+        assert entries.count() == 80
+    with pytest.raises(ValueError, match="may not begin"):
+        index.add(batches[0], "(compaction) 2")
+
+
 def test_a_stop_before_the_commit_leaves_nothing_in_the_index(spark, tmp_path, monkeypatch):
     index = DigestIndex(spark, str(tmp_path), buckets=2)
     with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
