@@ -17,7 +17,7 @@ from playlake.streaming import totals
 from playlake.streaming.attribution import advert_upgrades
 from playlake.streaming.ingest import REJECTED_LINES, land_log
 from playlake.streaming.sessions import listening_sessions
-from playlake.streaming.sources import parquet_log_stream, staged_line_stream, staged_log_stream
+from playlake.streaming.sources import archiving, parquet_log_stream, staged_line_stream, staged_log_stream
 from playlake.streaming.star import grow_fact, grow_time_dimension
 from playlake.streaming.trending import trending_titles
 from tests.comparison import assert_same_table, duckdb_table
@@ -163,3 +163,15 @@ def test_a_batch_is_read_once_for_fact_and_pending_plays_whatever_the_catalogs_s
         query.awaitTermination()
     assert sum(batch.numInputRows for batch in query.recentProgress) == 502
     assert lake.read(FACT_SONGPLAYS).count() == 500 and values(lake.read(PENDING_PLAYS), "song") == [None, "Late"]
+
+
+def test_archiving_applied_files_loses_and_doubles_no_event(spark, lake, tmp_path):
+    archive = tmp_path / "archive"
+    # Without cleaner threads, a file has been moved by the time that the stream ends.
+    with settings(spark, {"spark.sql.streaming.fileSource.cleaner.numThreads": "0"}):
+        for number in range(3):
+            root = write_staging(tmp_path / "staging", {f"log_data/{number}.json": [event(itemInSession=number)]})
+            landed = land_log(staged_line_stream(spark, root, **archiving(str(archive)))).catch_up(lake)
+    assert sorted(row.itemInSession for row in landed.collect()) == [0, 1, 2]
+    archived, waiting = ([file.name for file in folder.rglob("*.json")] for folder in (archive, Path(root)))
+    assert "0.json" in archived and sorted(archived + waiting) == ["0.json", "1.json", "2.json"]
