@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playlake.llm.edit_filters import loners, rarest_grams
 from playlake.llm.linking import with_component, with_main_flag, with_more_links
-from playlake.llm.simhash import FINGERPRINT, block_keys, fingerprints
+from playlake.llm.simhash import block_keys, fingerprints
 from playlake.llm.spans import without_spans
 from playlake.llm.tables import annotate, row_key
 from playlake.operators.broadcasts import broadcast_if_small
@@ -18,7 +19,7 @@ PERCENT = 80
 
 _WORD = r"[\p{javaLetterOrDigit}\p{M}]+"
 # Together they tell normalised lines apart.
-_LINE = ["words_hash", "simhash"]
+_LINE = ["words_hash", "second_hash"]
 # For the edit distance each word is spelled as one of these code points, which take four hex digits.
 _FIRST_SYMBOL, _SYMBOLS = 0x1000, 0xC000
 
@@ -27,26 +28,25 @@ def dedup_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``documents`` with all but the first line of each group cut from ``text``, and their ``removed_lines`` from 1.
 
     A line ends at a line feed and is normalised to its lower-cased words of letters and digits. Equal
-    lines are linked. So are lines that share one of their SimHash ``block_keys`` and have an edit
-    similarity of ``percent`` or more, counted in words of the longer one. A group is what links
-    connect, and its first line is that of the smallest ``doc_id``, then the earliest.
+    lines are linked. So are all lines that have an edit similarity of ``percent`` or more, counted in
+    words of the longer one. A group is what links connect, and its first line is that of the smallest
+    ``doc_id``, then the earliest.
 
     A line without words always stays. A null text stays null, and one that loses every line becomes
     empty. Identical rows count as one and get the same result, and rows without an id come last.
     """
     with Workspace(documents.sparkSession) as work:
-        numbered = documents.select(row_key().alias("row"), F.posexplode(_lines()).alias("index", "line"))
-        worded = numbered.select("row.*", (F.col("index") + 1).alias("line_no"), _words(F.col("line")).alias("words"))
-        occurrences = work.store(fingerprints(worded)).withColumn("place", F.struct("doc_id", "version", "line_no"))
-        firsts = occurrences.groupBy(*FINGERPRINT).agg(F.min("place").alias("node"), F.count("*").alias("copies"))
-        lines = work.store(firsts)
-
-        grouped = with_component(lines, broadcast_if_small(_similar_lines(documents, lines, percent, work)))
-        surplus = grouped.where((F.col("copies") > 1) | (F.col("component") != F.col("node")))
-        keepers = broadcast_if_small(work.store(surplus.select(*_LINE, "component")))
-        removed = lookup(occurrences, keepers, _LINE).where(F.col("place") != F.col("component"))
+        occurrences = _occurrences(documents, work)
+        lines = work.store(
+            occurrences.groupBy(*_LINE).agg(
+                F.min("node").alias("node"), F.min("place").alias("place"), F.count("*").alias("copies")
+            )
+        )
+        components = _similar_lines(_suspects(occurrences, lines, percent, work), percent, work)
+        keepers = broadcast_if_small(_keepers(lines, components, work))
+        removed = lookup(occurrences, keepers, _LINE).where(F.col("place") != F.col("keeper"))
         per_row = removed.groupBy(F.struct("doc_id", "version").alias("row"))
-        findings = materialize(per_row.agg(F.sort_array(F.collect_list("line_no")).alias("numbers")))
+        findings = materialize(per_row.agg(F.sort_array(F.collect_set("line_no")).alias("numbers")))
 
     def shortened(found: Column) -> dict[str, Column]:
         numbers = found["numbers"]
@@ -80,38 +80,78 @@ def _words(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
 
 
-def _similar_lines(documents: DataFrame, lines: DataFrame, percent: int, work: Workspace) -> DataFrame:
-    """``(node, component)`` for distinct ``lines``. Each meets the first with its key; only strays meet the others."""
-    keyed = lines.select("node", "n_words", "word_bits", F.explode(block_keys()).alias("key")).where("key IS NOT NULL")
-    shared = work.store(keyed.groupBy("key").count().where("count > 1").select("key"))
-    members = work.store(lookup(keyed, broadcast_if_small(shared), "key", "left_semi"))
-    spellings = work.store(_spellings(documents, work.store(_wanted_lines(members))))
+def _occurrences(documents: DataFrame, work: Workspace) -> DataFrame:
+    """Each line with words: its ``place``, a unique number ``node``, the ``_LINE`` hashes and its hashed ``words``."""
+    numbered = documents.select(row_key().alias("row"), F.posexplode(_lines()).alias("index", "line"))
+    worded = numbered.select("row.*", (F.col("index") + 1).alias("line_no"), _words(F.col("line")).alias("words"))
+    hashed = worded.withColumns(
+        {
+            "node": F.monotonically_increasing_id(),
+            "words_hash": F.xxhash64("words"),
+            "n_words": F.size("words"),
+            "words": F.transform("words", lambda word: F.hash(word)),
+        }
+    )
+    stored = work.store(hashed.withColumn("second_hash", F.hash("words")))
+    return stored.where("n_words > 0").withColumn("place", F.struct("doc_id", "version", "line_no"))
 
-    this, that = F.struct("node", "n_words", "word_bits"), F.col("that")
-    led = lookup(members, members.groupBy("key").agg(F.min(this).alias("that")), "key")
-    followers = work.store(led.where(F.col("node") != that["node"]))
-    components = connected_components(_verified(followers, spellings, percent))
 
-    unmet = work.store(with_main_flag(with_component(followers.drop("that"), components), "component"))
-    others = unmet.select("key", this.alias("that"), F.col("component").alias("other"))
-    pairs = lookup(unmet.where("NOT is_main"), others, "key").where(F.col("component") != F.col("other"))
-    return with_more_links(components, work.store(_verified(pairs, spellings, percent)))
+def _suspects(occurrences: DataFrame, lines: DataFrame, percent: int, work: Workspace) -> DataFrame:
+    """``(node, n_words, words)`` for the distinct ``lines``, less those that provably have no similar line."""
+    copied = work.store(lines.where("copies > 1").select(*_LINE, F.col("node").alias("original")))
+    distinct = lookup(occurrences, broadcast_if_small(copied), _LINE, "left").where("node = coalesce(original, node)")
+    # Any shorter line is allowed no edit, not even beside a line with one more word.
+    editable = distinct.where((F.col("n_words").cast("long") + 1) * (100 - percent) >= 100)
+    wanted = work.store(lookup(editable.select("node"), loners(editable, percent, work), "node", "left_anti"))
+    worded = occurrences.select("node", "n_words", "words")
+    return work.store(lookup(worded, broadcast_if_small(wanted), "node", "left_semi"))
 
 
-def _wanted_lines(members: DataFrame) -> DataFrame:
-    per_row = members.groupBy(F.struct("node.doc_id", "node.version").alias("row"))
-    return per_row.agg(F.collect_set("node.line_no").alias("numbers"))
+def _similar_lines(lines: DataFrame, percent: int, work: Workspace) -> DataFrame:
+    """``(node, component)`` for distinct ``lines``. Each meets the first with its key; only strays meet the others.
 
+    SimHash keys gather close copies in the first pass, but miss short lines and those with several
+    edits. All similar lines share one of their ``rarest_grams``, so strays need only those keys.
+    """
+    prints = work.store(fingerprints(lines.select("node", "words")))
+    symbols = F.transform("words", lambda word: F.pmod(word, _SYMBOLS) + _FIRST_SYMBOL)
+    spellings = work.store(lines.select("node", symbols.alias("symbols")))
+    outline = ["node", "n_words", "word_bits"]
+    by_block = prints.select(*outline, F.explode(block_keys()).alias("key")).where("key IS NOT NULL")
+    by_gram = lookup(rarest_grams(lines, percent, work), broadcast_if_small(prints.select(*outline)), "node")
+
+    followers = work.store(_followers(work.store(by_gram)))
+    components = connected_components(_verified(followers.unionByName(_followers(by_block)), spellings, percent))
+
+    crowded = followers.where("members > 2").select("key", *outline)
+    placed = work.store(with_component(crowded, broadcast_if_small(components)))
+    unmet = work.store(with_main_flag(placed, "component"))
+    others = unmet.select("key", F.struct(*outline).alias("that"), F.col("component").alias("other"))
+    pairs = lookup(unmet.where("NOT is_main"), others, "key").where(F.col("component") != F.col("other"))
+    return with_more_links(components, work.store(_verified(pairs, spellings, percent)))
 
-def _spellings(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``(node, symbols)`` for the few lines that have a candidate, from a second scan of the texts."""
-    texts = lookup(documents.select(row_key().alias("row"), "text"), broadcast_if_small(wanted), "row")
-    split = texts.select("row", "numbers", F.explode(F.array(_lines())).alias("lines"))
-    picks = F.transform("numbers", lambda n: F.struct(n.alias("line_no"), F.element_at("lines", n).alias("line")))
-    picked = split.select("row", F.inline(picks))
-    symbols = F.transform(_words(F.col("line")), lambda word: F.pmod(F.hash(word), _SYMBOLS) + _FIRST_SYMBOL)
-    spelled = picked.select(F.struct("row.doc_id", "row.version", "line_no").alias("node"), symbols.alias("symbols"))
-    return spelled.distinct()
+
+def _followers(keyed: DataFrame) -> DataFrame:
+    """All but the first line of each ``key``, with ``that`` first line and the key's number of ``members``."""
+    firsts = keyed.groupBy("key").agg(
+        F.min("node").alias("node"),
+        F.min_by("n_words", "node").alias("n_words"),
+        F.min_by("word_bits", "node").alias("word_bits"),
+        F.count("*").alias("members"),
+    )
+    shared = firsts.where("members > 1")
+    leaders = shared.select("key", "members", F.struct("node", "n_words", "word_bits").alias("that"))
+    return lookup(keyed, leaders, "key").where(F.col("node") != F.col("that.node"))
+
+
+def _keepers(lines: DataFrame, components: DataFrame, work: Workspace) -> DataFrame:
+    """For each of the ``lines`` with a copy or a link, the first place of its group as ``keeper``."""
+    roots = components.select(F.col("component").alias("node"), "component").distinct()
+    grouped = lookup(lines, broadcast_if_small(work.store(components.unionByName(roots))), "node", "left")
+    repeated = grouped.where("copies > 1 OR component IS NOT NULL")
+    surplus = work.store(repeated.withColumn("component", F.coalesce("component", "node")))
+    firsts = surplus.groupBy("component").agg(F.min("place").alias("keeper"))
+    return work.store(lookup(surplus, firsts, "component").select(*_LINE, "keeper"))
 
 
 def _verified(pairs: DataFrame, spellings: DataFrame, percent: int) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 import re
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from playlake.llm.line_dedup import dedup_lines, is_emptied
@@ -26,6 +27,29 @@ def edit_distance(one, other):
     return row[-1]
 
 
+def reworded(words, edits, chance, vocabulary):
+    """``words`` after that many replacements, insertions and deletions."""
+    words = list(words)
+    for _ in range(edits):
+        place, (dropped, added) = chance.randrange(len(words)), chance.choice([(1, 1), (0, 1), (1, 0)])
+        words[place : place + dropped] = [f"w{chance.randrange(vocabulary)}"] * added
+    return words
+
+
+def kept_by_comparing_all(lines, percent=80):
+    def similar(one, other):
+        edits = max(len(one), len(other)) * (100 - percent) // 100
+        return abs(len(one) - len(other)) <= edits and edit_distance(one, other) <= edits
+
+    links = [(a, b) for a, b in combinations(range(len(lines)), 2) if similar(lines[a], lines[b])]
+    return set(smallest_reachable(range(len(lines)), links).values())
+
+
+def kept(spark, lines, percent=80):
+    result = dedup_lines(texts_frame(spark, reversed(list(enumerate(map(" ".join, lines))))), percent)
+    return {row.doc_id for row in result.collect() if not row.removed_lines}
+
+
 def test_each_bit_is_the_majority_of_its_blocks_distinct_words(spark):
     words = prose(300, 1, vocabulary=200).split()
     hashed = small_frame(spark, [(word,) for word in set(words)], "word string").select(F.xxhash64("word").alias("h"))
@@ -45,7 +69,7 @@ def test_lines_one_word_apart_share_a_key_and_unrelated_ones_do_not(spark):
     assert not any(keys[one] & keys[other] for one, other in combinations(range(200), 2))
 
 
-def test_groups_equal_those_of_comparing_all_lines_that_share_a_key(spark):
+def test_groups_equal_those_of_comparing_all_lines(spark):
     chance, lines = random.Random(1), []
     for family in range(6):
         lines.append(prose(8 + 3 * family, family))
@@ -56,14 +80,7 @@ def test_groups_equal_those_of_comparing_all_lines_that_share_a_key(spark):
             lines.append(edited(" ".join(words[cut:] + words[:cut]), chance.randrange(3), (family, step)))
     chance.shuffle(lines)
     words = [re.findall(r"\w+", line) for line in lines]
-    keys = {n: set(row["keys"]) for n, row in printed(spark, words).items()}
-    links = [
-        (a, b)
-        for a, b in combinations(range(len(lines)), 2)
-        if words[a] == words[b]
-        or (keys[a] & keys[b] and 5 * edit_distance(words[a], words[b]) <= max(len(words[a]), len(words[b])))
-    ]
-    firsts = set(smallest_reachable(range(len(lines)), links).values())
+    firsts = kept_by_comparing_all(words)
     documents = {doc_id: range(start, start + 3) for doc_id, start in enumerate(range(0, len(lines), 3))}
 
     with without_broadcasts(spark):
@@ -73,6 +90,23 @@ def test_groups_equal_those_of_comparing_all_lines_that_share_a_key(spark):
     assert 6 < len(firsts) < len(set(lines)) - 50, "the case must hold both many links and many near misses"
 
 
+@pytest.mark.parametrize("percent", [80, 60, 40])
+def test_lines_with_several_edits_are_linked_up_to_the_limit(spark, percent):
+    chance, lines = random.Random(percent), []
+    for length in range(10, 50):
+        vocabulary = 6 if length % 4 == 0 else 50_000
+        words, limit = prose(length, length, vocabulary).split(), length * (100 - percent) // 100
+        lines += [words, *(reworded(words, edits, chance, vocabulary) for edits in (limit, limit + 2))]
+    # Evenly spread edits leave the fewest runs of words intact.
+    words = prose(40, "even").split()
+    lines += [words, [word for n, word in enumerate(words) if n % 5 != 2]]
+    lines.append([word if n % 5 != 3 else f"x{n}" for n, word in enumerate(words)])
+    chance.shuffle(lines)
+    expected = kept_by_comparing_all(lines, percent)
+    assert kept(spark, lines, percent) == expected
+    assert 30 < len(expected) < len(lines) - 40
+
+
 def test_odd_rows(spark):
     notice, long = "Subscribe to our letter for weekly news and offers from the whole team", prose(100_000, "long")
     cases = [
