@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,8 @@ from playlake.llm.language_model import train_language_model
 from playlake.llm.line_dedup import dedup_lines
 from playlake.llm.mixing import Source, plan_mix
 from playlake.llm.quality import fit_quality_model, grades_of
-from playlake.llm.tables import read_corpus
+from playlake.llm.tables import identified_texts, read_corpus
+from playlake.operators.joins import lookup
 from playlake.sources.scratch import scratch_folder
 
 FOLDS, HELD_OUT_FOLD = 7, 2
@@ -25,9 +27,21 @@ MOST_WEIGHTED_SOURCES = 1_000_000
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str, index_path: str | None = None) -> DataFrame:
-    """Each document's verdict when the folder is added as one batch to a digest index, by default a new one."""
+    """Each document's verdict when the folder is added in two batches to a digest index, by default a new one.
+
+    The ids above the mean come first, so a text stays with its largest id, and the others are
+    deduplicated against the filled index. ``group_size`` counts the rows of both batches.
+    """
     index = DigestIndex(spark, index_path or scratch_folder(spark, "digests"))
-    return index.add(read_corpus(spark, data_dir), batch_id=hashlib.sha256(data_dir.encode()).hexdigest())
+    documents, name = identified_texts(read_corpus(spark, data_dir)), hashlib.sha256(data_dir.encode()).hexdigest()
+    # Decimals are summed exactly, so a replay cuts the same batches.
+    mean = documents.agg(F.avg(F.col("doc_id").cast("decimal(19, 0)"))).first()[0]
+    is_upper = F.col("doc_id") > math.floor(mean or 0)
+    upper = index.add(documents.where(is_upper), f"{name}-upper")
+    lower = index.add(documents.where(~is_upper), f"{name}-lower")
+    verdicts = upper.unionByName(lower).drop("group_size")
+    sizes = verdicts.groupBy("text_sha256").agg(F.count("*").alias("group_size"))
+    return lookup(verdicts, sizes, "text_sha256").select(upper.columns)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playlake.llm.exact_dedup import DigestIndex
+from playlake.llm.queries import exact_duplicates
 from playlake.sources.files import FileSystem
 from tests.llm.corpus import texts_frame
 
@@ -92,3 +93,16 @@ def test_empty_batches_long_texts_and_clashing_columns(spark, tmp_path):
     assert {(row.digest, row.batch, row.finding) for row in marked} == {("mine",) * 3}
     digests = {row.doc_id: row.text_sha256 for row in index.add(documents, "long").collect()}
     assert digests[2] == hashlib.sha256(f"{long}b".encode()).hexdigest()
+
+
+def test_a_folders_smaller_ids_are_deduplicated_against_its_larger_ones(spark, tmp_path):
+    rows = [(1, "a"), (2, "a"), (3, "b"), (4, None), (7, ""), (8, "c"), (9, "a"), (None, "d")]
+    texts_frame(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    path = str(tmp_path / "index")
+    groups = [(1, 9, 3), (2, 9, 3), (3, 3, 1), (4, 7, 2), (7, 7, 2), (8, 8, 1), (9, 9, 3)]
+    expected = [(doc_id, keep_id, size, doc_id == keep_id) for doc_id, keep_id, size in groups]
+
+    for _ in range(2):
+        assert verdicts(exact_duplicates(spark, str(tmp_path), path)) == expected
+        with DigestIndex(spark, path).entries() as entries:
+            assert {row.keep_id: row.batch for row in entries.collect()} == {7: 0, 8: 0, 9: 0, 3: 1}
