@@ -107,6 +107,22 @@ def test_lines_with_several_edits_are_linked_up_to_the_limit(spark, percent):
     assert 30 < len(expected) < len(lines) - 40
 
 
+def test_short_lines_one_word_apart_are_linked(spark):
+    lines = []
+    for length in range(5, 16):
+        for place in range(length):
+            for other in ([], ["other"]):
+                words = prose(length, (length, place, other)).split()
+                lines += [words, words[:place] + other + words[place + 1 :]]
+        lines += [[f"same{length}"] * length, [f"same{length}"] * (length - 1) + ["other"]]
+    pairs = len(lines) // 2
+    # One word in four is too many.
+    lines += [list("abcd"), list("abce")]
+    expected = kept_by_comparing_all(lines)
+    assert kept(spark, lines) == expected
+    assert len(expected) == pairs + 2
+
+
 def test_odd_rows(spark):
     notice, long = "Subscribe to our letter for weekly news and offers from the whole team", prose(100_000, "long")
     cases = [
