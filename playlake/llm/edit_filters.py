@@ -4,39 +4,92 @@ A gram is a run of words, with padding beyond the ends of the line. An edit spoi
 grams as a gram has words, which bounds the grams of a line that a similar line can lack. Hashes that
 collide only make lines look more alike, so they lose no pair.
 
-Both filters take distinct lines as ``(node, n_words, words)``, with an integer for each word.
+The filters take distinct lines as ``(node, n_words, words)``, with an integer for each word.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlake.operators.broadcasts import broadcast_if_small
 from playlake.operators.joins import lookup
+from playlake.operators.partitioning import shuffle_width, union_all
 from playlake.sources.scratch import Workspace
 
 # Forty bits of a hash tell nearly all grams apart, and take less room in a shuffle.
 _SHORT_HASH = -1 << 24
-# All grams are counted, one part after another, so that only one part's shuffle is on disk at a time.
-_PARTS = 3
-
+# All grams are looked up, one part after another, so that only one part's shuffle is on disk at a time.
+_PARTS = 4
+# A task keeps the pieces among its grams in memory, so tasks grow in number with the corpus, not in size.
+_GRAMS_PER_TASK = 1_000_000
+_PIECE_WORDS = 4
+_LANES = [f"bits_{number}" for number in range(8)]
 
-def loners(lines: DataFrame, percent: int, work: Workspace) -> DataFrame:
-    """The ``node`` of each line with too many grams of its own to be ``percent`` similar to any other."""
-    width = _gram_width(3, percent)
 
-    def private_in(part: int) -> DataFrame:
-        grams = _grams(lines, width).where(F.pmod("key", _PARTS) == part).groupBy(F.col("key").bitwiseAND(_SHORT_HASH))
-        owners = grams.agg(F.min("node").alias("node"), F.count("*").alias("uses"))
-        return work.store(owners.where("uses = 1").groupBy("node").count())
+def shared_pieces(lines: DataFrame, percent: int, work: Workspace) -> DataFrame:
+    """``(key, leader, node, n_words, start)`` for each piece that another line holds too, and for where it does.
 
-    parts = reduce(DataFrame.unionByName, map(private_in, range(_PARTS)))
-    private = parts.groupBy("node").agg(F.sum("count").alias("count"))
-    sized = lookup(private, lines.select("node", "n_words"), "node")
-    return sized.where(F.col("count") > _most_lost(width, percent)).select("node")
+    A line is cut into more pieces than it is allowed edits. An edit spoils one at most, so a similar
+    line that is no longer holds the others at about the same places. The ``leader`` is the first line
+    with that piece. Equal pieces are looked up as one, so the rows never multiply.
+    """
+    width = _gram_width(_PIECE_WORDS, percent)
+    words = lines.agg(F.sum("n_words")).first()[0] or 0
+    tasks = max(shuffle_width(lines), words // (_PARTS * _GRAMS_PER_TASK))
+    length, start = F.col("n_words").cast("long"), F.col("start").cast("long")
+    last_piece = F.greatest(allowed_edits(length, percent), F.floor((length + 1) / width) - 1).cast("int") * width
+    padded = lines.withColumn("words", F.concat(F.array(F.lit(0)), "words", F.array_repeat(F.lit(0), width - 1)))
+
+    shortest, longest = F.col("shortest"), F.col("longest")
+    edits = allowed_edits(longest, percent)
+    # A piece shifts by the edits before it, and those after it must make up the difference in length.
+    fits = (
+        ((F.col("uses") > 1) | (F.col("node") != F.col("leader")))
+        & length.between(shortest - allowed_edits(shortest, percent), longest)
+        & (2 * (start - F.col("earliest")) >= length - longest - edits)
+        & (2 * (start - F.col("latest")) <= length - shortest + edits)
+    )
+    holder = F.struct("node", "n_words", "start")
+    owner = F.struct(F.col("leader").alias("node"), longest.alias("n_words"), F.col("earliest").alias("start"))
+    # Where a piece has several uses, each is found as a holder.
+    members = F.when(F.col("uses") > 1, F.array(holder)).otherwise(F.array(holder, owner))
+
+    def dealt(part: int, last: Column, step: int) -> DataFrame:
+        gram = [F.col("words")[F.col("start") + offset] for offset in range(width)]
+        starts = padded.withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(step))))
+        chosen = starts.where(F.pmod(gram[width // 2], _PARTS) == part)
+        key = F.xxhash64(*gram).bitwiseAND(_SHORT_HASH)
+        return chosen.select("node", "n_words", key.alias("key"), "start").repartition(tasks, "key")
+
+    def shared_in(part: int) -> DataFrame:
+        pieces = (
+            dealt(part, last_piece, width)
+            .groupBy("key")
+            .agg(
+                F.count("*").alias("uses"),
+                F.min("node").alias("leader"),
+                F.min("n_words").alias("shortest"),
+                F.max("n_words").alias("longest"),
+                F.min("start").alias("earliest"),
+                F.max("start").alias("latest"),
+            )
+        )
+        found = dealt(part, F.col("n_words"), 1).join(pieces.hint("shuffle_hash"), "key").where(fits)
+        return work.store(found.select("key", "leader", F.inline(members)))
+
+    return union_all(map(shared_in, range(_PARTS)))
+
+
+def sharing_enough(pieces: DataFrame, percent: int, *per: str) -> DataFrame:
+    """``(node, *per)`` where those rows of ``shared_pieces`` are as many as a line shares with any similar one."""
+    width = _gram_width(_PIECE_WORDS, percent)
+    # Pieces don't overlap, so of the grams that start within one width only one can count.
+    apart = pieces.select("node", "n_words", *per, F.floor(F.col("start") / width)).repartition("node").distinct()
+    length = F.col("n_words").cast("long")
+    # The pieces less the edits, unrounded, so that the bound holds for any longer partner too.
+    enough = 100 * width * F.col("count") >= 100 * (length + 2 - width) - length * width * (100 - percent)
+    return apart.groupBy("node", "n_words", *per).count().where(enough).select("node", *per)
 
 
 def rarest_grams(lines: DataFrame, percent: int, work: Workspace) -> DataFrame:
@@ -55,6 +108,35 @@ def rarest_grams(lines: DataFrame, percent: int, work: Workspace) -> DataFrame:
     return ranked.where(F.col("rarer") <= _most_lost(width, percent)).select("node", "key").distinct()
 
 
+def outlines(lines: DataFrame) -> DataFrame:
+    """``(node, outline)``: a line's length, and one of 512 bits for each of its words."""
+    words = lines.select("node", "n_words", F.explode("words").alias("word"))
+    lane = f"pmod(shiftright(word, 6), {len(_LANES)})"
+    bits = (
+        F.expr(f"bit_or(if({lane} = {number}, shiftleft(1L, word & 63), 0L))").alias(name)
+        for number, name in enumerate(_LANES)
+    )
+    return words.groupBy("node", "n_words").agg(F.struct("n_words", *bits).alias("outline")).drop("n_words")
+
+
+def may_be_similar(one: Column, other: Column, percent: int) -> Column:
+    """Whether two ``outlines`` are within the edits: a line needs one for each word it must lose or grow by."""
+    longer = F.greatest(one["n_words"], other["n_words"])
+    edits = allowed_edits(longer, percent)
+
+    def least_edits(source: Column, target: Column) -> Column:
+        lost = (F.bit_count(source[lane].bitwiseAND(F.bitwise_not(target[lane]))) for lane in _LANES)
+        return sum(lost, longer - source["n_words"])
+
+    near_in_length = F.abs(one["n_words"] - other["n_words"]) <= edits
+    return near_in_length & (least_edits(one, other) <= edits) & (least_edits(other, one) <= edits)
+
+
+def allowed_edits(longer: Column, percent: int) -> Column:
+    """The most edits between two similar lines, given the words of the ``longer`` one."""
+    return F.floor(longer.cast("long") * (100 - percent) / 100).cast("int")
+
+
 def _gram_width(wanted: int, percent: int) -> int:
     """Narrow enough that the allowed edits can't spoil every gram."""
     return max(1, min(wanted, 100 // max(1, 100 - percent)))

@@ -5,12 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlake.llm.edit_filters import loners, rarest_grams
+from playlake.llm.edit_filters import (
+    allowed_edits,
+    may_be_similar,
+    outlines,
+    rarest_grams,
+    shared_pieces,
+    sharing_enough,
+)
 from playlake.llm.linking import with_component, with_main_flag, with_more_links
 from playlake.llm.simhash import block_keys, fingerprints
 from playlake.llm.spans import without_spans
 from playlake.llm.tables import annotate, row_key
-from playlake.operators.broadcasts import broadcast_if_small
+from playlake.operators.broadcasts import broadcast_if_small, for_broadcast
 from playlake.operators.components import connected_components
 from playlake.operators.joins import lookup
 from playlake.sources.scratch import Workspace, materialize
@@ -22,6 +29,8 @@ _WORD = r"[\p{javaLetterOrDigit}\p{M}]+"
 _LINE = ["words_hash", "second_hash"]
 # For the edit distance each word is spelled as one of these code points, which take four hex digits.
 _FIRST_SYMBOL, _SYMBOLS = 0x1000, 0xC000
+# Shorter lines are compared whole in less time than it takes to find their common ends.
+_LONG_LINE = 200
 
 
 def dedup_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -42,7 +51,7 @@ def dedup_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
                 F.min("node").alias("node"), F.min("place").alias("place"), F.count("*").alias("copies")
             )
         )
-        components = _similar_lines(_suspects(occurrences, lines, percent, work), percent, work)
+        components = _similar_lines(_editable(occurrences, lines, percent, work), percent, work)
         keepers = broadcast_if_small(_keepers(lines, components, work))
         removed = lookup(occurrences, keepers, _LINE).where(F.col("place") != F.col("keeper"))
         per_row = removed.groupBy(F.struct("doc_id", "version").alias("row"))
@@ -82,7 +91,9 @@ def _words(line: Column) -> Column:
 
 def _occurrences(documents: DataFrame, work: Workspace) -> DataFrame:
     """Each line with words: its ``place``, a unique number ``node``, the ``_LINE`` hashes and its hashed ``words``."""
-    numbered = documents.select(row_key().alias("row"), F.posexplode(_lines()).alias("index", "line"))
+    # A step of its own, or the whole text would be hashed again for each of its lines.
+    keyed = documents.select(row_key().alias("row"), "text")
+    numbered = keyed.select("row", F.posexplode(_lines()).alias("index", "line"))
     worded = numbered.select("row.*", (F.col("index") + 1).alias("line_no"), _words(F.col("line")).alias("words"))
     hashed = worded.withColumns(
         {
@@ -96,52 +107,78 @@ def _occurrences(documents: DataFrame, work: Workspace) -> DataFrame:
     return stored.where("n_words > 0").withColumn("place", F.struct("doc_id", "version", "line_no"))
 
 
-def _suspects(occurrences: DataFrame, lines: DataFrame, percent: int, work: Workspace) -> DataFrame:
-    """``(node, n_words, words)`` for the distinct ``lines``, less those that provably have no similar line."""
+def _editable(occurrences: DataFrame, lines: DataFrame, percent: int, work: Workspace) -> DataFrame:
+    """``(node, n_words, words)`` for the distinct ``lines`` that are long enough to resemble another."""
     copied = work.store(lines.where("copies > 1").select(*_LINE, F.col("node").alias("original")))
-    distinct = lookup(occurrences, broadcast_if_small(copied), _LINE, "left").where("node = coalesce(original, node)")
+    small = for_broadcast(copied)
+    marked = lookup(occurrences, copied if small is None else small, _LINE, "left")
+    distinct = marked.where("node = coalesce(original, node)").select("node", "n_words", "words")
     # Any shorter line is allowed no edit, not even beside a line with one more word.
     editable = distinct.where((F.col("n_words").cast("long") + 1) * (100 - percent) >= 100)
-    wanted = work.store(lookup(editable.select("node"), loners(editable, percent, work), "node", "left_anti"))
-    worded = occurrences.select("node", "n_words", "words")
-    return work.store(lookup(worded, broadcast_if_small(wanted), "node", "left_semi"))
+    # The lines are read several times, which mustn't repeat a shuffle.
+    return work.store(editable) if small is None else editable
 
 
 def _similar_lines(lines: DataFrame, percent: int, work: Workspace) -> DataFrame:
-    """``(node, component)`` for distinct ``lines``. Each meets the first with its key; only strays meet the others.
+    """``(node, component)`` for distinct ``lines``.
 
-    SimHash keys gather close copies in the first pass, but miss short lines and those with several
-    edits. All similar lines share one of their ``rarest_grams``, so strays need only those keys.
+    Most share too few pieces to have a similar line. The others meet the first lines with their SimHash
+    keys and their pieces, which links nearly all copies. Only lines that still share enough pieces with
+    other components can lack a link then, and those are searched in full.
     """
-    prints = work.store(fingerprints(lines.select("node", "words")))
-    symbols = F.transform("words", lambda word: F.pmod(word, _SYMBOLS) + _FIRST_SYMBOL)
-    spellings = work.store(lines.select("node", symbols.alias("symbols")))
-    outline = ["node", "n_words", "word_bits"]
-    by_block = prints.select(*outline, F.explode(block_keys()).alias("key")).where("key IS NOT NULL")
-    by_gram = lookup(rarest_grams(lines, percent, work), broadcast_if_small(prints.select(*outline)), "node")
-
-    followers = work.store(_followers(work.store(by_gram)))
-    components = connected_components(_verified(followers.unionByName(_followers(by_block)), spellings, percent))
-
-    crowded = followers.where("members > 2").select("key", *outline)
-    placed = work.store(with_component(crowded, broadcast_if_small(components)))
-    unmet = work.store(with_main_flag(placed, "component"))
-    others = unmet.select("key", F.struct(*outline).alias("that"), F.col("component").alias("other"))
-    pairs = lookup(unmet.where("NOT is_main"), others, "key").where(F.col("component") != F.col("other"))
+    pieces = shared_pieces(lines, percent, work)
+    suspects = work.store(_among(lines, sharing_enough(pieces, percent), work))
+    spellings = work.store(suspects.select("node", _spelled(F.col("words")).alias("spelling")))
+
+    prints = work.store(fingerprints(suspects.select("node", "words")))
+    by_block = _followers(prints.select("node", F.explode(block_keys()).alias("key")).where("key IS NOT NULL"))
+    by_piece = sharing_enough(pieces.where("node <> leader"), percent, "leader")
+    components = connected_components(_verified(by_block.unionByName(by_piece), spellings, percent))
+
+    unsettled = work.store(_among(suspects, sharing_enough(_contested(pieces, components, work), percent), work))
+    if unsettled.isEmpty():
+        return components
+    return _with_remaining_links(components, unsettled, percent, work)
+
+
+def _with_remaining_links(components: DataFrame, lines: DataFrame, percent: int, work: Workspace) -> DataFrame:
+    """``components`` after linking all similar ``lines``, which share one of their ``rarest_grams``.
+
+    Each line meets the first with its key; only strays meet the others.
+    """
+    spellings = work.store(lines.select("node", _spelled(F.col("words")).alias("spelling")))
+    outlined = broadcast_if_small(work.store(outlines(lines)))
+    is_close = may_be_similar(F.col("outline"), F.col("that"), percent)
+    keyed = work.store(rarest_grams(lines, percent, work))
+
+    followers = lookup(_followers(_contested(keyed, components, work)).distinct(), outlined, "node")
+    pairs = lookup(followers, outlined.toDF("leader", "that"), "leader").where(is_close)
+    components = with_more_links(components, work.store(_verified(pairs, spellings, percent)))
+
+    placed = work.store(with_component(_contested(keyed, components, work), broadcast_if_small(components)))
+    unmet = work.store(lookup(with_main_flag(placed, "component"), outlined, "node"))
+    others = unmet.selectExpr("key", "node AS leader", "outline AS that", "component AS other", "is_main AS in_main")
+    is_new = F.expr("component <> other AND (in_main OR leader < node)")
+    pairs = lookup(unmet.where("NOT is_main"), others, "key").where(is_new & is_close)
     return with_more_links(components, work.store(_verified(pairs, spellings, percent)))
 
 
+def _among(rows: DataFrame, wanted: DataFrame, work: Workspace) -> DataFrame:
+    """The ``rows`` that agree with a row of ``wanted`` in its columns."""
+    return lookup(rows, broadcast_if_small(work.store(wanted)), wanted.columns, "left_semi")
+
+
+def _contested(keyed: DataFrame, components: DataFrame, work: Workspace) -> DataFrame:
+    """The rows whose ``key`` belongs to lines of several components."""
+    keys = with_component(keyed, broadcast_if_small(components)).groupBy("key")
+    mixed = keys.agg((F.min("component") < F.max("component")).alias("is_mixed"))
+    return _among(keyed, mixed.where("is_mixed").select("key"), work)
+
+
 def _followers(keyed: DataFrame) -> DataFrame:
-    """All but the first line of each ``key``, with ``that`` first line and the key's number of ``members``."""
-    firsts = keyed.groupBy("key").agg(
-        F.min("node").alias("node"),
-        F.min_by("n_words", "node").alias("n_words"),
-        F.min_by("word_bits", "node").alias("word_bits"),
-        F.count("*").alias("members"),
-    )
-    shared = firsts.where("members > 1")
-    leaders = shared.select("key", "members", F.struct("node", "n_words", "word_bits").alias("that"))
-    return lookup(keyed, leaders, "key").where(F.col("node") != F.col("that.node"))
+    """``(node, leader)`` for all but the first line of each ``key``, which is their leader."""
+    firsts = keyed.groupBy("key").agg(F.min("node").alias("leader"), F.count("*").alias("members"))
+    return lookup(keyed, firsts.where("members > 1"), "key").where("node <> leader").select("node", "leader")
 
 
 def _keepers(lines: DataFrame, components: DataFrame, work: Workspace) -> DataFrame:
@@ -154,38 +191,40 @@ def _keepers(lines: DataFrame, components: DataFrame, work: Workspace) -> DataFr
     return work.store(lookup(surplus, firsts, "component").select(*_LINE, "keeper"))
 
 
+def _spelled(words: Column) -> Column:
+    """A string with one symbol for each hashed word."""
+    digits = F.transform(words, lambda word: F.hex(F.pmod(word, _SYMBOLS) + _FIRST_SYMBOL))
+    return F.decode(F.unhex(F.array_join(digits, "")), "UTF-16BE")
+
+
 def _verified(pairs: DataFrame, spellings: DataFrame, percent: int) -> DataFrame:
-    """``(source, target)`` for the ``pairs`` of a line and ``that`` line which are similar enough."""
-    that = F.col("that")
-    edits = F.floor(F.greatest("n_words", that["n_words"]).cast("long") * (100 - percent) / 100).cast("int")
-    # An edit changes the length by at most one word, and at most two of the words' bits.
-    near_in_length = F.abs(F.col("n_words") - that["n_words"]) <= edits
-    near_in_words = F.bit_count(F.col("word_bits").bitwiseXOR(that["word_bits"])) <= 2 * edits
-    candidates = pairs.where(near_in_length & near_in_words).select(
-        F.least("node", that["node"]).alias("source"),
-        F.greatest("node", that["node"]).alias("target"),
-        edits.alias("edits"),
-    )
+    """``(source, target)`` for the ``pairs`` of a ``node`` and a ``leader`` which are similar enough."""
+    candidates = pairs.select(F.least("node", "leader").alias("source"), F.greatest("node", "leader").alias("target"))
     spelled = lookup(candidates.distinct(), spellings.toDF("target", "right"), "target")
     spelled = lookup(spelled, spellings.toDF("source", "left"), "source")
-    return spelled.where(_within_edits(F.col("left"), F.col("right"), F.col("edits"))).select("source", "target")
+    edits = allowed_edits(F.greatest(F.length("left"), F.length("right")), percent)
+    return spelled.where(_within_edits(F.col("left"), F.col("right"), edits)).select("source", "target")
 
 
 def _within_edits(left: Column, right: Column, edits: Column) -> Column:
-    """The distance is quadratic, so it is taken only between what the arrays don't share at either end."""
+    """The distance is quadratic, so between long strings it is taken only of what they don't share at either end."""
+
+    def is_near(first: Column, second: Column) -> Column:
+        return F.call_function("levenshtein", first, second, edits) >= 0
 
     def common_start(first: Column, second: Column) -> Column:
-        alike = F.zip_with(first, second, lambda one, other: one.eqNullSafe(other))
+        alike = F.zip_with(F.split(first, ""), F.split(second, ""), lambda one, other: one.eqNullSafe(other))
         return F.greatest(F.array_position(alike, False) - 1, F.lit(0)).cast("int")
 
+    shorter = F.least(F.length(left), F.length(right))
     head = common_start(left, right)
-    tail = F.least(common_start(F.reverse(left), F.reverse(right)), F.least(F.size(left), F.size(right)) - head)
+    tail = F.least(common_start(F.reverse(left), F.reverse(right)), shorter - head)
 
     def middle(symbols: Column, ends: Column) -> Column:
-        differing = F.slice(symbols, ends["head"] + 1, F.size(symbols) - ends["head"] - ends["tail"])
-        return F.decode(F.unhex(F.array_join(F.transform(differing, lambda symbol: F.hex(symbol)), "")), "UTF-16BE")
+        return F.substring(symbols, ends["head"] + 1, F.length(symbols) - ends["head"] - ends["tail"])
 
-    return F.exists(
+    trimmed = F.exists(
         F.array(F.struct(head.alias("head"), tail.alias("tail"))),
-        lambda ends: F.call_function("levenshtein", middle(left, ends), middle(right, ends), edits) >= 0,
+        lambda ends: is_near(middle(left, ends), middle(right, ends)),
     )
+    return F.when(shorter < _LONG_LINE, is_near(left, right)).otherwise(trimmed)

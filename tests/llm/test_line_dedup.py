@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from playlake.llm import line_dedup
 from playlake.llm.line_dedup import dedup_lines, is_emptied
 from playlake.llm.simhash import BLOCK_BITS, BLOCKS, block_keys, block_mask, fingerprints
 from playlake.session import small_frame
@@ -123,6 +124,18 @@ def test_short_lines_one_word_apart_are_linked(spark):
     assert len(expected) == pairs + 2
 
 
+def test_lines_that_only_share_a_passage_are_not_compared_pair_by_pair(spark, monkeypatch):
+    compared, within_edits = spark.sparkContext.accumulator(0), line_dedup._within_edits
+    counted = F.udf(lambda: compared.add(1) is None, "boolean").asNondeterministic()
+    monkeypatch.setattr(line_dedup, "_within_edits", lambda *pair: F.when(counted(), within_edits(*pair)))
+    passage = prose(65, "passage").split()
+    lines = [passage + prose(35, n).split() for n in range(200)]
+    # Twenty edits are just allowed, and leave little but the passage in common.
+    lines.append(passage + [f"x{n}" if n % 7 % 2 == 0 else word for n, word in enumerate(lines[100][65:])])
+    assert kept(spark, lines) == set(range(200))
+    assert 0 < compared.value < 10 * len(lines)
+
+
 def test_odd_rows(spark):
     notice, long = "Subscribe to our letter for weekly news and offers from the whole team", prose(100_000, "long")
     cases = [
