@@ -5,14 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlake.operators.partitioning import in_bounded_tasks
+
+ROWS_PER_TASK = 200_000
+
 
 def distinct_events(log: DataFrame) -> DataFrame:
     """Each event of the raw log once, at its earliest time, with its number of ``copies``.
 
     A retry carries a new ``ts``, so rows that have a session and a position in it are the same event
     if all else is equal. Rows that lack either must agree on ``ts`` too.
+
+    Nearly all rows are distinct, so grouping them where they are read would only hold a whole split
+    in memory. They are grouped after the shuffle, in tasks of a fixed size.
     """
     placed = F.col("sessionId").isNotNull() & F.col("itemInSession").isNotNull()
     identity = [name for name in log.columns if name != "ts"]
-    events = log.groupBy(*identity, F.when(~placed, F.col("ts")).alias("identifying_ts"))
+    # Spark groups by a normalised form of floating-point numbers, and would shuffle again for those.
+    keys = [name for name, kind in log.dtypes if name in identity and kind not in ("float", "double")]
+    timed = log.withColumn("identifying_ts", F.when(~placed, F.col("ts")))
+    events = in_bounded_tasks(timed, ROWS_PER_TASK, *keys, "identifying_ts").groupBy(*identity, "identifying_ts")
     return events.agg(F.min("ts").alias("ts"), F.count("*").alias("copies")).select(*log.columns, "copies")
