@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from playlake.functions import calendar
 from playlake.operators.joins import with_values
+from playlake.operators.partitioning import in_bounded_tasks
 from playlake.operators.ranking import top_per_group
 from playlake.plans import star
 from playlake.schemas import DATE, INT, LONG, STRING, TIMESTAMP, Table, schema_of
@@ -26,6 +27,8 @@ TRENDING_TITLES = Table(
 )
 # Plays per title and slot, the longest period that never straddles the edge of a window.
 TITLE_SLOTS = Table("trending_title_slots", schema_of(slot=TIMESTAMP, song=STRING, plays=LONG, date=DATE), ("date",))
+# The counts that one task sums and ranks in memory.
+COUNTS_PER_TASK = 400_000
 
 
 @dataclass(frozen=True)
@@ -43,7 +46,7 @@ class _Chart:
     def ranked(self, slots: DataFrame, starts: list[int]) -> DataFrame:
         """The chart of each window that begins at one of ``starts``."""
         # Even a hit has one row per slot, so titles are gathered before their rows multiply.
-        by_title = slots.repartition("song")
+        by_title = in_bounded_tasks(slots, math.ceil(COUNTS_PER_TASK * self.step_ms / self.length_ms), "song")
         within = by_title.select("song", "plays", self.windows_of_slot()).where(F.col("start").isin(starts))
         totals = within.groupBy("start", "song").agg(F.sum("plays").alias("plays"))
         start, end = F.timestamp_millis("start"), F.timestamp_millis(F.col("start") + self.length_ms)
@@ -91,5 +94,6 @@ def _rank_anew(change: Change, chart: _Chart, new: DataFrame) -> None:
 
 def _add_to_slots(change: Change, new: DataFrame) -> None:
     folders = change.lake.folders_for(TITLE_SLOTS, new)
-    combined = change.lake.read_folders(TITLE_SLOTS, folders).unionByName(new).groupBy("date", "slot", "song")
+    slots = change.lake.read_folders(TITLE_SLOTS, folders).unionByName(new)
+    combined = in_bounded_tasks(slots, COUNTS_PER_TASK, "slot", "song").groupBy("date", "slot", "song")
     change.rewrite(TITLE_SLOTS, combined.agg(F.sum("plays").alias("plays")), folders)
