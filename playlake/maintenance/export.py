@@ -29,6 +29,7 @@ PSEUDONYMISED_PLAYS = Table(
     ),
 )
 LEAST_LISTENERS = 5
+ROWS_PER_SHARD = 250_000
 
 # The block size of SHA-256, and HMAC's inner and outer padding bytes (RFC 2104).
 _BLOCK_BYTES, _INNER_PAD, _OUTER_PAD = 64, 0x36, 0x5C
@@ -41,10 +42,16 @@ def export_pseudonymised(
 
     Users and sessions get keyed pseudonyms, which stay the same for one ``secret``. Times become dates,
     and a location is withheld on dates when it had fewer than ``least_listeners``.
+
+    Rows are stored in runs by listener and session, so that a pseudonym takes its room once and not
+    for every play. Files and order follow from the pseudonyms, and so tell nothing about the ids.
     """
     place = ["location", "play_date"]
-    dated = fact.withColumn("play_date", utc_date("startTs"))
+    needed = fact.withColumn("play_date", utc_date("startTs")).select(
+        "userId", "sessionId", "level", "song_id", "artist_id", *place
+    )
     with Workspace(fact.sparkSession) as work:
+        dated = work.store(needed)
         places = dated.groupBy(*place).agg(F.count("*").alias("plays"), F.count_distinct("userId").alias("listeners"))
         places, totals = work.store_measured(places, plays=F.zeroifnull(F.sum("plays")))
         crowded = with_values(places, "location").where(F.col("listeners") >= least_listeners)
@@ -55,7 +62,11 @@ def export_pseudonymised(
             "session_key": _hmac(pads, F.concat(F.lit("session:"), F.col("sessionId").cast("string"))),
             "location": F.when(F.col("listeners").isNotNull(), F.col("location")),
         }
-        stored = export.store(PSEUDONYMISED_PLAYS, marked.withColumns(hidden))
+        shards = max(fact.sparkSession.sparkContext.defaultParallelism, totals["plays"] // ROWS_PER_SHARD)
+        # The short ids are shuffled, and spelled out as pseudonyms only afterwards.
+        dealt = marked.withColumn("shard", F.hash(hidden["listener_key"])).hint("rebalance", shards, "shard")
+        order = ["listener_key", "session_key", "song_id"]
+        stored = export.store(PSEUDONYMISED_PLAYS, dealt.withColumns(hidden).sortWithinPartitions(*order))
     if (exported := stored.count()) != totals["plays"]:
         raise VerificationError(f"the fact has {totals['plays']} rows but its export {exported}")
     return stored
