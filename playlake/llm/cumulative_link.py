@@ -10,6 +10,7 @@ from playlake.llm.words import Ragged
 _ADMISSIONS = (8, 16, 32, 64, 128, 256, 512, 512)
 _STEPS_PER_PHASE = 60
 _ROWS_PER_PASS = 1_000
+_FEATURES_PER_PASS = 1 << 18
 _LEAST_GAP = 1e-3
 
 
@@ -24,11 +25,8 @@ def fit_cumulative_link(rows: Ragged, ranks: np.ndarray, penalty: float) -> tupl
     features, weights, thresholds = np.zeros(0, np.int64), np.zeros(0), np.log(below / (1 - below))
     scores = np.zeros(len(ranks))
     for room in _ADMISSIONS:
-        excess = np.abs(_feature_sums(rows, loss_and_slopes(scores, thresholds, ranks)[1])) - penalty
-        excess[features] = 0
-        wanting = np.flatnonzero(excess > 0)
-        urgency = excess[wanting] / np.sqrt(frequency[wanting])
-        features = np.concatenate((features, wanting[np.argsort(-urgency, kind="stable")[:room]]))
+        slopes = loss_and_slopes(scores, thresholds, ranks)[1]
+        features = np.concatenate((features, _most_urgent(rows, slopes, frequency, features, penalty, room)))
         weights = np.pad(weights, (0, len(features) - len(weights)))
 
         admitted = _restricted(rows, features, len(frequency))
@@ -55,6 +53,20 @@ def loss_and_slopes(
     return loss, upper_pull - lower_pull, by_lower[1:] - by_upper[:-1]
 
 
+def _most_urgent(
+    rows: Ragged, slopes: np.ndarray, frequency: np.ndarray, admitted: np.ndarray, penalty: float, room: int
+) -> np.ndarray:
+    """Up to ``room`` features beside the ``admitted`` ones, by how far their gradient exceeds the penalty."""
+    gradient, best = _feature_sums(rows, slopes), np.zeros(0, np.int64)
+    gradient[admitted] = 0
+    for first in range(0, len(gradient), _FEATURES_PER_PASS):
+        excess = np.abs(gradient[first : first + _FEATURES_PER_PASS]) - penalty
+        wanting = np.concatenate((best, first + np.flatnonzero(excess > 0)))
+        urgency = (np.abs(gradient[wanting]) - penalty) / np.sqrt(frequency[wanting])
+        best = wanting[np.argsort(-urgency, kind="stable")[:room]]
+    return best
+
+
 def _descend(
     rows: Ragged, ranks: np.ndarray, weights: np.ndarray, thresholds: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -105,6 +117,10 @@ def _restricted(rows: Ragged, features: np.ndarray, dimension: int) -> Ragged:
     """``rows`` with only ``features``, each replaced by its place among them."""
     places = np.full(dimension, -1, np.int16)
     places[features] = np.arange(len(features))
-    renamed = places[rows.values]
-    kept = np.flatnonzero(renamed >= 0)
-    return Ragged(renamed[kept].astype(np.int64), np.diff(np.searchsorted(kept, rows.offsets())))
+    kept = np.concatenate(
+        [
+            first + np.flatnonzero(places[rows.values[first : first + _FEATURES_PER_PASS]] >= 0)
+            for first in range(0, len(rows.values) + 1, _FEATURES_PER_PASS)
+        ]
+    )
+    return Ragged(places[rows.values[kept]].astype(np.int64), np.diff(np.searchsorted(kept, rows.offsets())))

@@ -105,11 +105,11 @@ def fit_quality_model(
         for chunk in text_chunks(batches):
             yield chunk.drop_columns("text").append_column("features", text_features(chunk["text"]).to_arrow())
 
-    rated = sample.mapInArrow(featurize, "doc_id long, grade int, features array<int>").toArrow().sort_by("doc_id")
-    grades, ranks = np.unique(rated["grade"].to_numpy(), return_inverse=True)
+    rated = sample.mapInArrow(featurize, "doc_id long, grade int, features array<int>")
+    rows, given = _in_id_order(rated.toArrow())
+    grades, ranks = np.unique(given, return_inverse=True)
     if len(grades) < 2:
         return QualityModel(np.zeros(0, np.int64), np.zeros(0), tuple(grades.tolist()), ())
-    rows = Ragged.from_arrow(rated["features"].combine_chunks())
     features, weights, thresholds = fit_cumulative_link(rows, ranks, penalty)
     return QualityModel(features, weights, tuple(grades.tolist()), tuple(thresholds.tolist()))
 
@@ -175,6 +175,14 @@ def _valid_utf8(strings: pa.Array) -> pa.Array:
     return strings
 
 
+def _in_id_order(rated: pa.Table) -> tuple[Ragged, np.ndarray]:
+    """The features and grades, copied once. Sorting the table would leave several copies in Arrow's memory pool."""
+    order = np.argsort(rated["doc_id"].to_numpy(), kind="stable")
+    views = [row.values.to_numpy() for row in rated["features"]]
+    values = np.concatenate([np.zeros(0, np.int32), *(views[place] for place in order)])
+    return Ragged(values, np.fromiter(map(len, views), np.int64)[order]), rated["grade"].to_numpy()[order]
+
+
 def _sampled_ratings(texts: DataFrame, ratings: DataFrame, most_rows: int, most_bytes: int) -> DataFrame:
     grades = with_values(ratings, "doc_id", "grade").groupBy("doc_id").agg(F.min("grade").cast("int").alias("grade"))
     sizes = texts.groupBy("doc_id").agg(F.sum(F.octet_length("text") + 1).alias("bytes"))

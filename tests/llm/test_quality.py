@@ -1,12 +1,14 @@
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from playlake.llm.cumulative_link import fit_cumulative_link, loss_and_slopes
-from playlake.llm.quality import CLEAN, JUNK, TOXIC, fit_quality_model, grades_of, text_features
+from playlake.llm.quality import CLEAN, FEATURES, JUNK, TOXIC, fit_quality_model, grades_of, text_features
 from playlake.llm.tables import read_corpus
 from playlake.llm.words import Ragged
 from playlake.session import small_frame
@@ -55,6 +57,18 @@ def test_the_fit_recovers_a_planted_model():
     assert fitted == pytest.approx(weights[features], abs=0.1) and cuts == pytest.approx(thresholds, abs=0.1)
 
 
+def test_the_fit_takes_little_more_memory_than_two_numbers_for_each_feature():
+    chance = np.random.default_rng(1)
+    rows = Ragged(chance.integers(FEATURES, size=2_000_000, dtype=np.int32), np.full(4_000, 500))
+    tracemalloc.start()
+    try:
+        features, _, _ = fit_cumulative_link(rows, chance.integers(3, size=4_000), 0.5)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(features) > 0 and peak < 3 * FEATURES * np.float32().nbytes
+
+
 def test_five_grades_are_ordered_and_odd_rows_are_scored(spark):
     praise = ["awful", "poor", "fair", "good", "superb"]
     rows = [(n, f"{prose(20, n)} {praise[n % 5]}") for n in range(300)]
