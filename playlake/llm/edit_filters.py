@@ -9,24 +9,67 @@ The filters take distinct lines as ``(node, n_words, words)``, with an integer f
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlake.operators.broadcasts import broadcast_if_small
-from playlake.operators.joins import lookup
+from playlake.operators.broadcasts import POPULAR_KEYS, POPULARITY_SAMPLE, lookup_by_number
 from playlake.operators.partitioning import shuffle_width, union_all
 from playlake.sources.scratch import Workspace
+from playlake.sources.tuning import collecting_lists
 
 # Forty bits of a hash tell nearly all grams apart, and take less room in a shuffle.
-_SHORT_HASH = -1 << 24
+_HASH_BITS = 40
+_SHORT_HASH = (1 << _HASH_BITS) - 1
 # All grams are looked up, one part after another, so that only one part's shuffle is on disk at a time.
-_PARTS = 4
+_MOST_PARTS = 4
+_GRAMS_PER_PART = 32_000_000
+# A gram in a list takes under half the room of a gram in a row of its own.
+_MOST_LISTED_PARTS = _MOST_PARTS // 2
+_GRAMS_PER_LIST = 250_000
 # A task keeps the pieces among its grams in memory, so tasks grow in number with the corpus, not in size.
 _GRAMS_PER_TASK = 1_000_000
 _PIECE_WORDS = 4
 _LANES = [f"bits_{number}" for number in range(8)]
 
 
+def sharing_grams(lines: DataFrame, percent: int, work: Workspace) -> DataFrame:
+    """The ``node`` of each line that has no more grams to itself than a similar line can lack.
+
+    A gram and a hash of its line make one number. These are shuffled in long lists, which costs far
+    less than a row for each, and sorting a list puts equal grams side by side.
+    """
+    width = _gram_width(_PIECE_WORDS, percent)
+    n_lines, n_grams = lines.agg(F.count("*"), F.zeroifnull(F.sum(_gram_count(width)))).first()
+    parts = min(_MOST_LISTED_PARTS, n_grams // _GRAMS_PER_PART + 1)
+    lists = max(shuffle_width(lines), n_grams // (parts * _GRAMS_PER_LIST))
+    # Enough bits to tell nearly all lines apart. The others need only tell apart the grams of one list.
+    line_bits = min(n_lines.bit_length() + 6, 38)
+    line_mask = (1 << line_bits) - 1
+    line, key, entry = F.xxhash64("node").bitwiseAND(line_mask), F.col("key"), F.col("entry")
+    # Common grams would crowd one list. They are taken as shared, so they can go to any, as the gram 0.
+    is_common = _is_common(lines, width) if n_grams > _GRAMS_PER_LIST else F.lit(False)
+    evened = F.when(is_common, F.xxhash64("node", "key").bitwiseAND(line_mask)).otherwise(key)
+    gram = F.shiftright(entry, line_bits)
+    before, after = (F.shiftright(F.get("entries", F.col("place") + step), line_bits) for step in (-1, 1))
+
+    def counted_in(part: int) -> DataFrame:
+        grams = _grams(lines, width, part, parts).withColumn("key", evened)
+        listed = grams.withColumns({"list": F.pmod(key, lists), "entry": key.bitwiseAND(~line_mask).bitwiseOR(line)})
+        ordered = listed.groupBy("list").agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+        placed = ordered.select("entries", F.posexplode("entries").alias("place", "entry"))
+        shared = placed.where((gram == 0) | (gram == before) | (gram == after))
+        holders = shared.select(entry.bitwiseAND(line_mask).alias("line")).withColumn("list", F.col("line") % lists)
+        gathered = holders.groupBy("list").agg(F.collect_list("line").alias("lines"))
+        counts = gathered.select("list", F.explode("lines").alias("line")).groupBy("list", "line").count()
+        return work.store(counts.drop("list"))
+
+    with collecting_lists(lines.sparkSession, lists):
+        counts = union_all(map(counted_in, range(parts)))
+    totals = counts.groupBy("line").agg(F.sum("count").alias("shared")).where(F.col("shared") >= width - 1)
+    needs = lines.select("node", line.alias("line"), (_gram_count(width) - _most_lost(width, percent)).alias("needed"))
+    return needs.join(totals.hint("shuffle_hash"), "line").where("shared >= needed").select("node")
+
+
 def shared_pieces(lines: DataFrame, percent: int, work: Workspace) -> DataFrame:
     """``(key, leader, node, n_words, start)`` for each piece that another line holds too, and for where it does.
 
@@ -36,7 +79,8 @@ def shared_pieces(lines: DataFrame, percent: int, work: Workspace) -> DataFrame:
     """
     width = _gram_width(_PIECE_WORDS, percent)
     words = lines.agg(F.sum("n_words")).first()[0] or 0
-    tasks = max(shuffle_width(lines), words // (_PARTS * _GRAMS_PER_TASK))
+    parts = min(_MOST_PARTS, words // _GRAMS_PER_PART + 1)
+    tasks = max(shuffle_width(lines), words // (parts * _GRAMS_PER_TASK))
     length, start = F.col("n_words").cast("long"), F.col("start").cast("long")
     last_piece = F.greatest(allowed_edits(length, percent), F.floor((length + 1) / width) - 1).cast("int") * width
     padded = lines.withColumn("words", F.concat(F.array(F.lit(0)), "words", F.array_repeat(F.lit(0), width - 1)))
@@ -58,7 +102,7 @@ def shared_pieces(lines: DataFrame, percent: int, work: Workspace) -> DataFrame:
     def dealt(part: int, last: Column, step: int) -> DataFrame:
         gram = [F.col("words")[F.col("start") + offset] for offset in range(width)]
         starts = padded.withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(step))))
-        chosen = starts.where(F.pmod(gram[width // 2], _PARTS) == part)
+        chosen = starts.where(F.pmod(gram[width // 2], parts) == part)
         key = F.xxhash64(*gram).bitwiseAND(_SHORT_HASH)
         return chosen.select("node", "n_words", key.alias("key"), "start").repartition(tasks, "key")
 
@@ -78,7 +122,7 @@ def shared_pieces(lines: DataFrame, percent: int, work: Workspace) -> DataFrame:
         found = dealt(part, F.col("n_words"), 1).join(pieces.hint("shuffle_hash"), "key").where(fits)
         return work.store(found.select("key", "leader", F.inline(members)))
 
-    return union_all(map(shared_in, range(_PARTS)))
+    return union_all(map(shared_in, range(parts)))
 
 
 def sharing_enough(pieces: DataFrame, percent: int, *per: str) -> DataFrame:
@@ -99,13 +143,15 @@ def rarest_grams(lines: DataFrame, percent: int, work: Workspace) -> DataFrame:
     include the rarest that it has in common with a similar line. Grams that occur once are left out.
     """
     width = _gram_width(2, percent)
-    grams = _grams(lines, width)
+    grams = _grams(lines, width).withColumn("key", F.col("key").bitwiseAND(_SHORT_HASH))
     repeated = work.store(grams.groupBy("key").count().where("count > 1"))
-    counted = lookup(grams, broadcast_if_small(repeated), "key")
-    # Ranks are counted back from the commonest gram, since the single ones are gone from the front.
-    behind = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "key"))
-    ranked = counted.withColumn("rarer", _gram_count(width) - behind)
-    return ranked.where(F.col("rarer") <= _most_lost(width, percent)).select("node", "key").distinct()
+    # One number orders the grams by their count, then by their key.
+    rank = F.shiftleft(F.least("count", F.lit((1 << 63 - _HASH_BITS) - 1)), _HASH_BITS) + F.col("key")
+    ranked = lookup_by_number(grams, repeated, "key").withColumn("rank", rank)
+    ordered = ranked.groupBy("node", "n_words").agg(F.sort_array(F.collect_list("rank")).alias("ranks"))
+    single = _gram_count(width) - F.size("ranks")
+    rarest = F.slice("ranks", 1, F.greatest(_most_lost(width, percent) + 1 - single, F.lit(0)).cast("int"))
+    return ordered.select("node", F.explode(F.array_distinct(rarest)).alias("key"))
 
 
 def outlines(lines: DataFrame) -> DataFrame:
@@ -151,9 +197,18 @@ def _gram_count(width: int) -> Column:
     return F.col("n_words") + max(1, width - 1)
 
 
-def _grams(lines: DataFrame, width: int) -> DataFrame:
+def _is_common(lines: DataFrame, width: int) -> Column:
+    """A test for each ``key`` that, going by a sample of the lines, would fill half a list or more."""
+    counts = _grams(lines.sample(POPULARITY_SAMPLE, seed=0), width).groupBy("key").count()
+    common = counts.where(F.col("count") >= POPULARITY_SAMPLE * _GRAMS_PER_LIST / 2)
+    keys = [row.key for row in common.orderBy(F.desc("count"), "key").take(POPULAR_KEYS)]
+    return F.col("key").isin(keys) if keys else F.lit(False)
+
+
+def _grams(lines: DataFrame, width: int, part: int = 0, parts: int = 1) -> DataFrame:
     before, after = (F.array_repeat(F.lit(0), count) for count in (width - 1, max(1, width - 1)))
     padded = lines.select("node", "n_words", F.concat(before, "words", after).alias("words"))
     starts = padded.withColumn("start", F.explode(F.sequence(F.lit(0), F.size("words") - width)))
-    key = F.xxhash64(*(F.col("words")[F.col("start") + offset] for offset in range(width)))
-    return starts.select("node", "n_words", key.alias("key"))
+    gram = [F.col("words")[F.col("start") + offset] for offset in range(width)]
+    chosen = starts.where(F.pmod(gram[width // 2], parts) == part)
+    return chosen.select("node", "n_words", F.xxhash64(*gram).alias("key"))

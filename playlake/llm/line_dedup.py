@@ -12,12 +12,13 @@ from playlake.llm.edit_filters import (
     rarest_grams,
     shared_pieces,
     sharing_enough,
+    sharing_grams,
 )
 from playlake.llm.linking import with_component, with_main_flag, with_more_links
 from playlake.llm.simhash import block_keys, fingerprints
 from playlake.llm.spans import without_spans
 from playlake.llm.tables import annotate, row_key
-from playlake.operators.broadcasts import broadcast_if_small, for_broadcast
+from playlake.operators.broadcasts import broadcast_if_small, for_broadcast, lookup_by_number
 from playlake.operators.components import connected_components
 from playlake.operators.joins import lookup
 from playlake.sources.scratch import Workspace, materialize
@@ -44,16 +45,14 @@ def dedup_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     A line without words always stays. A null text stays null, and one that loses every line becomes
     empty. Identical rows count as one and get the same result, and rows without an id come last.
     """
-    with Workspace(documents.sparkSession) as work:
+    with Workspace(documents.sparkSession, dictionaries=False) as work:
         occurrences = _occurrences(documents, work)
-        lines = work.store(
-            occurrences.groupBy(*_LINE).agg(
-                F.min("node").alias("node"), F.min("place").alias("place"), F.count("*").alias("copies")
-            )
-        )
+        lines = work.store(occurrences.groupBy(*_LINE).agg(F.min("node").alias("node"), F.count("*").alias("copies")))
         components = _similar_lines(_editable(occurrences, lines, percent, work), percent, work)
-        keepers = broadcast_if_small(_keepers(lines, components, work))
-        removed = lookup(occurrences, keepers, _LINE).where(F.col("place") != F.col("keeper"))
+        groups = broadcast_if_small(_groups(lines, components, work))
+        members = work.store(lookup(occurrences, groups, _LINE).select("component", "place"))
+        keepers = members.groupBy("component").agg(F.min("place").alias("keeper"))
+        removed = lookup(members, keepers, "component").where(F.col("place") != F.col("keeper")).select("place.*")
         per_row = removed.groupBy(F.struct("doc_id", "version").alias("row"))
         findings = materialize(per_row.agg(F.sort_array(F.collect_set("line_no")).alias("numbers")))
 
@@ -122,12 +121,12 @@ def _editable(occurrences: DataFrame, lines: DataFrame, percent: int, work: Work
 def _similar_lines(lines: DataFrame, percent: int, work: Workspace) -> DataFrame:
     """``(node, component)`` for distinct ``lines``.
 
-    Most share too few pieces to have a similar line. The others meet the first lines with their SimHash
+    Most share too few grams to have a similar line. The others meet the first lines with their SimHash
     keys and their pieces, which links nearly all copies. Only lines that still share enough pieces with
     other components can lack a link then, and those are searched in full.
     """
-    pieces = shared_pieces(lines, percent, work)
-    suspects = work.store(_among(lines, sharing_enough(pieces, percent), work))
+    suspects = work.store(_among(lines, sharing_grams(lines, percent, work), work))
+    pieces = shared_pieces(suspects, percent, work)
     spellings = work.store(suspects.select("node", _spelled(F.col("words")).alias("spelling")))
 
     prints = work.store(fingerprints(suspects.select("node", "words")))
@@ -164,8 +163,8 @@ def _with_remaining_links(components: DataFrame, lines: DataFrame, percent: int,
 
 
 def _among(rows: DataFrame, wanted: DataFrame, work: Workspace) -> DataFrame:
-    """The ``rows`` that agree with a row of ``wanted`` in its columns."""
-    return lookup(rows, broadcast_if_small(work.store(wanted)), wanted.columns, "left_semi")
+    """The ``rows`` that agree with a row of ``wanted`` in its one column."""
+    return lookup_by_number(rows, work.store(wanted), wanted.columns[0], "left_semi")
 
 
 def _contested(keyed: DataFrame, components: DataFrame, work: Workspace) -> DataFrame:
@@ -181,14 +180,12 @@ def _followers(keyed: DataFrame) -> DataFrame:
     return lookup(keyed, firsts.where("members > 1"), "key").where("node <> leader").select("node", "leader")
 
 
-def _keepers(lines: DataFrame, components: DataFrame, work: Workspace) -> DataFrame:
-    """For each of the ``lines`` with a copy or a link, the first place of its group as ``keeper``."""
+def _groups(lines: DataFrame, components: DataFrame, work: Workspace) -> DataFrame:
+    """For each of the ``lines`` with a copy or a link, its group as ``component``."""
     roots = components.select(F.col("component").alias("node"), "component").distinct()
     grouped = lookup(lines, broadcast_if_small(work.store(components.unionByName(roots))), "node", "left")
     repeated = grouped.where("copies > 1 OR component IS NOT NULL")
-    surplus = work.store(repeated.withColumn("component", F.coalesce("component", "node")))
-    firsts = surplus.groupBy("component").agg(F.min("place").alias("keeper"))
-    return work.store(lookup(surplus, firsts, "component").select(*_LINE, "keeper"))
+    return work.store(repeated.select(*_LINE, F.coalesce("component", "node").alias("component")))
 
 
 def _spelled(words: Column) -> Column:

@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from playlake.llm import line_dedup
+from playlake.llm import edit_filters, line_dedup
 from playlake.llm.line_dedup import dedup_lines, is_emptied
 from playlake.llm.simhash import BLOCK_BITS, BLOCKS, block_keys, block_mask, fingerprints
 from playlake.session import small_frame
@@ -136,6 +136,24 @@ def test_lines_that_only_share_a_passage_are_not_compared_pair_by_pair(spark, mo
     assert 0 < compared.value < 10 * len(lines)
 
 
+def test_only_lines_with_enough_shared_grams_are_cut_into_pieces(spark, monkeypatch):
+    cut = []
+
+    def counted(lines, *rest):
+        cut.append(lines.count())
+        return edit_filters.shared_pieces(lines, *rest)
+
+    monkeypatch.setattr(line_dedup, "shared_pieces", counted)
+    # As in a large corpus, the grams come in several parts, and those of the opening are too common for one list.
+    monkeypatch.setattr(edit_filters, "_GRAMS_PER_PART", 100, raising=False)
+    monkeypatch.setattr(edit_filters, "_GRAMS_PER_LIST", 1_000, raising=False)
+    lines = [["it", "was", "the", *prose(27, n).split()] for n in range(2_000)]
+    # Six edits are just allowed. Spread evenly, they leave no gram to spare, counting those of the opening.
+    lines += [[f"x{n}" if place % 5 == 4 else word for place, word in enumerate(lines[n])] for n in range(5)]
+    assert kept(spark, lines) == set(range(2_000))
+    assert 10 <= sum(cut) < 50
+
+
 def test_odd_rows(spark):
     notice, long = "Subscribe to our letter for weekly news and offers from the whole team", prose(100_000, "long")
     cases = [
