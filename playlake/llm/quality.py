@@ -7,6 +7,7 @@ One weight vector gives each text a latent score, and ordered thresholds cut tha
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,6 +33,7 @@ _STEM_LETTERS = 4
 # A property of some of a text's words gives a feature for each of these shares that they reach.
 _SHARES = (0.05, 0.15, 0.3, 0.45, 0.6, 0.8)
 _PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+_MODEL = "features array<long>, weights array<double>, grades array<int>, thresholds array<double>"
 
 
 @dataclass(frozen=True)
@@ -94,7 +96,8 @@ def fit_quality_model(
 
     The fit takes a repeatable random sample of at most ``sample_rows`` rated documents and
     ``sample_bytes`` of their whole texts. ``penalty`` is the weight of the L1 term, under which few
-    features count, so that three insults are not drowned by a thousand harmless words.
+    features count, so that three insults are not drowned by a thousand harmless words. The sample
+    is fitted on an executor, and the driver receives only the model.
 
     Ratings with a null are ignored, and a document with several takes the lowest.
     """
@@ -106,12 +109,11 @@ def fit_quality_model(
             yield chunk.drop_columns("text").append_column("features", text_features(chunk["text"]).to_arrow())
 
     rated = sample.mapInArrow(featurize, "doc_id long, grade int, features array<int>")
-    rows, given = _in_id_order(rated.toArrow())
-    grades, ranks = np.unique(given, return_inverse=True)
-    if len(grades) < 2:
-        return QualityModel(np.zeros(0, np.int64), np.zeros(0), tuple(grades.tolist()), ())
-    features, weights, thresholds = fit_cumulative_link(rows, ranks, penalty)
-    return QualityModel(features, weights, tuple(grades.tolist()), tuple(thresholds.tolist()))
+    # Sums depend on their order, so rows that share an id keep theirs through the shuffle.
+    gathered = rated.withColumn("place", F.monotonically_increasing_id()).repartition(1)
+    fitted = gathered.sortWithinPartitions("doc_id", "place").mapInArrow(lambda rows: _fit(rows, penalty), _MODEL)
+    features, weights, grades, thresholds = next(iter(fitted.collect()), ([], [], [], []))
+    return QualityModel(np.array(features, np.int64), np.array(weights, np.float64), tuple(grades), tuple(thresholds))
 
 
 def text_features(texts: pa.Array) -> Ragged:
@@ -175,12 +177,19 @@ def _valid_utf8(strings: pa.Array) -> pa.Array:
     return strings
 
 
-def _in_id_order(rated: pa.Table) -> tuple[Ragged, np.ndarray]:
-    """The features and grades, copied once. Sorting the table would leave several copies in Arrow's memory pool."""
-    order = np.argsort(rated["doc_id"].to_numpy(), kind="stable")
-    views = [row.values.to_numpy() for row in rated["features"]]
-    values = np.concatenate([np.zeros(0, np.int32), *(views[place] for place in order)])
-    return Ragged(values, np.fromiter(map(len, views), np.int64)[order]), rated["grade"].to_numpy()[order]
+def _fit(batches: Iterable[pa.RecordBatch], penalty: float) -> Iterator[pa.RecordBatch]:
+    """One ``_MODEL`` row for a sample's ``features`` and ``grade``, or none if it is empty."""
+    batches = list(batches)
+    if not batches:
+        return
+    rows = Ragged.from_arrow(pa.concat_arrays([batch["features"] for batch in batches]))
+    grades, ranks = np.unique(np.concatenate([batch["grade"].to_numpy() for batch in batches]), return_inverse=True)
+    batches.clear()
+    features, weights, thresholds = np.zeros(0, np.int64), np.zeros(0), np.zeros(0)
+    if len(grades) > 1:
+        features, weights, thresholds = fit_cumulative_link(rows, ranks, penalty)
+    model = {"features": features, "weights": weights, "grades": grades, "thresholds": thresholds}
+    yield pa.record_batch({name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in model.items()})
 
 
 def _sampled_ratings(texts: DataFrame, ratings: DataFrame, most_rows: int, most_bytes: int) -> DataFrame:

@@ -94,3 +94,19 @@ def test_the_sample_is_bounded_and_too_few_grades_give_a_constant_model(spark):
     assert [(row.expected_grade, row.kept) for row in unrated] == [(None, True)] * 2
     all_junk = fit_quality_model(documents, ratings(spark, [(1, JUNK)])).score(documents).collect()
     assert [(row.expected_grade, row.kept) for row in all_junk] == [(JUNK, False)] * 2
+
+
+def test_the_driver_holds_neither_the_sample_nor_a_number_for_each_feature(spark):
+    documents = texts_frame(spark, [(n, f"{prose(2_000, n)} {'good' if n % 2 else 'bad'}") for n in range(200)])
+    rated = ratings(spark, [(n, n % 2) for n in range(200)])
+    sample = text_features(documents.toArrow()["text"].combine_chunks())
+    features, weights, thresholds = fit_cumulative_link(sample, np.arange(200) % 2, 0.5)
+    tracemalloc.start()
+    try:
+        model = fit_quality_model(documents, rated, penalty=0.5)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < sample.values.nbytes < FEATURES
+    assert model.features.tolist() == features.tolist() and model.weights.tolist() == weights.tolist()
+    assert model.thresholds == tuple(thresholds)
