@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.operators.broadcasts import POPULAR_KEYS, POPULARITY_SAMPLE, lookup_by_number
+from playlake.operators.joins import lookup
 from playlake.operators.partitioning import shuffle_width, union_all
 from playlake.sources.scratch import Workspace
 from playlake.sources.tuning import collecting_lists
@@ -25,53 +26,57 @@ _MOST_PARTS = 4
 _GRAMS_PER_PART = 32_000_000
 # A gram in a list takes under half the room of a gram in a row of its own.
 _MOST_LISTED_PARTS = _MOST_PARTS // 2
-_GRAMS_PER_LIST = 250_000
+# The garbage collector keeps much longer lists, and all that they hold, long after their use.
+_GRAMS_PER_LIST = 50_000
+_NEED_BITS = 6
 # A task keeps the pieces among its grams in memory, so tasks grow in number with the corpus, not in size.
 _GRAMS_PER_TASK = 1_000_000
 _PIECE_WORDS = 4
 _LANES = [f"bits_{number}" for number in range(8)]
 
 
-def sharing_grams(lines: DataFrame, percent: int, work: Workspace) -> DataFrame:
-    """The ``node`` of each line that has no more grams to itself than a similar line can lack.
+def sharing_grams(lines: DataFrame, n_lines: int, n_words: int, percent: int, work: Workspace) -> DataFrame:
+    """The ``lines`` that have no more grams to themselves than a similar line can lack.
 
-    A gram and a hash of its line make one number. These are shuffled in long lists, which costs far
-    less than a row for each, and sorting a list puts equal grams side by side.
+    A gram and a tag of its line make one number. These are shuffled in long lists, which costs far
+    less than a row for each, and sorting a list puts equal grams side by side. The totals ``n_lines``
+    and ``n_words`` only decide how the work is divided.
     """
-    width = _gram_width(_PIECE_WORDS, percent)
-    n_lines, n_grams = lines.agg(F.count("*"), F.zeroifnull(F.sum(_gram_count(width)))).first()
+    width, n_grams = _gram_width(_PIECE_WORDS, percent), n_words + n_lines
     parts = min(_MOST_LISTED_PARTS, n_grams // _GRAMS_PER_PART + 1)
     lists = max(shuffle_width(lines), n_grams // (parts * _GRAMS_PER_LIST))
     # Enough bits to tell nearly all lines apart. The others need only tell apart the grams of one list.
-    line_bits = min(n_lines.bit_length() + 6, 38)
-    line_mask = (1 << line_bits) - 1
-    line, key, entry = F.xxhash64("node").bitwiseAND(line_mask), F.col("key"), F.col("entry")
+    tag_bits = min(n_lines.bit_length() + 4 + _NEED_BITS, 42)
+    tag_mask, need_mask = (1 << tag_bits) - 1, (1 << _NEED_BITS) - 1
+    # A tag ends in the grams that its line needs, so most lines are ruled out without being looked up.
+    needed = _gram_count() - _most_lost(width, percent)
+    tag = F.xxhash64("node").bitwiseAND(tag_mask - need_mask) + F.least(needed, F.lit(need_mask))
+    tagged, key, entry = lines.withColumn("tag", tag), F.col("key"), F.col("entry")
     # Common grams would crowd one list. They are taken as shared, so they can go to any, as the gram 0.
     is_common = _is_common(lines, width) if n_grams > _GRAMS_PER_LIST else F.lit(False)
-    evened = F.when(is_common, F.xxhash64("node", "key").bitwiseAND(line_mask)).otherwise(key)
-    gram = F.shiftright(entry, line_bits)
-    before, after = (F.shiftright(F.get("entries", F.col("place") + step), line_bits) for step in (-1, 1))
-
-    def counted_in(part: int) -> DataFrame:
-        grams = _grams(lines, width, part, parts).withColumn("key", evened)
-        listed = grams.withColumns({"list": F.pmod(key, lists), "entry": key.bitwiseAND(~line_mask).bitwiseOR(line)})
+    evened = F.when(is_common, F.xxhash64("tag", "key").bitwiseAND(tag_mask)).otherwise(key)
+    packed = key.bitwiseAND(~tag_mask).bitwiseOR(F.col("tag"))
+    gram = F.shiftright(entry, tag_bits)
+    before, after = (F.shiftright(F.get("entries", F.col("place") + step), tag_bits) for step in (-1, 1))
+
+    def holders_in(part: int) -> DataFrame:
+        grams = _grams(tagged.select("tag", "words"), width, part, parts).withColumn("key", evened)
+        listed = grams.withColumns({"list": F.pmod(key, lists), "entry": packed})
         ordered = listed.groupBy("list").agg(F.sort_array(F.collect_list("entry")).alias("entries"))
         placed = ordered.select("entries", F.posexplode("entries").alias("place", "entry"))
         shared = placed.where((gram == 0) | (gram == before) | (gram == after))
-        holders = shared.select(entry.bitwiseAND(line_mask).alias("line")).withColumn("list", F.col("line") % lists)
-        gathered = holders.groupBy("list").agg(F.collect_list("line").alias("lines"))
-        counts = gathered.select("list", F.explode("lines").alias("line")).groupBy("list", "line").count()
-        return work.store(counts.drop("list"))
+        return work.store(shared.select(entry.bitwiseAND(tag_mask).alias("tag")))
 
     with collecting_lists(lines.sparkSession, lists):
-        counts = union_all(map(counted_in, range(parts)))
-    totals = counts.groupBy("line").agg(F.sum("count").alias("shared")).where(F.col("shared") >= width - 1)
-    needs = lines.select("node", line.alias("line"), (_gram_count(width) - _most_lost(width, percent)).alias("needed"))
-    return needs.join(totals.hint("shuffle_hash"), "line").where("shared >= needed").select("node")
+        holders = union_all(map(holders_in, range(parts))).withColumn("list", F.shiftright("tag", _NEED_BITS) % lists)
+        gathered = holders.groupBy("list").agg(F.collect_list("tag").alias("tags"))
+        counts = gathered.select("list", F.explode("tags").alias("tag")).groupBy("list", "tag").count().drop("list")
+        totals = work.store(counts.where(F.col("count") >= F.col("tag").bitwiseAND(need_mask)))
+    return lookup_by_number(tagged, totals, "tag").where(F.col("count") >= needed).select(lines.columns)
 
 
 def shared_pieces(lines: DataFrame, percent: int, work: Workspace) -> DataFrame:
-    """``(key, leader, node, n_words, start)`` for each piece that another line holds too, and for where it does.
+    """``(node, n_words, leader, pieces)``: how many pieces a line holds of which another line is the leader.
 
     A line is cut into more pieces than it is allowed edits. An edit spoils one at most, so a similar
     line that is no longer holds the others at about the same places. The ``leader`` is the first line
@@ -89,15 +94,13 @@ def shared_pieces(lines: DataFrame, percent: int, work: Workspace) -> DataFrame:
     edits = allowed_edits(longest, percent)
     # A piece shifts by the edits before it, and those after it must make up the difference in length.
     fits = (
-        ((F.col("uses") > 1) | (F.col("node") != F.col("leader")))
+        (F.col("node") != F.col("leader"))
         & length.between(shortest - allowed_edits(shortest, percent), longest)
         & (2 * (start - F.col("earliest")) >= length - longest - edits)
         & (2 * (start - F.col("latest")) <= length - shortest + edits)
     )
-    holder = F.struct("node", "n_words", "start")
-    owner = F.struct(F.col("leader").alias("node"), longest.alias("n_words"), F.col("earliest").alias("start"))
-    # Where a piece has several uses, each is found as a holder.
-    members = F.when(F.col("uses") > 1, F.array(holder)).otherwise(F.array(holder, owner))
+    # Pieces don't overlap, so of the grams that start within one width only one can count. Each width gets a bit.
+    slot, pair = f"int(start DIV {width})", ["node", "n_words", "leader"]
 
     def dealt(part: int, last: Column, step: int) -> DataFrame:
         gram = [F.col("words")[F.col("start") + offset] for offset in range(width)]
@@ -111,7 +114,6 @@ def shared_pieces(lines: DataFrame, percent: int, work: Workspace) -> DataFrame:
             dealt(part, last_piece, width)
             .groupBy("key")
             .agg(
-                F.count("*").alias("uses"),
                 F.min("node").alias("leader"),
                 F.min("n_words").alias("shortest"),
                 F.max("n_words").alias("longest"),
@@ -120,37 +122,66 @@ def shared_pieces(lines: DataFrame, percent: int, work: Workspace) -> DataFrame:
             )
         )
         found = dealt(part, F.col("n_words"), 1).join(pieces.hint("shuffle_hash"), "key").where(fits)
-        return work.store(found.select("key", "leader", F.inline(members)))
+        marked = found.selectExpr(*pair, f"shiftright({slot}, 6) AS stretch", f"shiftleft(1L, {slot} & 63) AS slots")
+        return work.store(merged(marked))
 
-    return union_all(map(shared_in, range(parts)))
+    def merged(marked: DataFrame) -> DataFrame:
+        return marked.groupBy(*pair, "stretch").agg(F.bit_or("slots").alias("slots"))
 
+    stretches = merged(union_all(map(shared_in, range(parts))).repartition("node"))
+    return work.store(stretches.groupBy(*pair).agg(F.sum(F.bit_count("slots")).alias("pieces")))
 
-def sharing_enough(pieces: DataFrame, percent: int, *per: str) -> DataFrame:
-    """``(node, *per)`` where those rows of ``shared_pieces`` are as many as a line shares with any similar one."""
-    width = _gram_width(_PIECE_WORDS, percent)
-    # Pieces don't overlap, so of the grams that start within one width only one can count.
-    apart = pieces.select("node", "n_words", *per, F.floor(F.col("start") / width)).repartition("node").distinct()
-    length = F.col("n_words").cast("long")
+
+def has_enough_pieces(percent: int) -> Column:
+    """Whether ``pieces`` are as many as a line of ``n_words`` shares with any similar one."""
+    width, length, pieces = _gram_width(_PIECE_WORDS, percent), F.col("n_words").cast("long"), F.col("pieces")
     # The pieces less the edits, unrounded, so that the bound holds for any longer partner too.
-    enough = 100 * width * F.col("count") >= 100 * (length + 2 - width) - length * width * (100 - percent)
-    return apart.groupBy("node", "n_words", *per).count().where(enough).select("node", *per)
+    return (pieces > 0) & (100 * width * pieces >= 100 * (length + 2 - width) - length * width * (100 - percent))
+
+
+def untried_pieces(shares: DataFrame, percent: int, work: Workspace) -> DataFrame:
+    """``(node, pieces)``: the most that a line can share with one of another component that it hasn't met.
+
+    ``shares`` are ``shared_pieces`` with the ``component`` of the line and the ``leader_component``,
+    and a line has met each leader for which it ``has_enough_pieces``. A piece of two lines is led by
+    one of them, or else by a third, of which they share no more than either holds.
+    """
+    pieces, top = F.col("pieces"), F.col("top")
+    is_untried = (F.col("component") != F.col("leader_component")) & ~has_enough_pieces(percent)
+    followers = shares.withColumn("untried", F.when(is_untried, pieces).otherwise(0))
+    camps = followers.groupBy("leader", "component").agg(F.max(pieces).alias("most"), F.max("untried").alias("led"))
+    leaders = work.store(
+        camps.groupBy("leader").agg(
+            F.max("most").alias("top"),
+            F.max_by("component", "most").alias("top_component"),
+            (F.sum("most") - F.max("most")).alias("rest"),
+            F.max("led").alias("led"),
+        )
+    )
+    rival = F.when(F.col("component") == F.col("top_component"), F.col("rest")).otherwise(top)
+    following = lookup(followers, leaders, "leader").select("node", "untried", F.least(pieces, rival).alias("beside"))
+    both = union_all([following, leaders.where("led > 0").selectExpr("leader AS node", "led")]).fillna(0)
+    return both.groupBy("node").agg(F.expr("sum(beside) + greatest(max(untried - beside), 0) + max(led) AS pieces"))
 
 
 def rarest_grams(lines: DataFrame, percent: int, work: Workspace) -> DataFrame:
-    """``(node, key)`` such that any two lines that are ``percent`` similar share a key.
+    """``(node, key)`` such that any two lines that are ``percent`` similar and differ in ``component`` share a key.
 
     A line's keys are its rarest grams, one more than it can lose. By the pigeonhole principle, they
-    include the rarest that it has in common with a similar line. Grams that occur once are left out.
+    include the rarest that it has in common with a similar line. Grams that stay within one component
+    count as the rarest of all, and are left out.
     """
     width = _gram_width(2, percent)
     grams = _grams(lines, width).withColumn("key", F.col("key").bitwiseAND(_SHORT_HASH))
-    repeated = work.store(grams.groupBy("key").count().where("count > 1"))
+    is_mixed = F.min("component") < F.max("component")
+    counts = grams.groupBy("key").agg(F.when(is_mixed, F.count("*")).alias("count"))
+    contested = work.store(counts.where("count IS NOT NULL"))
     # One number orders the grams by their count, then by their key.
     rank = F.shiftleft(F.least("count", F.lit((1 << 63 - _HASH_BITS) - 1)), _HASH_BITS) + F.col("key")
-    ranked = lookup_by_number(grams, repeated, "key").withColumn("rank", rank)
+    ranked = lookup_by_number(grams, contested, "key").withColumn("rank", rank)
     ordered = ranked.groupBy("node", "n_words").agg(F.sort_array(F.collect_list("rank")).alias("ranks"))
-    single = _gram_count(width) - F.size("ranks")
-    rarest = F.slice("ranks", 1, F.greatest(_most_lost(width, percent) + 1 - single, F.lit(0)).cast("int"))
+    own = _gram_count() - F.size("ranks")
+    rarest = F.slice("ranks", 1, F.greatest(_most_lost(width, percent) + 1 - own, F.lit(0)).cast("int"))
     return ordered.select("node", F.explode(F.array_distinct(rarest)).alias("key"))
 
 
@@ -193,8 +224,8 @@ def _most_lost(width: int, percent: int) -> Column:
     return F.floor(F.col("n_words").cast("long") * width * (100 - percent) / 100)
 
 
-def _gram_count(width: int) -> Column:
-    return F.col("n_words") + max(1, width - 1)
+def _gram_count() -> Column:
+    return F.col("n_words") + 1
 
 
 def _is_common(lines: DataFrame, width: int) -> Column:
@@ -206,9 +237,10 @@ def _is_common(lines: DataFrame, width: int) -> Column:
 
 
 def _grams(lines: DataFrame, width: int, part: int = 0, parts: int = 1) -> DataFrame:
-    before, after = (F.array_repeat(F.lit(0), count) for count in (width - 1, max(1, width - 1)))
-    padded = lines.select("node", "n_words", F.concat(before, "words", after).alias("words"))
+    """``lines`` with a ``key`` for each gram in place of ``words``. A gram that is mostly padding would say little."""
+    before, after = (F.array_repeat(F.lit(0), count) for count in (width // 2, width - width // 2))
+    padded = lines.withColumn("words", F.concat(before, "words", after))
     starts = padded.withColumn("start", F.explode(F.sequence(F.lit(0), F.size("words") - width)))
     gram = [F.col("words")[F.col("start") + offset] for offset in range(width)]
     chosen = starts.where(F.pmod(gram[width // 2], parts) == part)
-    return chosen.select("node", "n_words", F.xxhash64(*gram).alias("key"))
+    return chosen.withColumn("key", F.xxhash64(*gram)).drop("words", "start")

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from playlake.llm.edit_filters import (
     allowed_edits,
+    has_enough_pieces,
     may_be_similar,
     outlines,
     rarest_grams,
     shared_pieces,
-    sharing_enough,
     sharing_grams,
+    untried_pieces,
 )
-from playlake.llm.linking import with_component, with_main_flag, with_more_links
 from playlake.llm.simhash import block_keys, fingerprints
 from playlake.llm.spans import without_spans
 from playlake.llm.tables import annotate, row_key
@@ -32,6 +32,8 @@ _LINE = ["words_hash", "second_hash"]
 _FIRST_SYMBOL, _SYMBOLS = 0x1000, 0xC000
 # Shorter lines are compared whole in less time than it takes to find their common ends.
 _LONG_LINE = 200
+# The lines of a key are compared with each other at once unless they are more.
+_CROWD = 64
 
 
 def dedup_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -47,8 +49,11 @@ def dedup_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     """
     with Workspace(documents.sparkSession, dictionaries=False) as work:
         occurrences = _occurrences(documents, work)
-        lines = work.store(occurrences.groupBy(*_LINE).agg(F.min("node").alias("node"), F.count("*").alias("copies")))
-        components = _similar_lines(_editable(occurrences, lines, percent, work), percent, work)
+        distinct = occurrences.groupBy(*_LINE, "n_words").agg(F.min("node").alias("node"), F.count("*").alias("copies"))
+        lines, totals = work.store_measured(distinct, lines=F.count("*"), words=F.zeroifnull(F.sum("n_words")))
+        editable = _editable(occurrences, lines, percent, work)
+        suspects = work.store(sharing_grams(editable, totals["lines"], totals["words"], percent, work))
+        components = _similar_lines(suspects, percent, work)
         groups = broadcast_if_small(_groups(lines, components, work))
         members = work.store(lookup(occurrences, groups, _LINE).select("component", "place"))
         keepers = members.groupBy("component").agg(F.min("place").alias("keeper"))
@@ -121,20 +126,20 @@ def _editable(occurrences: DataFrame, lines: DataFrame, percent: int, work: Work
 def _similar_lines(lines: DataFrame, percent: int, work: Workspace) -> DataFrame:
     """``(node, component)`` for distinct ``lines``.
 
-    Most share too few grams to have a similar line. The others meet the first lines with their SimHash
-    keys and their pieces, which links nearly all copies. Only lines that still share enough pieces with
-    other components can lack a link then, and those are searched in full.
+    They meet the first lines with their SimHash keys and their pieces, which links nearly all copies.
+    Only lines that may share enough pieces with one that they haven't met can lack a link then, and
+    those are searched in full.
     """
-    suspects = work.store(_among(lines, sharing_grams(lines, percent, work), work))
-    pieces = shared_pieces(suspects, percent, work)
-    spellings = work.store(suspects.select("node", _spelled(F.col("words")).alias("spelling")))
+    shares = shared_pieces(lines, percent, work)
+    by_piece = shares.where(has_enough_pieces(percent)).select("node", "leader")
 
-    prints = work.store(fingerprints(suspects.select("node", "words")))
-    by_block = _followers(prints.select("node", F.explode(block_keys()).alias("key")).where("key IS NOT NULL"))
-    by_piece = sharing_enough(pieces.where("node <> leader"), percent, "leader")
-    components = connected_components(_verified(by_block.unionByName(by_piece), spellings, percent))
+    prints = work.store(fingerprints(lines.select("node", "words")).select("node", "simhash", "usable_keys"))
+    by_block = _followers(prints.select("node", F.explode(block_keys()).alias("key")).where("key IS NOT NULL"), 1, work)
+    components = connected_components(_verified(by_block.unionByName(by_piece), lines, percent))
 
-    unsettled = work.store(_among(suspects, sharing_enough(_contested(pieces, components, work), percent), work))
+    untried = work.store(untried_pieces(_with_both_components(shares, components), percent, work))
+    doubtful = lookup_by_number(lines, untried, "node").where(has_enough_pieces(percent)).drop("pieces")
+    unsettled = work.store(_with_component(doubtful, components))
     if unsettled.isEmpty():
         return components
     return _with_remaining_links(components, unsettled, percent, work)
@@ -143,41 +148,54 @@ def _similar_lines(lines: DataFrame, percent: int, work: Workspace) -> DataFrame
 def _with_remaining_links(components: DataFrame, lines: DataFrame, percent: int, work: Workspace) -> DataFrame:
     """``components`` after linking all similar ``lines``, which share one of their ``rarest_grams``.
 
-    Each line meets the first with its key; only strays meet the others.
+    In a crowd each line meets the first with its key. Then the strays outside a key's main component
+    meet all its other lines.
     """
-    spellings = work.store(lines.select("node", _spelled(F.col("words")).alias("spelling")))
-    outlined = broadcast_if_small(work.store(outlines(lines)))
+    outlined = work.store(outlines(lines))
     is_close = may_be_similar(F.col("outline"), F.col("that"), percent)
     keyed = work.store(rarest_grams(lines, percent, work))
 
-    followers = lookup(_followers(_contested(keyed, components, work)).distinct(), outlined, "node")
-    pairs = lookup(followers, outlined.toDF("leader", "that"), "leader").where(is_close)
-    components = with_more_links(components, work.store(_verified(pairs, spellings, percent)))
+    apart = _with_both_components(_followers(keyed, _CROWD, work), components).where("component <> leader_component")
+    followers = lookup_by_number(apart.distinct(), outlined, "node")
+    pairs = lookup_by_number(followers, outlined.toDF("leader", "that"), "leader")
+    components = _joined(components, work.store(_verified(pairs.where(is_close), lines, percent)), work)
 
-    placed = work.store(with_component(_contested(keyed, components, work), broadcast_if_small(components)))
-    unmet = work.store(lookup(with_main_flag(placed, "component"), outlined, "node"))
+    placed = _with_component(keyed, components)
+    sizes = placed.groupBy("key", "component").count().groupBy("key")
+    mains = sizes.agg(F.when(F.count("*") > 1, F.max_by("component", "count")).alias("main"))
+    contested = lookup_by_number(placed, work.store(mains.where("main IS NOT NULL")), "key")
+    unmet = lookup_by_number(contested, outlined, "node").withColumn("is_main", F.expr("component = main"))
     others = unmet.selectExpr("key", "node AS leader", "outline AS that", "component AS other", "is_main AS in_main")
     is_new = F.expr("component <> other AND (in_main OR leader < node)")
     pairs = lookup(unmet.where("NOT is_main"), others, "key").where(is_new & is_close)
-    return with_more_links(components, work.store(_verified(pairs, spellings, percent)))
+    return _joined(components, work.store(_verified(pairs, lines, percent)), work)
 
 
-def _among(rows: DataFrame, wanted: DataFrame, work: Workspace) -> DataFrame:
-    """The ``rows`` that agree with a row of ``wanted`` in its one column."""
-    return lookup_by_number(rows, work.store(wanted), wanted.columns[0], "left_semi")
+def _with_component(rows: DataFrame, components: DataFrame, of: str = "node", name: str = "component") -> DataFrame:
+    """Add the component of the node in the column ``of``, which is the node itself if it has no link."""
+    return lookup_by_number(rows, components.toDF(of, name), of, "left").withColumn(name, F.coalesce(name, of))
 
 
-def _contested(keyed: DataFrame, components: DataFrame, work: Workspace) -> DataFrame:
-    """The rows whose ``key`` belongs to lines of several components."""
-    keys = with_component(keyed, broadcast_if_small(components)).groupBy("key")
-    mixed = keys.agg((F.min("component") < F.max("component")).alias("is_mixed"))
-    return _among(keyed, mixed.where("is_mixed").select("key"), work)
+def _with_both_components(pairs: DataFrame, components: DataFrame) -> DataFrame:
+    return _with_component(_with_component(pairs, components), components, "leader", "leader_component")
 
 
-def _followers(keyed: DataFrame) -> DataFrame:
-    """``(node, leader)`` for all but the first line of each ``key``, which is their leader."""
-    firsts = keyed.groupBy("key").agg(F.min("node").alias("leader"), F.count("*").alias("members"))
-    return lookup(keyed, firsts.where("members > 1"), "key").where("node <> leader").select("node", "leader")
+def _joined(components: DataFrame, links: DataFrame, work: Workspace) -> DataFrame:
+    """``components`` after joining those that the stored ``links`` connect. The others need no new search."""
+    if links.isEmpty():
+        return components
+    ends = _with_both_components(links.toDF("node", "leader"), components)
+    merged = connected_components(ends.selectExpr("component AS source", "leader_component AS target"))
+    return work.store(_with_component(components.toDF("node", "old"), merged, "old").drop("old").unionByName(merged))
+
+
+def _followers(keyed: DataFrame, over: int, work: Workspace) -> DataFrame:
+    """``(node, leader)`` for all but the first line, their leader, of each ``key`` with ``over`` that many lines."""
+    ends = keyed.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last"), F.count("*").alias("n"))
+    buckets = work.store(ends.where(F.col("n") > over))
+    # Most keys have only a first and a last line, so few need to be looked up.
+    middle = lookup_by_number(keyed, buckets.where("n > 2").drop("n"), "key").where("node NOT IN (leader, last)")
+    return middle.select("node", "leader").union(buckets.select("last", "leader"))
 
 
 def _groups(lines: DataFrame, components: DataFrame, work: Workspace) -> DataFrame:
@@ -194,16 +212,30 @@ def _spelled(words: Column) -> Column:
     return F.decode(F.unhex(F.array_join(digits, "")), "UTF-16BE")
 
 
-def _verified(pairs: DataFrame, spellings: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     """``(source, target)`` for the ``pairs`` of a ``node`` and a ``leader`` which are similar enough."""
     candidates = pairs.select(F.least("node", "leader").alias("source"), F.greatest("node", "leader").alias("target"))
-    spelled = lookup(candidates.distinct(), spellings.toDF("target", "right"), "target")
-    spelled = lookup(spelled, spellings.toDF("source", "left"), "source")
-    edits = allowed_edits(F.greatest(F.length("left"), F.length("right")), percent)
-    return spelled.where(_within_edits(F.col("left"), F.col("right"), edits)).select("source", "target")
+    words = lines.select("node", "words")
+    worded = lookup(candidates.distinct(), words.toDF("target", "right"), "target")
+    worded = lookup(worded, words.toDF("source", "left"), "source")
+    edits = allowed_edits(F.greatest(F.size("left"), F.size("right")), percent)
+    return worded.where(_within_edits(F.col("left"), F.col("right"), edits)).select("source", "target")
 
 
 def _within_edits(left: Column, right: Column, edits: Column) -> Column:
+    """Most pairs are settled by the words that one line lacks, or by those that stand in the same place in both."""
+    longer = F.greatest(F.size(left), F.size(right))
+    least = F.size(F.array_except(left, right)) + longer - F.size(left)
+    most = longer - F.size(F.filter(left, lambda word, place: word == F.get(right, place)))
+    # As the argument of a lambda, each line is spelled once.
+    by_distance = F.exists(
+        F.array(F.struct(_spelled(left).alias("left"), _spelled(right).alias("right"))),
+        lambda pair: _within_distance(pair["left"], pair["right"], edits),
+    )
+    return F.when(least > edits, False).when(most <= edits, True).otherwise(by_distance)
+
+
+def _within_distance(left: Column, right: Column, edits: Column) -> Column:
     """The distance is quadratic, so between long strings it is taken only of what they don't share at either end."""
 
     def is_near(first: Column, second: Column) -> Column:
@@ -224,4 +256,6 @@ def _within_edits(left: Column, right: Column, edits: Column) -> Column:
         F.array(F.struct(head.alias("head"), tail.alias("tail"))),
         lambda ends: is_near(middle(left, ends), middle(right, ends)),
     )
-    return F.when(shorter < _LONG_LINE, is_near(left, right)).otherwise(trimmed)
+    # Each use of a symbol that the other string lacks takes an edit, which settles lines that repeat a few words.
+    lacking = F.length(F.call_function("translate", left, right, F.lit("")))
+    return F.when(shorter < _LONG_LINE, is_near(left, right)).when(lacking > edits, False).otherwise(trimmed)

@@ -154,6 +154,41 @@ def test_only_lines_with_enough_shared_grams_are_cut_into_pieces(spark, monkeypa
     assert 10 <= sum(cut) < 50
 
 
+def test_lines_that_have_met_their_only_match_are_not_searched_again(spark, monkeypatch):
+    searched = []
+
+    def counted(lines, *rest):
+        searched.append(lines.count())
+        return edit_filters.rarest_grams(lines, *rest)
+
+    monkeypatch.setattr(line_dedup, "rarest_grams", counted)
+    lines = [prose(30, n // 2).split() + prose(30, ("end", n)).split() for n in range(200)]
+    # Two similar lines that don't meet at first, since a third, unlike both, leads all the pieces that they share.
+    words = prose(40, "similar").split()
+    lines += [words, [f"x{n}" if n % 5 == 4 else word for n, word in enumerate(words)]]
+    lines.append([f"y{n}" if 4 <= n % 20 < 15 else word for n, word in enumerate(words)])
+    assert kept(spark, lines) == set(range(203)) - {201}
+    assert searched == [2]
+
+
+def test_the_bounds_on_the_edits_agree_with_the_distance(spark):
+    chance, pairs = random.Random(1), []
+    for length in (1, 5, 30, 220):
+        for vocabulary in (3, 1_000):
+            words = prose(length, length, vocabulary).split()
+            pairs += [(words, reworded(words, length // share, chance, vocabulary)) for share in (3, 5, 10)]
+            pairs += [(words, ["w1000", *words[1:]]), (words, words[1:] + words[:1])]
+    pairs.append((["w1"] * 180 + ["w2"] * 40, ["w3"] * 30 + ["w1"] * 180))
+    rows = []
+    for pair in pairs:
+        distance, (one, other) = edit_distance(*pair), ([int(word[1:]) for word in line] for line in pair)
+        for edits in {max(distance - 1, 0), distance}:
+            rows += [(one, other, edits, distance <= edits), (other, one, edits, distance <= edits)]
+    cases = small_frame(spark, rows, "one array<int>, other array<int>, edits int, expected boolean")
+    found = cases.select(line_dedup._within_edits(F.col("one"), F.col("other"), F.col("edits"))).collect()
+    assert [is_near for (is_near,) in found] == [row[-1] for row in rows]
+
+
 def test_odd_rows(spark):
     notice, long = "Subscribe to our letter for weekly news and offers from the whole team", prose(100_000, "long")
     cases = [
