@@ -22,132 +22,78 @@ from playlake.sources.tuning import collecting_lists
 _HASH_BITS = 40
 _SHORT_HASH = (1 << _HASH_BITS) - 1
 # All grams are looked up, one part after another, so that only one part's shuffle is on disk at a time.
-_MOST_PARTS = 4
+_MOST_PARTS = 2
 _GRAMS_PER_PART = 32_000_000
-# A gram in a list takes under half the room of a gram in a row of its own.
-_MOST_LISTED_PARTS = _MOST_PARTS // 2
 # The garbage collector keeps much longer lists, and all that they hold, long after their use.
 _GRAMS_PER_LIST = 50_000
-_NEED_BITS = 6
-# A task keeps the pieces among its grams in memory, so tasks grow in number with the corpus, not in size.
-_GRAMS_PER_TASK = 1_000_000
+_NEED_BITS = 8
+# A piece that is held 2 ** _SEARCH_STEPS times or more counts as common.
+_SEARCH_STEPS = 15
 _PIECE_WORDS = 4
 _LANES = [f"bits_{number}" for number in range(8)]
 
 
-def sharing_grams(lines: DataFrame, n_lines: int, n_words: int, percent: int, work: Workspace) -> DataFrame:
-    """The ``lines`` that have no more grams to themselves than a similar line can lack.
+def with_sample(lines: DataFrame) -> DataFrame:
+    """Copy the ``words`` of a few ``lines`` to ``sampled``. Once stored, that can be read without all the others."""
+    is_sampled = F.pmod(F.hash("node"), round(1 / POPULARITY_SAMPLE)) == 0
+    return lines.withColumn("sampled", F.when(is_sampled, F.col("words")))
 
-    A gram and a tag of its line make one number. These are shuffled in long lists, which costs far
-    less than a row for each, and sorting a list puts equal grams side by side. The totals ``n_lines``
-    and ``n_words`` only decide how the work is divided.
-    """
-    width, n_grams = _gram_width(_PIECE_WORDS, percent), n_words + n_lines
-    parts = min(_MOST_LISTED_PARTS, n_grams // _GRAMS_PER_PART + 1)
-    lists = max(shuffle_width(lines), n_grams // (parts * _GRAMS_PER_LIST))
-    # Enough bits to tell nearly all lines apart. The others need only tell apart the grams of one list.
-    tag_bits = min(n_lines.bit_length() + 4 + _NEED_BITS, 42)
-    tag_mask, need_mask = (1 << tag_bits) - 1, (1 << _NEED_BITS) - 1
-    # A tag ends in the grams that its line needs, so most lines are ruled out without being looked up.
-    needed = _gram_count() - _most_lost(width, percent)
-    tag = F.xxhash64("node").bitwiseAND(tag_mask - need_mask) + F.least(needed, F.lit(need_mask))
-    tagged, key, entry = lines.withColumn("tag", tag), F.col("key"), F.col("entry")
-    # Common grams would crowd one list. They are taken as shared, so they can go to any, as the gram 0.
-    is_common = _is_common(lines, width) if n_grams > _GRAMS_PER_LIST else F.lit(False)
-    evened = F.when(is_common, F.xxhash64("tag", "key").bitwiseAND(tag_mask)).otherwise(key)
-    packed = key.bitwiseAND(~tag_mask).bitwiseOR(F.col("tag"))
-    gram = F.shiftright(entry, tag_bits)
-    before, after = (F.shiftright(F.get("entries", F.col("place") + step), tag_bits) for step in (-1, 1))
 
-    def holders_in(part: int) -> DataFrame:
-        grams = _grams(tagged.select("tag", "words"), width, part, parts).withColumn("key", evened)
-        listed = grams.withColumns({"list": F.pmod(key, lists), "entry": packed})
-        ordered = listed.groupBy("list").agg(F.sort_array(F.collect_list("entry")).alias("entries"))
-        placed = ordered.select("entries", F.posexplode("entries").alias("place", "entry"))
-        shared = placed.where((gram == 0) | (gram == before) | (gram == after))
-        return work.store(shared.select(entry.bitwiseAND(tag_mask).alias("tag")))
+def sharing_grams(
+    lines: DataFrame, n_lines: int, n_words: int, percent: int, work: Workspace
+) -> tuple[DataFrame, DataFrame]:
+    """The ``lines`` that have no more pieces to themselves than a similar line can lack, and their tallies.
 
-    with collecting_lists(lines.sparkSession, lists):
-        holders = union_all(map(holders_in, range(parts))).withColumn("list", F.shiftright("tag", _NEED_BITS) % lists)
-        gathered = holders.groupBy("list").agg(F.collect_list("tag").alias("tags"))
-        counts = gathered.select("list", F.explode("tags").alias("tag")).groupBy("list", "tag").count().drop("list")
-        totals = work.store(counts.where(F.col("count") >= F.col("tag").bitwiseAND(need_mask)))
-    return lookup_by_number(tagged, totals, "tag").where(F.col("count") >= needed).select(lines.columns)
-
-
-def shared_pieces(lines: DataFrame, percent: int, work: Workspace) -> DataFrame:
-    """``(node, n_words, leader, pieces)``: how many pieces a line holds of which another line is the leader.
-
-    A line is cut into more pieces than it is allowed edits. An edit spoils one at most, so a similar
-    line that is no longer holds the others at about the same places. The ``leader`` is the first line
-    with that piece. Equal pieces are looked up as one, so the rows never multiply.
+    Pieces are the widest grams that edits can't all spoil. Each line gains a ``mark``, which is a
+    short hash of its node, and a ``tag``, which puts the pieces that it needs before that mark. The
+    tallies are ``(tag, mark, pieces)``: how many of a line's shared pieces the line with that mark
+    leads. The totals ``n_lines`` and ``n_words``, and the column that the lines have ``with_sample``,
+    only decide how the work is divided.
     """
-    width = _gram_width(_PIECE_WORDS, percent)
-    words = lines.agg(F.sum("n_words")).first()[0] or 0
-    parts = min(_MOST_PARTS, words // _GRAMS_PER_PART + 1)
-    tasks = max(shuffle_width(lines), words // (parts * _GRAMS_PER_TASK))
-    length, start = F.col("n_words").cast("long"), F.col("start").cast("long")
-    last_piece = F.greatest(allowed_edits(length, percent), F.floor((length + 1) / width) - 1).cast("int") * width
-    padded = lines.withColumn("words", F.concat(F.array(F.lit(0)), "words", F.array_repeat(F.lit(0), width - 1)))
-
-    shortest, longest = F.col("shortest"), F.col("longest")
-    edits = allowed_edits(longest, percent)
-    # A piece shifts by the edits before it, and those after it must make up the difference in length.
-    fits = (
-        (F.col("node") != F.col("leader"))
-        & length.between(shortest - allowed_edits(shortest, percent), longest)
-        & (2 * (start - F.col("earliest")) >= length - longest - edits)
-        & (2 * (start - F.col("latest")) <= length - shortest + edits)
-    )
-    # Pieces don't overlap, so of the grams that start within one width only one can count. Each width gets a bit.
-    slot, pair = f"int(start DIV {width})", ["node", "n_words", "leader"]
-
-    def dealt(part: int, last: Column, step: int) -> DataFrame:
-        gram = [F.col("words")[F.col("start") + offset] for offset in range(width)]
-        starts = padded.withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(step))))
-        chosen = starts.where(F.pmod(gram[width // 2], parts) == part)
-        key = F.xxhash64(*gram).bitwiseAND(_SHORT_HASH)
-        return chosen.select("node", "n_words", key.alias("key"), "start").repartition(tasks, "key")
-
-    def shared_in(part: int) -> DataFrame:
-        pieces = (
-            dealt(part, last_piece, width)
-            .groupBy("key")
-            .agg(
-                F.min("node").alias("leader"),
-                F.min("n_words").alias("shortest"),
-                F.max("n_words").alias("longest"),
-                F.min("start").alias("earliest"),
-                F.max("start").alias("latest"),
-            )
-        )
-        found = dealt(part, F.col("n_words"), 1).join(pieces.hint("shuffle_hash"), "key").where(fits)
-        marked = found.selectExpr(*pair, f"shiftright({slot}, 6) AS stretch", f"shiftleft(1L, {slot} & 63) AS slots")
-        return work.store(merged(marked))
-
-    def merged(marked: DataFrame) -> DataFrame:
-        return marked.groupBy(*pair, "stretch").agg(F.bit_or("slots").alias("slots"))
-
-    stretches = merged(union_all(map(shared_in, range(parts))).repartition("node"))
-    return work.store(stretches.groupBy(*pair).agg(F.sum(F.bit_count("slots")).alias("pieces")))
+    # Enough bits to tell nearly all lines apart. Those beyond a tag need only tell apart the pieces of one list.
+    mark_bits = min(n_lines.bit_length() + 4, 42 - _NEED_BITS)
+    needed = _needed_pieces(percent)
+    # Consecutive nodes keep their order, so the earlier line leads. The golden ratio spreads their runs evenly.
+    run_start = F.shiftright("node", 33) * (int(2**mark_bits * (5**0.5 - 1) / 2) | 1)
+    marked = lines.withColumn("mark", _low_bits(run_start + _low_bits(F.col("node"), 33), mark_bits))
+    tagged = marked.withColumn("tag", F.shiftleft(F.least(needed, F.lit(2**_NEED_BITS - 1)), mark_bits) + F.col("mark"))
+    holders = _holders(tagged, n_words + n_lines, mark_bits, percent, work)
+    tallies = _tallies(union_all(holders), mark_bits, work)
+    work.release(*holders)
+    totals = work.store(tallies.groupBy("tag").agg(F.sum("pieces").alias("pieces")))
+    sharing = lookup_by_number(tagged, totals, "tag").where(has_enough_pieces(percent))
+    return work.store(sharing.select("node", "n_words", "words", "mark", "tag")), tallies
+
+
+def shared_pieces(lines: DataFrame, tallies: DataFrame, percent: int, work: Workspace) -> DataFrame:
+    """``(node, n_words, leader, pieces, comparable)``: how many pieces a line holds of which another is the leader.
+
+    Takes the results of ``sharing_grams``. A piece has the same ``leader`` for all lines that hold it,
+    so the rows never multiply. A leader that isn't one of the ``lines`` has a negative number. Any
+    other is ``comparable`` if it is near enough in length to be similar.
+    """
+    held = lookup_by_number(tallies, lines.select("tag", "node", "n_words"), "tag")
+    led = lookup_by_number(held, lines.selectExpr("mark", "node AS leader", "n_words AS length"), "mark", "left")
+    comparable = F.col("leader").isNotNull() & _near_in_length(F.col("n_words"), F.col("length"), percent)
+    leader = F.coalesce("leader", F.bitwise_not("mark"))
+    shares = led.select("node", "n_words", leader.alias("leader"), "pieces", comparable.alias("comparable"))
+    return work.store(shares.where("node <> leader"))
 
 
 def has_enough_pieces(percent: int) -> Column:
     """Whether ``pieces`` are as many as a line of ``n_words`` shares with any similar one."""
-    width, length, pieces = _gram_width(_PIECE_WORDS, percent), F.col("n_words").cast("long"), F.col("pieces")
-    # The pieces less the edits, unrounded, so that the bound holds for any longer partner too.
-    return (pieces > 0) & (100 * width * pieces >= 100 * (length + 2 - width) - length * width * (100 - percent))
+    return F.col("pieces") >= _needed_pieces(percent)
 
 
 def untried_pieces(shares: DataFrame, percent: int, work: Workspace) -> DataFrame:
     """``(node, pieces)``: the most that a line can share with one of another component that it hasn't met.
 
     ``shares`` are ``shared_pieces`` with the ``component`` of the line and the ``leader_component``,
-    and a line has met each leader for which it ``has_enough_pieces``. A piece of two lines is led by
-    one of them, or else by a third, of which they share no more than either holds.
+    and a line has met each comparable leader for which it ``has_enough_pieces``. A piece of two lines
+    is led by one of them, or else by a third, of which they share no more than either holds.
     """
     pieces, top = F.col("pieces"), F.col("top")
-    is_untried = (F.col("component") != F.col("leader_component")) & ~has_enough_pieces(percent)
+    is_untried = F.expr("comparable AND component <> leader_component") & ~has_enough_pieces(percent)
     followers = shares.withColumn("untried", F.when(is_untried, pieces).otherwise(0))
     camps = followers.groupBy("leader", "component").agg(F.max(pieces).alias("most"), F.max("untried").alias("led"))
     leaders = work.store(
@@ -205,7 +151,7 @@ def may_be_similar(one: Column, other: Column, percent: int) -> Column:
         lost = (F.bit_count(source[lane].bitwiseAND(F.bitwise_not(target[lane]))) for lane in _LANES)
         return sum(lost, longer - source["n_words"])
 
-    near_in_length = F.abs(one["n_words"] - other["n_words"]) <= edits
+    near_in_length = _near_in_length(one["n_words"], other["n_words"], percent)
     return near_in_length & (least_edits(one, other) <= edits) & (least_edits(other, one) <= edits)
 
 
@@ -214,6 +160,92 @@ def allowed_edits(longer: Column, percent: int) -> Column:
     return F.floor(longer.cast("long") * (100 - percent) / 100).cast("int")
 
 
+def _holders(lines: DataFrame, n_grams: int, mark_bits: int, percent: int, work: Workspace) -> list[DataFrame]:
+    """Tables of ``(tag, mark)``: each piece that a line shares with one of about its length, and its leader.
+
+    A piece and the ``tag`` of its line make one number. These are shuffled in long lists, which costs
+    far less than a row for each. Sorting a list puts equal pieces side by side, in the order of their
+    lines' lengths, and the first is the leader. Common pieces have the mark 0 for a leader.
+    """
+    width, tag_bits = _gram_width(_PIECE_WORDS, percent), mark_bits + _NEED_BITS
+    parts = min(_MOST_PARTS, n_grams // _GRAMS_PER_PART + 1)
+    lists = max(shuffle_width(lines), n_grams // (parts * _GRAMS_PER_LIST))
+    key, entry = F.col("key"), F.col("entry")
+    # Common grams would crowd one list. They are taken as shared, so they can go to any, as the gram 0.
+    is_common = _is_common(lines, width) if n_grams > _GRAMS_PER_LIST else F.lit(False)
+    evened = F.when(is_common, _low_bits(F.xxhash64("tag", "key"), tag_bits)).otherwise(key)
+    packed = key.bitwiseAND(-1 << tag_bits).bitwiseOR(F.col("tag"))
+    is_spread = F.shiftright(entry, tag_bits) == 0
+
+    def fit(first: Column, second: Column) -> Column:
+        # A line needs one piece more than a fixed share of its words, rounded up.
+        shorter, longer = (_low_bits(F.shiftright(one, mark_bits), _NEED_BITS) for one in (first, second))
+        return (shorter == longer) | (100 * (shorter - 1) > percent * (longer - 2))
+
+    before, after = _recurs(-1, tag_bits) & fit(_beside(-1), entry), _recurs(1, tag_bits) & fit(entry, _beside(1))
+    is_leaderless = is_spread | _recurs(2**_SEARCH_STEPS - 1, tag_bits)
+    mark = F.when(is_leaderless, 0).otherwise(_low_bits(_beside(0), mark_bits))
+
+    def holders_in(part: int) -> DataFrame:
+        grams = _grams(lines.select("tag", "words"), width, part, parts).withColumn("key", evened)
+        placed = _in_sorted_lists(grams.withColumns({"list": F.pmod(key, lists), "entry": packed}))
+        shared = _rewound(placed.where(is_spread | before | after), tag_bits, _SEARCH_STEPS)
+        return work.store(shared.select(_low_bits(entry, tag_bits).alias("tag"), mark.alias("mark")))
+
+    with collecting_lists(lines.sparkSession, lists):
+        return [holders_in(part) for part in range(parts)]
+
+
+def _tallies(holders: DataFrame, mark_bits: int, work: Workspace) -> DataFrame:
+    """``holders`` counted as ``pieces``, without the tags that have fewer in all than they say they need."""
+    # A list holds the tags with one remainder. There are enough lists for the quotient and a mark to make one number.
+    least = 2 ** max(2 * mark_bits + _NEED_BITS - 63, 0)
+    lists = max(shuffle_width(holders), holders.count() // _GRAMS_PER_LIST, least)
+    listed = holders.selectExpr(f"tag % {lists} AS list", f"shiftleft(tag DIV {lists}, {mark_bits}) | mark AS entry")
+    firsts = _rewound(_in_sorted_lists(listed), mark_bits, _NEED_BITS)
+    tag = F.shiftright("entry", mark_bits) * lists + F.col("list")
+    enough = firsts.where(_recurs(F.shiftright(tag, mark_bits).cast("int") - 1, mark_bits))
+    counts = enough.groupBy("list", "entry").agg(F.count("*").alias("pieces"))
+    with collecting_lists(holders.sparkSession, lists):
+        return work.store(counts.select(tag.alias("tag"), _low_bits(F.col("entry"), mark_bits).alias("mark"), "pieces"))
+
+
+def _in_sorted_lists(listed: DataFrame) -> DataFrame:
+    """Give each ``entry`` the sorted ``entries`` of its ``list``, and its ``place`` among them."""
+    ordered = listed.groupBy("list").agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+    return ordered.select("list", "entries", F.posexplode("entries").alias("place", "entry"))
+
+
+def _beside(step: Column | int) -> Column:
+    return F.get("entries", F.col("place") + step)
+
+
+def _recurs(step: Column | int, low_bits: int) -> Column:
+    """Whether the ``entry``, apart from its ``low_bits``, also stands that far from the ``place``."""
+    return F.shiftright("entry", low_bits) == F.shiftright(_beside(step), low_bits)
+
+
+def _rewound(placed: DataFrame, low_bits: int, steps: int) -> DataFrame:
+    """Move each ``place`` back to the first where its entry ``_recurs``, by under ``2 ** steps``: a binary search."""
+    place = F.col("place")
+    for step in (2**power for power in reversed(range(steps))):
+        placed = placed.withColumn("place", F.when(_recurs(-step, low_bits), place - step).otherwise(place))
+    # A filter isn't pushed past the generator of its column. Otherwise each step would triple its size.
+    return placed.withColumn("place", F.explode(F.array(place)))
+
+
+def _low_bits(number: Column, bits: int) -> Column:
+    return number.bitwiseAND(2**bits - 1)
+
+
+def _near_in_length(one: Column, other: Column, percent: int) -> Column:
+    return F.abs(one - other) <= allowed_edits(F.greatest(one, other), percent)
+
+
+def _needed_pieces(percent: int) -> Column:
+    return _gram_count() - _most_lost(_gram_width(_PIECE_WORDS, percent), percent)
+
+
 def _gram_width(wanted: int, percent: int) -> int:
     """Narrow enough that the allowed edits can't spoil every gram."""
     return max(1, min(wanted, 100 // max(1, 100 - percent)))
@@ -230,7 +262,7 @@ def _gram_count() -> Column:
 
 def _is_common(lines: DataFrame, width: int) -> Column:
     """A test for each ``key`` that, going by a sample of the lines, would fill half a list or more."""
-    counts = _grams(lines.sample(POPULARITY_SAMPLE, seed=0), width).groupBy("key").count()
+    counts = _grams(lines.where("sampled IS NOT NULL").selectExpr("sampled AS words"), width).groupBy("key").count()
     common = counts.where(F.col("count") >= POPULARITY_SAMPLE * _GRAMS_PER_LIST / 2)
     keys = [row.key for row in common.orderBy(F.desc("count"), "key").take(POPULAR_KEYS)]
     return F.col("key").isin(keys) if keys else F.lit(False)

@@ -14,6 +14,7 @@ from playlake.llm.edit_filters import (
     shared_pieces,
     sharing_grams,
     untried_pieces,
+    with_sample,
 )
 from playlake.llm.simhash import block_keys, fingerprints
 from playlake.llm.spans import without_spans
@@ -48,12 +49,12 @@ def dedup_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     empty. Identical rows count as one and get the same result, and rows without an id come last.
     """
     with Workspace(documents.sparkSession, dictionaries=False) as work:
-        occurrences = _occurrences(documents, work)
+        occurrences = _occurrences(documents, percent, work)
         distinct = occurrences.groupBy(*_LINE, "n_words").agg(F.min("node").alias("node"), F.count("*").alias("copies"))
         lines, totals = work.store_measured(distinct, lines=F.count("*"), words=F.zeroifnull(F.sum("n_words")))
         editable = _editable(occurrences, lines, percent, work)
-        suspects = work.store(sharing_grams(editable, totals["lines"], totals["words"], percent, work))
-        components = _similar_lines(suspects, percent, work)
+        suspects, tallies = sharing_grams(editable, totals["lines"], totals["words"], percent, work)
+        components = _similar_lines(suspects, tallies, percent, work)
         groups = broadcast_if_small(_groups(lines, components, work))
         members = work.store(lookup(occurrences, groups, _LINE).select("component", "place"))
         keepers = members.groupBy("component").agg(F.min("place").alias("keeper"))
@@ -93,52 +94,58 @@ def _words(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
 
 
-def _occurrences(documents: DataFrame, work: Workspace) -> DataFrame:
+def _occurrences(documents: DataFrame, percent: int, work: Workspace) -> DataFrame:
     """Each line with words: its ``place``, a unique number ``node``, the ``_LINE`` hashes and its hashed ``words``."""
     # A step of its own, or the whole text would be hashed again for each of its lines.
     keyed = documents.select(row_key().alias("row"), "text")
     numbered = keyed.select("row", F.posexplode(_lines()).alias("index", "line"))
-    worded = numbered.select("row.*", (F.col("index") + 1).alias("line_no"), _words(F.col("line")).alias("words"))
-    hashed = worded.withColumns(
-        {
-            "node": F.monotonically_increasing_id(),
-            "words_hash": F.xxhash64("words"),
-            "n_words": F.size("words"),
-            "words": F.transform("words", lambda word: F.hash(word)),
-        }
+    words = _words(F.col("line"))
+    worded = numbered.withColumns(
+        {"node": F.monotonically_increasing_id(), "words": F.transform(words, lambda word: F.hash(word))}
+    )
+    # Two words can share a hash. That only matters in a line which is allowed no edit, so only there the letters count.
+    is_rigid = allowed_edits(F.size("words"), percent) == 0
+    hashed = worded.select(
+        "row.*",
+        (F.col("index") + 1).alias("line_no"),
+        "node",
+        "words",
+        F.size("words").alias("n_words"),
+        F.when(is_rigid, F.xxhash64(words)).otherwise(F.xxhash64("words")).alias("words_hash"),
+        F.hash("words").alias("second_hash"),
     )
-    stored = work.store(hashed.withColumn("second_hash", F.hash("words")))
+    stored = work.store(with_sample(hashed))
     return stored.where("n_words > 0").withColumn("place", F.struct("doc_id", "version", "line_no"))
 
 
 def _editable(occurrences: DataFrame, lines: DataFrame, percent: int, work: Workspace) -> DataFrame:
-    """``(node, n_words, words)`` for the distinct ``lines`` that are long enough to resemble another."""
+    """``(node, n_words, words, sampled)`` for the distinct ``lines`` that are long enough to resemble another."""
     copied = work.store(lines.where("copies > 1").select(*_LINE, F.col("node").alias("original")))
     small = for_broadcast(copied)
     marked = lookup(occurrences, copied if small is None else small, _LINE, "left")
-    distinct = marked.where("node = coalesce(original, node)").select("node", "n_words", "words")
+    distinct = marked.where("node = coalesce(original, node)").select("node", "n_words", "words", "sampled")
     # Any shorter line is allowed no edit, not even beside a line with one more word.
     editable = distinct.where((F.col("n_words").cast("long") + 1) * (100 - percent) >= 100)
     # The lines are read several times, which mustn't repeat a shuffle.
     return work.store(editable) if small is None else editable
 
 
-def _similar_lines(lines: DataFrame, percent: int, work: Workspace) -> DataFrame:
-    """``(node, component)`` for distinct ``lines``.
+def _similar_lines(lines: DataFrame, tallies: DataFrame, percent: int, work: Workspace) -> DataFrame:
+    """``(node, component)`` for the ``lines`` and ``tallies`` of ``sharing_grams``.
 
-    They meet the first lines with their SimHash keys and their pieces, which links nearly all copies.
-    Only lines that may share enough pieces with one that they haven't met can lack a link then, and
-    those are searched in full.
+    Lines meet the first ones with their SimHash keys and the leaders of their pieces, which links
+    nearly all copies. Only lines that may share enough pieces with one that they haven't met can lack
+    a link then, and those are searched in full.
     """
-    shares = shared_pieces(lines, percent, work)
-    by_piece = shares.where(has_enough_pieces(percent)).select("node", "leader")
+    shares = shared_pieces(lines, tallies, percent, work)
+    by_piece = shares.where(F.col("comparable") & has_enough_pieces(percent)).select("node", "leader")
 
     prints = work.store(fingerprints(lines.select("node", "words")).select("node", "simhash", "usable_keys"))
     by_block = _followers(prints.select("node", F.explode(block_keys()).alias("key")).where("key IS NOT NULL"), 1, work)
     components = connected_components(_verified(by_block.unionByName(by_piece), lines, percent))
 
     untried = work.store(untried_pieces(_with_both_components(shares, components), percent, work))
-    doubtful = lookup_by_number(lines, untried, "node").where(has_enough_pieces(percent)).drop("pieces")
+    doubtful = lookup_by_number(lines, untried, "node").where(has_enough_pieces(percent)).drop("pieces", "tag", "mark")
     unsettled = work.store(_with_component(doubtful, components))
     if unsettled.isEmpty():
         return components

@@ -171,6 +171,31 @@ def test_lines_that_have_met_their_only_match_are_not_searched_again(spark, monk
     assert searched == [2]
 
 
+def test_a_passage_shared_with_a_much_longer_line_is_set_aside_at_once(spark, monkeypatch):
+    cut = []
+
+    def counted(lines, *rest):
+        cut.append(lines.count())
+        return edit_filters.shared_pieces(lines, *rest)
+
+    monkeypatch.setattr(line_dedup, "shared_pieces", counted)
+    # As in a large corpus, the pieces of the last six lines are too common to have a leader.
+    monkeypatch.setattr(edit_filters, "_SEARCH_STEPS", 2, raising=False)
+    lines = [prose(60, n).split()[:length] for n in range(100) for length in (20, 60)]
+    # Each pair is as far apart in length as is allowed.
+    lines += [prose(n, ("pair", n)).split()[:length] for n in (5, 26, 30, 1_500) for length in (n, n - n // 5)]
+    lines += [[word if at % 5 != 4 else f"x{n}" for at, word in enumerate(prose(40, "six").split())] for n in range(6)]
+    assert kept(spark, lines) == {*range(200), 200, 202, 204, 206, 208}
+    assert 14 <= sum(cut) < 20
+
+
+def test_short_lines_whose_words_share_a_hash_both_stay(spark):
+    words = spark.range(300_000).select(F.concat(F.lit("word"), F.col("id") * 7_919).alias("word"))
+    ends = words.groupBy(F.hash("word")).agg(F.min("word").alias("one"), F.max("word").alias("other"))
+    twins = ends.where("one <> other").first()
+    assert kept(spark, [["see", "the", twins.one], ["see", "the", twins.other]]) == {0, 1}
+
+
 def test_the_bounds_on_the_edits_agree_with_the_distance(spark):
     chance, pairs = random.Random(1), []
     for length in (1, 5, 30, 220):
